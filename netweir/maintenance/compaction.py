@@ -16,6 +16,7 @@ from netweir.sources.tables import Table
 TARGET_FILE_BYTES = 128 << 20
 
 _MOST_PASSES = 4
+_TRIAL_SHARE = 1 / 8
 
 
 class RowCountMismatch(RuntimeError):
@@ -64,10 +65,10 @@ def rewrite_files(spark: SparkSession, source: FileSet, folder: str, target_byte
         return _write_packed(spark, files, attempts[-1].path, input_bytes)
 
     try:
-        # Small files compress badly, so a trial on one file's worth tells how much input fills a file.
+        # Small files compress badly, so a trial on a few of them tells how much input fills a file.
         shrinkage = 1.0
         if source.size > target_bytes:
-            trial = replace(source, files=source.files[:: math.ceil(source.size / target_bytes)])
+            trial = replace(source, files=source.files[:: math.ceil(source.size / (_TRIAL_SHARE * target_bytes))])
             shrinkage = trial.size / max(attempt(trial, target_bytes).size, 1)
         result = attempt(source, int(target_bytes * shrinkage))
         while not _is_well_sized(result, target_bytes) and len(attempts) < _MOST_PASSES:

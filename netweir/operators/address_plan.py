@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.addresses import address_number, address_text, prefix_length
@@ -33,6 +33,9 @@ DEFAULT_BLOCKS = {
 # The address fields of a record, and the column that names the block each was drawn from.
 ADDRESS_FIELDS = {"peer_ip_src": "peer_block_id", "ip_src": "src_block_id", "ip_dst": "dst_block_id"}
 
+_NARROW_CELL = 1 << 8
+_WIDE_CELL = 1 << 16
+
 
 def default_blocks(spark: SparkSession) -> DataFrame:
     listed = [(cidr, zone) for zone, blocks in DEFAULT_BLOCKS.items() for cidr in blocks]
@@ -117,8 +120,8 @@ class BlockIndex:
     """Finds the most specific block of an address: the longest prefix, then the lowest `block_id`.
 
     Blocks are filed under each /24 that they touch, or under each /16 if they are that wide. A /24
-    touches at most 518 different narrower-than-/16 blocks, and there are only 65,536 /16s. So a
-    search is two joins that never multiply rows, which also suits a stream.
+    gets at most 518 different blocks that way, and there are only 65,536 /16s. So a search is two
+    joins that never multiply rows, which also suits a stream.
     """
 
     def __init__(self, blocks: DataFrame):
@@ -126,12 +129,18 @@ class BlockIndex:
             valid_blocks(blocks)
             .groupBy("network", "address_count")
             .agg(F.min("block_id").alias("block_id"), F.min_by("zone", "block_id").alias("zone"))
-            .withColumn("cell_size", F.when(F.col("address_count") >= 1 << 16, 1 << 16).otherwise(1 << 8))
+            .withColumn("cell_size", F.when(F.col("address_count") >= _WIDE_CELL, _WIDE_CELL).otherwise(_NARROW_CELL))
         )
         cell = F.explode(F.expr("sequence(network div cell_size, (network + address_count - 1) div cell_size)"))
         narrowest_first = F.sort_array(F.collect_list(F.struct("address_count", "network", "block_id", "zone")))
         filed = first_listed.withColumn("cell", cell).groupBy("cell_size", "cell").agg(narrowest_first.alias("blocks"))
-        self._cells = Lookup(filed)
+        # The winner can change only at steps of the cell's narrowest block, so it is listed for each step.
+        winners = """transform(
+            sequence(cell * cell_size, (cell + 1) * cell_size - 1, step),
+            address -> INT(array_position(transform(blocks, b -> address & -b.address_count = b.network), true)) - 1
+        )"""
+        stepped = filed.withColumn("step", F.expr("least(blocks[0].address_count, cell_size)"))
+        self._cells = Lookup(stepped.withColumn("winners", F.expr(winners)))
 
     def tag_ends(self, flows: DataFrame) -> DataFrame:
         """Tag `ip_src` with the prefix `src` and `ip_dst` with the prefix `dst`."""
@@ -139,26 +148,22 @@ class BlockIndex:
 
     def tag(self, rows: DataFrame, address: str, prefix: str) -> DataFrame:
         """Add `<prefix>_number`, `<prefix>_block_id` and `<prefix>_zone` for a column of address text."""
-        number = F.col(f"{prefix}_number")
-        numbered = rows.withColumn(f"{prefix}_number", address_number(address))
-
-        def best(blocks: str) -> Column:
-            holding = F.filter(blocks, lambda block: (number - block.network).between(0, block.address_count - 1))
-            return F.get(holding, 0)
-
-        narrow = self._cells.hinted(self._filed_by(1 << 8, "_narrow"))
-        wide = F.broadcast(self._filed_by(1 << 16, "_wide"))
+        number = f"{prefix}_number"
+        numbered = rows.withColumn(number, address_number(address))
+        narrow = self._cells.hinted(self._filed_by(_NARROW_CELL, "_narrow"))
+        wide = F.broadcast(self._filed_by(_WIDE_CELL, "_wide"))
+        winner = f"_narrow.winners[INT({number} % {_NARROW_CELL} div _narrow.step)]"
         return (
-            numbered.join(narrow, F.shiftright(number, 8) == F.col("_narrow_cell"), "left")
-            .join(wide, F.shiftright(number, 16) == F.col("_wide_cell"), "left")
-            .select(*numbered.columns, F.coalesce(best("_narrow"), F.get("_wide", 0)).alias("_block"))
+            numbered.join(narrow, quotient(number, _NARROW_CELL) == F.col("_narrow_cell"), "left")
+            .join(wide, quotient(number, _WIDE_CELL) == F.col("_wide_cell"), "left")
+            .select(*numbered.columns, F.expr(f"coalesce(get(_narrow.blocks, {winner}), _wide.blocks[0]) AS _block"))
             .withColumns({f"{prefix}_block_id": F.col("_block.block_id"), f"{prefix}_zone": F.col("_block.zone")})
             .drop("_block")
         )
 
     def _filed_by(self, cell_size: int, name: str) -> DataFrame:
         cells = self._cells.rows.where(F.col("cell_size") == cell_size)
-        return cells.select(F.col("cell").alias(f"{name}_cell"), F.col("blocks").alias(name))
+        return cells.select(F.col("cell").alias(f"{name}_cell"), F.struct("blocks", "step", "winners").alias(name))
 
 
 def cidr_expand(spark: SparkSession, data_dir: str) -> DataFrame:

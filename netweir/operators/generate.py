@@ -54,23 +54,25 @@ def silent_runs(runs: DataFrame) -> DataFrame:
     return check_runs(runs).where(~F.col("kind").isin(FINITE, ENDLESS))
 
 
-def draw_records(slots: DataFrame, pool: AddressPool, draws: Draws, keep: Sequence[str]) -> DataFrame:
-    """A record for each row. It ends `record_no` milliseconds after the row's `started_at`."""
-    drafts = pool.draw_addresses(slots, draws).withColumns(
+def draw_records(slots: DataFrame, pool: AddressPool, key: Sequence[str], keep: Sequence[str], seed: int) -> DataFrame:
+    """A record for each row, which depends only on its `key`. It ends `record_no` milliseconds after `started_at`."""
+    # Hashing the key once keeps the generated code small enough for the JVM to compile.
+    draws = Draws(["_key"], seed)
+    drafts = pool.draw_addresses(slots.withColumn("_key", F.xxhash64(*key)), draws).withColumns(
         {
             "observed_at": plus_micros("started_at", F.col("record_no") * MILLISECOND),
             **{name: draws.choice(name, values) for name, values in CHOICES.items()},
             **{name: draws.between(name, low, high) for name, (low, high) in RANGES.items()},
         }
     )
-    return complete_drafts(drafts, keep)
+    return complete_drafts(drafts, [*key, *keep])
 
 
 def generate_records(runs: DataFrame, pool: AddressPool, seed: int = DEFAULT_SEED) -> DataFrame:
     """`record_count` records for each checked run, identified by `run_id` and `record_no` (from 1)."""
     key = ["run_id", "record_no"]
     slots = repeat_rows(runs, "record_count", "place").withColumn("record_no", F.col("place") + 1)
-    return draw_records(slots, pool, Draws(key, seed), key)
+    return draw_records(slots, pool, key, [], seed)
 
 
 def generate_batches(runs: DataFrame, pool: AddressPool, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -86,7 +88,7 @@ def generate_batches(runs: DataFrame, pool: AddressPool, seed: int = DEFAULT_SEE
             "record_no": F.col("place") % F.col("record_count") + 1,
         }
     )
-    return draw_records(slots, pool, Draws(key, seed), [*key, "topic", "cycles"])
+    return draw_records(slots, pool, key, ["topic", "cycles"], seed)
 
 
 def generate_flows(spark: SparkSession, data_dir: str) -> DataFrame:

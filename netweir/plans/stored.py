@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweir.session import scoped_settings
 from netweir.sources.storage import OwnFolder, Storage, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.netweir.broadcastBytes"
@@ -88,8 +89,10 @@ class Scratch:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are used several times. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # They are read only a few times, which doesn't repay compressing them.
+    with scoped_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

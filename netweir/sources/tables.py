@@ -19,7 +19,16 @@ DISTRIBUTIONS = ("none", "hash")
 
 # Spark's core can read and write Avro files, but only its optional module registers the short name.
 FILE_FORMATS = {"parquet": "parquet", "avro": "org.apache.spark.sql.avro.AvroFileFormat"}
-_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "avro": {"compression": "snappy"}}
+
+# On flow records the fastest zstd level packs as well as the default, and times are too varied for a dictionary.
+_WRITE_OPTIONS = {
+    "parquet": {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        **{f"parquet.enable.dictionary#timestamp_{time}": "false" for time in ("start", "end", "arrival")},
+    },
+    "avro": {"compression": "snappy"},
+}
 
 # Lets a task keep a file open for each table partition that it meets, instead of sorting its rows.
 FANOUT = {"spark.sql.maxConcurrentOutputFileWriters": 512}

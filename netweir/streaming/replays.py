@@ -9,49 +9,71 @@ from pyspark.sql.streaming import StreamingQuery
 from netweir.functions.numbers import floor_to
 from netweir.functions.times import MINUTE, from_micros, to_micros
 from netweir.operators.payload import decode_messages
-from netweir.schema import FLOW_FIELDS, FLOW_SCHEMA, POSITION
+from netweir.plans.pruning import near
+from netweir.schema import FLOW_SCHEMA, POSITION
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.versioned import REMOVED, VersionedTable
-from netweir.streaming.runner import StreamRun, upsert_stream
+from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
 
 REPLAY_WINDOW = 10 * MINUTE
 
-_ENVELOPE = "digest BINARY, slot BIGINT, msg_partition INT, msg_offset BIGINT, msg_timestamp TIMESTAMP_NTZ"
+_SIGHTINGS = "msg_partition INT, msg_offset BIGINT, digest BINARY, at BIGINT"
+_ORIGINALS = "msg_partition INT, msg_offset BIGINT, msg_timestamp TIMESTAMP_NTZ"
 
 
 def originals_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, f"{_ENVELOPE}, {FLOW_SCHEMA.toDDL()}", key=["digest", "slot"])
+    return VersionedTable(spark, folder, f"{_ORIGINALS}, {FLOW_SCHEMA.toDDL()}", key=POSITION)
 
 
-def start_replay_filter(
-    messages: DataFrame, originals: VersionedTable, run: StreamRun, window: int = REPLAY_WINDOW
-) -> StreamingQuery:
-    """Store each message unless the copy of its value just before it is at most `window` older.
+def _changed_originals(sightings: DataFrame, window: int) -> DataFrame:
+    """The new originals, and removals for old ones that a late copy precedes. Only new sightings have a value.
 
     Time is cut into slots of one window. Within a slot only a value's first copy can be an original,
-    and whether it is depends only on the last copy in the slot before. Those two are all the state
-    there is, however many copies come. If an earlier copy turns up late, the stored row is replaced.
+    and whether it is depends only on the last copy in the slot before. Both are plain aggregates,
+    so a value with millions of copies is reduced in every task before the shuffle.
     """
-    sent = messages.where(F.col("msg_value").isNotNull()).select(
-        *POSITION, "msg_value", F.unhex(F.sha2("msg_value", 256)).alias("digest"), to_micros("msg_timestamp").alias("at")
-    )
     own_slot = floor_to("at", window)
     in_own_slot = F.col("at") >= F.col("slot")
+    copy = F.struct("at", *POSITION, "msg_value")
     slots = (
-        sent.withColumn("slot", F.explode(F.array(own_slot, own_slot + window)))
+        sightings.withColumn("slot", F.explode(F.array(own_slot, own_slot + window)))
         .groupBy("digest", "slot")
         .agg(
-            F.min(F.when(in_own_slot, F.struct("at", *POSITION, "msg_value"))).alias("first_copy"),
+            F.min(F.when(in_own_slot, copy)).alias("first"),
+            F.min(F.when(in_own_slot & F.col("msg_value").isNull(), copy)).alias("first_old"),
             F.max(F.when(~in_own_slot, F.col("at"))).alias("previous_at"),
         )
-        .where(F.col("first_copy").isNotNull())
-        .select("digest", "slot", "previous_at", "first_copy.*")
     )
-    is_replay = F.coalesce(F.col("at") - F.col("previous_at") <= window, F.lit(False))
-    judged = slots.withColumns({"msg_timestamp": from_micros("at"), REMOVED: is_replay})
-    changes = decode_messages(judged, ["digest", "slot", *POSITION, "msg_timestamp", REMOVED])
-    return upsert_stream(changes, originals, run)
+    is_new = F.col("first.msg_value").isNotNull()
+    is_replay = F.coalesce(F.col("first.at") - F.col("previous_at") <= window, F.lit(False))
+    added = F.when(is_new & ~is_replay, F.col("first").withField(REMOVED, F.lit(False)))
+    withdrawn = F.when(is_new | is_replay, F.col("first_old").withField(REMOVED, F.lit(True)))
+    changes = slots.select(F.inline(F.array(added, withdrawn))).where(F.col("at").isNotNull())
+    return decode_messages(changes.withColumn("msg_timestamp", from_micros("at")), [*POSITION, "msg_timestamp", REMOVED])
+
+
+def start_replay_filter(
+    messages: DataFrame, originals: VersionedTable, run: StreamRun, window: int = REPLAY_WINDOW
+) -> StreamingQuery:
+    """Store each message unless the copy of its value just before it, kept or not, is at most `window` older.
+
+    A digest and a time per message are kept with the checkpoint. A batch consults only those near
+    its own times, and the order in which copies arrive doesn't matter.
+    """
+    history = VersionedTable(messages.sparkSession, run.state_folder("sightings"), _SIGHTINGS, cluster_by="at")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if history.has_batch(batch_id):
+            return
+        earlier = history.read(near(batch, ["digest"], 2 * window, "at"))
+        originals.apply(_changed_originals(batch.unionByName(earlier, allowMissingColumns=True), window), batch_id)
+        history.apply(batch, batch_id)
+
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    sent = messages.where(F.col("msg_value").isNotNull())
+    sightings = sent.select(*POSITION, digest, to_micros("msg_timestamp").alias("at"), "msg_value")
+    return for_each_batch(sightings, update, run, [originals.folder])
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +81,4 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "stream_drop_replays")
     originals = originals_table(spark, workspace.path("flows"))
     start_replay_filter(stream_flow_topic(spark, data_dir), originals, workspace.catch_up()).awaitTermination()
-    return originals.read().select(*POSITION, "msg_timestamp", *FLOW_FIELDS)
+    return originals.read()

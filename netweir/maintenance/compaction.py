@@ -120,6 +120,4 @@ def compact_table(spark: SparkSession, source: Table, target: Table, target_byte
     folder = target.location(spark)
     if Storage(spark).data_files(folder):
         raise ValueError(f"{target.identifier} has rows already")
-    rewrite_files(spark, files, folder, target_bytes)
-    if target.partition_by:
-        spark.catalog.recoverPartitions(target.identifier)
+    target.add_partitions(spark, rewrite_files(spark, files, folder, target_bytes))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from netweir.maintenance.compaction import TARGET_FILE_BYTES, FileSet, rewrite_files
 from netweir.sources.storage import DataFile, Storage
-from netweir.sources.tables import Table
+from netweir.sources.tables import NULL_PARTITION, Table
 from netweir.streaming.ingest import ingest_archive
 from netweir.workspace import Workspace
 
-_NO_DAY = "flow_day=__HIVE_DEFAULT_PARTITION__"
+_NO_DAY = f"flow_day={NULL_PARTITION}"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,8 @@ class LandingTable:
         """Rewrite the finished days of a table that is partitioned by `flow_day`. Undated rows stay."""
         if self.landed.partition_by[:1] != ("flow_day",):
             raise ValueError(f"{self.landed.identifier} is not partitioned by flow_day")
-        return self.compact(spark, lambda file: not file.name.startswith(_NO_DAY) and file.name < f"flow_day={open_day}")
+        first_open = f"flow_day={open_day}"
+        return self.compact(spark, lambda file: file.name < first_open and not file.name.startswith(_NO_DAY))
 
     def _manifests(self, spark: SparkSession) -> list[dict]:
         storage = Storage(spark)

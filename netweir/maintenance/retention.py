@@ -16,21 +16,25 @@ from netweir.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def drop_expired_days(spark: SparkSession, table: Table, as_of: date, keep_days: int) -> dict[date, int]:
+def drop_expired_days(
+    spark: SparkSession, table: Table, as_of: date, keep_days: int, workspace: Workspace | None = None
+) -> dict[date, int]:
     """Drop the partitions that are more than `keep_days` before `as_of`. Returns the rows removed per day.
 
-    Undated rows stay, and no file is rewritten. The work is one statement to the catalog. It deletes
-    the files only of a table that was declared `managed`; those of an external table are left to
-    whoever owns the storage.
+    Undated rows stay, and no file is rewritten. The work is one statement to the catalog. The files
+    of an external or Iceberg table are left to whoever owns the storage. Those of a managed table go
+    with their partition, so such a table is accepted only if it lies in this run's `workspace`.
     """
     if keep_days < 0:
         raise ValueError(f"a retention period can't be {keep_days} days")
     if "flow_day" not in table.partition_by:
         raise ValueError(f"{table.identifier} is not partitioned by flow_day")
     if not table.is_iceberg:
-        if is_stream_sink(spark, table.location(spark)):
+        folder = table.location(spark)
+        if is_stream_sink(spark, folder):
             raise ValueError(f"{table.identifier} takes its files from a stream's log; compact it into a plain table")
-        if spark.catalog.getTable(table.identifier).tableType == "MANAGED" and not table.managed:
+        is_managed = spark.catalog.getTable(table.identifier).tableType == "MANAGED"
+        if is_managed and not (workspace and workspace.holds(folder)):
             raise ValueError(f"dropping days of {table.identifier} would delete files that this run didn't write")
 
     first_kept = as_of - timedelta(days=keep_days)
@@ -50,11 +54,13 @@ def drop_statement(table: Table, days: list[date]) -> str:
     return f"ALTER TABLE {table.identifier} DROP IF EXISTS {partitions}"
 
 
-def expire_old_days(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 10), keep_days: int = 5) -> DataFrame:
+def expire_old_days(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 10), keep_days: int = 5
+) -> DataFrame:
     """Store the flow table by day and apply the retention. The rows removed per day go to a report."""
     workspace = Workspace(spark, "expire_old_days")
     table = workspace.table("flows", partition_by=("flow_day",), managed=True)
     table.append(load(spark, data_dir, "flow_records").withColumn("flow_day", flow_day()))
-    removed = drop_expired_days(spark, table, as_of, keep_days)
+    removed = drop_expired_days(spark, table, as_of, keep_days, workspace)
     workspace.report_figures("removed_rows", {day.isoformat(): rows for day, rows in removed.items()})
     return table.read(spark)

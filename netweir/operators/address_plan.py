@@ -37,7 +37,10 @@ _NARROW_CELL = 1 << 8
 _WIDE_CELL = 1 << 16
 
 
-def default_blocks(spark: SparkSession) -> DataFrame:
+def read_blocks(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The address plan in a Parquet table, or else `DEFAULT_BLOCKS`."""
+    if path:
+        return spark.read.schema(SCHEMAS["address_blocks"]).parquet(path)
     listed = [(cidr, zone) for zone, blocks in DEFAULT_BLOCKS.items() for cidr in blocks]
     return spark.createDataFrame([(place, *block) for place, block in enumerate(listed, 1)], SCHEMAS["address_blocks"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from netweir.functions.times import MILLISECOND, plus_micros
 from netweir.operators.address_plan import AddressPool
 from netweir.operators.drafts import complete_drafts
 from netweir.plans.expand import repeat_rows
-from netweir.sources.datasets import load
+from netweir.sources.datasets import SCHEMAS, load
 from netweir.workspace import Workspace
 
 # What the generated fields are drawn from. The ranges include both ends.
@@ -32,6 +33,18 @@ FINITE = "finite"
 ENDLESS = "endless"
 
 
+def load_request(
+    spark: SparkSession,
+    topic: str,
+    started_at: datetime,
+    producers: int = 1,
+    record_count: int = DEFAULT_RECORD_COUNT,
+    cycles: int = DEFAULT_CYCLES,
+) -> DataFrame:
+    """A single load request, in the form in which a table lists many."""
+    return spark.createDataFrame([(1, topic, producers, record_count, cycles, started_at)], SCHEMAS["producer_runs"])
+
+
 def check_runs(runs: DataFrame) -> DataFrame:
     """Load requests with their defaults filled in and a `kind`: `FINITE`, `ENDLESS`, or why nothing is sent."""
     filled = runs.fillna({"record_count": DEFAULT_RECORD_COUNT, "cycles": DEFAULT_CYCLES})

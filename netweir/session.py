@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream idles between batches and its tasks are short. Under dynamic allocation Spark's
+    # defaults would give executors back before each batch and then ask for too many.
+    "spark.dynamicAllocation.executorIdleTimeout": "300s",
+    "spark.dynamicAllocation.executorAllocationRatio": "0.7",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

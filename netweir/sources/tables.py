@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from netweir.functions.numbers import quotient
 from netweir.plans.stored import Lookup
 from netweir.session import scoped_settings
-from netweir.sources.storage import Outputs, Storage
+from netweir.sources.storage import DataFile, Outputs, Storage
 
 TABLE_FORMATS = ("files", "iceberg")
 DISTRIBUTIONS = ("none", "hash")
@@ -33,6 +34,9 @@ _WRITE_OPTIONS = {
 # Lets a task keep a file open for each table partition that it meets, instead of sorting its rows.
 FANOUT = {"spark.sql.maxConcurrentOutputFileWriters": 512}
 
+# How a null is spelled in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _APPENDS = "_appends"
 
 
@@ -70,7 +74,7 @@ class Table:
 
     @property
     def identifier(self) -> str:
-        return _quoted(self.catalog, self.database, self.name)
+        return quoted(self.catalog, self.database, self.name)
 
     @property
     def is_iceberg(self) -> bool:
@@ -87,10 +91,10 @@ class Table:
         return _WRITE_OPTIONS[self.file_format]
 
     def create_statement(self, schema: StructType, location: str | None = None) -> str:
-        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.identifier} ({columns}) USING {self.provider}"]
         if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})")
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
         if self.is_iceberg:
             properties = {
                 "write.format.default": self.file_format,
@@ -101,12 +105,12 @@ class Table:
         else:
             clauses.append(f"OPTIONS ({_pairs(self.write_options)})")
         if location:
-            clauses.append(f"LOCATION {_literal(location)}")
+            clauses.append(f"LOCATION {literal(location)}")
         return " ".join(clauses)
 
     def ensure(self, spark: SparkSession, schema: StructType) -> None:
         """Create the database and the table if they are absent. Existing ones stay as they are."""
-        create_database = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.catalog, self.database)}"
+        create_database = f"CREATE DATABASE IF NOT EXISTS {quoted(self.catalog, self.database)}"
         if self.is_iceberg or not self.warehouse:
             spark.sql(create_database)
             spark.sql(self.create_statement(schema))
@@ -114,7 +118,7 @@ class Table:
 
         storage = Storage(spark)
         database_folder = storage.qualify(f"{self.warehouse}/{self.database}.db")
-        spark.sql(f"{create_database} LOCATION {_literal(database_folder)}")
+        spark.sql(f"{create_database} LOCATION {literal(database_folder)}")
         if spark.catalog.tableExists(self.identifier):
             return
         folder = f"{database_folder}/{self.name}"
@@ -125,10 +129,28 @@ class Table:
         if has_earlier_files and self.partition_by:
             spark.catalog.recoverPartitions(self.identifier)
 
+    def as_stored(self, spark: SparkSession) -> Table:
+        """This table, which must exist, with the file format and partitions that it really has.
+
+        If the catalog has forgotten it, it is registered again from its files in the warehouse.
+        """
+        if self.is_iceberg or not self.warehouse or spark.catalog.tableExists(self.identifier):
+            columns = tuple(column.name for column in spark.catalog.listColumns(self.identifier) if column.isPartition)
+            is_avro = "avro" in self._detail(spark, "Provider")
+            return replace(self, partition_by=columns, file_format="avro" if is_avro else "parquet")
+
+        folder = f"{self.warehouse}/{self.database}.db/{self.name}"
+        files = Storage(spark).data_files(folder)
+        if not files:
+            raise ValueError(f"{self.identifier} is not in the catalog, and {folder} holds no data files")
+        file_format = "avro" if files[0].name.endswith(".avro") else "parquet"
+        found = replace(self, partition_by=tuple(_partition_values(files[0])), file_format=file_format)
+        found.ensure(spark, spark.read.format(found.provider).load(folder).schema)
+        return found
+
     def location(self, spark: SparkSession) -> str:
         """The folder of the table's files, as the catalog has it."""
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
-        return next(row.data_type for row in reversed(details) if row.col_name == "Location")
+        return self._detail(spark, "Location")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now, including what streams and other sessions have added."""
@@ -161,9 +183,16 @@ class Table:
         spark = rows.sparkSession
         folder = self._folder_for_appends(spark)
         staged = Outputs(spark, f"{folder}/{_APPENDS}").write_once(label, lambda path: self.write_files(rows, path))
-        Storage(spark).move_data_files(staged, folder)
+        storage = Storage(spark)
         if self.partition_by:
-            spark.catalog.recoverPartitions(self.identifier)
+            self.add_partitions(spark, storage.data_files(staged))
+        storage.move_data_files(staged, folder)
+
+    def add_partitions(self, spark: SparkSession, files: Iterable[DataFile]) -> None:
+        """Tell the catalog about the partitions of some files, without listing the rest of the table."""
+        clauses = {_partition_clause(file) for file in files if file.partition}
+        if clauses:
+            spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(sorted(clauses))}")
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder in this table's layout."""
@@ -176,6 +205,10 @@ class Table:
             return rows
         return gather_partitions(rows, self.partition_by, self.rows_per_file)
 
+    def _detail(self, spark: SparkSession, name: str) -> str:
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        return next(row.data_type for row in reversed(details) if row.col_name == name)
+
     def _folder_for_appends(self, spark: SparkSession) -> str:
         if self.is_iceberg:
             raise ValueError(f"{self.identifier} must be a table of plain files for this job")
@@ -216,13 +249,28 @@ def gather_partitions(rows: DataFrame, columns: Sequence[str], rows_per_task: in
     return shared.repartition(*columns, "_share").select(rows.columns)
 
 
-def _quoted(*parts: str) -> str:
+def _partition_values(file: DataFile) -> dict[str, str]:
+    folders = [folder.partition("=") for folder in file.partition.split("/") if folder]
+    return {unquote(name): unquote(value) for name, _, value in folders}
+
+
+def _partition_clause(file: DataFile) -> str:
+    values = [
+        f"{quoted(name)} = {'NULL' if value == NULL_PARTITION else literal(value)}"
+        for name, value in _partition_values(file).items()
+    ]
+    return f"PARTITION ({', '.join(values)})"
+
+
+def quoted(*parts: str) -> str:
+    """A dotted SQL name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _pairs(options: dict[str, str]) -> str:
-    return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
+    return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in options.items())

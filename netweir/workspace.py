@@ -28,6 +28,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def holds(self, path: str) -> bool:
+        """Whether a path lies in this run's folder, so that nobody else has written it."""
+        return self._storage.qualify(path).startswith(f"{self.root}/")
+
     def table(self, name: str, **layout) -> Table:
         """A table of this run's database. `layout` takes the other fields of `Table`."""
         return Table(self.name, name, warehouse=self.root, **layout)

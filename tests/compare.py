@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,20 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> Non
     assert_same_table(actual, run_sql(data_dir, with_views(sql)))
 
 
+def assert_never_falls(rows: Iterable[tuple]) -> None:
+    """Of rows `(group, position, value)`: within a group, the value never falls as the position rises."""
+    for before, following in pairwise(sorted(rows)):
+        assert before[0] != following[0] or before[2] <= following[2], f"{before} is followed by {following}"
+
+
+def partition_sizes(messages: DataFrame) -> dict[int, int]:
+    """The messages in each partition of a topic, whose offsets must run from 0 without gaps or repeats."""
+    positions = sorted(as_rows(messages.select("msg_partition", "msg_offset")))
+    sizes = Counter(partition for partition, _ in positions)
+    assert positions == [(partition, offset) for partition, size in sizes.items() for offset in range(size)]
+    return sizes
+
+
 def is_plausible_count(count: int, expected: float) -> bool:
     """Whether a count of random events is within about seven standard deviations of its mean."""
     return abs(count - expected) <= 7 * math.sqrt(expected) + 7

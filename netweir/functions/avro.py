@@ -1,18 +1,9 @@
-"""The Avro binary encoding of flat records, without Spark's optional Avro module."""
+"""The Avro binary encoding of longs as column expressions, without Spark's optional Avro module."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from netweir.functions import avro_batches
-from netweir.schema import wire_layout
-
-# The batch reader is sent along with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro_batches)
 
 
 def zigzag(name: str) -> Column:
@@ -20,6 +11,12 @@ def zigzag(name: str) -> Column:
     return F.expr(f"shiftleft(BIGINT(`{name}`), 1) ^ shiftright(BIGINT(`{name}`), 63)")
 
 
+def varint_size(number: Column) -> Column:
+    """The number of bytes that `varint` gives an unsigned long."""
+    size = F.when(F.shiftrightunsigned(number, 7) == 0, 1)
+    return size.otherwise(F.ceil(F.length(F.bin(number)) / 7))
+
+
 def varint(name: str, usual_bytes: int) -> Column:
     """The unsigned long in column `name` as seven bits per byte, lowest first, in as few bytes as it needs.
 
@@ -44,20 +41,3 @@ def varint(name: str, usual_bytes: int) -> Column:
     next_byte = f"IF({rest} = 0, X'', unhex(hex({rest} & 127 | IF({rest} & -128 = 0, 0, 128))))"
     longer = f"aggregate(sequence(0, 63, 7), X'', (done, shift) -> concat(done, {next_byte}))"
     return F.expr(f"CASE {usual} ELSE {longer} END")
-
-
-def from_datum(value: Column | str, schema: StructType, fields: Sequence[str]) -> Column:
-    """Decode a binary column to a struct of `fields` and `damage`, the reason why it didn't decode.
-
-    A null or damaged value gives null fields. Bytes after the last field are ignored.
-    """
-    layout = wire_layout(schema)
-    wanted = list(fields)
-    result_type = StructType([*(schema[name] for name in wanted), StructField("damage", StringType())])
-
-    @F.arrow_udf(result_type.toNullable())
-    def read_datums(values: pa.Array) -> pa.Array:
-        return avro_batches.read_datums(values, layout, wanted)
-
-    # Unless the call is marked like this, Spark decodes once more for each filter on the result.
-    return read_datums.asNondeterministic()(value)

@@ -15,6 +15,10 @@ DAMAGE_REASONS = (None, "empty", "truncated", "long_overflow", "bad_length", "ba
 _SOUND, _EMPTY, _TRUNCATED, _LONG_OVERFLOW, _BAD_LENGTH, _BAD_UTF8 = range(len(DAMAGE_REASONS))
 
 
+class DamagedMessage(ValueError):
+    """A value that had to be decoded is not a datum."""
+
+
 class _Cursors:
     """One read position per value. A position never leaves its value, so damage stays in its row."""
 
@@ -74,19 +78,25 @@ class _Cursors:
         return pc.if_else(self.damage == _SOUND, texts, None).cast(pa.string())
 
 
-def read_datums(values: pa.Array, layout: Sequence[tuple[str, str]], wanted: Sequence[str]) -> pa.StructArray:
-    """Decode a batch of values into the `wanted` fields and `damage`.
+def read_datums(values: pa.Array, layout: Sequence[tuple[str, str]]) -> dict[str, pa.Array]:
+    """Decode a batch of values into a column per field of `layout`, and `damage`.
 
-    Every field of `layout` is checked, wanted or not. The fields of a null or damaged value are
-    null. `damage` is one of `DAMAGE_REASONS`, and null for a value that is sound or null.
+    The fields of a null or damaged value are null. `damage` is one of `DAMAGE_REASONS`, and null
+    for a value that is sound or null. Bytes after the last field are ignored.
     """
     cursors = _Cursors(values)
-    decoded = {name: cursors.strings() if kind == "string" else cursors.longs() for name, kind in layout}
-    fields = [pa.array(decoded[name]) for name in wanted]
+    names = [name for name, _ in layout]
+    fields = [cursors.strings() if kind == "string" else pa.array(cursors.longs()) for _, kind in layout]
 
     unread = cursors.damage != _SOUND
-    if fields and unread.any():
-        fields = pa.StructArray.from_arrays(fields, wanted, mask=pa.array(unread)).flatten()
+    if unread.any():
+        fields = pa.StructArray.from_arrays(fields, names, mask=pa.array(unread)).flatten()
     cursors.damage[values.is_null().to_numpy(zero_copy_only=False)] = _SOUND
-    damage = pa.array(DAMAGE_REASONS, pa.string()).take(cursors.damage)
-    return pa.StructArray.from_arrays([*fields, damage], [*wanted, "damage"])
+    return dict(zip(names, fields), damage=pa.array(DAMAGE_REASONS, pa.string()).take(cursors.damage))
+
+
+def refuse_damage(damage: pa.Array, origin: Sequence[pa.Array]) -> None:
+    """Fail at the first damaged value, saying where it lies by the columns of `origin`."""
+    if damage.null_count < len(damage):
+        row = pc.index(damage.is_valid(), True).as_py()
+        raise DamagedMessage(f"{'/'.join(str(part[row]) for part in origin)} {damage[row]}")

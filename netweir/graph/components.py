@@ -1,21 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour that comes first in a random order, and the graph
-shrinks to the nodes that were joined. A constant share of the nodes goes each time, so even a path
-of millions of hosts takes only a few dozen steps, each cheaper than the one before.
+In each step every node joins the node that comes first, in a random order, among those that some
+task finds it connected to. The graph then shrinks to the nodes that were joined. At least a
+constant share of the nodes goes each time, so even a path of millions of hosts takes only a few
+dozen steps, each cheaper than the one before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import batched, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.addresses import address_text
 from netweir.graph.links import host_links
-from netweir.plans.stored import Lookup, Stored
+from netweir.plans.stored import Lookup, Scratch, Stored
 from netweir.sources.datasets import load
 
 _ADDRESS_BITS = 32
+# How many Arrow batches of edges a task looks at together, which bounds its memory.
+_BATCHES_AT_ONCE = 200
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -23,39 +31,51 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours. A hub's neighbours are reduced in each task."""
+    """Each `node` with its `leader`. A task names a node once per block of edges, however many it has there."""
+
+    def ticket(node: str) -> Column:
+        return F.shiftleft(F.xxhash64(F.lit(step), node), _ADDRESS_BITS).bitwiseOR(F.col(node)).alias(node)
+
+    def holder(ticket: Column) -> Column:
+        return ticket.bitwiseAND((1 << _ADDRESS_BITS) - 1)
 
-    def ticket(node: str):
-        return F.shiftleft(F.xxhash64(F.lit(step), node), _ADDRESS_BITS).bitwiseOR(F.col(node))
+    def best_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+            tickets, places = np.unique(np.concatenate([block["src"], block["dst"]]), return_inverse=True)
+            ends, best = places.reshape(2, -1), np.arange(tickets.size)
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(best, onward := best[best]):
+                    best = onward
+                ends = best[ends]
+            yield pa.record_batch({"ticket": tickets, "best": tickets[best]})
 
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(ticket("src"), ticket("dst")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best").bitwiseAND((1 << _ADDRESS_BITS) - 1).alias("leader"))
+    found = edges.select(ticket("src"), ticket("dst")).mapInArrow(best_in_reach, "ticket BIGINT, best BIGINT")
+    return found.groupBy(holder(F.col("ticket")).alias("node")).agg(holder(F.min("best")).alias("leader"))
 
 
-def _follow(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
+def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one has no edges left, and stays."""
-    side = leaders.hinted(leaders.rows.select(F.col("node").alias(name), F.col("leader").alias("_next")))
+    side = leaders.select(F.col("node").alias(name), F.col("leader").alias("_next"))
     return rows.join(side, name, "left").withColumn(name, F.coalesce("_next", name)).drop("_next")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links with its `component`, the lowest node it can reach, and `component_size`."""
-    edges = Stored(_undirected(links))
-    steps: list[Lookup] = []
-    while not steps or not edges.rows.isEmpty():
-        leaders = Lookup(_choose_leaders(edges.rows, len(steps)))
-        contracted = _follow(_follow(edges.rows, "src", leaders), "dst", leaders)
-        previous, edges = edges, Stored(_undirected(contracted.where("src != dst")))
-        previous.discard()
-        steps.append(leaders)
-    edges.discard()
-
-    nodes = steps[0].rows
-    for leaders in steps[1:]:
-        nodes = _follow(nodes, "leader", leaders)
-    nodes = Stored(nodes).rows
-    for leaders in steps:
-        leaders.discard()
+    with Scratch() as scratch:
+        edges = scratch.store(_undirected(links))
+        steps: list[Lookup] = []
+        while not steps or not edges.isEmpty():
+            steps.append(scratch.lookup(_choose_leaders(edges, len(steps))))
+            leaders = steps[-1].hinted(steps[-1].rows)
+            contracted = _follow(_follow(edges, "src", leaders), "dst", leaders)
+            edges = scratch.store(_undirected(contracted.where("src != dst")))
+
+        # Going from the last step to the first, only the final join is as large as the graph.
+        nodes = steps[-1].rows
+        for later, earlier in pairwise(reversed(steps)):
+            nodes = _follow(earlier.rows, "leader", later.hinted(nodes))
+        nodes = Stored(nodes).rows
     components = nodes.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return Lookup(components).join(nodes, "leader").drop("leader")
 

@@ -1,28 +1,29 @@
-"""PageRank over the links between hosts."""
+"""PageRank over the links between hosts.
+
+In each iteration a node gets what flows in along its links, plus an even share of all that didn't
+flow. That share depends on a total over all nodes, which would cost every iteration a second pass.
+But the flow is linear. So the iterations only follow where one unit per node is after 1, 2, ...
+steps, and a score is the sum of those weights, each times the share handed out that many steps ago.
+"""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.addresses import address_text
 from netweir.functions.numbers import quotient_up
 from netweir.graph.links import host_links
-from netweir.plans.stored import Lookup, Scratch
+from netweir.plans.stored import Lookup, Scratch, Stored, cached
 from netweir.sources.datasets import load
 
 DAMPING = 0.85
 ITERATIONS = 10
 
 
-def _target_lists(edges: DataFrame, degrees: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each node's targets as lists of bounded length. A hub's lists are `shard`s that go to different tasks."""
-    hubs = scratch.lookup(degrees.where("shards > 1").selectExpr("node AS src", "shards"))
-    shard = F.zeroifnull(F.pmod(F.xxhash64("dst"), F.col("shards")))
-    lists = hubs.join(edges, "src", "left").groupBy(F.col("src").alias("node"), shard.alias("shard"))
-    return scratch.store(lists.agg(F.collect_list("dst").alias("targets")))
-
-
 def page_rank(
     links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, shard_targets: int = 10_000
 ) -> DataFrame:
@@ -32,38 +33,63 @@ def page_rank(
     """
     with Scratch() as scratch:
         edges = scratch.store(links.where("src != dst").distinct())
-        degrees = scratch.store(
-            edges.selectExpr("stack(2, dst, true, src, false) AS (node, incoming)")
-            .groupBy("node")
-            .agg(F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree"))
-            .withColumn("shards", quotient_up("out_degree", shard_targets))
-        )
-        targets = _target_lists(edges, degrees, scratch)
-        even_share = 1 / max(degrees.count(), 1)
-
-        scores = Lookup(degrees.withColumn("score", F.lit(even_share)))
-        for _ in range(iterations):
-            previous, scores = scores, Lookup(_next_scores(scores, targets, damping, even_share))
-            previous.discard()
-    return scores.rows.drop("shards")
-
-
-def _next_scores(scores: Lookup, targets: DataFrame, damping: float, even_share: float) -> DataFrame:
-    offers = scores.rows.where("out_degree > 0").selectExpr(
-        "node", "explode(sequence(0L, shards - 1)) AS shard", "score / out_degree AS inflow"
-    )
-    received = targets.join(scores.hinted(offers), ["node", "shard"]).selectExpr("explode(targets) AS node", "inflow")
-    unsent = scores.rows.where("out_degree = 0").agg(F.zeroifnull(F.sum("score"))).scalar()
-    fixed = ("in_degree", "out_degree", "shards")
+        nodes = scratch.lookup(_degrees(edges).selectExpr("*", "1D AS weight"))
+        shards = nodes.rows.select("node", quotient_up("out_degree", shard_targets).alias("shards"), "out_degree")
+        hubs = scratch.lookup(shards.where("shards > 1"))
+        walks = [nodes]
+        with cached(_target_lists(edges, hubs)) as targets:
+            for _ in range(iterations):
+                walks.append(scratch.lookup(_step(walks[-1], targets, hubs, damping)))
+
+        steps = [walk.rows.withColumn("steps", F.lit(count)) for count, walk in enumerate(walks)]
+        weights = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), steps)
+        totals = dict(weights.groupBy("steps").sum("weight").collect())
+        shares = _even_shares([totals.get(count, 0.0) for count in range(len(walks))])
+        score = F.sum(F.col("weight") * F.get(F.lit(shares), "steps")).alias("score")
+        degrees = [F.max(name).alias(name) for name in ("in_degree", "out_degree")]
+        return Stored(weights.groupBy("node").agg(*degrees, score)).rows
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
     return (
-        scores.rows.unionByName(received, allowMissingColumns=True)
+        edges.selectExpr("stack(2, dst, true, src, false) AS (node, incoming)")
         .groupBy("node")
-        .agg(*[F.max(name).alias(name) for name in fixed], F.zeroifnull(F.sum("inflow")).alias("inflow"))
-        .withColumn("score", (1 - damping) * even_share + damping * (F.col("inflow") + unsent * even_share))
-        .drop("inflow")
+        .agg(F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree"))
     )
 
 
+def _target_lists(edges: DataFrame, hubs: Lookup) -> DataFrame:
+    """Each node's targets as lists of bounded length. A hub's lists are `shard`s that go to different tasks."""
+    shard = F.zeroifnull(F.pmod(F.xxhash64("dst"), F.col("shards"))).alias("shard")
+    return (
+        hubs.join(edges.withColumnRenamed("src", "node"), "node", "left")
+        .groupBy("node", shard)
+        .agg(F.collect_list("dst").alias("targets"), F.coalesce(F.max("out_degree"), F.count("*")).alias("degree"))
+    )
+
+
+def _step(walk: Lookup, targets: DataFrame, hubs: Lookup, damping: float) -> DataFrame:
+    """Pass each node's weight on along its links. The lists stay where they are; only weights move."""
+    weights = walk.rows.select("node", "weight")
+    if walk.is_small:
+        senders = targets.join(F.broadcast(weights), "node")
+    else:
+        shard = "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard"
+        offers = hubs.join(weights, "node", "left").selectExpr("node", shard, "weight")
+        senders = targets.join(offers.hint("shuffle_hash"), ["node", "shard"])
+    received = senders.selectExpr("explode(targets) AS node", "weight / degree AS inflow")
+    return received.groupBy("node").agg((F.sum("inflow") * damping).alias("weight"))
+
+
+def _even_shares(totals: list[float]) -> list[float]:
+    """What each node was handed 0, 1, ... iterations ago, given the total weight after 0, 1, ... steps."""
+    shares: list[float] = []
+    for count in range(len(totals)):
+        flowing = math.sumprod(shares, totals[1 : count + 1])
+        shares.insert(0, (1 - flowing) / max(totals[0], 1.0))
+    return shares
+
+
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each host is in the graph of who sends to whom."""
     ranked = page_rank(host_links(load(spark, data_dir, "flow_records")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netweir.graph import components, rank, reach
 from netweir.maintenance import file_listing, landing, layout, retention
 from netweir.models import clusters, flow_shapes, load_forecast, threat_scores
-from netweir.monitoring import consumers, topics
+from netweir.monitoring import consumers, sizing, topics
 from netweir.operators import address_plan, drafts, generate, payload, publish, quality, repair, sampling
 from netweir.streaming import (
     fleet,
@@ -82,6 +82,10 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         consumers.consumer_lag,
         consumers.batch_throughput,
         consumers.delivery_audit,
+        sizing.payload_field_sizes,
+        sizing.wire_compression_ratios,
+        sizing.trigger_interval_files,
+        sizing.executor_idle_gaps,
     ),
     "Live tables": (
         minute_traffic.stream_minute_traffic,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netweir.functions.draws import DEFAULT_SEED
 from netweir.functions.numbers import total
-from netweir.plans.stored import Stored, cached
+from netweir.plans.stored import Stored
 from netweir.sources.datasets import load
 from netweir.sources.storage import Storage
 from netweir.workspace import Workspace
@@ -49,13 +50,16 @@ class HostProfiles:
         scales = [F.when(F.max(log) > F.min(log), 1 / F.stddev_pop(log)).otherwise(0.0) for log in logs]
         means, scales = hosts.agg(F.array(*[F.zeroifnull(F.avg(log)) for log in logs]), F.array(*scales)).first()
 
-        point = array_to_vector(F.array(*_coordinates(means, scales)))
-        with cached(hosts.select(point.alias("features"))) as points:
-            few = points.distinct().take(profiles + 1)
-            if len(few) <= profiles:
-                return cls(means, scales, sorted(row.features.toArray().tolist() for row in few))
-            fits = [KMeans(k=profiles, seed=seed + run, initSteps=3, tol=0.01).fit(points) for run in range(restarts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        points = hosts.select(F.array(*_coordinates(means, scales)).alias("features"))
+        few = points.distinct().take(profiles + 1)
+        if len(few) <= profiles:
+            return cls(means, scales, sorted(row.features for row in few))
+
+        vectors = points.select(array_to_vector(F.col("features")).alias("features"))
+        starts = [KMeans(k=profiles, seed=seed + run, initSteps=3, tol=0.01) for run in range(restarts)]
+        # A fit is many short jobs, so the fits run side by side to keep the executors busy.
+        with ThreadPoolExecutor(restarts) as threads:
+            best = min(threads.map(lambda start: start.fit(vectors), starts), key=lambda fit: fit.summary.trainingCost)
         return cls(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     def assign(self, hosts: DataFrame) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from netweir.functions.avro import from_datum, varint, zigzag
+from netweir.functions import avro_batches
+from netweir.functions.avro import varint, zigzag
 from netweir.schema import FLOW_SCHEMA, MESSAGE_KEY, avro_schema, wire_layout
 from netweir.sources.datasets import load
 from netweir.sources.tables import Table
 from netweir.workspace import Workspace
 
-# How the errors of decoding and encoding begin, for callers that tell them from other failures.
-DAMAGED_MESSAGE = "damaged message"
+# The batch reader is sent along with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(avro_batches)
+
 NULL_FIELD = "a message can't carry a null in field"
 
 
@@ -49,49 +53,62 @@ def encode_records(records: DataFrame, keep: Sequence[str] = (), schema: StructT
     return prepared.select(*keep, value.alias("msg_value"))
 
 
-def try_decode_messages(
+def decode_messages(
     messages: DataFrame,
     keep: Sequence[str] = (),
     fields: Sequence[str] | None = None,
     schema: StructType = FLOW_SCHEMA,
-    value: Column | str = "msg_value",
 ) -> DataFrame:
-    """The `keep` columns, the decoded `fields` (all by default) and `damage`, a reason or null.
+    """The `keep` columns and the decoded `fields` of `msg_value`, all by default.
 
-    A null value is not damaged; like a damaged one, it gives null fields.
+    A null value gives null fields. Every field is checked, wanted or not, and a damaged value is an
+    error that says where it lies.
     """
-    record = from_datum(value, schema, schema.fieldNames() if fields is None else fields)
-    return flatten(messages.select(*keep, record.alias("_record")), "_record", keep)
+    return _decode(messages, keep, fields, schema, "msg_value", strict=True)
 
 
-def decode_messages(
+def try_decode_messages(
     messages: DataFrame,
     keep: Sequence[str] = (),
     fields: Sequence[str] | None = None,
     schema: StructType = FLOW_SCHEMA,
+    value: str = "msg_value",
 ) -> DataFrame:
-    """The `keep` columns and the decoded `fields`. A damaged value is an error that says where it lies."""
-    origin = [name for name in MESSAGE_KEY if name in messages.columns]
-    only_for_errors = [name for name in origin if name not in keep]
-    decoded = try_decode_messages(messages, [*keep, *only_for_errors], fields, schema)
-    complaint = F.concat_ws(" ", F.lit(DAMAGED_MESSAGE), F.concat_ws("/", *origin), "damage")
-    return decoded.where(F.assert_true(F.col("damage").isNull(), complaint).isNull()).drop("damage", *only_for_errors)
+    """Like `decode_messages`, but a damaged value gives null fields and a reason in the column `damage`."""
+    return _decode(messages, keep, fields, schema, value, strict=False)
+
+
+def _decode(
+    messages: DataFrame, keep: Sequence[str], fields: Sequence[str] | None, schema: StructType, value: str, strict: bool
+) -> DataFrame:
+    layout = wire_layout(schema)
+    origin = [name for name in MESSAGE_KEY if strict and name in messages.columns]
+    decoded = schema if fields is None else [schema[name] for name in fields]
+    verdict = [] if strict else [StructField("damage", StringType())]
+    result = StructType([*(messages.schema[name] for name in keep), *decoded, *verdict]).toNullable()
+    names = result.fieldNames()
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = avro_batches.read_datums(batch[value], layout) | {name: batch[name] for name in keep}
+            if strict:
+                avro_batches.refuse_damage(columns["damage"], [batch[name] for name in origin])
+            yield pa.record_batch([columns[name] for name in names], names)
+
+    return messages.select(*dict.fromkeys([*keep, *origin, value])).mapInArrow(decode_batches, result)
 
 
 def is_damage_error(error: Exception) -> bool:
     """Whether a job failed because `decode_messages` met a damaged value."""
-    return f"[USER_RAISED_EXCEPTION] {DAMAGED_MESSAGE}" in str(error)
+    return f"{avro_batches.DamagedMessage.__name__}: " in str(error)
 
 
-def decode_with_avro_module(messages: DataFrame, keep: Sequence[str] = (), schema: StructType = FLOW_SCHEMA) -> DataFrame:
+def decode_with_avro_module(
+    messages: DataFrame, keep: Sequence[str] = (), schema: StructType = FLOW_SCHEMA
+) -> DataFrame:
     """Like `decode_messages`, in the JVM. It needs Spark's Avro module, which doesn't check text for UTF-8."""
     record = from_avro("msg_value", avro_schema(schema), {"mode": "FAILFAST"})
-    return flatten(messages.select(*keep, record.alias("_record")), "_record", keep)
-
-
-def flatten(rows: DataFrame, record: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lift the fields of a struct column to columns, and drop everything else but `keep`."""
-    return rows.select(*keep, f"{record}.*")
+    return messages.select(*keep, record.alias("_record")).select(*keep, "_record.*")
 
 
 def encode_or_reject(records: DataFrame, rejects: Table) -> DataFrame:

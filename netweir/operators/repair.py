@@ -67,7 +67,7 @@ def unframe(messages: DataFrame) -> DataFrame:
     datum = F.when(framed, F.substr("msg_value", F.lit(_FRAME_BYTES + 1)))
     recovered = framed & F.col("damage").isNull()
     schema_id = F.conv(F.hex(F.substring("msg_value", 2, _FRAME_BYTES - 1)), 16, 10).cast("long")
-    return try_decode_messages(damaged, damaged.columns, value=datum).select(
+    return try_decode_messages(damaged.withColumn("datum", datum), damaged.columns, value="datum").select(
         *damaged.columns, recovered.alias("recovered"), F.when(recovered, schema_id).alias("schema_id"), *FLOW_FIELDS
     )
 

@@ -23,10 +23,12 @@ from netweir.sources.datasets import FLOW_TOPIC, dataset_path
 from netweir.sources.storage import Outputs, Storage
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
-# Small row groups let many tasks share one file. Values rarely repeat, so they get no dictionary.
+# Small row groups let many tasks share one file. A dictionary or statistics would do nothing for values.
 _FILE_OPTIONS = {
     "compression": "snappy",
     "parquet.block.size": str(4 << 20),
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#msg_value": "false",
     "parquet.enable.dictionary#msg_value": "false",
     "parquet.enable.dictionary#msg_offset": "false",
 }

@@ -21,12 +21,17 @@ DISTRIBUTIONS = ("none", "hash")
 # Spark's core can read and write Avro files, but only its optional module registers the short name.
 FILE_FORMATS = {"parquet": "parquet", "avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
-# On flow records the fastest zstd level packs as well as the default, and times are too varied for a dictionary.
+# On flow records the fastest zstd level packs as well as the default, and times are too varied for a
+# dictionary. The other texts come in no order, so their least and greatest values would skip nothing.
+_TIME_TEXTS = ("timestamp_start", "timestamp_end", "timestamp_arrival")
+_OTHER_TEXTS = ("event_type", "peer_ip_src", "ip_src", "ip_dst", "ip_proto", "writer_id")
 _WRITE_OPTIONS = {
     "parquet": {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": "1",
-        **{f"parquet.enable.dictionary#timestamp_{time}": "false" for time in ("start", "end", "arrival")},
+        "parquet.size.statistics.enabled": "false",
+        **{f"parquet.enable.dictionary#{name}": "false" for name in _TIME_TEXTS},
+        **{f"parquet.column.statistics.enabled#{name}": "false" for name in _OTHER_TEXTS},
     },
     "avro": {"compression": "snappy"},
 }

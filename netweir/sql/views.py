@@ -80,10 +80,11 @@ def _varint(number: str) -> str:
     ], '')"""
 
 
-_DATUM_HEX = " || ".join(
-    f"{_varint(f'strlen({name})')} || lower(hex(encode({name})))" if kind == "string" else _varint(name)
+_FIELD_HEX = {
+    name: f"{_varint(f'strlen({name})')} || lower(hex(encode({name})))" if kind == "string" else _varint(name)
     for name, kind in _LAYOUT
-)
+}
+_DATUM_HEX = " || ".join(_FIELD_HEX.values())
 _FIRST_NULL = "CASE " + " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name, _ in _LAYOUT) + " END"
 
 VIEWS = {
@@ -92,7 +93,12 @@ VIEWS = {
         SELECT {_FIRST_NULL} AS missing_field, CASE WHEN missing_field IS NULL THEN {_DATUM_HEX} END AS value_hex
         FROM flow_records""",
     "decoded_topics": _decoded("topic_messages"),
-    "flow_topic": _typed("decoded_topics WHERE topic = 'flows'"),
+    "typed_topics": _typed("decoded_topics"),
+    "flow_topic": "FROM typed_topics WHERE topic = 'flows'",
+    "encoded_fields": f"""
+        SELECT topic, unnest({list(_FIELD_HEX)}) AS field, unnest([{", ".join(_FIELD_HEX.values())}]) AS field_hex
+        FROM decoded_topics
+        WHERE msg_value IS NOT NULL""",
     "decoded_edge": _decoded("edge_messages"),
     "framed_edge": """
         SELECT topic, msg_partition, msg_offset, unhex(substr(hex(msg_value), 11)) AS msg_value,

@@ -35,7 +35,7 @@ records = st.fixed_dictionaries(
 
 
 def read(batch: list[bytes | None]) -> list[dict]:
-    return read_datums(pa.array(batch, pa.binary()), LAYOUT, FLOW_FIELDS).to_pylist()
+    return pa.table(read_datums(pa.array(batch, pa.binary()), LAYOUT)).to_pylist()
 
 
 def read_plainly(value: bytes) -> dict | None:
@@ -142,4 +142,4 @@ def test_mangled_values_decode_as_they_would_alone(edits):
 
 def test_a_slice_of_a_batch_decodes():
     batch = pa.array([datum(flow(bytes=size)) for size in range(5)]).slice(2, 2)
-    assert read_datums(batch, LAYOUT, ["bytes"]).field("bytes").to_pylist() == [2, 3]
+    assert read_datums(batch, LAYOUT)["bytes"].to_pylist() == [2, 3]

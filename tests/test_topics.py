@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from netweir.monitoring.sizing import CODECS, wire_compression_ratios
 from netweir.operators.publish import replay_records, replay_table_to_topic
 from netweir.schema import MESSAGE_SCHEMA
 from netweir.sources.kafka import KafkaCluster, from_kafka_rows, to_kafka_rows
@@ -16,7 +18,7 @@ from netweir.sources.topics import EARLIEST, LATEST
 from netweir.streaming.ingest import Ingest
 from netweir.streaming.relay import ORIGIN_COLUMNS, repartition_topic, start_topic_copy
 from tests.builders import flow, forget_last_commit, frame, numbered_messages
-from tests.compare import as_rows, assert_matches_sql, assert_never_falls, bag, partition_sizes
+from tests.compare import as_rows, assert_matches_sql, assert_never_falls, bag, partition_sizes, query
 
 
 def numbers(spark, first: int, end: int, topic="'a'"):
@@ -103,6 +105,21 @@ def test_a_topic_copy_goes_on_after_a_crash(spark, arrivals, workspace):
     assert sorted(as_rows(copied.select("source_offset"))) == [(offset,) for offset in range(5, 11)]
 
 
+def test_compression_is_measured_on_runs_of_offsets(spark, odd_dir):
+    runs = query(
+        odd_dir,
+        """SELECT topic, list(msg_value ORDER BY msg_offset) FROM topic_messages WHERE msg_value IS NOT NULL
+           GROUP BY topic, msg_partition, msg_offset // 1600""",
+    )
+    rows = as_rows(wire_compression_ratios(spark, odd_dir))
+    assert {row[:2] for row in rows} == {(topic, codec) for topic, _ in runs for codec in CODECS}
+    for topic, codec, *figures in rows:
+        payloads = [b"".join(values) for own, values in runs if own == topic]
+        compress = pa.Codec(codec, 6 if codec == "gzip" else None).compress
+        raw, packed = sum(map(len, payloads)), sum(len(compress(payload)) for payload in payloads)
+        assert figures == [len(payloads), raw, packed, raw / packed]
+
+
 def test_kafka_reader_and_sender_settings():
     cluster = KafkaCluster("broker:9092", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

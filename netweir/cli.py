@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netweir.functions.draws import DEFAULT_SEED
 from netweir.functions.times import TIME_PARTITIONS, with_time_partitions
@@ -17,6 +18,7 @@ from netweir.jobs import JOBS, JOBS_BY_SUBJECT
 from netweir.maintenance.compaction import TARGET_FILE_BYTES, compact_table
 from netweir.maintenance.iceberg import compact_in_place
 from netweir.maintenance.retention import drop_expired_days
+from netweir.monitoring.consumers import saved_offsets
 from netweir.operators.address_plan import AddressPool, read_blocks
 from netweir.operators.generate import DEFAULT_CYCLES, DEFAULT_RECORD_COUNT, generate_records, load_request
 from netweir.operators.payload import decode_messages, decode_with_avro_module
@@ -45,6 +47,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         start=args.start,
         max_messages=args.max_messages,
         keep=POSITION if args.keep_offsets else (),
+        take_over=_saved_offsets(spark, *args.take_over) if args.take_over else None,
         decode=decode_with_avro_module if args.avro_module else decode_messages,
     ).launch(spark).awaitTermination()
 
@@ -124,6 +127,12 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(ingest, _topic_options, _table_options, _layout_options)
     own.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
     own.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new checkpoint begins")
+    own.add_argument(
+        "--take-over",
+        nargs=2,
+        metavar=("HISTORY", "STREAM"),
+        help="instead of --start, begin where a stream last committed, going by a Parquet table of batch offsets",
+    )
     own.add_argument("--max-messages", type=_at_least(1), default=MAX_BATCH_MESSAGES, help="the most in one batch")
     own.add_argument("--interval", type=float, default=StreamRun.interval_seconds, help="seconds between batches")
     own.add_argument("--until-caught-up", action="store_true", help="end when there is nothing more to read")
@@ -160,7 +169,7 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--brokers", help="the bootstrap servers of a Kafka cluster")
     place.add_argument("--log", help="a folder that keeps topics as Parquet files")
     parser.add_argument("--topic", required=True)
-    parser.add_argument("--partitions", type=_at_least(1), default=MessageLog.partitions, help="of a topic in --log")
+    parser.add_argument("--partitions", type=_at_least(1), default=MessageLog.partitions, help="of the topic")
     _add_pairs(parser, "--kafka", "an option of the Kafka connector, such as kafka.security.protocol")
 
 
@@ -213,7 +222,13 @@ def _job_listing() -> str:
 
 
 def _topics(args: argparse.Namespace) -> TopicStore:
-    return KafkaCluster(args.brokers, dict(args.kafka)) if args.brokers else MessageLog(args.log, args.partitions)
+    if args.brokers:
+        return KafkaCluster(args.brokers, dict(args.kafka), args.partitions)
+    return MessageLog(args.log, args.partitions)
+
+
+def _saved_offsets(spark: SparkSession, history: str, stream_name: str) -> DataFrame:
+    return saved_offsets(spark.read.parquet(history).where(F.col("stream_name") == stream_name))
 
 
 def _table(args: argparse.Namespace) -> Table:

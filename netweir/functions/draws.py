@@ -6,6 +6,7 @@ rerun, a retried task and a cluster of another size all give the same rows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
+_SMALL_BOUND = 1 << 15
+
 
 @dataclass(frozen=True)
 class Draws:
@@ -24,7 +27,11 @@ class Draws:
 
     def below(self, name: str, bound: int) -> Column:
         """A number from 0 up to, but excluding, `bound`."""
-        return F.pmod(F.xxhash64(F.lit(f"{self.seed}:{name}"), *self.key), F.lit(bound))
+        bits = F.xxhash64(F.lit(zlib.crc32(f"{self.seed}:{name}".encode())), *self.key)
+        if bound > _SMALL_BOUND:
+            return F.pmod(bits, F.lit(bound))
+        # Scaling 48 of the bits needs no division, and so no code for a divisor of zero.
+        return F.shiftright(F.shiftrightunsigned(bits, 16) * bound, 48)
 
     def between(self, name: str, low: int, high: int) -> Column:
         """A number from `low` to `high`, both included."""

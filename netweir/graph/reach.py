@@ -27,7 +27,8 @@ def trace_logins(logins: DataFrame, origins: DataFrame) -> DataFrame:
     Step k finds the earliest arrivals by at most k logins. A longer chain can arrive earlier and so
     open up more logins, which is why a host is followed again whenever its arrival improves.
     """
-    reached = Lookup(origins.distinct().selectExpr("host", "0 AS hops", f"{LOWEST_LONG}L AS arrival", "true AS improved"))
+    outset = origins.distinct().selectExpr("host", "0 AS hops", f"{LOWEST_LONG}L AS arrival", "true AS improved")
+    reached = Lookup(outset)
     with Scratch() as scratch:
         logins = scratch.store(logins)
         for step in count(1):

@@ -47,9 +47,9 @@ def summarise_partitions(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES
         F.sum("records").alias("known_records"),
         percentile("size_bytes", 50).alias("median_bytes"),
     )
-    return summary.withColumn("target_files", F.greatest(quotient_up("total_bytes", target_bytes), F.lit(1))).withColumn(
-        "surplus_files", F.greatest(F.col("file_count") - F.col("target_files"), F.lit(0))
-    )
+    needed = F.greatest(quotient_up("total_bytes", target_bytes), F.lit(1))
+    surplus = F.greatest(F.col("file_count") - needed, F.lit(0))
+    return summary.withColumns({"target_files": needed, "surplus_files": surplus})
 
 
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:

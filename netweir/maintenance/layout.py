@@ -16,12 +16,9 @@ from netweir.workspace import Workspace
 
 def partition_totals(spark: SparkSession, table: Table) -> DataFrame:
     """The rows, packets, bytes and data files in each partition of a table of files."""
-    figures = ("row_count", "total_packets", "total_bytes")
-    per_file = (
-        table.read(spark)
-        .groupBy(*table.partition_by, "_metadata.file_name")
-        .agg(F.count("*").alias("row_count"), total("packets").alias("total_packets"), total("bytes").alias("total_bytes"))
-    )
+    figures = {"row_count": F.count("*"), "total_packets": total("packets"), "total_bytes": total("bytes")}
+    files = table.read(spark).groupBy(*table.partition_by, "_metadata.file_name")
+    per_file = files.agg(*[figure.alias(name) for name, figure in figures.items()])
     return per_file.groupBy(*table.partition_by).agg(
         *[F.sum(name).alias(name) for name in figures], F.count("*").alias("file_count")
     )

@@ -6,7 +6,8 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,14 @@ class HostProfiles:
             return cls(means, scales, sorted(row.features for row in few))
 
         vectors = points.select(array_to_vector(F.col("features")).alias("features"))
-        starts = [KMeans(k=profiles, seed=seed + run, initSteps=3, tol=0.01) for run in range(restarts)]
+
+        @inheritable_thread_target(hosts.sparkSession)
+        def fit(start: int) -> KMeansModel:
+            return KMeans(k=profiles, seed=seed + start, initSteps=3, tol=0.01).fit(vectors)
+
         # A fit is many short jobs, so the fits run side by side to keep the executors busy.
         with ThreadPoolExecutor(restarts) as threads:
-            best = min(threads.map(lambda start: start.fit(vectors), starts), key=lambda fit: fit.summary.trainingCost)
+            best = min(threads.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
         return cls(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     def assign(self, hosts: DataFrame) -> DataFrame:

@@ -61,11 +61,11 @@ def score_shapes(flows: DataFrame, model: DataFrame) -> DataFrame:
     return (
         Lookup(model)
         .join(_with_shapes(flows), _SERVICE, "left")
-        .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
+        .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy", "var_x * var_y - cov_xy * cov_xy AS determinant")
         .selectExpr(
             *flows.columns,
             "service_port",
-            "1 + (var_y * dx * dx - 2 * cov_xy * dx * dy + var_x * dy * dy) / (var_x * var_y - cov_xy * cov_xy) AS score",
+            "1 + (var_y * dx * dx - 2 * cov_xy * dx * dy + var_x * dy * dy) / determinant AS score",
         )
     )
 

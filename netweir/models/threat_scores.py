@@ -79,7 +79,8 @@ def host_features(flows: DataFrame) -> DataFrame:
 def with_verdicts(hosts: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
     """Add `verdict` and `data_split`. Splitting by time tests the model as it is used: on hosts judged later."""
     judged = verdicts(labels).selectExpr("host AS ip_src", "malicious AS verdict", "DATE(labelled_at) AS judged_on")
-    split = F.when(F.col("verdict").isNull(), "unlabelled").when(F.col("judged_on") < test_from, "train").otherwise("test")
+    judged_early = F.col("judged_on") < test_from
+    split = F.when(F.col("verdict").isNull(), "unlabelled").when(judged_early, "train").otherwise("test")
     return hosts.join(judged, "ip_src", "left").withColumn("data_split", split).drop("judged_on")
 
 

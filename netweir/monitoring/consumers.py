@@ -67,7 +67,7 @@ def throughput_per_batch(messages: DataFrame, history: DataFrame) -> DataFrame:
         F.max("messages").alias("largest_range"),
         F.when(F.every(F.col("committed_at").isNotNull()), seconds).alias("duration_seconds"),
     )
-    return batches.withColumn("records_per_second", F.expr("IF(duration_seconds > 0, messages / duration_seconds, NULL)"))
+    return batches.selectExpr("*", "IF(duration_seconds > 0, messages / duration_seconds, NULL) AS records_per_second")
 
 
 def audit_reads(messages: DataFrame, history: DataFrame) -> DataFrame:

@@ -95,12 +95,13 @@ class AddressPool:
     def draw_addresses(self, rows: DataFrame, draws: Draws) -> DataFrame:
         """Add the columns of `ADDRESS_FIELDS`: three independent entries, each host as likely as any other."""
         size, cell_width, cells = self._cells
+        place = F.col("_index") - F.col("first_index")
+        holds_index = (quotient("_index", cell_width) == F.col("cell")) & place.between(0, F.col("host_count") - 1)
+        # A host is never null. Saying so keeps the generated code short enough for the JVM to compile.
+        host = address_text(F.zeroifnull(F.col("first_host") + place))
         for address, block in ADDRESS_FIELDS.items():
-            place = F.col("_index") - F.col("first_index")
-            holds_index = (quotient("_index", cell_width) == F.col("cell")) & place.between(0, F.col("host_count") - 1)
-            rows = cells.join(rows.withColumn("_index", draws.below(address, size)), holds_index).select(
-                *rows.columns, address_text(F.col("first_host") + place).alias(address), F.col("block_id").alias(block)
-            )
+            drawn = cells.join(rows.withColumn("_index", draws.below(address, size)), holds_index)
+            rows = drawn.select(*rows.columns, host.alias(address), F.col("block_id").alias(block))
         return rows
 
     @cached_property

@@ -68,8 +68,7 @@ def silent_runs(runs: DataFrame) -> DataFrame:
 
 
 def draw_records(slots: DataFrame, pool: AddressPool, key: Sequence[str], keep: Sequence[str], seed: int) -> DataFrame:
-    """A record for each row, which depends only on its `key`. It ends `record_no` milliseconds after `started_at`."""
-    # Hashing the key once keeps the generated code small enough for the JVM to compile.
+    """A record for each row, drawn from its `key` alone. It ends `record_no` milliseconds after `started_at`."""
     draws = Draws(["_key"], seed)
     drafts = pool.draw_addresses(slots.withColumn("_key", F.xxhash64(*key)), draws).withColumns(
         {

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from netweir.sources.message_log import MessageLog
 from netweir.sources.topics import Publisher
 from netweir.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def encoded_batches(runs: DataFrame, blocks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw, encode and store the producers' batches, with each record's end time and bytes for accounting."""
@@ -47,10 +43,7 @@ def replay_records(records: DataFrame, publisher: Publisher, topic: str, cycles:
     complete = first_null_field().isNull()
     values = encode_records(records.where(complete))
     publisher.send(repeat_rows(values, cycles, "cycle").select(F.lit(topic).alias("topic"), "msg_value"))
-    held_back = records.where(~complete).count()
-    if held_back:
-        log.warning("%d rows have a null field and were not sent to %s", held_back, topic)
-    return held_back
+    return records.where(~complete).count()
 
 
 def publish_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +60,10 @@ def replay_table_to_topic(
     spark: SparkSession, data_dir: str, topic: str = "flows_replay", partitions: int = 9, cycles: int = 3
 ) -> DataFrame:
     """Load a new topic with real traffic by replaying the flow table, and read the topic back."""
-    topics = MessageLog(Workspace(spark, "replay_table_to_topic").path("topics"), partitions)
-    replay_records(load(spark, data_dir, "flow_records"), topics.publisher(spark), topic, cycles)
+    workspace = Workspace(spark, "replay_table_to_topic")
+    topics = MessageLog(workspace.path("topics"), partitions)
+    held_back = replay_records(load(spark, data_dir, "flow_records"), topics.publisher(spark), topic, cycles)
+    workspace.report_figures("not_sent", {"rows_with_a_null_field": held_back})
     return topics.read(spark, topic).select(
         *MESSAGE_KEY, value_hex("msg_key").alias("key_hex"), value_hex().alias("value_hex")
     )

@@ -14,6 +14,9 @@ from netweir.sources.storage import OwnFolder, Storage, shared_folder
 BROADCAST_LIMIT_SETTING = "spark.netweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 
+# Intermediate results are read whole, so statistics would only slow down the writing.
+_NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/netweir_scratch", "rows")
@@ -25,7 +28,7 @@ class Stored:
     The files are removed by `discard`, or else when the application ends.
     """
 
-    _options = {"compression": "snappy"}
+    _options = {"compression": "snappy", **_NO_STATISTICS}
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
@@ -46,7 +49,7 @@ class Lookup(Stored):
     which adaptive execution splits the partition of a hot key among many tasks.
     """
 
-    _options = {"compression": "none", "parquet.enable.dictionary": "false"}
+    _options = {"compression": "none", "parquet.enable.dictionary": "false", **_NO_STATISTICS}
 
     def __init__(self, rows: DataFrame):
         super().__init__(rows)

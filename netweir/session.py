@@ -48,6 +48,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
+def unset_settings(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of `defaults` that the session's owner hasn't decided."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that is far larger than its input suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -19,8 +19,10 @@ from netweir.functions.numbers import quotient
 from netweir.functions.times import from_micros
 from netweir.plans.stored import Lookup, Scratch, scratch_folder
 from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_SCHEMA, PARTITION_KEY
+from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, dataset_path
 from netweir.sources.storage import Outputs, Storage
+from netweir.sources.tables import FANOUT
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
 # Small row groups let many tasks share one file. A dictionary or statistics would do nothing for values.
@@ -68,6 +70,8 @@ class MessageLog:
         checkpoint: str | None = None,
     ) -> DataFrame:
         check_start(start)
+        # A consumer may start before the first publication.
+        Storage(spark).make_folder(self.path)
         # By default the source ignores a file that turns up a week older than the newest.
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if self.total_messages is None or self.total_messages > max_messages:
@@ -159,12 +163,7 @@ class LogPublisher:
         """Publish messages, unless a publication with this label has been made already."""
         publications = Outputs(self._spark, f"{self._log.path}/_publications")
         staged = publications.write_once(label or uuid.uuid4().hex, lambda path: self._write(messages, path))
-        names = sorted((file.name for file in self._storage.data_files(staged)), key=_writing_order)
-        self._storage.stamp_in_order(f"{staged}/{name}" for name in names)
-        for name in names:
-            published = f"{self._log.path}/{re.sub('[=/]', '-', name)}"
-            self._storage.move(f"{staged}/{name}", published)
-            self._files_after_ends.append(published)
+        self._files_after_ends += _reveal_in_order(self._storage, staged, self._log.path)
 
     def _write(self, messages: DataFrame, path: str) -> None:
         defaults = {
@@ -177,7 +176,8 @@ class LogPublisher:
             placed = self._place(messages, scratch)
             complete = placed.withColumns({name: defaults[name] for name in defaults.keys() - placed.columns})
             files = complete.select(*MESSAGE_FIELDS, *extras, "segment").write.options(**_FILE_OPTIONS)
-            files.partitionBy("segment").parquet(path)
+            with scoped_settings(messages.sparkSession, FANOUT):
+                files.partitionBy("segment").parquet(path)
 
     def _place(self, messages: DataFrame, scratch: Scratch) -> DataFrame:
         """Add partition, offset and `segment`, the message's file, without shuffling the messages.
@@ -230,12 +230,9 @@ def write_in_order(messages: DataFrame, folder: str, file_messages: int, total:
     """Copy about `total` messages to a new folder as bounded files in offset order, and return the files."""
     tasks = max(1, math.ceil(total / max(file_messages, _FILE_MESSAGES)))
     ordered = messages.repartitionByRange(tasks, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
-    ordered.write.options(**_FILE_OPTIONS, maxRecordsPerFile=file_messages).parquet(folder)
-    storage = Storage(messages.sparkSession)
-    names = sorted((file.name for file in storage.data_files(folder)), key=_writing_order)
-    paths = [f"{folder}/{name}" for name in names]
-    storage.stamp_in_order(paths)
-    return paths
+    staged = f"{folder}/_staged"
+    ordered.write.options(**_FILE_OPTIONS, maxRecordsPerFile=file_messages).parquet(staged)
+    return _reveal_in_order(Storage(messages.sparkSession), staged, folder)
 
 
 def topic_archive(data_dir: str, dataset: str = "topic_messages") -> MessageLog:
@@ -252,6 +249,7 @@ def _of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
     return rows if topic is None else rows.where(F.col("topic") == topic)
 
 
-def _writing_order(name: str) -> list[int]:
-    """The names of one write's files differ only in their segment, task and file numbers."""
-    return [int(digits) for digits in re.findall(r"\d+", name)]
+def _reveal_in_order(storage: Storage, staged: str, folder: str) -> list[str]:
+    """Move the files of one write to `folder`. Their names differ only in their segment, task and file numbers."""
+    files = sorted(storage.data_files(staged), key=lambda file: list(map(int, re.findall(r"\d+", file.name))))
+    return storage.move_in_order((f"{staged}/{file.name}" for file in files), folder)

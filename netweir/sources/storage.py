@@ -7,12 +7,14 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COMPLETE = "_COMPLETE"
+_MOVES_AT_ONCE = 32
 
 
 class DataFile(NamedTuple):
@@ -120,19 +122,29 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def move_data_files(self, source: str, target: str) -> None:
-        """Move the data files of one folder to the same places in another."""
-        for file in self.data_files(source):
+        """Move the data files of one folder to the same places in another, many of them side by side."""
+        files = self.data_files(source)
+
+        def move(file: DataFile) -> None:
             self.move(f"{source}/{file.name}", f"{target}/{file.name}")
 
-    def stamp_in_order(self, paths: Iterable[str]) -> None:
-        """Give files rising modification times, which is the order in which a stream takes them."""
-        stamp = 0
-        for path in paths:
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
+            list((threads.map if len(files) > _MOVES_AT_ONCE else map)(move, files))
+
+    def move_in_order(self, sources: Iterable[str], folder: str) -> list[str]:
+        """Move files to a folder so that a stream takes them in this order, and return their new paths.
+
+        A stream goes by modification time, and then by listing. An object store can't set times, but
+        it dates a file when it is moved and lists by name, so the new names rise as well.
+        """
+        targets, stamp = [], 0
+        for source in sources:
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            system, location = self._locate(path)
+            system, location = self._locate(source)
             system.setTimes(location, stamp, -1)
-            if system.getFileStatus(location).getModificationTime() != stamp:
-                raise OSError(f"the file system of {path} can't set modification times, so it can't order files")
+            targets.append(f"{folder}/{stamp}-{posixpath.basename(source)}")
+            self.move(source, targets[-1])
+        return targets
 
 
 class OwnFolder:

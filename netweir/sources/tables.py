@@ -23,12 +23,14 @@ FILE_FORMATS = {"parquet": "parquet", "avro": "org.apache.spark.sql.avro.AvroFil
 
 # On flow records the fastest zstd level packs as well as the default, and times are too varied for a
 # dictionary. The other texts come in no order, so their least and greatest values would skip nothing.
+# Small pages keep each of a task's many open files cheap.
 _TIME_TEXTS = ("timestamp_start", "timestamp_end", "timestamp_arrival")
 _OTHER_TEXTS = ("event_type", "peer_ip_src", "ip_src", "ip_dst", "ip_proto", "writer_id")
 _WRITE_OPTIONS = {
     "parquet": {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": "1",
+        "parquet.page.size": str(128 << 10),
         "parquet.size.statistics.enabled": "false",
         **{f"parquet.enable.dictionary#{name}": "false" for name in _TIME_TEXTS},
         **{f"parquet.column.statistics.enabled#{name}": "false" for name in _OTHER_TEXTS},

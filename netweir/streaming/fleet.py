@@ -41,7 +41,8 @@ class FleetOutcome:
 
 def table_name_for(topic: str) -> str:
     """A valid table name that stays the same for a topic and differs between topics."""
-    return f"{re.sub('[^a-z0-9]+', '_', topic.lower())[:64]}_{hashlib.sha256(topic.encode()).hexdigest()[:12]}".lstrip("_")
+    readable = re.sub("[^a-z0-9]+", "_", topic.lower())[:64]
+    return f"{readable}_{hashlib.sha256(topic.encode()).hexdigest()[:12]}".lstrip("_")
 
 
 def ingest_each_topic(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ class Ingest:
     keep: envelope columns to store beside the record.
     tags: constant columns to store beside the record, such as the name of a deployment.
     batch_column: a column for the number of the batch that wrote the row.
+    take_over: another consumer's saved offsets, which take precedence over `start`. A partition
+        without one is read from its beginning.
     decode: `decode_messages`, or `decode_with_avro_module` on a cluster that has that module.
     """
 
@@ -45,11 +47,13 @@ class Ingest:
     keep: Sequence[str] = ()
     tags: Mapping[str, object] = field(default_factory=dict)
     batch_column: str | None = None
+    take_over: DataFrame | None = None
     decode: Callable[[DataFrame, Sequence[str]], DataFrame] = decode_messages
 
     def launch(self, spark: SparkSession) -> StreamingQuery:
         """Create the database and the table if they are absent, and start the stream."""
-        messages = self.source.stream(spark, self.topic, self.start, self.max_messages, self.run.checkpoint)
+        start = self.start if self.take_over is None else self.take_over
+        messages = self.source.stream(spark, self.topic, start, self.max_messages, self.run.checkpoint)
         records = self.decode(messages, self.keep).withColumns({name: F.lit(tag) for name, tag in self.tags.items()})
         rows = with_time_partitions(records, self.table.partition_by)
         return append_stream(rows, self.table, self.run, self.batch_column)
@@ -60,17 +64,10 @@ class Ingest:
         return self.table.read(spark)
 
 
-def ingest_archive(
-    spark: SparkSession,
-    data_dir: str,
-    table: Table,
-    run: StreamRun,
-    start: Start = EARLIEST,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Ingest the archived flow topic of a data folder and return the table."""
+def ingest_archive(spark: SparkSession, data_dir: str, table: Table, run: StreamRun) -> DataFrame:
+    """Ingest all of the archived flow topic of a data folder and return the table."""
     backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC)
-    return Ingest(backlog, FLOW_TOPIC, table, run, start, keep=keep).run_to_end(spark)
+    return Ingest(backlog, FLOW_TOPIC, table, run, EARLIEST).run_to_end(spark)
 
 
 def ingest_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +88,9 @@ def ingest_from_saved_offsets(spark: SparkSession, data_dir: str, stream_name: s
     """Take over from a crashed consumer at the offsets that it last committed."""
     workspace = Workspace(spark, "ingest_from_saved_offsets")
     positions = saved_offsets(load(spark, data_dir, "stream_offsets").where(F.col("stream_name") == stream_name))
-    return ingest_archive(spark, data_dir, workspace.table("flows"), workspace.catch_up(), positions, POSITION)
+    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC)
+    ingest = Ingest(backlog, FLOW_TOPIC, workspace.table("flows"), workspace.catch_up(), keep=POSITION)
+    return replace(ingest, take_over=positions).run_to_end(spark)
 
 
 def ingest_rate_limited(spark: SparkSession, data_dir: str, least_batches: int = 5) -> DataFrame:

@@ -70,7 +70,8 @@ def sent_per_producer(batches: DataFrame, messages: DataFrame) -> DataFrame:
     """Count what the topics hold of each producer's batch. Messages name no sender, so they are matched by value."""
     value = ["topic", "msg_value"]
     senders = batches.groupBy(*value).agg(F.count("*").alias("senders"))
-    copies = messages.groupBy(*value).count().join(senders, value).withColumn("copies", quotient("count", F.col("senders")))
+    held = messages.groupBy(*value).count()
+    copies = held.join(senders, value).withColumn("copies", quotient("count", F.col("senders")))
     return (
         batches.join(copies, value)
         .groupBy("run_id", "client_id", "topic")

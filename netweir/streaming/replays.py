@@ -10,6 +10,7 @@ from netweir.functions.numbers import floor_to
 from netweir.functions.times import MINUTE, from_micros, to_micros
 from netweir.operators.payload import decode_messages
 from netweir.plans.pruning import near
+from netweir.plans.stored import cached
 from netweir.schema import FLOW_SCHEMA, POSITION
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.versioned import REMOVED, VersionedTable
@@ -50,7 +51,8 @@ def _changed_originals(sightings: DataFrame, window: int) -> DataFrame:
     added = F.when(is_new & ~is_replay, F.col("first").withField(REMOVED, F.lit(False)))
     withdrawn = F.when(is_new | is_replay, F.col("first_old").withField(REMOVED, F.lit(True)))
     changes = slots.select(F.inline(F.array(added, withdrawn))).where(F.col("at").isNotNull())
-    return decode_messages(changes.withColumn("msg_timestamp", from_micros("at")), [*POSITION, "msg_timestamp", REMOVED])
+    messages = changes.withColumn("msg_timestamp", from_micros("at"))
+    return decode_messages(messages, [*POSITION, "msg_timestamp", REMOVED])
 
 
 def start_replay_filter(
@@ -66,9 +68,10 @@ def start_replay_filter(
     def update(batch: DataFrame, batch_id: int) -> None:
         if history.has_batch(batch_id):
             return
-        earlier = history.read(near(batch, ["digest"], 2 * window, "at"))
-        originals.apply(_changed_originals(batch.unionByName(earlier, allowMissingColumns=True), window), batch_id)
-        history.apply(batch, batch_id)
+        with cached(batch):
+            earlier = history.read(near(batch, ["digest"], 2 * window, "at"))
+            originals.apply(_changed_originals(batch.unionByName(earlier, allowMissingColumns=True), window), batch_id)
+            history.apply(batch, batch_id)
 
     digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
     sent = messages.where(F.col("msg_value").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from netweir.session import scoped_settings
+from netweir.session import scoped_settings, unset_settings
 from netweir.sources.storage import Storage
 from netweir.sources.tables import FANOUT, Table, is_stream_sink
 from netweir.sources.versioned import VersionedTable
@@ -83,6 +83,10 @@ def append_stream(rows: DataFrame, table: Table, run: StreamRun, batch_column: s
 
         return for_each_batch(rows, append, run, folders)
 
+    if folders and table.partition_by:
+        # The file sink looks this up at every batch in the session that started it, so it has to stay set.
+        for key, value in unset_settings(spark, FANOUT).items():
+            spark.conf.set(key, value)
     with _writer(rows, run, folders) as writer:
         writer = writer.format(table.provider).options(**table.write_options)
         return writer.partitionBy(*table.partition_by).toTable(table.identifier)
@@ -118,8 +122,7 @@ def _writer(rows: DataFrame, run: StreamRun, sinks: Sequence[str]) -> Iterator[D
     spark = rows.sparkSession
     _pair_with_checkpoint(spark, run.checkpoint, sinks)
     mounted = Storage(spark).qualify(run.checkpoint).startswith("file:")
-    defaults = FANOUT | _STATE_ON_DISK | (_MOUNTED_CHECKPOINTS if mounted else {})
-    with scoped_settings(spark, {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}):
+    with scoped_settings(spark, unset_settings(spark, _STATE_ON_DISK | (_MOUNTED_CHECKPOINTS if mounted else {}))):
         yield rows.writeStream.option("checkpointLocation", run.checkpoint).trigger(**run.trigger)
 
 

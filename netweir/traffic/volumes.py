@@ -47,10 +47,9 @@ def daily_top_senders(flows: DataFrame, places: int = 10) -> DataFrame:
 def rollup_by_service(flows: DataFrame) -> DataFrame:
     """Traffic by day, protocol and service port with subtotals. `detail_level` counts the columns grouped by."""
     levels = ["flow_day", "ip_proto", "service_port"]
+    labelled = flows.withColumns({"flow_day": flow_day(), "service_port": service_port()})
     # Reducing to one row per source first spares copying every flow into all four levels.
-    per_source = flows.groupBy(flow_day().alias("flow_day"), "ip_proto", service_port().alias("service_port"), "ip_src").agg(
-        F.count("*").alias("records"), F.sum("bytes").alias("bytes")
-    )
+    per_source = labelled.groupBy(*levels, "ip_src").agg(F.count("*").alias("records"), F.sum("bytes").alias("bytes"))
     return (
         per_source.rollup(*levels)
         .agg(

@@ -29,7 +29,8 @@ def traffic_between_zones(flows: DataFrame, blocks: DataFrame) -> DataFrame:
             .alias(f"{end}_zone")
         )
 
-    tagged = BlockIndex(blocks).tag_ends(flows.select(flow_day().alias("flow_day"), "ip_src", "ip_dst", "packets", "bytes"))
+    dated = flows.select(flow_day().alias("flow_day"), "ip_src", "ip_dst", "packets", "bytes")
+    tagged = BlockIndex(blocks).tag_ends(dated)
     return tagged.groupBy("flow_day", zone("src"), zone("dst")).agg(
         F.count("*").alias("record_count"), total("packets").alias("total_packets"), total("bytes").alias("total_bytes")
     )

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from netweir.plans.stored import BROADCAST_LIMIT_SETTING
 from netweir.schema import FLOW_FIELDS
 from netweir.sources.datasets import FLOW_TOPIC, SCHEMAS
 from netweir.sources.message_log import MessageLog
@@ -20,6 +21,14 @@ from netweir.sources.message_log import MessageLog
 NOON = datetime(2025, 3, 9, 12)
 NULL_RECORD = dict.fromkeys(FLOW_FIELDS)
 
+# Makes small data take the paths of large data: no lookup is broadcast and no shuffle is merged into one task.
+AS_AT_SCALE = {
+    BROADCAST_LIMIT_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+}
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),

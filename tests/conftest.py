@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from netweir.plans.stored import BROADCAST_LIMIT_SETTING
 from netweir.session import build_session, scoped_settings
 from netweir.sources.datasets import SCHEMAS
 from netweir.workspace import Workspace
-from tests.builders import Arrivals, write_tables
+from tests.builders import AS_AT_SCALE, Arrivals, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -79,12 +78,5 @@ def arrivals(tmp_path) -> Arrivals:
 
 @pytest.fixture
 def as_at_scale(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: no lookup is broadcast and no shuffle is merged into one task."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 3,
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_AT_SCALE):
         yield

@@ -20,7 +20,6 @@ def test_publish_ingest_and_compact(spark, workspace):
     topic = f"--log {workspace.path('topics')} --topic flows"
     table = f"--warehouse {workspace.root} --database {workspace.name} --table flows"
     ingest = f"ingest {topic} {table} --checkpoint {workspace.path('checkpoint')} --until-caught-up"
-    netweir(f"publish {topic}")
     netweir(ingest)
     netweir(f"publish {topic} --producers 2 --count 50 --cycles 3")
     netweir(ingest)
@@ -30,6 +29,16 @@ def test_publish_ingest_and_compact(spark, workspace):
     assert len(stored_files(compacted.location(spark))) == 1
 
 
+def test_saved_offsets_take_precedence_over_the_latest_position(spark, odd_dir, workspace):
+    netweir(
+        f"ingest --log {odd_dir}/topic_messages.parquet --topic flows --start latest --until-caught-up --keep-offsets "
+        f"--take-over {odd_dir}/stream_offsets.parquet lake --checkpoint {workspace.path('checkpoint')} "
+        f"--warehouse {workspace.root} --database {workspace.name} --table flows"
+    )
+    expected = run_sql(odd_dir, statement(JOBS["ingest_from_saved_offsets"]))
+    assert_same_table(workspace.table("flows").read(spark), expected)
+
+
 def test_generate_expire_and_replay(spark, workspace, capsys):
     table = f"--warehouse {workspace.root} --database {workspace.name} --table flows"
     netweir(f"generate {table} --partition-by flow_day --count 30 --started-at 2025-03-08T23:59:59.990")

@@ -6,8 +6,6 @@ from collections import Counter
 from datetime import date, datetime
 from ipaddress import IPv4Address
 
-from pyspark.sql import functions as F
-
 from netweir.functions.addresses import address_number, address_text
 from netweir.functions.draws import Draws
 from netweir.functions.flows import flag_names

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -19,9 +20,11 @@ from netweir.streaming.runner import CheckpointMismatch, StreamRun
 from netweir.streaming.tuning import DEFAULT_TRIALS, ingest_settings_benchmark
 from tests.builders import (
     after,
+    datum,
     flow,
     forget_last_commit,
     frame,
+    local_path,
     message,
     numbered_messages,
     parquet_codecs,
@@ -150,17 +153,25 @@ def test_damage_in_another_topic_has_no_effect(spark, tmp_path):
     assert sizes(ingest_flow_topic(spark, folder)) == [1]
 
 
-def test_fanout_writes_each_hour_without_a_sort_or_a_shuffle(spark, arrivals, ingest, capsys):
-    ingest = replace(ingest, table=replace(ingest.table, partition_by=("flow_day", "flow_hour")))
-    sent = [flow(after(hours=1)), flow(after(days=-3)), None, flow(after(hours=1))]
+def test_fanout_opens_every_partition_while_the_rows_are_still_coming(spark, arrivals, workspace, ingest):
+    folder = local_path(workspace.root)
+
+    def wait_for_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(folder.glob("*/flows/*/*/*.parquet"))) < 3:
+            assert time.monotonic() < deadline, "the rows are held back for a sort or a shuffle"
+            time.sleep(0.05)
+
+    def watched(messages, keep):
+        records = decode_messages(messages, keep)
+        return records.mapInArrow(wait_for_files, records.schema)
+
+    sent = [flow(after(days=-3)), None, *[datum(flow(after(hours=1)))] * 15_000]
     arrivals.deliver([message(value, offset) for offset, value in enumerate(sent)])
-    stream = ingest.launch(spark)
-    stream.awaitTermination()
-    stream.explain()
-    plan = capsys.readouterr().out
-    assert "FileScan" in plan and "Sort" not in plan and "Exchange" not in plan
-    hours = bag(ingest.table.read(spark).select("flow_day", "flow_hour"))
-    assert hours == {(date(2025, 3, 9), 13): 2, (date(2025, 3, 6), 12): 1, (None, None): 1}
+    hourly = replace(ingest.table, partition_by=("flow_day", "flow_hour"))
+    hours = bag(replace(ingest, table=hourly, decode=watched).run_to_end(spark).select("flow_day", "flow_hour"))
+    assert hours == {(date(2025, 3, 9), 13): 15_000, (date(2025, 3, 6), 12): 1, (None, None): 1}
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, odd_dir):

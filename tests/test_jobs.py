@@ -2,43 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
 from netweir.jobs import JOBS
 from netweir.sql import statement
+from tests.builders import AS_AT_SCALE
 from tests.compare import assert_same_table, run_sql
 
 STATED = [name for name, job in JOBS.items() if statement(job)]
+MERGE_BEFORE_SHUFFLE = ["consumer_lag", "batch_throughput", "delivery_audit"]
 NEED_HOSTS = ["address_sample", "generate_flows", "publish_flow_load", "replay_endless_stream", "load_test_round_trip"]
+EMPTY_IN_EMPTY_OUT = [name for name in JOBS if name not in (*NEED_HOSTS, "ingest_settings_benchmark")]
+
 
+class Case(NamedTuple):
+    job: str
+    folder: str
+    as_at_scale: bool = False
 
-def check(spark, name: str, data_dir: str) -> int:
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, statement(JOBS[name]))
-    assert_same_table(result, expected)
-    return expected.num_rows
+    def __str__(self) -> str:
+        return f"{self.job}-{self.folder}" + "-as_at_scale" * self.as_at_scale
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[Case, Future]]:
+    """The selected cases, run a few at a time in sessions of their own. One such small job leaves most cores idle."""
 
+    def run(case: Case, data_dir: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in AS_AT_SCALE.items() if case.as_at_scale else ():
+            session.conf.set(key, value)
+        return JOBS[case.job](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_odd_rows_without_broadcasts(spark, odd_dir, as_at_scale, name):
-    assert check(spark, name, odd_dir) > 0
+    cases = [test.callspec.params["case"] for test in request.session.items if "results" in test.fixturenames]
+    threads = ThreadPoolExecutor(5)
+    yield {case: threads.submit(run, case, request.getfixturevalue(case.folder)) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["consumer_lag", "batch_throughput", "delivery_audit"])
-def test_range_totals_match_on_odd_rows_when_merged_before_the_shuffle(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+@pytest.mark.parametrize(
+    "case",
+    [
+        *(Case(name, "small_dir") for name in STATED),
+        *(Case(name, "odd_dir", as_at_scale=True) for name in STATED),
+        *(Case(name, "odd_dir") for name in MERGE_BEFORE_SHUFFLE),
+    ],
+    ids=str,
+)
+def test_job_matches_its_statement(request, results, case):
+    expected = run_sql(request.getfixturevalue(case.folder), statement(JOBS[case.job]))
+    assert_same_table(results[case].result(), expected)
+    assert expected.num_rows or case.folder != "odd_dir"
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*NEED_HOSTS, "ingest_settings_benchmark"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("case", [Case(name, "empty_dir") for name in EMPTY_IN_EMPTY_OUT], ids=str)
+def test_empty_tables_give_no_rows(results, case):
+    assert results[case].result().num_rows == 0
 
 
-@pytest.mark.parametrize("name", NEED_HOSTS)
-def test_drawing_without_hosts_is_an_error(spark, empty_dir, name):
+@pytest.mark.parametrize("case", [Case(name, "empty_dir") for name in NEED_HOSTS], ids=str)
+def test_drawing_without_hosts_is_an_error(results, case):
     with pytest.raises(ValueError, match="no valid block"):
-        JOBS[name](spark, empty_dir)
+        results[case].result()

@@ -47,7 +47,8 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten_fits(spark, medium_dir)
     logs = np.log1p(hosts[list(FIGURES)].to_numpy(float))
     points, random = (logs - logs.mean(axis=0)) / logs.std(axis=0), np.random.default_rng(0)
     assert set(hosts.cluster_id) == set(range(8))
-    assert spread(points, hosts.cluster_id.to_numpy()) <= 1.5 * min(converged_k_means(points, random) for _ in range(10))
+    best = min(converged_k_means(points, random) for _ in range(10))
+    assert spread(points, hosts.cluster_id.to_numpy()) <= 1.5 * best
 
 
 def test_a_few_kinds_of_host_get_a_profile_each_and_the_model_can_be_stored(spark, workspace):

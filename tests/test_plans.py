@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweir.functions.times import DAY, HOUR
+from netweir.operators.address_plan import AddressPool
+from netweir.operators.generate import check_runs, generate_batches
 from netweir.plans.expand import repeat_rows
 from netweir.plans.percentiles import percentile, ranked_values
 from netweir.plans.pruning import sharing_keys, time_spans
 from netweir.plans.running import group_sum, max_before, number_chunk, sum_before, with_running
 from netweir.plans.stored import BROADCAST_LIMIT_SETTING, Lookup, Scratch
 from netweir.session import scoped_settings
+from netweir.sources.datasets import load
 from netweir.traffic.volumes import protocol_totals
 from tests.builders import local_path
 from tests.compare import as_rows, bag
@@ -87,6 +92,13 @@ def test_time_spans_stay_few_and_skip_the_years_between_wrong_clocks(spark):
     assert not any(low <= 10_000 * DAY <= high for low, high in spans)
 
 
+def test_the_code_that_draws_records_is_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    pool = AddressPool(load(spark, small_dir, "address_blocks"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        generate_batches(check_runs(load(spark, small_dir, "producer_runs")), pool).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir, capsys):
     plan = plan_of(protocol_totals(spark, small_dir), capsys)
     assert "ReadSchema: struct<ip_proto:string,packets:bigint,flows:bigint,bytes:bigint>" in plan

@@ -58,6 +58,13 @@ def test_labelled_appends_register_their_partitions_and_happen_once(spark, works
     assert bag(table.read(spark)) == dict.fromkeys(as_rows(rows), 2)
 
 
+def test_a_labelled_append_of_many_files_lands_whole(spark, workspace):
+    table, rows = workspace.table("numbers"), spark.range(0, 40, 1, 40)
+    table.ensure(spark, rows.schema)
+    table.append_once(rows, "only")
+    assert bag(table.read(spark)) == bag(rows)
+
+
 def test_an_unknown_layout_is_refused():
     with pytest.raises(ValueError, match="orc"):
         Table("net", "flows", file_format="orc")

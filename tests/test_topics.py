@@ -131,7 +131,7 @@ def test_kafka_reader_and_sender_settings():
 
 
 def test_kafka_starts_partitions_without_a_saved_offset_at_their_beginning(spark):
-    saved = spark.createDataFrame([("flows", 1, 70), ("lab", 0, 3)], "topic STRING, msg_partition INT, next_offset LONG")
+    saved = spark.createDataFrame([("flows", 1, 70), ("lab", 0, 3)], ["topic", "msg_partition", "next_offset"])
     options = KafkaCluster("broker:9092", partitions=3).reader_options("flows", saved, 500)
     assert json.loads(options["startingOffsets"]) == {"flows": {"0": -2, "1": 70, "2": -2}}
     with pytest.raises(ValueError, match="number of partitions"):
@@ -139,7 +139,8 @@ def test_kafka_starts_partitions_without_a_saved_offset_at_their_beginning(spark
 
 
 def test_kafka_rows_map_to_envelopes_and_back(spark):
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"
+    columns = """
+        key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"""
     sent = datetime(2025, 3, 9, 2, 30)
     envelopes = from_kafka_rows(spark.createDataFrame([(b"k", b"v", "t", 1, 2, sent.replace(tzinfo=UTC), 0)], columns))
     assert envelopes.schema == MESSAGE_SCHEMA

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.draws import DEFAULT_SEED
+from netweir.functions.numbers import total
 from netweir.operators.address_plan import AddressPool
 from netweir.operators.generate import FINITE, generate_batches, runs_of_kind, silent_runs
 from netweir.operators.payload import encode_records, first_null_field, value_hex
-from netweir.plans.expand import repeat_rows
+from netweir.plans.expand import repeat_rows, tasks_for
 from netweir.plans.stored import Stored
 from netweir.schema import MESSAGE_KEY
 from netweir.sources.datasets import load
@@ -24,15 +25,14 @@ def encoded_batches(runs: DataFrame, blocks: DataFrame, seed: int = DEFAULT_SEED
     return Stored(encode_records(generate_batches(runs, AddressPool(blocks), seed), keep)).rows
 
 
-def in_cycles(batches: DataFrame) -> DataFrame:
-    """Each row as often as its `cycles` column says, with `cycle_no` from 1."""
-    return repeat_rows(batches, "cycles", "cycle_no").withColumn("cycle_no", (F.col("cycle_no") + 1).cast("int"))
-
-
 def publish_load(runs: DataFrame, blocks: DataFrame, publisher: Publisher, seed: int = DEFAULT_SEED) -> DataFrame:
     """Send the finite load requests to their topics, without keys, and return the batches that were cycled."""
-    batches = encoded_batches(runs_of_kind(runs, FINITE), blocks, seed)
-    publisher.send(in_cycles(batches).select("topic", "msg_value"))
+    finite = runs_of_kind(runs, FINITE)
+    [messages] = finite.agg(total(F.expr("record_count * producers * cycles"))).first()
+    batches = encoded_batches(finite, blocks, seed)
+    values = batches.select("topic", "msg_value", "cycles")
+    cycled = repeat_rows(values, "cycles", "cycle", tasks_for(runs.sparkSession, messages))
+    publisher.send(cycled.select("topic", "msg_value"))
     return batches
 
 
@@ -52,7 +52,8 @@ def publish_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = load(spark, data_dir, "producer_runs")
     workspace.report("silent_runs", silent_runs(runs))
     publisher = MessageLog(workspace.path("topics")).publisher(spark)
-    sent = in_cycles(publish_load(runs, load(spark, data_dir, "address_blocks"), publisher))
+    batches = publish_load(runs, load(spark, data_dir, "address_blocks"), publisher)
+    sent = repeat_rows(batches, "cycles", "cycle").withColumn("cycle_no", (F.col("cycle") + 1).cast("int"))
     return sent.select("run_id", "client_id", "cycle_no", "record_no", "topic", value_hex().alias("value_hex"))
 
 

@@ -36,6 +36,8 @@ _FILE_OPTIONS = {
 }
 _FILE_MESSAGES = 500_000
 _SET_BY_SENDER = 0
+# `monotonically_increasing_id` gives each task a range of this size.
+_ROW_IDS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -188,7 +190,8 @@ class LogPublisher:
         partitions = self._log.partitions
         by_topic = messages.withColumn("_row", F.monotonically_increasing_id()).sortWithinPartitions("topic", "_row")
         rows = scratch.store(by_topic.withColumn("_row", F.monotonically_increasing_id()))
-        rows = rows.withColumn("segment", quotient("_row", self._log.file_messages))
+        place_in_task = F.col("_row") % _ROW_IDS_PER_TASK
+        rows = rows.withColumn("segment", F.col("_row") - place_in_task % self._log.file_messages)
 
         segments = rows.groupBy("topic", "segment").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
         before = F.sum("size").over(Window.partitionBy("topic").orderBy("segment")) - F.col("size")

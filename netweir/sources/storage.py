@@ -156,6 +156,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netweir.sources.storage import Outputs, Storage
+from netweir.sources.storage import Outputs
 
 # A change in which this column is true removes its key from the table.
 REMOVED = "_removed"
 
 _BATCH = "_batch"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_WHOLE_TABLE = 99
 
 
 class VersionedTable:
-    """A snapshot, and the changes of the batches since, merged when the table is read.
+    """Layers of changes that are merged when the table is read.
 
     Each batch is stored at most once, so one that is repeated after a restart changes nothing.
     With a `key`, a change replaces the earlier row of that key; without, rows only accumulate.
-    Files are ordered by `cluster_by`, so that a filter on it skips most of them. Changes are folded
-    into a new snapshot once there are `fold_after` of them and they outweigh the old snapshot,
-    which keeps the total rewriting in proportion to what was written.
+    Files are ordered by `cluster_by`, so that a filter on it skips most of them. A batch adds a
+    layer of level 0, and `fold_after` layers of one level are folded into one of the next. So a
+    year of batches leaves a few dozen layers, and has rewritten each row only a few times.
     """
 
     def __init__(
@@ -49,7 +49,7 @@ class VersionedTable:
         return not self._outputs.complete()
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(label >= _label(batch_id, _CHANGES) for label in self._outputs.complete())
+        return any(label >= _label(batch_id, 0) for label in self._outputs.complete())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -60,13 +60,11 @@ class VersionedTable:
         layers = self._current_layers()
         if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        stored_schema = StructType(list(self.schema)).add(REMOVED, "boolean").add(_BATCH, "long")
-        rows = self.spark.read.schema(stored_schema).parquet(*layers.values())
+        rows = self._versions(layers.values())
         if narrow:
             rows = narrow(rows)
-        if self.key and len(layers) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED))
+        if len(layers) > 1:
+            rows = self._latest(rows).where(~F.col(REMOVED))
         return rows.select(self.schema.fieldNames())
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -74,42 +72,63 @@ class VersionedTable:
         if self.is_new():
             self.replace(changes, batch_id)
         elif not self.has_batch(batch_id):
-            self._write(changes, batch_id, _CHANGES)
-            self._fold_if_due(batch_id)
+            self._discard_superseded()
+            self._write(changes, batch_id, level=0)
+            self._fold(batch_id, level=0)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table as of a batch. Batch -1 is the content before the stream starts."""
-        if REMOVED in rows.columns:
-            rows = rows.where(~F.col(REMOVED))
-        # The layers that are current now stay for one more turn, as a reader may be using them.
-        superseded = self._outputs.complete().keys() - self._current_layers().keys()
-        self._write(rows, batch_id, _SNAPSHOT)
-        for label in superseded:
-            self._outputs.discard(label)
+        self._discard_superseded()
+        self._write(rows.where(~F.col(REMOVED)) if REMOVED in rows.columns else rows, batch_id, _WHOLE_TABLE)
 
     def _current_layers(self) -> dict[str, str]:
-        """The latest snapshot and the changes after it, oldest first."""
-        layers = self._outputs.complete()
-        snapshot = max((label for label in layers if label.endswith(_SNAPSHOT)), default="")
-        return {label: layers[label] for label in sorted(layers) if label >= snapshot}
-
-    def _fold_if_due(self, batch_id: int) -> None:
-        snapshot, *changes = self._current_layers().values()
-        size = Storage(self.spark).size
-        if len(changes) % self.fold_after == 0 and sum(map(size, changes)) >= size(snapshot):
-            rows = self.read()
-            self.replace(rows.repartitionByRange(self.cluster_by) if self.cluster_by else rows, batch_id)
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        """The folders of the layers that haven't been folded into a later one or replaced, by label."""
+        current, highest = {}, 0
+        for label, folder in sorted(self._outputs.complete().items(), reverse=True):
+            if highest < _WHOLE_TABLE and _level(label) >= highest:
+                current[label], highest = folder, _level(label)
+        return current
+
+    def _discard_superseded(self) -> None:
+        """This runs a batch after the layers were superseded, as a reader may have been using them."""
+        for label in self._outputs.complete().keys() - self._current_layers().keys():
+            self._outputs.discard(label)
+
+    def _versions(self, folders: Iterable[str]) -> DataFrame:
+        stored_schema = StructType(list(self.schema)).add(REMOVED, "boolean").add(_BATCH, "long")
+        return self.spark.read.schema(stored_schema).parquet(*folders)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        if not self.key:
+            return versions
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return versions.withColumn("_age", age).where("_age = 1")
+
+    def _fold(self, batch_id: int, level: int) -> None:
+        folders = [folder for label, folder in self._current_layers().items() if _level(label) == level]
+        if len(folders) < self.fold_after:
+            return
+        rows = self._latest(self._versions(folders))
+        if self.cluster_by:
+            # The hash lets tasks share the rows of one crowded instant.
+            rows = rows.repartitionByRange(self.cluster_by, F.xxhash64(*self.schema.fieldNames()))
+        self._write(rows, batch_id, level + 1)
+        self._fold(batch_id, level + 1)
+
+    def _write(self, rows: DataFrame, batch_id: int, level: int) -> None:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         stored = rows.select(
             *self.schema.fieldNames(), removed.alias(REMOVED), F.lit(batch_id).cast("long").alias(_BATCH)
         )
         if self.cluster_by:
             stored = stored.sortWithinPartitions(self.cluster_by)
-        self._outputs.write_once(_label(batch_id, kind), stored.write.option("compression", "zstd").parquet)
+        self._outputs.write_once(_label(batch_id, level), stored.write.option("compression", "zstd").parquet)
 
 
-def _label(batch_id: int, kind: str) -> str:
+def _label(batch_id: int, level: int) -> str:
     """Labels sort in the order of writing."""
-    return f"{batch_id + 1:012d}-{kind}"
+    return f"{batch_id + 1:012d}-{level:02d}"
+
+
+def _level(label: str) -> int:
+    return int(label.rpartition("-")[2])

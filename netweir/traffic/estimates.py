@@ -14,10 +14,9 @@ from netweir.workspace import Workspace
 
 # A HyperLogLog sketch of 2^12 registers takes about 4 KiB and has a standard error of 1.6%.
 _SKETCH_BITS = 12
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
-# Up to here a double holds every whole number.
-_EXACT_IN_DOUBLE = 2**53
+# A KLL sketch of this size takes about 200 KiB, and 99 times in 100 its ranks are off by less than 0.04%.
+_QUANTILE_SKETCH_SIZE = 8192
+_MERGING_TASKS = 256
 
 
 def host_sketches(flows: DataFrame) -> DataFrame:
@@ -44,22 +43,25 @@ def estimate_hosts(sketches: DataFrame) -> DataFrame:
 
 
 def size_quantiles(flows: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the flows' bytes per day and protocol. Each is the size of a real flow."""
-    sizes = flows.where(F.col("bytes").isNotNull()).select(
-        F.struct(flow_day().alias("flow_day"), "ip_proto").alias("group"), "bytes"
-    )
-    quantiles = F.percentile_approx(F.col("bytes").cast("double"), [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    estimates = (
-        sizes.groupBy("group")
-        .agg(F.count("*").alias("record_count"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("levels"))
-        .select("group", "record_count", F.explode("levels").alias("percent_level", "estimate"))
-    )
-    # The sketch holds doubles. The rare sizes beyond their precision are looked up again.
-    huge = sizes.where(~F.col("bytes").between(-_EXACT_IN_DOUBLE + 1, _EXACT_IN_DOUBLE - 1))
-    exact = huge.groupBy("group", F.col("bytes").cast("double").alias("estimate")).agg(F.min("bytes").alias("exact"))
-    return estimates.join(exact, ["group", "estimate"], "left").select(
-        "group.*", "percent_level", "record_count", F.expr("coalesce(exact, BIGINT(estimate)) AS flow_bytes")
+    """Estimated percentiles of the flows' bytes per day and protocol. Each is the size of a real flow.
+
+    Nearly every task has a sketch of the main protocol, so the sketches are merged in two steps.
+    """
+    share = F.spark_partition_id() % _MERGING_TASKS
+    sketches = (
+        flows.where(F.col("bytes").isNotNull())
+        .select(flow_day().alias("flow_day"), "ip_proto", "bytes", share.alias("share"))
+        .groupBy("flow_day", "ip_proto", "share")
+        .agg(F.count("*").alias("records"), F.kll_sketch_agg_bigint("bytes", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("flow_day", "ip_proto")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
+    sizes = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    levels = F.explode(F.map_from_arrays(F.lit(list(percents)), sizes)).alias("percent_level", "flow_bytes")
+    return sketches.select("*", levels).select("flow_day", "ip_proto", "percent_level", "record_count", "flow_bytes")
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

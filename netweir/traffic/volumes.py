@@ -9,6 +9,7 @@ from netweir.functions.columns import with_required
 from netweir.functions.flows import service_port
 from netweir.functions.numbers import floor_to, total
 from netweir.functions.times import DAY, MINUTE, SECOND, flow_day, from_micros, with_valid_time
+from netweir.plans.stored import Lookup
 from netweir.sources.datasets import load
 
 BANDWIDTH_SLOT = 5 * MINUTE
@@ -22,25 +23,25 @@ def totals_by_protocol(flows: DataFrame) -> DataFrame:
 
 
 def daily_top_senders(flows: DataFrame, places: int = 10) -> DataFrame:
-    """The hosts that sent the most bytes on each day, with their share of the day."""
+    """The hosts that sent the most bytes on each day, with their share of the day.
+
+    Destinations are counted in a second pass, for the leaders alone, which spares shuffling every pair of hosts.
+    """
     counted = with_required(flows.where(F.col("ip_src").isNotNull() & (F.col("bytes") > 0)), "flow_day", flow_day())
-    senders = counted.groupBy("flow_day", "ip_src").agg(
-        F.sum("bytes").alias("total_bytes"),
-        F.count("*").alias("record_count"),
-        F.count_distinct("ip_dst").alias("destinations"),
-    )
+    senders = counted.groupBy("flow_day", "ip_src").agg(F.sum("bytes").alias("total_bytes"))
     # With a limit on the rank, each task keeps only its own leaders before a day is brought together.
     rank = F.row_number().over(Window.partitionBy("flow_day").orderBy(F.desc("total_bytes"), "ip_src"))
     leaders = senders.withColumn("talker_rank", rank).where(F.col("talker_rank") <= places)
-    days = counted.groupBy("flow_day").agg(F.sum(F.col("bytes").cast("double")).alias("day_bytes"))
-    return leaders.join(days, "flow_day").selectExpr(
-        "flow_day",
-        "talker_rank",
-        "ip_src",
-        "total_bytes",
-        "record_count",
-        "destinations",
-        "total_bytes / day_bytes AS byte_share",
+    days = senders.groupBy("flow_day").agg(F.sum(F.col("total_bytes").cast("double")).alias("day_bytes"))
+    return (
+        Lookup(leaders.join(days, "flow_day"))
+        .join(counted, ["flow_day", "ip_src"])
+        .groupBy("flow_day", "talker_rank", "ip_src", "total_bytes")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("ip_dst").alias("destinations"),
+            (F.col("total_bytes") / F.max("day_bytes")).alias("byte_share"),
+        )
     )
 
 

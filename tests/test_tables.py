@@ -127,4 +127,5 @@ def test_a_versioned_table_follows_upserts_and_removals_across_folds(spark, work
         table.apply(spark.sql("SELECT 9 AS name, 9 AS value"), batch)
         expected |= {name: None if removed else value for name, value, removed in changes}
         assert sorted(as_rows(table.read())) == sorted(row for row in expected.items() if row[1] is not None)
-    assert not list(local_path(table.folder).glob("000000000001-*"))
+    layers = sorted(path.stem for path in local_path(table.folder).iterdir())
+    assert layers == ["000000000001-99", "000000000005-02", "000000000006-00"]

@@ -18,6 +18,7 @@ from netweir.jobs import JOBS, JOBS_BY_SUBJECT
 from netweir.maintenance.compaction import TARGET_FILE_BYTES, compact_table
 from netweir.maintenance.iceberg import compact_in_place
 from netweir.maintenance.retention import drop_expired_days
+from netweir.monitoring.capture import checkpoint_history, start_archive, table_files
 from netweir.monitoring.consumers import saved_offsets
 from netweir.operators.address_plan import AddressPool, read_blocks
 from netweir.operators.generate import DEFAULT_CYCLES, DEFAULT_RECORD_COUNT, generate_records, load_request
@@ -43,7 +44,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         _topics(args),
         args.topic,
         _new_table(args),
-        StreamRun(args.checkpoint, args.until_caught_up, args.interval),
+        _stream_run(args),
         start=args.start,
         max_messages=args.max_messages,
         keep=POSITION if args.keep_offsets else (),
@@ -95,6 +96,22 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{day}: {rows} rows")
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream a topic's undecoded messages into a folder, such as the topic_messages of a data folder."""
+    messages = _topics(args).stream(spark, args.topic, args.start, args.max_messages, args.checkpoint)
+    start_archive(messages, MessageLog(args.output), _stream_run(args)).awaitTermination()
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the checkpoint of a Kafka consumer into the stream_offsets of a data folder."""
+    checkpoint_history(spark, args.checkpoint, args.stream).write.parquet(args.output)
+
+
+def files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a table of plain files as the data_files of a data folder."""
+    table_files(spark, _table(args).as_stored(spark)).write.parquet(args.output)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the named jobs over a data folder."""
     result = JOBS[args.job](spark, args.data)
@@ -124,18 +141,13 @@ def build_parser() -> argparse.ArgumentParser:
             add_group(own)
         return own
 
-    own = add(ingest, _topic_options, _table_options, _layout_options)
-    own.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
-    own.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new checkpoint begins")
+    own = add(ingest, _topic_options, _table_options, _layout_options, _stream_options)
     own.add_argument(
         "--take-over",
         nargs=2,
         metavar=("HISTORY", "STREAM"),
-        help="instead of --start, begin where a stream last committed, going by a Parquet table of batch offsets",
+        help="instead of --start, begin where a stream last committed, going by the output of the history command",
     )
-    own.add_argument("--max-messages", type=_at_least(1), default=MAX_BATCH_MESSAGES, help="the most in one batch")
-    own.add_argument("--interval", type=float, default=StreamRun.interval_seconds, help="seconds between batches")
-    own.add_argument("--until-caught-up", action="store_true", help="end when there is nothing more to read")
     own.add_argument("--keep-offsets", action="store_true", help="store each message's partition and offset")
     own.add_argument("--avro-module", action="store_true", help="decode with Spark's optional Avro module")
 
@@ -156,6 +168,17 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--keep-days", type=_at_least(0), required=True, help="the retention period")
     own.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to count back from")
 
+    own = add(archive, _topic_options, _stream_options)
+    own.add_argument("--output", required=True, help="the folder of the archive")
+
+    own = add(history)
+    own.add_argument("--checkpoint", required=True, help="the consumer's checkpoint, which is only read")
+    own.add_argument("--stream", required=True, help="a name for the consumer")
+    own.add_argument("--output", required=True, help="a new folder")
+
+    own = add(files, _table_options)
+    own.add_argument("--output", required=True, help="a new folder")
+
     own = add(run)
     own.formatter_class, own.epilog = argparse.RawDescriptionHelpFormatter, _job_listing()
     own.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
@@ -173,6 +196,14 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     _add_pairs(parser, "--kafka", "an option of the Kafka connector, such as kafka.security.protocol")
 
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
+    parser.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new checkpoint begins")
+    parser.add_argument("--max-messages", type=_at_least(1), default=MAX_BATCH_MESSAGES, help="the most in one batch")
+    parser.add_argument("--interval", type=float, default=StreamRun.interval_seconds, help="seconds between batches")
+    parser.add_argument("--until-caught-up", action="store_true", help="end when there is nothing more to read")
+
+
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--catalog", default=Table.catalog)
     parser.add_argument("--database", required=True)
@@ -227,6 +258,10 @@ def _topics(args: argparse.Namespace) -> TopicStore:
     return MessageLog(args.log, args.partitions)
 
 
+def _stream_run(args: argparse.Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.until_caught_up, args.interval)
+
+
 def _saved_offsets(spark: SparkSession, history: str, stream_name: str) -> DataFrame:
     return saved_offsets(spark.read.parquet(history).where(F.col("stream_name") == stream_name))
 

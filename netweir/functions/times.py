@@ -73,6 +73,11 @@ def from_micros(micros: Column | str) -> Column:
     return plus_micros(F.expr(_EPOCH), column(micros))
 
 
+def in_utc(instant: Column | str) -> Column:
+    """An instant as a zone-free timestamp on the UTC clock."""
+    return from_micros(F.unix_micros(instant))
+
+
 def plus_micros(time: Column | str, micros: Column | int) -> Column:
     return column(time) + F.expr("INTERVAL 1 MICROSECOND") * micros
 

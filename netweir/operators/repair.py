@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweir.functions.numbers import floor_to
+from netweir.monitoring.consumers import committed
 from netweir.operators.payload import decode_messages, try_decode_messages
-from netweir.plans.running import CHUNK_BITS, group_max, max_before, number_chunk, with_running
+from netweir.plans.pruning import sharing_keys
+from netweir.plans.running import group_max, max_before, number_chunk, with_running
 from netweir.plans.stored import Lookup, Scratch
 from netweir.schema import FLOW_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, PARTITION_KEY, READER_KEY
 from netweir.sources.datasets import load
@@ -16,26 +19,31 @@ from netweir.workspace import Workspace
 # A schema registry's framing: one zero byte and a four-byte schema id before the datum.
 _FRAME_BYTES = 5
 
+_CELL_OFFSETS = 256
+
 
 def skipped_messages(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """Each message, with `stream_name`, that lies between a stream's committed ranges but in none."""
-    holes = Lookup(_holes_by_chunk(messages, history.where(F.col("committed_at").isNotNull())))
+    """Each message, with `stream_name`, that lies between a stream's committed ranges but in none.
+
+    A message is tried only against the holes in its own small cell of offsets.
+    """
+    cell = [*PARTITION_KEY, "cell"]
+    in_cells = messages.withColumn("cell", floor_to("msg_offset", _CELL_OFFSETS))
+    holes = Lookup(_holes_by_cell(in_cells.select(*cell).distinct(), committed(history)))
+    suspects = in_cells if holes.is_small else sharing_keys(in_cells, holes.rows, cell)
     in_hole = F.col("msg_offset").between(F.col("first_unread"), F.col("last_unread"))
-    by_chunk = messages.withColumn("chunk", number_chunk("msg_offset"))
-    return holes.join(by_chunk, [*PARTITION_KEY, "chunk"]).where(in_hole).select("stream_name", *MESSAGE_FIELDS)
+    return holes.join(suspects, cell).where(in_hole).select("stream_name", *MESSAGE_FIELDS)
 
 
-def _holes_by_chunk(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The offsets between each stream's ranges, cut to the chunks of offsets that hold messages.
+def _holes_by_cell(occupied: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The offsets between each stream's ranges, cut to the `occupied` cells.
 
-    A reset can leave a hole billions of offsets wide, so holes are not listed chunk by chunk. An
-    empty range is put at the end of each occupied chunk instead. It cuts any hole that passes there.
+    A reset can leave a hole billions of offsets wide, so holes are not listed cell by cell. An
+    empty range is put at the end of each occupied cell instead. It cuts any hole that passes there.
     """
-    occupied = messages.select(*PARTITION_KEY, number_chunk("msg_offset").alias("chunk")).distinct()
-    chunk_end = F.shiftleft(F.col("chunk") + 1, CHUNK_BITS)
     cuts = occupied.join(ranges.select(*READER_KEY).distinct(), list(PARTITION_KEY))
     stops = ranges.select(*READER_KEY, "start_offset", "end_offset").unionByName(
-        cuts.select(*READER_KEY, chunk_end.alias("start_offset")), allowMissingColumns=True
+        cuts.select(*READER_KEY, (F.col("cell") + _CELL_OFFSETS).alias("start_offset")), allowMissingColumns=True
     )
     swept = with_running(
         stops,
@@ -46,11 +54,10 @@ def _holes_by_chunk(messages: DataFrame, ranges: DataFrame) -> DataFrame:
         earlier_end=max_before("end_offset"),
         highest_end=group_max("end_offset"),
     )
-    next_read = F.least("start_offset", "highest_end")
-    holes = swept.where(F.col("earlier_end").isNotNull() & (F.col("first_unread") < next_read))
-    return holes.select(
-        *READER_KEY, "first_unread", (next_read - 1).alias("last_unread"), number_chunk(next_read - 1).alias("chunk")
-    )
+    last_unread = F.least("start_offset", "highest_end") - 1
+    holes = swept.where(F.col("earlier_end").isNotNull() & (F.col("first_unread") <= last_unread))
+    cell = floor_to(last_unread, _CELL_OFFSETS)
+    return holes.select(*READER_KEY, "first_unread", last_unread.alias("last_unread"), cell.alias("cell"))
 
 
 def backfill(messages: DataFrame, history: DataFrame, table: Table) -> None:

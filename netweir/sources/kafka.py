@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweir.functions.times import from_micros
+from netweir.functions.times import in_utc
 from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES, Start, check_start
 
 # Sender settings for throughput: 256 KiB batches, 10 ms linger, one acknowledgement, snappy.
@@ -82,7 +82,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         "topic",
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        from_micros(F.unix_micros("timestamp")).alias("msg_timestamp"),
+        in_utc("timestamp").alias("msg_timestamp"),
         F.col("timestampType").alias("timestamp_type"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),

@@ -22,7 +22,7 @@ from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_SCHEMA, PARTITIO
 from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, dataset_path
 from netweir.sources.storage import Outputs, Storage
-from netweir.sources.tables import FANOUT
+from netweir.sources.tables import FANOUT, is_stream_sink
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
 # Small row groups let many tasks share one file. A dictionary or statistics would do nothing for values.
@@ -58,6 +58,10 @@ class MessageLog:
         if self.partitions < 1 or self.file_messages < 1:
             raise ValueError("a log needs at least one partition and room for one message per file")
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        return {**_FILE_OPTIONS, "maxRecordsPerFile": str(self.file_messages)}
+
     def read(self, spark: SparkSession, topic: str | None = None, extra_columns: str = "") -> DataFrame:
         """The envelopes of one topic or of all, with any further columns that `extra_columns` declares."""
         schema = f"{MESSAGE_SCHEMA.toDDL()}, {extra_columns}" if extra_columns else MESSAGE_SCHEMA
@@ -154,6 +158,8 @@ class LogPublisher:
     """
 
     def __init__(self, spark: SparkSession, log: MessageLog):
+        if is_stream_sink(spark, log.path):
+            raise ValueError(f"{log.path} is an archive that shows only what its stream writes")
         self._spark = spark
         self._storage = Storage(spark)
         self._log = log

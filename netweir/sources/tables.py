@@ -143,7 +143,7 @@ class Table:
         """
         if self.is_iceberg or not self.warehouse or spark.catalog.tableExists(self.identifier):
             columns = tuple(column.name for column in spark.catalog.listColumns(self.identifier) if column.isPartition)
-            is_avro = "avro" in self._detail(spark, "Provider")
+            is_avro = "avro" in self._details(spark)["Provider"]
             return replace(self, partition_by=columns, file_format="avro" if is_avro else "parquet")
 
         folder = f"{self.warehouse}/{self.database}.db/{self.name}"
@@ -157,7 +157,7 @@ class Table:
 
     def location(self, spark: SparkSession) -> str:
         """The folder of the table's files, as the catalog has it."""
-        return self._detail(spark, "Location")
+        return self._details(spark)["Location"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now, including what streams and other sessions have added."""
@@ -212,14 +212,14 @@ class Table:
             return rows
         return gather_partitions(rows, self.partition_by, self.rows_per_file)
 
-    def _detail(self, spark: SparkSession, name: str) -> str:
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
-        return next(row.data_type for row in reversed(details) if row.col_name == name)
+    def _details(self, spark: SparkSession) -> dict[str, str]:
+        return {name: value for name, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()}
 
     def _folder_for_appends(self, spark: SparkSession) -> str:
-        if self.is_iceberg:
-            raise ValueError(f"{self.identifier} must be a table of plain files for this job")
-        folder = self.location(spark)
+        details = self._details(spark)
+        if details["Provider"].lower() not in (self.file_format, FILE_FORMATS[self.file_format].lower()):
+            raise ValueError(f"{self.identifier} must be a table of plain {self.file_format} files for this job")
+        folder = details["Location"]
         if is_stream_sink(spark, folder):
             raise ValueError(f"{self.identifier} shows only what its stream writes; other rows would be invisible")
         return folder

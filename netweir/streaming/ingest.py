@@ -13,6 +13,7 @@ from netweir.functions.times import with_time_partitions
 from netweir.monitoring.consumers import saved_offsets
 from netweir.operators.payload import decode_messages
 from netweir.schema import FLOW_FIELDS, POSITION
+from netweir.session import scoped_settings, unset_settings
 from netweir.sources.datasets import FLOW_TOPIC, load
 from netweir.sources.message_log import topic_archive
 from netweir.sources.tables import Table
@@ -20,6 +21,9 @@ from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start,
 from netweir.streaming.runner import StreamRun, append_stream
 from netweir.workspace import Workspace
 
+# Flow messages are small, so counting rows bounds an Arrow batch. Any lower limit makes Spark measure it at every row.
+_BATCH_BY_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -56,7 +60,8 @@ class Ingest:
         messages = self.source.stream(spark, self.topic, start, self.max_messages, self.run.checkpoint)
         records = self.decode(messages, self.keep).withColumns({name: F.lit(tag) for name, tag in self.tags.items()})
         rows = with_time_partitions(records, self.table.partition_by)
-        return append_stream(rows, self.table, self.run, self.batch_column)
+        with scoped_settings(spark, unset_settings(spark, _BATCH_BY_ROWS)):
+            return append_stream(rows, self.table, self.run, self.batch_column)
 
     def run_to_end(self, spark: SparkSession) -> DataFrame:
         """Run until the stream has caught up or is stopped, and return the table."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -92,6 +92,14 @@ def append_stream(rows: DataFrame, table: Table, run: StreamRun, batch_column: s
         return writer.partitionBy(*table.partition_by).toTable(table.identifier)
 
 
+def append_to_folder(rows: DataFrame, folder: str, options: Mapping[str, str], run: StreamRun) -> StreamingQuery:
+    """Append a stream to a folder of Parquet files that no catalog lists."""
+    if _holds_plain_files(rows.sparkSession, folder):
+        raise ValueError(f"{folder} has files already, which a stream's own would hide from readers")
+    with _writer(rows, run, [folder]) as writer:
+        return writer.format("parquet").options(**options).start(folder)
+
+
 def upsert_stream(changes: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by storing the groups that each batch changes."""
 

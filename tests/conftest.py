@@ -66,6 +66,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data folder whose fixture a test names as its parameter."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark) -> Workspace:
     return Workspace(spark, "test")

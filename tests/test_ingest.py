@@ -123,6 +123,14 @@ def test_a_table_with_other_columns_is_refused(spark, ingest):
         ingest.launch(spark)
 
 
+def test_a_table_of_another_file_format_is_refused(spark, arrivals, ingest):
+    replace(ingest.table, file_format="avro").append(frame(spark, "flow_records", [flow(bytes=99)]))
+    arrivals.deliver(numbered_messages([1]))
+    with pytest.raises(StreamingQueryException, match="plain parquet files"):
+        ingest.run_to_end(spark)
+    assert sizes(ingest.table.read(spark)) == [99]
+
+
 def test_latest_is_settled_at_the_first_start_and_skipped_messages_are_not_decoded(spark, arrivals, ingest):
     ingest = replace(ingest, start=LATEST)
     arrivals.deliver([*numbered_messages([1]), message(DAMAGED, 2)])
@@ -213,9 +221,9 @@ def test_similar_topics_get_different_tables():
     assert len({table_name_for(topic) for topic in ["a.b", "a_b", "A_B", "é", ""]}) == 5
 
 
-def test_every_benchmark_trial_lands_the_whole_topic(spark, small_dir):
-    [(messages,)] = query(small_dir, "SELECT count(*) FROM topic_messages WHERE topic = 'flows'")
-    trials = ingest_settings_benchmark(spark, small_dir).collect()
+def test_every_benchmark_trial_lands_the_whole_topic(spark, odd_dir):
+    [(messages,)] = query(odd_dir, "SELECT count(*) FROM topic_messages WHERE topic = 'flows'")
+    trials = ingest_settings_benchmark(spark, odd_dir).collect()
     assert len(trials) == len(DEFAULT_TRIALS)
     for trial in trials:
         assert trial.records == messages <= trial.batches * trial.batch_limit

@@ -149,6 +149,7 @@ def test_heavy_hitters_keep_their_bounds_in_a_summary_far_smaller_than_the_sourc
     assert_heavy_hitter_bounds(heavy_hitters.heavy_sources(summary.read(), 10), Counter(sum(senders, [])), 10)
 
 
-def test_heavy_hitters_of_the_flow_topic(spark, medium_dir):
-    counts = query(medium_dir, "SELECT ip_src, count(*) FROM flow_topic WHERE msg_value IS NOT NULL GROUP BY ALL")
-    assert_heavy_hitter_bounds(heavy_hitters.stream_heavy_hitters(spark, medium_dir), dict(counts), 1000)
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir"], indirect=True)
+def test_heavy_hitters_of_the_flow_topic(spark, data_dir):
+    counts = query(data_dir, "SELECT ip_src, count(*) FROM flow_topic WHERE msg_value IS NOT NULL GROUP BY ALL")
+    assert_heavy_hitter_bounds(heavy_hitters.stream_heavy_hitters(spark, data_dir), dict(counts), 1000)

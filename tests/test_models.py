@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from netweir.models.clusters import FIGURES, HostProfiles, host_behaviour_clusters, host_figures
@@ -34,11 +35,12 @@ def converged_k_means(points: np.ndarray, random: np.random.Generator) -> float:
     return spread(points, clusters)
 
 
-def test_clusters_are_nearly_as_tight_as_the_best_of_ten_fits(spark, medium_dir):
-    result = host_behaviour_clusters(spark, medium_dir)
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir"], indirect=True)
+def test_clusters_are_nearly_as_tight_as_the_best_of_ten_fits(spark, data_dir):
+    result = host_behaviour_clusters(spark, data_dir)
     assert_matches_sql(
         result.drop("cluster_id"),
-        medium_dir,
+        data_dir,
         """SELECT ip_src, count(*) AS record_count, count(DISTINCT ip_dst) AS destinations,
                count(DISTINCT port_dst) AS ports, coalesce(sum(bytes) FILTER (bytes > 0), 0)::BIGINT AS sent_bytes
            FROM flow_records WHERE ip_src IS NOT NULL GROUP BY ALL""",
@@ -87,6 +89,13 @@ def test_later_verdicts_do_not_affect_any_score(spark, medium_dir):
     assert_same_table(scores(flipped), scores(labels))
 
 
+def test_hosts_with_odd_rows_get_scores_too(spark, odd_dir):
+    scores = dict(as_rows(host_threat_classifier(spark, odd_dir).select("ip_src", "score")))
+    senders = query(odd_dir, "SELECT DISTINCT ip_src FROM flow_records WHERE ip_src IS NOT NULL")
+    assert scores.keys() == {host for (host,) in senders}
+    assert all(0 <= score <= 1 for score in scores.values())
+
+
 def test_with_one_class_to_learn_from_all_scores_are_even(spark, tmp_path):
     flows = [flow(ip_src="a"), flow(ip_src="b", bytes=None, timestamp_start="")]
     folder = write_tables(tmp_path, flow_records=flows, host_labels=[(1, "a", True, NOON), (2, "absent", False, NOON)])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from netweir.operators.quality import split_by_validity
 from netweir.operators.repair import backfill, redrive
 from netweir.operators.sampling import sample_flows_by_size, threshold_sample
@@ -49,8 +51,9 @@ def test_copies_of_one_record_are_sampled_separately_and_alike_on_every_run(spar
     assert bag(threshold_sample(records.repartition(5), threshold=100).select("bytes", "weighted_bytes")) == kept
 
 
-def test_the_sample_keeps_all_large_flows_and_a_fair_share_of_the_others(spark, medium_dir):
-    flows, sample = load(spark, medium_dir, "flow_records"), sample_flows_by_size(spark, medium_dir)
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir"], indirect=True)
+def test_the_sample_keeps_all_large_flows_and_a_fair_share_of_the_others(spark, data_dir):
+    flows, sample = load(spark, data_dir, "flow_records"), sample_flows_by_size(spark, data_dir)
     kept = sample.drop("weighted_bytes")
     assert not bag(kept) - bag(flows.where("bytes > 0"))
     assert bag(kept.where("bytes >= 100000")) == bag(flows.where("bytes >= 100000"))

@@ -14,9 +14,8 @@ from tests.builders import flow, frame
 from tests.compare import as_rows, query
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
-def test_distinct_hosts_are_within_a_tenth(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("data_dir", ["odd_dir", "large_dir"], indirect=True)
+def test_distinct_hosts_are_within_a_tenth(spark, data_dir):
     exact = query(
         data_dir,
         """SELECT peer_ip_src, flow_day, count(*), count(DISTINCT ip_src), count(DISTINCT ip_dst) FROM typed_flows
@@ -29,9 +28,8 @@ def test_distinct_hosts_are_within_a_tenth(spark, request, folder):
             assert abs(estimate - count) <= (max(count / 10, 2) if count else 0)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
-def test_quantiles_are_real_sizes_near_their_rank(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("data_dir", ["odd_dir", "large_dir"], indirect=True)
+def test_quantiles_are_real_sizes_near_their_rank(spark, data_dir):
     sql = "SELECT flow_day, ip_proto, list(bytes ORDER BY bytes) FROM typed_flows WHERE bytes IS NOT NULL GROUP BY ALL"
     groups = {(day, protocol): sizes for day, protocol, sizes in query(data_dir, sql)}
     rows = as_rows(approx_flow_size_quantiles(spark, data_dir))

@@ -94,6 +94,8 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the days beyond the retention period out of an external or Iceberg table. Their files are not deleted."""
     for day, rows in drop_expired_days(spark, _table(args).as_stored(spark), args.as_of, args.keep_days).items():
         print(f"{day}: {rows} rows")
+    if args.table_format == "files" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print("This catalog ends with the session, so later runs will see these days until their folders are removed.")
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:

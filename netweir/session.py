@@ -53,6 +53,19 @@ def unset_settings(spark: SparkSession, defaults: Mapping[str, object]) -> dict[
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def heap_per_task(spark: SparkSession) -> int:
+    """A task's share of its JVM's heap, in bytes. An executor whose cores aren't stated is taken to have eight."""
+    context = spark.sparkContext
+    if is_local(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    settings = context._jsc.getConf()
+    return (settings.getSizeAsMb("spark.executor.memory", "1g") << 20) // settings.getInt("spark.executor.cores", 8)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that is far larger than its input suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

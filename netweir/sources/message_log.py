@@ -22,7 +22,7 @@ from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_SCHEMA, PARTITIO
 from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, dataset_path
 from netweir.sources.storage import Outputs, Storage
-from netweir.sources.tables import FANOUT, is_stream_sink
+from netweir.sources.tables import fanout_settings, is_stream_sink
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
 # Small row groups let many tasks share one file. A dictionary or statistics would do nothing for values.
@@ -104,8 +104,8 @@ class MessageLog:
     ) -> MessageLog:
         """This log, which no longer grows, in files that can be streamed `max_messages` at a time.
 
-        The files are used as they are if possible. They are copied in offset order only if one is
-        too long, or if there will be several batches and the reader needs them `in_order`.
+        The files are used as they are if possible. If one is too long, they are copied to shorter
+        ones. They are sorted only if there will be several batches and the reader needs them `in_order`.
         """
         total = self.read(spark).count()
         if total > max_messages:
@@ -115,11 +115,19 @@ class MessageLog:
         if longest <= max_messages and not in_order:
             return replace(self, file_messages=longest, total_messages=total)
 
-        file_messages = max_messages // math.ceil(max_messages / _FILE_MESSAGES)
         folder = scratch_folder(spark)
-        write_in_order(self.read(spark, topic), folder.path, file_messages, total)
+        file_messages = max_messages // math.ceil(max_messages / _FILE_MESSAGES)
+        copy = replace(self, path=folder.path, file_messages=file_messages, total_messages=total)
+        messages = self.read(spark, topic)
+        copy.fill(in_offset_order(messages, total) if in_order else messages)
         folder.remove_at_exit()
-        return replace(self, path=folder.path, file_messages=file_messages, total_messages=total)
+        return copy
+
+    def fill(self, envelopes: DataFrame) -> list[str]:
+        """Make a new log of whole envelopes, which a stream then takes in their present order. Returns the files."""
+        staged = f"{self.path}/_staged"
+        envelopes.write.options(**self.write_options).parquet(staged)
+        return _reveal_in_order(Storage(envelopes.sparkSession), staged, self.path)
 
     def _measure(self, spark: SparkSession, topic: str | None) -> tuple[int, int]:
         """The number of a topic's messages in all files, and in the file that has the most."""
@@ -184,7 +192,7 @@ class LogPublisher:
             placed = self._place(messages, scratch)
             complete = placed.withColumns({name: defaults[name] for name in defaults.keys() - placed.columns})
             files = complete.select(*MESSAGE_FIELDS, *extras, "segment").write.options(**_FILE_OPTIONS)
-            with scoped_settings(messages.sparkSession, FANOUT):
+            with scoped_settings(self._spark, fanout_settings(self._spark)):
                 files.partitionBy("segment").parquet(path)
 
     def _place(self, messages: DataFrame, scratch: Scratch) -> DataFrame:
@@ -235,13 +243,10 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def write_in_order(messages: DataFrame, folder: str, file_messages: int, total: int) -> list[str]:
-    """Copy about `total` messages to a new folder as bounded files in offset order, and return the files."""
-    tasks = max(1, math.ceil(total / max(file_messages, _FILE_MESSAGES)))
-    ordered = messages.repartitionByRange(tasks, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
-    staged = f"{folder}/_staged"
-    ordered.write.options(**_FILE_OPTIONS, maxRecordsPerFile=file_messages).parquet(staged)
-    return _reveal_in_order(Storage(messages.sparkSession), staged, folder)
+def in_offset_order(messages: DataFrame, total: int) -> DataFrame:
+    """About `total` messages, sorted by partition and offset in tasks of about one usual file each."""
+    tasks = max(1, math.ceil(total / _FILE_MESSAGES))
+    return messages.repartitionByRange(tasks, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
 
 
 def topic_archive(data_dir: str, dataset: str = "topic_messages") -> MessageLog:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from netweir.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COMPLETE = "_COMPLETE"
 _MOVES_AT_ONCE = 32
@@ -34,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="netweir-"))
         folder = context.getCheckpointDir()

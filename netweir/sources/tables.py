@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from netweir.functions.numbers import quotient
 from netweir.plans.stored import Lookup
-from netweir.session import scoped_settings
+from netweir.session import heap_per_task, scoped_settings, unset_settings
 from netweir.sources.storage import DataFile, Outputs, Storage
 
 TABLE_FORMATS = ("files", "iceberg")
@@ -38,8 +38,9 @@ _WRITE_OPTIONS = {
     "avro": {"compression": "snappy"},
 }
 
-# Lets a task keep a file open for each table partition that it meets, instead of sorting its rows.
-FANOUT = {"spark.sql.maxConcurrentOutputFileWriters": 512}
+# An open Parquet file takes 1 to 2 MiB, and Spark claims most of the heap for sorting and caching.
+_HEAP_PER_OPEN_FILE = 8 << 20
+_MOST_OPEN_FILES = 512
 
 # How a null is spelled in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -172,7 +173,7 @@ class Table:
             rows.writeTo(self.identifier).append()
             return
         self._folder_for_appends(spark)
-        with scoped_settings(spark, FANOUT):
+        with scoped_settings(spark, fanout_settings(spark)):
             self.distribute(rows).select(spark.table(self.identifier).columns).write.insertInto(self.identifier)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -203,8 +204,9 @@ class Table:
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder in this table's layout."""
+        spark = rows.sparkSession
         writer = self.distribute(rows).write.format(self.provider).options(**self.write_options)
-        with scoped_settings(rows.sparkSession, FANOUT):
+        with scoped_settings(spark, fanout_settings(spark)):
             writer.partitionBy(*self.partition_by).save(folder)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
@@ -240,6 +242,15 @@ def append_routed(rows: DataFrame, route: str, tables: Mapping[str, Table], labe
         Storage(spark).move_data_files(f"{staged}/{route}={name}", folder)
 
 
+def fanout_settings(spark: SparkSession) -> dict[str, object]:
+    """Lets a task keep a file open for each table partition that it meets, instead of sorting its rows.
+
+    If it meets more partitions than its heap has room for, Spark sorts the rows that are left.
+    """
+    open_files = min(heap_per_task(spark) // _HEAP_PER_OPEN_FILE, _MOST_OPEN_FILES)
+    return unset_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": open_files})
+
+
 def is_stream_sink(spark: SparkSession, folder: str) -> bool:
     """Whether Spark's file sink keeps the list of a folder's files. Readers then see no others."""
     return Storage(spark).exists(f"{folder}/_spark_metadata")

@@ -39,6 +39,7 @@ def _changed_originals(sightings: DataFrame, window: int) -> DataFrame:
     copy = F.struct("at", *POSITION, "msg_value")
     slots = (
         sightings.withColumn("slot", F.explode(F.array(own_slot, own_slot + window)))
+        .withColumn("msg_value", F.when(in_own_slot, F.col("msg_value")))
         .groupBy("digest", "slot")
         .agg(
             F.min(F.when(in_own_slot, copy)).alias("first"),

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from netweir.session import scoped_settings, unset_settings
 from netweir.sources.storage import Storage
-from netweir.sources.tables import FANOUT, Table, is_stream_sink
+from netweir.sources.tables import Table, fanout_settings, is_stream_sink
 from netweir.sources.versioned import VersionedTable
 
 _STREAM_ID = "_stream_id"
@@ -85,7 +85,7 @@ def append_stream(rows: DataFrame, table: Table, run: StreamRun, batch_column: s
 
     if folders and table.partition_by:
         # The file sink looks this up at every batch in the session that started it, so it has to stay set.
-        for key, value in unset_settings(spark, FANOUT).items():
+        for key, value in fanout_settings(spark).items():
             spark.conf.set(key, value)
     with _writer(rows, run, folders) as writer:
         writer = writer.format(table.provider).options(**table.write_options)

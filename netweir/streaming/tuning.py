@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netweir.plans.stored import scratch_folder
 from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC
-from netweir.sources.message_log import MessageLog, topic_archive, write_in_order
+from netweir.sources.message_log import MessageLog, in_offset_order, topic_archive
 from netweir.sources.storage import Storage
 from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES
 from netweir.streaming.ingest import Ingest
@@ -69,8 +69,8 @@ def measure_trials(
     for length in dict.fromkeys(map(file_messages, trials)):
         folder = scratch_folder(spark)
         try:
-            write_in_order(messages, folder.path, length, total)
             backlog = MessageLog(folder.path, file_messages=length, total_messages=total)
+            backlog.fill(in_offset_order(messages, total))
             for number, trial in enumerate(trials):
                 if file_messages(trial) == length:
                     results[number] = _run_trial(spark, backlog, topic, workspace, f"trial_{number}", trial)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from netweir.maintenance.layout import write_distribution_modes
 from netweir.sources.storage import Outputs, Storage, shared_folder
-from netweir.sources.tables import Table
+from netweir.sources.tables import Table, fanout_settings
 from netweir.sources.versioned import REMOVED, VersionedTable
 from tests.builders import flow, frame, local_path, parquet_codecs, stored_files
 from tests.compare import as_rows, assert_matches_sql, bag
@@ -22,6 +22,14 @@ def test_a_workspace_lies_in_the_shared_folder(spark, workspace):
     assert not workspace.holds(f"{workspace.root}/../elsewhere")
 
 
+def test_open_files_follow_the_heap_of_an_executor_unless_the_session_says_otherwise(spark, monkeypatch):
+    setting, session = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    monkeypatch.setattr("netweir.session.is_local", lambda spark: False)
+    assert fanout_settings(session) == {setting: 16}
+    session.conf.set(setting, 0)
+    assert fanout_settings(session) == {}
+
+
 def test_creating_an_existing_table_changes_nothing(spark, workspace):
     table = workspace.table("pairs")
     table.append(spark.sql("SELECT 1 AS a, 2 AS b"))

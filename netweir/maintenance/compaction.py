@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from netweir.session import scoped_settings
+from netweir.sources.datasets import small_table
 from netweir.sources.storage import DataFile, OwnFolder, Storage
 from netweir.sources.tables import Table
 
@@ -46,7 +47,7 @@ class FileSet:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.files:
-            return spark.createDataFrame([], self.schema).limit(0)
+            return small_table(spark, [], self.schema)
         reader = spark.read.format(self.layout.provider).schema(self.schema).option("basePath", self.folder)
         return reader.load([f"{self.folder}/{file.name}" for file in self.files])
 

@@ -13,7 +13,7 @@ from netweir.functions.numbers import quotient
 from netweir.plans.expand import repeat_rows
 from netweir.plans.running import number_chunk, sum_before, with_running
 from netweir.plans.stored import Lookup
-from netweir.sources.datasets import SCHEMAS, load
+from netweir.sources.datasets import SCHEMAS, load, small_table
 from netweir.workspace import Workspace
 
 # The blocks that load tests draw their addresses from unless they are given a plan, by zone.
@@ -42,7 +42,7 @@ def read_blocks(spark: SparkSession, path: str | None = None) -> DataFrame:
     if path:
         return spark.read.schema(SCHEMAS["address_blocks"]).parquet(path)
     listed = [(cidr, zone) for zone, blocks in DEFAULT_BLOCKS.items() for cidr in blocks]
-    return spark.createDataFrame([(place, *block) for place, block in enumerate(listed, 1)], SCHEMAS["address_blocks"])
+    return small_table(spark, [(place, *block) for place, block in enumerate(listed, 1)], SCHEMAS["address_blocks"])
 
 
 def _parsed(blocks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from netweir.functions.times import MILLISECOND, plus_micros
 from netweir.operators.address_plan import AddressPool
 from netweir.operators.drafts import complete_drafts
 from netweir.plans.expand import repeat_rows
-from netweir.sources.datasets import SCHEMAS, load
+from netweir.sources.datasets import SCHEMAS, load, small_table
 from netweir.workspace import Workspace
 
 # What the generated fields are drawn from. The ranges include both ends.
@@ -42,7 +42,7 @@ def load_request(
     cycles: int = DEFAULT_CYCLES,
 ) -> DataFrame:
     """A single load request, in the form in which a table lists many."""
-    return spark.createDataFrame([(1, topic, producers, record_count, cycles, started_at)], SCHEMAS["producer_runs"])
+    return small_table(spark, [(1, topic, producers, record_count, cycles, started_at)], SCHEMAS["producer_runs"])
 
 
 def check_runs(runs: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ SENDER_SETTINGS = {
     "kafka.compression.type": "snappy",
 }
 
+# A partition with more messages in a batch is shared among tasks, so the busiest doesn't set the pace.
+_TASK_MESSAGES = 250_000
 _FROM_THE_START = -2
 
 
@@ -62,6 +64,7 @@ class KafkaCluster:
             **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),
             "startingOffsets": start if isinstance(start, str) else self._offsets_json(topic, start),
             "maxOffsetsPerTrigger": str(max_messages),
+            "maxRecordsPerPartition": str(_TASK_MESSAGES),
             **self.options,
         }
 

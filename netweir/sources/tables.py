@@ -68,7 +68,7 @@ class Table:
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     distribution: str = "none"
-    rows_per_file: int = 2_000_000
+    rows_per_file: int = 500_000
     managed: bool = False
 
     def __post_init__(self):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netweir.sources.datasets import small_table
 from netweir.sources.storage import Outputs
 
 # A change in which this column is true removes its key from the table.
@@ -59,7 +60,7 @@ class VersionedTable:
         """
         layers = self._current_layers()
         if not layers:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         rows = self._versions(layers.values())
         if narrow:
             rows = narrow(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netweir.plans.stored import scratch_folder
 from netweir.session import scoped_settings
-from netweir.sources.datasets import FLOW_TOPIC
+from netweir.sources.datasets import FLOW_TOPIC, small_table
 from netweir.sources.message_log import MessageLog, in_offset_order, topic_archive
 from netweir.sources.storage import Storage
 from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES
@@ -76,7 +76,7 @@ def measure_trials(
                     results[number] = _run_trial(spark, backlog, topic, workspace, f"trial_{number}", trial)
         finally:
             folder.remove()
-    measured = spark.createDataFrame([results[number] for number in sorted(results)], _RESULTS)
+    measured = small_table(spark, [results[number] for number in sorted(results)], _RESULTS)
     return measured.selectExpr("*", "records / seconds AS records_per_second")
 
 

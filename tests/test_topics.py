@@ -124,8 +124,9 @@ def test_kafka_reader_and_sender_settings():
     cluster = KafkaCluster("broker:9092", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
     reading = {"subscribe": "flows", "startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}
+    splitting = {"maxRecordsPerPartition": "250000"}
     sending = {"batch.size": "262144", "linger.ms": "10", "acks": "1", "compression.type": "snappy"}
-    assert cluster.reader_options("flows", LATEST, 500) == shared | reading
+    assert cluster.reader_options("flows", LATEST, 500) == shared | reading | splitting
     assert cluster.writer_options() == shared | {f"kafka.{key}": value for key, value in sending.items()}
     assert "SSL" not in repr(cluster)
 

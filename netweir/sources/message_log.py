@@ -35,6 +35,8 @@ _FILE_OPTIONS = {
     "parquet.enable.dictionary#msg_offset": "false",
 }
 _FILE_MESSAGES = 500_000
+# How many times the mean length the longest file of a backlog may have.
+_MOST_UNEVEN = 4
 _SET_BY_SENDER = 0
 # `monotonically_increasing_id` gives each task a range of this size.
 _ROW_IDS_PER_TASK = 1 << 33
@@ -104,22 +106,23 @@ class MessageLog:
     ) -> MessageLog:
         """This log, which no longer grows, in files that can be streamed `max_messages` at a time.
 
-        The files are used as they are if possible. If one is too long, they are copied to shorter
-        ones. They are sorted only if there will be several batches and the reader needs them `in_order`.
+        The files are used as they are if possible. They are copied if one is too long, or if they
+        are so uneven that most batches would be nearly empty. They are sorted only if there will be
+        several batches and the reader needs them `in_order`.
         """
         total = self.read(spark).count()
         if total > max_messages:
-            total, longest = self._measure(spark, topic)
+            total, longest, files = self._measure(spark, topic)
         if total <= max_messages:
             return replace(self, total_messages=total)
-        if longest <= max_messages and not in_order:
+        if longest <= min(max_messages, _MOST_UNEVEN * total / files) and not in_order:
             return replace(self, file_messages=longest, total_messages=total)
 
         folder = scratch_folder(spark)
         file_messages = max_messages // math.ceil(max_messages / _FILE_MESSAGES)
         copy = replace(self, path=folder.path, file_messages=file_messages, total_messages=total)
         messages = self.read(spark, topic)
-        copy.fill(in_offset_order(messages, total) if in_order else messages)
+        copy.fill(in_offset_order(messages, total) if in_order else messages.coalesce(_file_tasks(total)))
         folder.remove_at_exit()
         return copy
 
@@ -129,11 +132,11 @@ class MessageLog:
         envelopes.write.options(**self.write_options).parquet(staged)
         return _reveal_in_order(Storage(envelopes.sparkSession), staged, self.path)
 
-    def _measure(self, spark: SparkSession, topic: str | None) -> tuple[int, int]:
-        """The number of a topic's messages in all files, and in the file that has the most."""
+    def _measure(self, spark: SparkSession, topic: str | None) -> tuple[int, int, int]:
+        """A topic's messages in all files and in the file that has the most, and the number of its files."""
         per_file = self.read(spark, topic).groupBy("_metadata.file_path").count()
-        total, longest = per_file.agg(F.sum("count"), F.max("count")).first()
-        return total or 0, longest or 0
+        total, longest, files = per_file.agg(F.sum("count"), F.max("count"), F.count("*")).first()
+        return total or 0, longest or 0, files
 
     def _files_per_batch(self, spark: SparkSession, topic: str | None, max_messages: int) -> int:
         longest = self.file_messages
@@ -245,8 +248,7 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 
 def in_offset_order(messages: DataFrame, total: int) -> DataFrame:
     """About `total` messages, sorted by partition and offset in tasks of about one usual file each."""
-    tasks = max(1, math.ceil(total / _FILE_MESSAGES))
-    return messages.repartitionByRange(tasks, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+    return messages.repartitionByRange(_file_tasks(total), *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
 
 
 def topic_archive(data_dir: str, dataset: str = "topic_messages") -> MessageLog:
@@ -259,6 +261,10 @@ def stream_flow_topic(spark: SparkSession, data_dir: str, in_order: bool = False
     return topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC, in_order=in_order).stream(spark, FLOW_TOPIC)
 
 
+def _file_tasks(messages: int) -> int:
+    return max(1, math.ceil(messages / _FILE_MESSAGES))
+
+
 def _of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
     return rows if topic is None else rows.where(F.col("topic") == topic)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from netweir.cli import main
@@ -54,10 +56,11 @@ def test_a_named_job_writes_its_result(spark, small_dir, workspace):
     assert_same_table(spark.read.parquet(workspace.path("totals")), expected)
 
 
-def test_the_help_lists_every_job(capsys):
+def test_the_help_and_the_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         netweir("run --help")
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
+    assert JOBS.keys() <= set((Path(__file__).parents[1] / "README.md").read_text().split("`"))
 
 
 @pytest.mark.parametrize("wrong", ["--cycles -1", "--producers 0", "--brokers both:9092", "--conf no-value"])

@@ -192,6 +192,19 @@ def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, odd_dir)
     assert_never_falls(rows)
 
 
+@pytest.mark.parametrize(
+    "lengths, is_copied", [([5, 5, 5, 5], False), ([20], True), ([10, *[1] * 10], True)], ids=["even", "long", "uneven"]
+)
+def test_a_backlog_is_copied_only_if_its_files_do_not_suit_the_limit(spark, arrivals, ingest, lengths, is_copied):
+    for partition, length in enumerate(lengths):
+        arrivals.deliver(numbered_messages(range(length), partition))
+    backlog = arrivals.log.as_backlog(spark, "flows", max_messages=10)
+    table = replace(ingest, source=backlog, max_messages=10, batch_column="batch_no").run_to_end(spark)
+    batches = bag(table.select("batch_no"))
+    assert (backlog.path != arrivals.log.path) == is_copied
+    assert list(batches.values()) == [10, 10]
+
+
 def test_a_live_log_whose_files_exceed_the_limit_is_refused(spark, arrivals, ingest):
     arrivals.deliver(numbered_messages(range(5)))
     with pytest.raises(ValueError, match="over the limit"):

@@ -21,7 +21,7 @@ from netweir.plans.stored import Lookup, Scratch, scratch_folder
 from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_SCHEMA, PARTITION_KEY
 from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, dataset_path
-from netweir.sources.storage import Outputs, Storage
+from netweir.sources.storage import Storage, stage_once
 from netweir.sources.tables import fanout_settings, is_stream_sink
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
@@ -158,7 +158,7 @@ class MessageLog:
             positions = end_offsets(self.read(spark, topic)) if at_latest else _of_topic(start, topic)
             positions.select(*PARTITION_KEY, "next_offset").write.parquet(path)
 
-        return spark.read.parquet(Outputs(spark, checkpoint).write_once("start_offsets", save))
+        return spark.read.parquet(stage_once(spark, f"{checkpoint}/start_offsets", save))
 
 
 class LogPublisher:
@@ -180,8 +180,8 @@ class LogPublisher:
 
     def send(self, messages: DataFrame, label: str | None = None) -> None:
         """Publish messages, unless a publication with this label has been made already."""
-        publications = Outputs(self._spark, f"{self._log.path}/_publications")
-        staged = publications.write_once(label or uuid.uuid4().hex, lambda path: self._write(messages, path))
+        publication = f"{self._log.path}/_publications/{label or uuid.uuid4().hex}"
+        staged = stage_once(self._spark, publication, lambda path: self._write(messages, path))
         self._files_after_ends += _reveal_in_order(self._storage, staged, self._log.path)
 
     def _write(self, messages: DataFrame, path: str) -> None:

@@ -196,3 +196,8 @@ class Outputs:
         """Remove an output if this object wrote it. Outputs of earlier runs are left alone."""
         if label in self._written_here:
             self._written_here.pop(label).remove()
+
+
+def stage_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The single output of a folder, written by `write` if there is none. Finding it lists no other folder."""
+    return Outputs(spark, folder).write_once("attempt", write)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from netweir.functions.numbers import quotient
 from netweir.plans.stored import Lookup
 from netweir.session import heap_per_task, scoped_settings, unset_settings
-from netweir.sources.storage import DataFile, Outputs, Storage
+from netweir.sources.storage import DataFile, Storage, stage_once
 
 TABLE_FORMATS = ("files", "iceberg")
 DISTRIBUTIONS = ("none", "hash")
@@ -190,7 +190,7 @@ class Table:
         """
         spark = rows.sparkSession
         folder = self._folder_for_appends(spark)
-        staged = Outputs(spark, f"{folder}/{_APPENDS}").write_once(label, lambda path: self.write_files(rows, path))
+        staged = stage_once(spark, f"{folder}/{_APPENDS}/{label}", lambda path: self.write_files(rows, path))
         storage = Storage(spark)
         if self.partition_by:
             self.add_partitions(spark, storage.data_files(staged))
@@ -236,8 +236,7 @@ def append_routed(rows: DataFrame, route: str, tables: Mapping[str, Table], labe
     folders = {name: table._folder_for_appends(spark) for name, table in tables.items()}
     first = next(iter(tables))
     by_route = replace(tables[first], partition_by=(route,), distribution="none")
-    appends = Outputs(spark, f"{folders[first]}/{_APPENDS}")
-    staged = appends.write_once(label, lambda path: by_route.write_files(rows, path))
+    staged = stage_once(spark, f"{folders[first]}/{_APPENDS}/{label}", lambda path: by_route.write_files(rows, path))
     for name, folder in folders.items():
         Storage(spark).move_data_files(f"{staged}/{route}={name}", folder)
 

@@ -57,7 +57,10 @@ DEFAULT_TRIALS = (
 def measure_trials(
     spark: SparkSession, source: MessageLog, topic: str, workspace: Workspace, trials: Sequence[Trial] = DEFAULT_TRIALS
 ) -> DataFrame:
-    """Ingest the whole topic once per trial. The clock runs from creating the table to the last commit."""
+    """Ingest the whole topic once per trial. The clock runs from creating the table to the last commit.
+
+    The first trial is rehearsed, or it would be charged with warming up the executors for the others.
+    """
     messages = source.read(spark, topic)
     total = messages.count()
 
@@ -71,6 +74,8 @@ def measure_trials(
         try:
             backlog = MessageLog(folder.path, file_messages=length, total_messages=total)
             backlog.fill(in_offset_order(messages, total))
+            if not results:
+                _run_trial(spark, backlog, topic, workspace, "rehearsal", trials[0])
             for number, trial in enumerate(trials):
                 if file_messages(trial) == length:
                     results[number] = _run_trial(spark, backlog, topic, workspace, f"trial_{number}", trial)

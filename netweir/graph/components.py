@@ -8,20 +8,20 @@ dozen steps, each cheaper than the one before.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.addresses import address_text
 from netweir.graph.links import host_links
-from netweir.plans.stored import Lookup, Scratch, Stored
+from netweir.plans.stored import Lookup, Scratch
 from netweir.sources.datasets import load
 
-_ADDRESS_BITS = 32
 # How many Arrow batches of edges a task looks at together, which bounds its memory.
 _BATCHES_AT_ONCE = 200
 
@@ -33,51 +33,53 @@ def _undirected(links: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with its `leader`. A task names a node once per block of edges, however many it has there."""
 
-    def ticket(node: str) -> Column:
-        return F.shiftleft(F.xxhash64(F.lit(step), node), _ADDRESS_BITS).bitwiseOR(F.col(node)).alias(node)
-
-    def holder(ticket: Column) -> Column:
-        return ticket.bitwiseAND((1 << _ADDRESS_BITS) - 1)
-
     def best_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Multiplying by an odd number permutes the 64-bit integers, so no two nodes draw the same ticket.
+        factor = np.int64(random.Random(step).getrandbits(63) | 1)
         for block in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
-            tickets, places = np.unique(np.concatenate([block["src"], block["dst"]]), return_inverse=True)
-            ends, best = places.reshape(2, -1), np.arange(tickets.size)
+            named = np.concatenate([block["src"], block["dst"]])
+            tickets, first, places = np.unique(named * factor, return_index=True, return_inverse=True)
+            nodes, ends, best = named[first], places.reshape(2, -1), np.arange(tickets.size)
             while (ends := ends[:, ends[0] != ends[1]]).size:
                 np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
                 while not np.array_equal(best, onward := best[best]):
                     best = onward
                 ends = best[ends]
-            yield pa.record_batch({"ticket": tickets, "best": tickets[best]})
+            yield pa.record_batch({"node": nodes, "leader": nodes[best], "ticket": tickets[best]})
 
-    found = edges.select(ticket("src"), ticket("dst")).mapInArrow(best_in_reach, "ticket BIGINT, best BIGINT")
-    return found.groupBy(holder(F.col("ticket")).alias("node")).agg(holder(F.min("best")).alias("leader"))
+    found = edges.mapInArrow(best_in_reach, "node BIGINT, leader BIGINT, ticket BIGINT")
+    return found.groupBy("node").agg(F.min_by("leader", "ticket").alias("leader"))
 
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one has no edges left, and stays."""
-    side = leaders.select(F.col("node").alias(name), F.col("leader").alias("_next"))
-    return rows.join(side, name, "left").withColumn(name, F.coalesce("_next", name)).drop("_next")
+    joined = leaders.join_spread(rows.withColumnRenamed(name, "node"), "node", "left")
+    return joined.withColumn(name, F.coalesce("leader", "node")).drop("node", "leader")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the links with its `component`, the lowest node it can reach, and `component_size`."""
+def component_leaders(links: DataFrame) -> Lookup:
+    """Each `node` of the links (`src`, `dst`, 64-bit integers) with a `leader` that just its component shares."""
     with Scratch() as scratch:
-        edges = scratch.store(_undirected(links))
+        edges = scratch.store(links.select("src", "dst"))
         steps: list[Lookup] = []
         while not steps or not edges.isEmpty():
             steps.append(scratch.lookup(_choose_leaders(edges, len(steps))))
-            leaders = steps[-1].hinted(steps[-1].rows)
-            contracted = _follow(_follow(edges, "src", leaders), "dst", leaders)
+            contracted = _follow(_follow(edges, "src", steps[-1]), "dst", steps[-1])
             edges = scratch.store(_undirected(contracted.where("src != dst")))
 
         # Going from the last step to the first, only the final join is as large as the graph.
-        nodes = steps[-1].rows
-        for later, earlier in pairwise(reversed(steps)):
-            nodes = _follow(earlier.rows, "leader", later.hinted(nodes))
-        nodes = Stored(nodes).rows
+        leaders = steps.pop()
+        for earlier in reversed(steps):
+            followed = _follow(earlier.rows.toDF("src", "dst"), "dst", leaders)
+            leaders = scratch.lookup(followed.select(F.col("src").alias("node"), F.col("dst").alias("leader")))
+        return scratch.release(leaders)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` of the links with its `component`, the lowest node it can reach, and `component_size`."""
+    nodes = component_leaders(_undirected(links)).rows
     components = nodes.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return Lookup(components).join(nodes, "leader").drop("leader")
+    return Lookup(components).join_spread(nodes, "leader").drop("leader")
 
 
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:

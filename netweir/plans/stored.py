@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweir.session import scoped_settings
+from netweir.session import parallelism, scoped_settings
 from netweir.sources.storage import OwnFolder, Storage, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.netweir.broadcastBytes"
@@ -17,6 +17,10 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 # Intermediate results are read whole, so statistics would only slow down the writing.
 _NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
 
+# Hot keys are looked for in this share of the rows, and get one task for so many rows seen there.
+_HOT_KEY_SAMPLE = 0.02
+_SEEN_PER_SHARE = 5
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/netweir_scratch", "rows")
@@ -45,8 +49,7 @@ class Lookup(Stored):
     """Stored rows for joining to a larger table: broadcast if they prove small, shuffled if not.
 
     They are written without compression or dictionaries, so the size of the files is the size of
-    the data. Beyond the limit, both sides of the join are plain shuffles, which is the shape in
-    which adaptive execution splits the partition of a hot key among many tasks.
+    the data.
     """
 
     _options = {"compression": "none", "parquet.enable.dictionary": "false", **_NO_STATISTICS}
@@ -56,6 +59,7 @@ class Lookup(Stored):
         spark = rows.sparkSession
         limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = Storage(spark).size(self._folder.path) <= limit
+        self._hot_keys: list[Stored] = []
 
     def hinted(self, part: DataFrame) -> DataFrame:
         """Some of these rows and columns, marked with the kind of join that their size allows."""
@@ -65,6 +69,42 @@ class Lookup(Stored):
         """Join `facts`, on the left, with these rows."""
         return facts.join(self.hinted(self.rows), on if isinstance(on, (str, Column)) else list(on), how)
 
+    def join_spread(self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join for `facts` of which one key may hold any share.
+
+        If the join needs a shuffle, the facts of each hot key are salted over as many tasks as they
+        fill, and this side's rows of that key go to all of those. That reads the facts' keys once
+        more. Which keys count as hot changes where rows meet, never the result.
+        """
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        if self.is_small:
+            return self.join(facts, keys, how)
+        self._hot_keys.append(Stored(_hot_keys(facts.select(*keys))))
+        hot, shares = F.broadcast(self._hot_keys[-1].rows), F.coalesce("_shares", F.lit(1))
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            marked = rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
+            return marked.withColumn("_salt", salt).drop("_key", "_shares")
+
+        hashable = [facts[place] for place, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind]
+        alike = self.rows.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys})
+        left = salted(facts, F.pmod(F.hash(*hashable), shares))
+        right = salted(alike, F.explode(F.sequence(F.lit(0), shares - 1)))
+        return left.join(self.hinted(right), [*keys, "_salt"], how).drop("_salt")
+
+    def discard(self) -> None:
+        super().discard()
+        for stored in self._hot_keys:
+            stored.discard()
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The hash and number of shares of at most two keys per task. No other key fills half a task."""
+    tasks = parallelism(keys.sparkSession)
+    seen = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys.columns).alias("_key")).count()
+    hottest = seen.where(F.col("count") >= 2 * _SEEN_PER_SHARE).orderBy(F.desc("count")).limit(2 * tasks)
+    return hottest.select("_key", F.least(F.col("count") / _SEEN_PER_SHARE, F.lit(tasks)).cast("int").alias("_shares"))
+
 
 class Scratch:
     """Stored rows and lookups that are needed only inside a `with` block, such as one batch of a stream."""
@@ -73,13 +113,20 @@ class Scratch:
         self._stored: list[Stored] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
-        self._stored.append(Stored(rows))
-        return self._stored[-1].rows
+        return self.adopt(Stored(rows)).rows
 
     def lookup(self, rows: DataFrame) -> Lookup:
-        lookup = Lookup(rows)
-        self._stored.append(lookup)
-        return lookup
+        return self.adopt(Lookup(rows))
+
+    def adopt[S: Stored](self, stored: S) -> S:
+        """Have rows that were stored elsewhere removed at the end of the block."""
+        self._stored.append(stored)
+        return stored
+
+    def release[S: Stored](self, stored: S) -> S:
+        """Let stored rows outlive the block."""
+        self._stored.remove(stored)
+        return stored
 
     def __enter__(self) -> Scratch:
         return self

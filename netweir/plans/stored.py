@@ -45,6 +45,12 @@ class Stored:
         self._folder.remove()
 
 
+def read_together(parts: Sequence[Stored]) -> DataFrame:
+    """The rows of several stored parts of one schema, in a single scan."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*[part._folder.path for part in parts])
+
+
 class Lookup(Stored):
     """Stored rows for joining to a larger table: broadcast if they prove small, shuffled if not.
 
@@ -69,16 +75,20 @@ class Lookup(Stored):
         """Join `facts`, on the left, with these rows."""
         return facts.join(self.hinted(self.rows), on if isinstance(on, (str, Column)) else list(on), how)
 
-    def join_spread(self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join for `facts` of which one key may hold any share.
+    def join_spread(
+        self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner", part: DataFrame | None = None
+    ) -> DataFrame:
+        """An inner, left, semi or anti join with these rows, or a `part` of them, in which a key may hold any share.
 
         If the join needs a shuffle, the facts of each hot key are salted over as many tasks as they
         fill, and this side's rows of that key go to all of those. That reads the facts' keys once
-        more. Which keys count as hot changes where rows meet, never the result.
+        more. Which keys count as hot changes where rows meet, never the result. A stream isn't
+        salted, since its batch limit bounds every key.
         """
         keys = [keys] if isinstance(keys, str) else list(keys)
-        if self.is_small:
-            return self.join(facts, keys, how)
+        part = self.rows if part is None else part
+        if self.is_small or facts.isStreaming:
+            return facts.join(self.hinted(part), keys, how)
         self._hot_keys.append(Stored(_hot_keys(facts.select(*keys))))
         hot, shares = F.broadcast(self._hot_keys[-1].rows), F.coalesce("_shares", F.lit(1))
 
@@ -87,7 +97,7 @@ class Lookup(Stored):
             return marked.withColumn("_salt", salt).drop("_key", "_shares")
 
         hashable = [facts[place] for place, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind]
-        alike = self.rows.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys})
+        alike = part.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys})
         left = salted(facts, F.pmod(F.hash(*hashable), shares))
         right = salted(alike, F.explode(F.sequence(F.lit(0), shares - 1)))
         return left.join(self.hinted(right), [*keys, "_salt"], how).drop("_salt")
@@ -98,6 +108,16 @@ class Lookup(Stored):
             stored.discard()
 
 
+class LargeLookup(Lookup):
+    """A lookup that is about as large as the table it is joined to. It is compressed, and never broadcast."""
+
+    _options = Stored._options
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows)
+        self.is_small = False
+
+
 def _hot_keys(keys: DataFrame) -> DataFrame:
     """The hash and number of shares of at most two keys per task. No other key fills half a task."""
     tasks = parallelism(keys.sparkSession)

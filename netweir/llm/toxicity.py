@@ -43,11 +43,12 @@ _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…–—"
 _DISGUISE = r"\pL[0-9@$!*_.]+\pL|^[013457]\pL{3}|\pL{3}[013457]$|" + "|".join(3 * a for a in string.ascii_lowercase)
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _FOLDS = 4
-# A term counts fully in a document that uses it once in so many words, and in proportion if more rarely.
-_PASSAGE_WORDS = 200
+# A term's presence in a document is its uses per passage of so many words, at most 1. One passage is
+# added to each document, so that a single use in a short one counts for little.
+_PASSAGE_WORDS = 50
 # A term's lift is how far its share of toxic documents lies on the way from the overall share to 1,
 # after so many average documents have been added.
-_SMOOTHING = 3
+_SMOOTHING = 1
 _LIFTS = (0.4, 0.6, 0.8, 0.93)
 
 # The features, and the direction in which each may move the score.
@@ -91,6 +92,13 @@ class Lexicon:
     terms: pa.Array
     lifts: np.ndarray
 
+    @classmethod
+    def pruned(cls, lifts: dict[str, float]) -> Lexicon:
+        """Without the stems that owe their lift to one longer term, as `wor` would to `worthless`."""
+        idle = {term[:end] for term, lift in lifts.items() for end in _STEM_LENGTHS if term[end:] and lifts.get(term[:end], 1) <= lift}
+        kept = {term: lift for term, lift in lifts.items() if term not in idle and lift >= _LIFTS[0]}
+        return cls(pa.array(list(kept), pa.string()), np.array(list(kept.values())))
+
     def features(self, texts: pa.Array) -> np.ndarray:
         """One row of `FEATURES` per text."""
         words = Words(texts)
@@ -136,7 +144,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = codes[words.codes]
             pairs, uses = np.unique((words.owners * size + found)[found >= 0], return_counts=True)
             owners, term = np.divmod(pairs, max(size, 1))
-            percent = np.rint(100 * np.minimum(1, uses * _PASSAGE_WORDS / words.counts[owners]))
+            percent = np.rint(100 * np.minimum(1, uses * _PASSAGE_WORDS / (words.counts[owners] + _PASSAGE_WORDS)))
             np.add.at(presence, cells[owners] * size + term, percent)
         by_cell = presence.astype(np.int64).reshape(2 * _FOLDS, size)
         yield pa.record_batch({"term": terms.dictionary, **{f"cell{cell}": sums for cell, sums in enumerate(by_cell)}})
@@ -157,7 +165,7 @@ def _learn_lexicons(labelled: DataFrame, toxic_share: float, size: int) -> list[
     highest = F.array_max("lifts")
     best = lifts.where(highest >= _LIFTS[0]).orderBy(highest.desc(), "term").limit(size).toArrow()
     columns = pc.list_flatten(best["lifts"]).to_numpy().reshape(-1, _FOLDS + 1).T
-    return [Lexicon(best["term"].cast(pa.string()).combine_chunks(), column.copy()) for column in columns]
+    return [Lexicon.pruned(dict(zip(best["term"].to_pylist(), column))) for column in columns]
 
 
 def _fold() -> Column:

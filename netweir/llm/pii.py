@@ -24,11 +24,11 @@ from netweir.llm.corpus import read_table, whole_text
 from netweir.llm.pii_labelers import CONTEXT_CHARS, LABELERS, PROPOSERS, TRAITS
 
 # Before any votes are seen, one candidate in five is personal data and a labeler is right three times
-# in four. So one vote isn't enough to accept a candidate, and two are.
+# in four. Two votes then accept a candidate, but one only if its labeler has proved more reliable.
 _PRIOR_LOG_ODDS = math.log(1 / 4)
 _PRIOR_RELIABILITY = 0.75
 _PRIOR_VOTES = 20
-_RELIABILITY_RANGE = (0.6, 0.98)
+_RELIABILITY_RANGE = (0.72, 0.98)
 _EM_STEPS = 50
 _NEWTON_STEPS = 25
 _RIDGE = 10.0

@@ -79,7 +79,8 @@ class TemplateTree:
 
     A branch needs `least_urls` to keep a name, and a z score of `significance` against its siblings.
     Segments from `depth` on count as one. A template's share is smoothed with `smoothing` imagined
-    URLs that are bad at `base_rate`, and it is rejected from `threshold` on.
+    URLs at its host's share, and it is rejected from `threshold` on. A host's share is smoothed likewise
+    towards `base_rate`, at which its unlabelled URLs count too.
     """
 
     least_urls: int = 5
@@ -103,10 +104,16 @@ class TemplateTree:
             routes = scratch.store(counted.withColumn("template", F.lit("")))
             for level in range(routes.agg(F.max(F.size("route"))).first()[0] or 0):
                 routes = scratch.store(self._grow(routes.withColumn("segment", F.get("route", level)), scratch))
-            share = (F.sum("bad") + self.smoothing * self.base_rate) / (F.sum("labelled") + self.smoothing)
-            templates = scratch.lookup(routes.groupBy("host", "template").agg(share.alias("bad_share")))
+            templates = scratch.lookup(self._smoothed(routes.groupBy("host", "template").agg(*_tallies()), scratch))
             return Lookup(templates.join_spread(routes.select("host", "route", "template"), ["host", "template"]))
 
+    def _smoothed(self, templates: DataFrame, scratch: Scratch) -> DataFrame:
+        unknown = F.sum("urls") - F.sum("labelled") + self.smoothing
+        host_share = (F.sum("bad") + unknown * self.base_rate) / (F.sum("urls") + self.smoothing)
+        hosts = scratch.lookup(templates.groupBy("host").agg(host_share.alias("host_share")))
+        share = (F.col("bad") + self.smoothing * F.col("host_share")) / (F.col("labelled") + self.smoothing)
+        return hosts.join_spread(templates, "host").select("host", "template", share.alias("bad_share"))
+
     def _grow(self, routes: DataFrame, scratch: Scratch) -> DataFrame:
         """Extend each route's template by the name of the branch that its `segment` belongs to."""
         node, branch = ["host", "template"], ["host", "template", "segment"]

@@ -134,6 +134,11 @@ def _fold(terms: list[Term], known: Collection[tuple[str, ...]] = ()) -> list[Te
             run = terms[start:stop]
             varies = len(run) > width and any(term.optional or (width == 1 and term.repeated) for term in run)
             if body in known or varies or len(run) >= _EVIDENT_TURNS * width:
+                # A member is optional only if no turn requires it.
+                for place in range(width):
+                    optional = all(term.optional for term in run[place::width])
+                    for term in run[place::width]:
+                        term.optional = optional
                 turns = run if width == 1 else [Term(f"({' '.join(body)})", list(turn)) for turn in batched(run, width)]
                 folded.append(reduce(merge, turns))
                 folded[-1].repeated, start = True, stop

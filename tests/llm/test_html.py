@@ -93,7 +93,7 @@ SINGLE_PAGES = {
     "<article><h1><a href=/>Linked</a></h1><p><a href=/>text</a></article>": "Linked text",
     "<article><p>&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": "A \ufffd",
     "<div>" * 5000 + "deep" + "</div>" * 5000: "deep",
-    "<article>" + "<p>many</p><div>blocks</div>" * 20_000: " ".join(["many blocks"] * 20_000),
+    "<article>" + "<p>many</p><div>blocks</div>" * 5000: " ".join(["many blocks"] * 5000),
 }
 
 

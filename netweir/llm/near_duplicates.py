@@ -4,8 +4,8 @@
 2. Each set goes to the size-banded tiles of its rarest shingles. Tiles with a single set end there.
 3. In a tile, bit counts on hashed bitmaps bound the overlap from above. Only pairs that pass are
    fetched and intersected exactly.
-4. A quick pass proposes at most two partners per set and cell. That connects every dense family of near
-   copies with links in proportion to its size, even if it is a third of the corpus.
+4. A quick pass over the fuller tiles proposes at most two partners per set and cell. That connects every
+   dense family of near copies with links in proportion to its size, even if it is a third of the corpus.
 5. A full pass then looks at all that is left: the pairs that share a tile and aren't connected yet. A
    crowded tile is cut into a grid of cells, so no task gets more than a cell and no pair is skipped.
 """
@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from netweir.graph.components import component_leaders
-from netweir.llm.batches import computed, rows_of, slices
+from netweir.llm.batches import SLICE_BYTES, computed, rows_of, slices
 from netweir.llm.corpus import elect, keep_rows, read_table, row_key, whole_text
 from netweir.llm.shingles import Commonness, Similarity, fold_bitmaps, overlap_bound
-from netweir.plans.stored import Lookup, Scratch, Stored
+from netweir.plans.stored import LargeLookup, Lookup, Scratch, Stored
 
-CELL_SIDE = 512
+CELL_SIDE = 256
 _MOST_COMMON_SHINGLES = 500_000
 _SMALL_TILE = 48
+_LEAST_FAMILY = 4
 _WORDS_COMPARED_AT_ONCE = 1 << 20
 _SIGNATURE = "n_shingles BIGINT, set_key BINARY, bitmap BINARY, prefix_length INT, tiles ARRAY<BIGINT>"
 
@@ -40,10 +41,10 @@ def _find_common(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """A bounded table of the most frequent shingles. It keeps tiles small, and has no say in the result."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch["text"] for batch in batches):
-            for part in slices(column):
-                shingles, counts = np.unique(np.concatenate([*similarity.sets(column[part])]), return_counts=True)
-                yield pa.record_batch({"shingle": shingles[counts > 2].view(np.int64), "texts": counts[counts > 2]})
+        for column in (batch["text"][part] for batch in batches for part in slices(batch["text"], 4 * SLICE_BYTES)):
+            different = {shingles.tobytes() for part in slices(column) for shingles in similarity.sets(column[part])}
+            shingles, counts = np.unique(np.frombuffer(b"".join(different), np.int64), return_counts=True)
+            yield pa.record_batch({"shingle": shingles[counts > 2], "texts": counts[counts > 2]})
 
     seen = texts.select("text").mapInArrow(repeated, "shingle BIGINT, texts BIGINT").groupBy("shingle")
     levels = scratch.store(seen.agg(F.floor(4 * F.log2(F.sum("texts"))).alias("level")))
@@ -132,7 +133,7 @@ class _TiledJoin:
             f"(n_shingles - place % prefix_length) * {100 + percent} DIV {percent} - n_shingles AS reach",
         )
         with Scratch() as scratch:
-            shared = scratch.lookup(entries.groupBy("tile").count().where("count > 1").drop("count"))
+            shared = scratch.adopt(LargeLookup(entries.groupBy("tile").count().where("count > 1").drop("count")))
             return self._scratch.store(shared.join_spread(entries, "tile", "left_semi"))
 
     def _links(self, members: DataFrame, quick: bool) -> DataFrame:
@@ -158,10 +159,10 @@ class _TiledJoin:
             F.max("widest").alias("widest"),
         )
         merged = f"{quick} OR sets <= {_SMALL_TILE} OR 2 * top.sets > sets"
-        mixed = tiles.where("sets > top.sets").selectExpr(
+        mixed = tiles.where(f"sets > top.sets AND sets >= {_LEAST_FAMILY * quick}").selectExpr(
             "tile", "top.label AS ruler", f"IF({merged}, 0, tile) AS part", "smallest", "widest"
         )
-        joined = scratch.lookup(mixed).join_spread(members, "tile")
+        joined = scratch.adopt(LargeLookup(mixed)).join_spread(members, "tile")
         in_reach = joined.where("reach >= smallest AND n_shingles <= widest")
         return scratch.store(in_reach.select("ruler", "part", "node", "label").distinct())
 
@@ -170,7 +171,7 @@ class _TiledJoin:
         ruling = F.col("label") == F.col("ruler")
 
         def lines(sets: Column) -> Column:
-            return F.ceil(sets / self._cell_side)
+            return F.ceil(sets * (4 if quick else 1) / self._cell_side)
 
         grids = members.groupBy("ruler", "part").agg(
             lines(F.count_if(~ruling)).alias("rows"), lines(F.count("*")).alias("columns"), F.count("*").alias("sets")
@@ -207,7 +208,7 @@ class _TiledJoin:
 
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("serial")).distinct()
         wanted = scratch.lookup(self._sets.select("serial", "row_key").join(ends, "serial"))
-        texts = scratch.lookup(wanted.join(self._texts, "row_key").select("serial", "text").distinct())
+        texts = scratch.adopt(LargeLookup(wanted.join(self._texts, "row_key").select("serial", "text").distinct()))
         half = texts.join_spread(pairs.withColumn("serial", F.col("src")), "serial").withColumnRenamed("text", "other")
         both = texts.join_spread(half.withColumn("serial", F.col("dst")), "serial")
         linked = computed(check, "linked BOOLEAN", F.col("text"), F.col("other"))["linked"]

@@ -17,6 +17,7 @@ from netweir.schema import POSITION
 from netweir.sources.datasets import load
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.tables import Table
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.streaming.runner import StreamRun, append_stream
 from netweir.workspace import Workspace
 
@@ -60,7 +61,7 @@ def score_shapes(flows: DataFrame, model: DataFrame) -> DataFrame:
     """Add `service_port` and `score`: 1 plus the squared Mahalanobis distance, or null if it can't be had."""
     return (
         Lookup(model)
-        .join(_with_shapes(flows), _SERVICE, "left")
+        .join_spread(_with_shapes(flows), _SERVICE, "left")
         .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy", "var_x * var_y - cov_xy * cov_xy AS determinant")
         .selectExpr(
             *flows.columns,
@@ -77,10 +78,11 @@ def start_scoring(messages: DataFrame, model: Table, scores: Table, run: StreamR
     return append_stream(scored.select(*POSITION, *_SERVICE, "score"), scores, run)
 
 
-def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_scores(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Learn the services' shapes from the flow table and score every message of the flow topic."""
     workspace = Workspace(spark, "stream_anomaly_scores")
     model, scores = workspace.table("service_shapes"), workspace.table("scores")
     model.append(learn_shapes(load(spark, data_dir, "flow_records")))
-    start_scoring(stream_flow_topic(spark, data_dir), model, scores, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_scoring(messages, model, scores, workspace.catch_up()).awaitTermination()
     return scores.read(spark)

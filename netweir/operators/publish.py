@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.draws import DEFAULT_SEED
-from netweir.functions.numbers import total
 from netweir.operators.address_plan import AddressPool
 from netweir.operators.generate import FINITE, generate_batches, runs_of_kind, silent_runs
 from netweir.operators.payload import encode_records, first_null_field, value_hex
-from netweir.plans.expand import repeat_rows, tasks_for
+from netweir.plans.expand import repeat_rows
 from netweir.plans.stored import Stored
 from netweir.schema import MESSAGE_KEY
 from netweir.sources.datasets import load
 from netweir.sources.message_log import MessageLog
-from netweir.sources.topics import Publisher
+from netweir.sources.topics import Publisher, SendRefused
 from netweir.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+# Who sent a message. A message log stores these columns beside the envelope, as a broker logs its clients.
+SENDER_COLUMNS = "run_id BIGINT, client_id STRING"
+
 
 def encoded_batches(runs: DataFrame, blocks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw, encode and store the producers' batches, with each record's end time and bytes for accounting."""
@@ -25,24 +32,46 @@ def encoded_batches(runs: DataFrame, blocks: DataFrame, seed: int = DEFAULT_SEED
     return Stored(encode_records(generate_batches(runs, AddressPool(blocks), seed), keep)).rows
 
 
+def deliver(messages: DataFrame, publisher: Publisher, attempts: int = 4, pause_seconds: float = 0.2) -> None:
+    """Send messages, and then again just those of refused clients. A lasting refusal is raised, with their names."""
+    for attempt in range(attempts - 1):
+        try:
+            publisher.send(messages)
+            return
+        except SendRefused as refusal:
+            log.warning("%s, and will be sent again", refusal)
+            messages = messages.where(F.col("client_id").isin(refusal.clients))
+            time.sleep(pause_seconds * 2**attempt)
+    publisher.send(messages)
+
+
 def publish_load(runs: DataFrame, blocks: DataFrame, publisher: Publisher, seed: int = DEFAULT_SEED) -> DataFrame:
     """Send the finite load requests to their topics, without keys, and return the batches that were cycled."""
-    finite = runs_of_kind(runs, FINITE)
-    [messages] = finite.agg(total(F.expr("record_count * producers * cycles"))).first()
-    batches = encoded_batches(finite, blocks, seed)
-    values = batches.select("topic", "msg_value", "cycles")
-    cycled = repeat_rows(values, "cycles", "cycle", tasks_for(runs.sparkSession, messages))
-    publisher.send(cycled.select("topic", "msg_value"))
+    batches = encoded_batches(runs_of_kind(runs, FINITE), blocks, seed)
+    deliver(batches.select("topic", "msg_value", "cycles", "run_id", "client_id"), publisher)
     return batches
 
 
+def delivered_per_producer(batches: DataFrame, topics: MessageLog) -> DataFrame:
+    """What each producer of the `batches` had to send, beside what the topics hold in its name."""
+    producer = ["run_id", "client_id", "topic"]
+    held = topics.read(batches.sparkSession, extra_columns=SENDER_COLUMNS).groupBy(*producer, "msg_value").count()
+    delivered = held.groupBy(*producer).agg(
+        F.sum("count").alias("messages_delivered"),
+        F.count("*").alias("distinct_values"),
+        F.sum(F.col("count") * F.length("msg_value")).alias("value_bytes"),
+    )
+    due = batches.groupBy(*producer).agg(F.sum("cycles").alias("messages_due"))
+    return due.join(delivered, producer, "left").fillna(0)
+
+
 def replay_records(records: DataFrame, publisher: Publisher, topic: str, cycles: int = 1) -> int:
     """Publish stored records `cycles` times. Returns the number of rows that a null field held back."""
     if cycles < 1:
         raise ValueError(f"a replay needs at least one cycle, not {cycles}; a soak test sends without end")
     complete = first_null_field().isNull()
     values = encode_records(records.where(complete))
-    publisher.send(repeat_rows(values, cycles, "cycle").select(F.lit(topic).alias("topic"), "msg_value"))
+    publisher.send(values.withColumns({"topic": F.lit(topic), "cycles": F.lit(cycles)}))
     return records.where(~complete).count()
 
 

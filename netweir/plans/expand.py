@@ -2,40 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweir.functions.columns import column
 from netweir.session import parallelism
 
-_FEW = 16
 _SLICE = 1 << 14
 _SECTION = _SLICE << 14
-_TASK_ROWS = 450_000
-_MOST_TASKS = 100_000
-
-
-def tasks_for(spark: SparkSession, row_count: int) -> int:
-    """How many tasks should make `row_count` rows: whole waves over all cores, or fewer for few rows."""
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(row_count / (_TASK_ROWS * cores))
-    return max(1, min(waves * cores, row_count // _SLICE, _MOST_TASKS))
 
 
-def repeat_rows(rows: DataFrame, times: Column | str | int, index: str, tasks: int | None = None) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column | str, index: str) -> DataFrame:
     """Repeat each row `times` times, numbered from 0 in a new column `index`.
 
-    The repeats are cut into slices, and the slices are dealt to `tasks`, by default as many as a
-    shuffle has, before they are written out. So a row that is repeated billions of times needs
-    neither a huge array nor a task of its own. Only a few repeats of every row, which can't
-    unbalance the tasks, are made in place.
+    The repeats are cut into slices, and the slices are dealt to as many tasks as a shuffle has before
+    they are written out. So a row that is repeated billions of times needs neither a huge array nor
+    a task of its own.
     """
-    if isinstance(times, int):
-        if 0 < times <= _FEW:
-            return rows.withColumn(index, F.explode(F.expr(f"sequence(0L, {times - 1}L)")))
-        times = F.lit(times)
 
     def every(step: int, span: int | None) -> Column:
         last = F.col("_last") if span is None else F.least(F.col(index) + (span - 1), "_last")
@@ -46,7 +29,7 @@ def repeat_rows(rows: DataFrame, times: Column | str | int, index: str, tasks: i
         .where("_last >= 0")
         .withColumn(index, every(_SECTION, None))
         .withColumn(index, every(_SLICE, _SECTION))
-        .repartition(tasks or parallelism(rows.sparkSession))
+        .repartition(parallelism(rows.sparkSession))
         .withColumn(index, every(1, _SLICE))
         .drop("_last")
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,6 +49,19 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows, or stream, in a copy of their session that has further settings for good."""
+    spark, view = rows.sparkSession, f"netweir_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
+        session.conf.set(key, str(value))
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def unset_settings(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
     """Those of `defaults` that the session's owner hasn't decided."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
@@ -57,15 +71,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def heap_per_task(spark: SparkSession) -> int:
-    """A task's share of its JVM's heap, in bytes. An executor whose cores aren't stated is taken to have eight."""
-    context = spark.sparkContext
-    if is_local(spark):
-        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
-    settings = context._jsc.getConf()
-    return (settings.getSizeAsMb("spark.executor.memory", "1g") << 20) // settings.getInt("spark.executor.cores", 8)
-
-
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that is far larger than its input suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

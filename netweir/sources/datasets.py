@@ -32,6 +32,8 @@ SCHEMAS = {
         file_path STRING, table_name STRING, flow_day DATE, file_format STRING, size_bytes BIGINT,
         record_count BIGINT, written_at TIMESTAMP_NTZ""",
     "host_labels": "label_id BIGINT, host STRING, malicious BOOLEAN, labelled_at TIMESTAMP_NTZ",
+    "table_snapshots": "snapshot_id BIGINT, table_name STRING, committed_at TIMESTAMP_NTZ, operation STRING",
+    "snapshot_files": "snapshot_id BIGINT, file_path STRING, added BOOLEAN",
 }
 
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.times import in_utc
-from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES, Start, check_start
+from netweir.plans.expand import repeat_rows
+from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES, SendRefused, Start, check_start
 
 # Sender settings for throughput: 256 KiB batches, 10 ms linger, one acknowledgement, snappy.
 SENDER_SETTINGS = {
@@ -21,8 +25,9 @@ SENDER_SETTINGS = {
 }
 
 # A partition with more messages in a batch is shared among tasks, so the busiest doesn't set the pace.
-_TASK_MESSAGES = 250_000
+TASK_MESSAGES = 250_000
 _FROM_THE_START = -2
+_CLIENTS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,7 @@ class KafkaCluster:
     brokers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partitions: int = 0
+    limit_is_exact: ClassVar[bool] = True
 
     def stream(
         self,
@@ -54,8 +60,25 @@ class KafkaCluster:
         return self
 
     def send(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish at least once: Kafka's sink can't recognise a repeat, and sets the timestamps itself."""
-        to_kafka_rows(messages).write.format("kafka").options(**self.writer_options()).save()
+        """Publish at least once: Kafka's sink can't recognise a repeat, and sets the timestamps itself.
+
+        A client id is a setting of the sender, so each client is a job of its own, many side by side.
+        """
+        if "client_id" not in messages.columns:
+            self._write(messages)
+            return
+        clients = sorted(client for (client,) in messages.select("client_id").distinct().collect())
+        with ThreadPoolExecutor(_CLIENTS_AT_ONCE) as threads:
+            own = {client: messages.where(F.col("client_id") == client) for client in clients}
+            jobs = {client: threads.submit(self._write, own[client], client) for client in clients}
+        if refused := [client for client, job in jobs.items() if job.exception()]:
+            raise SendRefused(refused) from jobs[refused[0]].exception()
+
+    def repeating(self, messages: DataFrame) -> Callable[[], None]:
+        return partial(self.send, messages)
+
+    def _write(self, messages: DataFrame, client_id: str | None = None) -> None:
+        to_kafka_rows(messages).write.format("kafka").options(**self.writer_options(client_id)).save()
 
     def reader_options(self, topic: str | None, start: Start, max_messages: int) -> dict[str, str]:
         check_start(start)
@@ -64,12 +87,13 @@ class KafkaCluster:
             **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),
             "startingOffsets": start if isinstance(start, str) else self._offsets_json(topic, start),
             "maxOffsetsPerTrigger": str(max_messages),
-            "maxRecordsPerPartition": str(_TASK_MESSAGES),
+            "maxRecordsPerPartition": str(TASK_MESSAGES),
             **self.options,
         }
 
-    def writer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, **SENDER_SETTINGS, **self.options}
+    def writer_options(self, client_id: str | None = None) -> dict[str, str]:
+        identity = {"kafka.client.id": client_id} if client_id else {}
+        return {"kafka.bootstrap.servers": self.brokers, **SENDER_SETTINGS, **self.options, **identity}
 
     def _offsets_json(self, topic: str | None, positions: DataFrame) -> str:
         if topic is None or self.partitions < 1:
@@ -93,5 +117,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    if "cycles" in messages.columns:
+        messages = repeat_rows(messages, "cycles", "cycle")
     key = [F.col("msg_key").alias("key")] if "msg_key" in messages.columns else []
     return messages.select("topic", *key, F.col("msg_value").alias("value"))

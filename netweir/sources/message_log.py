@@ -1,60 +1,90 @@
 """Topics kept as Parquet files of envelopes: archives of real topics, and load tests without brokers.
 
-Spark's file source limits a batch by files and takes the oldest files first. Files of bounded
-length, stamped in offset order, therefore give bounded batches that respect each partition's order.
+Spark's file source takes the oldest files first, and limits a trigger by files or bytes. Which limit
+gives a batch of so many messages is worked out from the files that the log really has.
 """
 
 from __future__ import annotations
 
 import math
-import re
-import time
-import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netweir.functions.numbers import quotient
-from netweir.functions.times import from_micros
-from netweir.plans.stored import Lookup, Scratch, scratch_folder
+from netweir.plans.running import number_chunk, sum_before, with_running
+from netweir.plans.stored import Lookup, scratch_folder
 from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_SCHEMA, PARTITION_KEY
-from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, dataset_path
+from netweir.sources.log_publisher import (
+    FILE_OPTIONS,
+    PUBLICATIONS,
+    LogPublisher,
+    end_offsets,
+    reveal_in_order,
+    topic_folder,
+    topic_folders,
+)
 from netweir.sources.storage import Storage, stage_once
-from netweir.sources.tables import fanout_settings, is_stream_sink
+from netweir.sources.tables import is_stream_sink
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, check_start
 
-# Small row groups let many tasks share one file. A dictionary or statistics would do nothing for values.
-_FILE_OPTIONS = {
-    "compression": "snappy",
-    "parquet.block.size": str(4 << 20),
-    "parquet.size.statistics.enabled": "false",
-    "parquet.column.statistics.enabled#msg_value": "false",
-    "parquet.enable.dictionary#msg_value": "false",
-    "parquet.enable.dictionary#msg_offset": "false",
-}
 _FILE_MESSAGES = 500_000
-# How many times the mean length the longest file of a backlog may have.
-_MOST_UNEVEN = 4
-_SET_BY_SENDER = 0
-# `monotonically_increasing_id` gives each task a range of this size.
-_ROW_IDS_PER_TASK = 1 << 33
+# What a flow message takes in a file, for a log that has none to measure yet.
+_USUAL_STORED_BYTES = 48
+
+
+class _Files(NamedTuple):
+    """The files that hold a topic's messages. `densest` is the fewest bytes that one has per message."""
+
+    count: int
+    messages: int
+    longest: int
+    size: int
+    smallest: int
+    densest: float
+
+    def sure_limit(self, max_messages: int) -> tuple[str, int]:
+        """The reader's option that fills batches best and overfills none. No file may exceed `max_messages`."""
+        files, budget = max_messages // max(self.longest, 1), int(max_messages * self.densest)
+        by_bytes = budget * self.count > (files + 1) * self.size
+        return ("maxBytesPerTrigger", budget) if by_bytes else ("maxFilesPerTrigger", files)
+
+    def likely_limit(self, max_messages: int) -> tuple[str, int]:
+        """The option for files yet to come, which may be longer or shorter but are likely to be as dense."""
+        if not self.count:
+            return "maxBytesPerTrigger", max_messages * _USUAL_STORED_BYTES
+        in_whole_files = max_messages - max_messages % self.longest or max_messages
+        return "maxBytesPerTrigger", int(in_whole_files * self.densest) + self.smallest // 2
+
+
+class _Source(NamedTuple):
+    """A file or folder to stream, the option that bounds its share of a batch, and the files to leave out."""
+
+    path: str
+    limit: tuple[str, int] | None = None
+    skipped: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class MessageLog:
-    """A Parquet file or folder that holds the messages of any number of topics.
+    """A Parquet file or folder that holds the messages of any number of topics, and may still grow.
+
+    What is published to it lies in one folder per topic, and a topic's readers list only that.
 
     partitions: over how many partitions of its topic a publication is spread.
-    file_messages: the most messages that a file holds, now or later.
-    total_messages: an upper bound for the whole log. It is known only if the log no longer grows.
+    file_messages: the most messages in a file that is written to the log.
     """
 
     path: str
     partitions: int = 9
     file_messages: int = _FILE_MESSAGES
-    total_messages: int | None = None
+    limit_is_exact: ClassVar[bool] = False
 
     def __post_init__(self):
         if self.partitions < 1 or self.file_messages < 1:
@@ -62,12 +92,13 @@ class MessageLog:
 
     @property
     def write_options(self) -> dict[str, str]:
-        return {**_FILE_OPTIONS, "maxRecordsPerFile": str(self.file_messages)}
+        return {**FILE_OPTIONS, "maxRecordsPerFile": str(self.file_messages)}
 
     def read(self, spark: SparkSession, topic: str | None = None, extra_columns: str = "") -> DataFrame:
         """The envelopes of one topic or of all, with any further columns that `extra_columns` declares."""
         schema = f"{MESSAGE_SCHEMA.toDDL()}, {extra_columns}" if extra_columns else MESSAGE_SCHEMA
-        return _of_topic(spark.read.schema(schema).parquet(self.path), topic)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", self._is_by_topic(spark))
+        return _of_topic(reader.parquet(self._holding(spark, topic)), topic)
 
     def stream(
         self,
@@ -77,16 +108,9 @@ class MessageLog:
         max_messages: int = MAX_BATCH_MESSAGES,
         checkpoint: str | None = None,
     ) -> DataFrame:
+        """A trigger takes whole files, about `max_messages` in all. `bounded_batches` makes that limit exact."""
         check_start(start)
-        # A consumer may start before the first publication.
-        Storage(spark).make_folder(self.path)
-        # By default the source ignores a file that turns up a week older than the newest.
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-        if self.total_messages is None or self.total_messages > max_messages:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch(spark, topic, max_messages))
-        # The source takes a folder or a pattern, so a single file is named by a pattern.
-        source = f"{self.path[:-1]}[{self.path[-1]}]" if Storage(spark).is_file(self.path) else self.path
-        messages = _of_topic(reader.parquet(source), topic)
+        messages = self._open(spark, topic, max_messages)
         if isinstance(start, str) and start == EARLIEST:
             return messages
 
@@ -95,7 +119,7 @@ class MessageLog:
         return positions.join(messages, PARTITION_KEY, "left").where(unread).select(*MESSAGE_FIELDS)
 
     def publisher(self, spark: SparkSession) -> LogPublisher:
-        return LogPublisher(spark, self)
+        return LogPublisher(spark, self.path, self.partitions, self.file_messages)
 
     def as_backlog(
         self,
@@ -103,48 +127,73 @@ class MessageLog:
         topic: str | None = None,
         max_messages: int = MAX_BATCH_MESSAGES,
         in_order: bool = False,
-    ) -> MessageLog:
-        """This log, which no longer grows, in files that can be streamed `max_messages` at a time.
+    ) -> Backlog:
+        """This log, which no longer grows, for a stream whose every trigger takes at most `max_messages`.
 
-        The files are used as they are if possible. They are copied if one is too long, or if they
-        are so uneven that most batches would be nearly empty. They are sorted only if there will be
-        several batches and the reader needs them `in_order`.
+        Files are streamed where they lie. Only those that are too long are copied, in pieces. If there
+        will be several batches that must be `in_order`, and the files aren't, a sorted copy is made.
         """
-        total = self.read(spark).count()
-        if total > max_messages:
-            total, longest, files = self._measure(spark, topic)
-        if total <= max_messages:
-            return replace(self, total_messages=total)
-        if longest <= min(max_messages, _MOST_UNEVEN * total / files) and not in_order:
-            return replace(self, file_messages=longest, total_messages=total)
-
-        folder = scratch_folder(spark)
-        file_messages = max_messages // math.ceil(max_messages / _FILE_MESSAGES)
-        copy = replace(self, path=folder.path, file_messages=file_messages, total_messages=total)
-        messages = self.read(spark, topic)
-        copy.fill(in_offset_order(messages, total) if in_order else messages.coalesce(_file_tasks(total)))
-        folder.remove_at_exit()
-        return copy
+
+        def backlog(*sources: _Source) -> Backlog:
+            return Backlog(self.path, self.partitions, self.file_messages, max_messages, sources)
+
+        path, messages = self._holding(spark, topic), self.read(spark, topic)
+        if messages.count() <= max_messages:
+            return backlog(_Source(path))
+        lengths = _file_lengths(messages)
+        files = _measure(lengths)
+        if files.longest <= max_messages and (not in_order or _is_in_order(messages)):
+            return backlog(_Source(path, files.sure_limit(max_messages)))
+        if in_order:
+            return backlog(_copy(in_offset_order(messages, files.messages), max_messages))
+
+        # The short files and the pieces of the long ones each get half of a batch.
+        is_short = F.col("count") <= max_messages // 2
+        short = _measure(lengths.where(is_short))
+        if not short.count:
+            return backlog(_copy(messages, max_messages))
+        long = tuple(name for (name,) in lengths.where(~is_short).select("file_path").collect())
+        pieces = _copy(messages.where(F.col("_metadata.file_path").isin(*long)), max_messages - max_messages // 2)
+        return backlog(_Source(path, short.sure_limit(max_messages // 2), long), pieces)
+
+    def split_by_topic(self, spark: SparkSession) -> dict[str, MessageLog]:
+        """A log for each topic. Where topics share files, one pass copies them apart."""
+        messages, folder = self.read(spark), f"{self.path}/"
+        if not self._is_by_topic(spark):
+            copy = scratch_folder(spark)
+            writer = messages.withColumn("folder", topic_folders()).write.options(**self.write_options)
+            writer.partitionBy("folder").parquet(copy.path)
+            copy.remove_at_exit()
+            folder = f"{copy.path}/folder="
+        topics = sorted(topic for (topic,) in messages.select("topic").distinct().collect())
+        return {topic: MessageLog(folder + topic_folder(topic)) for topic in topics}
 
     def fill(self, envelopes: DataFrame) -> list[str]:
         """Make a new log of whole envelopes, which a stream then takes in their present order. Returns the files."""
         staged = f"{self.path}/_staged"
         envelopes.write.options(**self.write_options).parquet(staged)
-        return _reveal_in_order(Storage(envelopes.sparkSession), staged, self.path)
-
-    def _measure(self, spark: SparkSession, topic: str | None) -> tuple[int, int, int]:
-        """A topic's messages in all files and in the file that has the most, and the number of its files."""
-        per_file = self.read(spark, topic).groupBy("_metadata.file_path").count()
-        total, longest, files = per_file.agg(F.sum("count"), F.max("count"), F.count("*")).first()
-        return total or 0, longest or 0, files
-
-    def _files_per_batch(self, spark: SparkSession, topic: str | None, max_messages: int) -> int:
-        longest = self.file_messages
-        if self.total_messages is None:
-            longest = max(longest, self._measure(spark, topic)[1])
-        if longest > max_messages:
-            raise ValueError(f"files of {self.path} hold up to {longest} messages, over the limit of {max_messages}")
-        return max_messages // longest
+        return reveal_in_order(Storage(envelopes.sparkSession), staged, self.path)
+
+    def _is_by_topic(self, spark: SparkSession) -> bool:
+        storage = Storage(spark)
+        return not storage.is_file(self.path) and storage.exists(f"{self.path}/{PUBLICATIONS}")
+
+    def _holding(self, spark: SparkSession, topic: str | None) -> str:
+        """The narrowest path that has all messages of a topic."""
+        own = topic is not None and self._is_by_topic(spark) and f"{self.path}/{topic_folder(topic)}"
+        return own if own and Storage(spark).exists(own) else self.path
+
+    def _open(self, spark: SparkSession, topic: str | None, max_messages: int) -> DataFrame:
+        storage, path = Storage(spark), self.path
+        # A consumer may start before the first publication, and before it is known who will write the log.
+        storage.make_folder(path)
+        undecided = not any(storage.data_files(path)) and not is_stream_sink(spark, path)
+        if topic is not None and self._is_by_topic(spark):
+            storage.make_folder(path := f"{path}/{topic_folder(topic)}")
+        elif topic is not None and undecided:
+            path = f"{path}/{{{topic_folder(topic)},*.parquet}}"
+        limit = _measure(_file_lengths(self.read(spark, topic))).likely_limit(max_messages)
+        return _of_topic(_stream_files(spark, _Source(path, limit), undecided or self._is_by_topic(spark)), topic)
 
     def _first_positions(
         self, spark: SparkSession, topic: str | None, start: Start, checkpoint: str | None
@@ -161,94 +210,39 @@ class MessageLog:
         return spark.read.parquet(stage_once(spark, f"{checkpoint}/start_offsets", save))
 
 
-class LogPublisher:
-    """Appends to a message log. A log takes one publisher at a time.
-
-    Messages are dealt to their topic's partitions in turn, in the order of the DataFrame, and each
-    partition's offsets go on where they ended. Columns beyond the envelope are stored beside it.
-    """
-
-    def __init__(self, spark: SparkSession, log: MessageLog):
-        if is_stream_sink(spark, log.path):
-            raise ValueError(f"{log.path} is an archive that shows only what its stream writes")
-        self._spark = spark
-        self._storage = Storage(spark)
-        self._log = log
-        self._ends: Lookup | None = None
-        self._files_after_ends: list[str] = []
-        self._storage.make_folder(log.path)
-
-    def send(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish messages, unless a publication with this label has been made already."""
-        publication = f"{self._log.path}/_publications/{label or uuid.uuid4().hex}"
-        staged = stage_once(self._spark, publication, lambda path: self._write(messages, path))
-        self._files_after_ends += _reveal_in_order(self._storage, staged, self._log.path)
-
-    def _write(self, messages: DataFrame, path: str) -> None:
-        defaults = {
-            "msg_timestamp": from_micros(F.lit(time.time_ns() // 1000)),
-            "timestamp_type": F.lit(_SET_BY_SENDER),
-            "msg_key": F.lit(None).cast("binary"),
-        }
-        extras = [name for name in messages.columns if name not in MESSAGE_FIELDS]
-        with Scratch() as scratch:
-            placed = self._place(messages, scratch)
-            complete = placed.withColumns({name: defaults[name] for name in defaults.keys() - placed.columns})
-            files = complete.select(*MESSAGE_FIELDS, *extras, "segment").write.options(**_FILE_OPTIONS)
-            with scoped_settings(self._spark, fanout_settings(self._spark)):
-                files.partitionBy("segment").parquet(path)
-
-    def _place(self, messages: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add partition, offset and `segment`, the message's file, without shuffling the messages.
-
-        Each task numbers its own rows. Only the counts per segment are brought together, to shift
-        those numbers into one sequence per topic.
-        """
-        partitions = self._log.partitions
-        by_topic = messages.withColumn("_row", F.monotonically_increasing_id()).sortWithinPartitions("topic", "_row")
-        rows = scratch.store(by_topic.withColumn("_row", F.monotonically_increasing_id()))
-        place_in_task = F.col("_row") % _ROW_IDS_PER_TASK
-        rows = rows.withColumn("segment", F.col("_row") - place_in_task % self._log.file_messages)
-
-        segments = rows.groupBy("topic", "segment").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-        before = F.sum("size").over(Window.partitionBy("topic").orderBy("segment")) - F.col("size")
-        shifts = segments.select("topic", "segment", (before - F.col("first")).alias("_shift"))
-        number = F.col("_row") + F.col("_shift")
-
-        ends = self._current_ends()
-        if ends is None:
-            return scratch.lookup(shifts).join(rows, ["topic", "segment"]).withColumns(
-                {"msg_partition": (number % partitions).cast("int"), "msg_offset": quotient(number, partitions)}
-            )
-        turns = ends.rows.groupBy("topic").agg(F.sum(F.col("next_offset") % partitions).alias("_turn"))
-        rows = scratch.lookup(shifts.join(turns, "topic", "left")).join(rows, ["topic", "segment"])
-        rows = rows.withColumn("msg_partition", ((number + F.coalesce("_turn", F.lit(0))) % partitions).cast("int"))
-        offset = F.coalesce("next_offset", F.lit(0)) + quotient(number, partitions)
-        return ends.join(rows, PARTITION_KEY, "left").withColumn("msg_offset", offset)
-
-    def _current_ends(self) -> Lookup | None:
-        """Each partition's next offset, or None for an empty log. Only the first call reads every file."""
-        if self._ends is None:
-            if self._storage.data_files(self._log.path):
-                self._ends = Lookup(end_offsets(self._log.read(self._spark)))
-        elif self._files_after_ends:
-            earlier = self._ends
-            added = end_offsets(self._spark.read.schema(MESSAGE_SCHEMA).parquet(*self._files_after_ends))
-            both = earlier.rows.unionByName(added)
-            self._ends = Lookup(both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset")))
-            earlier.discard()
-        self._files_after_ends = []
-        return self._ends
-
-
-def end_offsets(messages: DataFrame) -> DataFrame:
-    """For each partition, the offset after its last message."""
-    return messages.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("next_offset"))
+@dataclass(frozen=True)
+class Backlog(MessageLog):
+    """A log that no longer grows, and so can promise that no trigger takes more than `max_messages`."""
+
+    max_messages: int = MAX_BATCH_MESSAGES
+    sources: tuple[_Source, ...] = ()
+    limit_is_exact: ClassVar[bool] = True
+
+    def _open(self, spark: SparkSession, topic: str | None, max_messages: int) -> DataFrame:
+        if max_messages < self.max_messages:
+            raise ValueError(f"this backlog comes in batches of {self.max_messages}, over the limit of {max_messages}")
+        streams = [_stream_files(spark, source, self._is_by_topic(spark)) for source in self.sources]
+        return _of_topic(reduce(DataFrame.union, streams), topic)
+
+
+@contextmanager
+def bounded_batches(messages: DataFrame, max_messages: int) -> Iterator[Iterable[DataFrame]]:
+    """What a trigger delivered, as batches of at most `max_messages` in offset order. It is copied only if too long."""
+    if (total := messages.count()) <= max_messages:
+        yield [messages]
+        return
+    chunk = F.struct(*PARTITION_KEY, number_chunk("msg_offset"))
+    numbered = with_running(messages, [], MESSAGE_KEY, chunk, place=sum_before(F.lit(1)))
+    reader = messages.sparkSession.read.schema(MESSAGE_SCHEMA)
+    with scratch_folder(messages.sparkSession) as folder:
+        numbered.withColumn("place", quotient("place", max_messages)).write.partitionBy("place").parquet(folder)
+        yield (reader.parquet(f"{folder}/place={place}") for place in range(math.ceil(total / max_messages)))
 
 
 def in_offset_order(messages: DataFrame, total: int) -> DataFrame:
     """About `total` messages, sorted by partition and offset in tasks of about one usual file each."""
-    return messages.repartitionByRange(_file_tasks(total), *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+    tasks = max(1, math.ceil(total / _FILE_MESSAGES))
+    return messages.repartitionByRange(tasks, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
 
 
 def topic_archive(data_dir: str, dataset: str = "topic_messages") -> MessageLog:
@@ -256,20 +250,56 @@ def topic_archive(data_dir: str, dataset: str = "topic_messages") -> MessageLog:
     return MessageLog(dataset_path(data_dir, dataset))
 
 
-def stream_flow_topic(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+def stream_flow_topic(
+    spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES, in_order: bool = False
+) -> DataFrame:
     """The archived flow topic of a data folder as a stream, from its earliest messages."""
-    return topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC, in_order=in_order).stream(spark, FLOW_TOPIC)
+    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC, max_messages, in_order)
+    return backlog.stream(spark, FLOW_TOPIC, max_messages=max_messages)
 
 
-def _file_tasks(messages: int) -> int:
-    return max(1, math.ceil(messages / _FILE_MESSAGES))
+def stream_edge_topics(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
+    """All archived edge topics of a data folder as one stream, from their earliest messages."""
+    backlog = topic_archive(data_dir, "edge_messages").as_backlog(spark, max_messages=max_messages)
+    return backlog.stream(spark, max_messages=max_messages)
 
 
-def _of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
-    return rows if topic is None else rows.where(F.col("topic") == topic)
+def _stream_files(spark: SparkSession, source: _Source, nested: bool) -> DataFrame:
+    # By default the source ignores a file that turns up a week older than the newest.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge="36500d", recursiveFileLookup=nested)
+    if source.limit:
+        reader = reader.option(*source.limit)
+    # The source takes a folder or a pattern, so a single file is named by a pattern.
+    path = f"{source.path[:-1]}[{source.path[-1]}]" if Storage(spark).is_file(source.path) else source.path
+    messages = reader.parquet(path)
+    return messages.where(~F.col("_metadata.file_path").isin(*source.skipped)) if source.skipped else messages
+
+
+def _file_lengths(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("_metadata.file_path", "_metadata.file_size").count()
+
 
+def _measure(lengths: DataFrame) -> _Files:
+    figures = ["count(*)", "sum(count)", "max(count)", "sum(file_size)", "min(file_size)", "min(file_size / count)"]
+    return _Files(*[figure or 0 for figure in lengths.selectExpr(*figures).first()])
 
-def _reveal_in_order(storage: Storage, staged: str, folder: str) -> list[str]:
-    """Move the files of one write to `folder`. Their names differ only in their segment, task and file numbers."""
-    files = sorted(storage.data_files(staged), key=lambda file: list(map(int, re.findall(r"\d+", file.name))))
-    return storage.move_in_order((f"{staged}/{file.name}" for file in files), folder)
+
+def _is_in_order(messages: DataFrame) -> bool:
+    """Whether each partition's offsets rise from every file to the next newer one."""
+    spans = messages.groupBy(*PARTITION_KEY, "_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    by_offset, written = Window.partitionBy(*PARTITION_KEY).orderBy("first"), F.col("file_modification_time")
+    astray = (F.lag("last").over(by_offset) > F.col("first")) | (F.lag(written).over(by_offset) >= written)
+    return spans.withColumn("astray", astray).where("astray").isEmpty()
+
+
+def _copy(messages: DataFrame, max_messages: int) -> _Source:
+    folder, files_per_batch = scratch_folder(messages.sparkSession), math.ceil(max_messages / _FILE_MESSAGES)
+    MessageLog(folder.path, file_messages=max_messages // files_per_batch).fill(messages)
+    folder.remove_at_exit()
+    return _Source(folder.path, ("maxFilesPerTrigger", files_per_batch))
+
+
+def _of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
+    return rows if topic is None else rows.where(F.col("topic") == topic)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+import random
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,7 @@ from netweir.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COMPLETE = "_COMPLETE"
 _MOVES_AT_ONCE = 32
+_LOCK_LEASE_SECONDS = 600
 
 
 class DataFile(NamedTuple):
@@ -25,11 +28,6 @@ class DataFile(NamedTuple):
     name: str
     size: int
 
-    @property
-    def partition(self) -> str:
-        """The folders above the file, such as `flow_day=2025-03-09`."""
-        return posixpath.dirname(self.name)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -47,6 +45,7 @@ class Storage:
     """The session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -79,19 +78,17 @@ class Storage:
         system, location = self._locate(folder)
         return system.getContentSummary(location).getLength()
 
-    def data_files(self, folder: str) -> list[DataFile]:
-        """The files at any depth of a folder, without those that Spark hides from readers."""
+    def data_files(self, folder: str) -> Iterator[DataFile]:
+        """The files at any depth of a folder, one at a time, without those that Spark hides from readers."""
         system, location = self._locate(folder)
-        files = []
         for status in system.listStatus(location) if system.exists(location) else ():
             name = status.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
             if status.isDirectory():
-                files += [DataFile(f"{name}/{file.name}", file.size) for file in self.data_files(f"{folder}/{name}")]
+                yield from (DataFile(f"{name}/{file.name}", file.size) for file in self.data_files(f"{folder}/{name}"))
             else:
-                files.append(DataFile(name, status.getLen()))
-        return sorted(files)
+                yield DataFile(name, status.getLen())
 
     def read_text(self, path: str) -> str | None:
         system, location = self._locate(path)
@@ -123,9 +120,14 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file. An existing target is never replaced."""
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(*self._locate(source), *self._locate(target), False, False, self._settings)
+
     def move_data_files(self, source: str, target: str) -> None:
         """Move the data files of one folder to the same places in another, many of them side by side."""
-        files = self.data_files(source)
+        files = list(self.data_files(source))
 
         def move(file: DataFile) -> None:
             self.move(f"{source}/{file.name}", f"{target}/{file.name}")
@@ -156,13 +158,38 @@ class OwnFolder:
         self.path = f"{parent}/{prefix}.{uuid.uuid4().hex}"
         self._system, self._location = Storage(spark)._locate(self.path)
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or only a `part` of it such as `/old`."""
+        location = self._location.suffix(part)
+        self._system.delete(location, True)
+        self._system.cancelDeleteOnExit(location)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
+
+@contextmanager
+def exclusive(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Wait until no other thread or application is in such a block for the folder, which should be a short one.
+
+    Whoever finds only their own ticket may enter. The ticket of a crashed run lapses after ten minutes.
+    """
+    storage = Storage(spark)
+    while True:
+        with OwnFolder(spark, f"{folder}/_locks", str(int(time.time()) + _LOCK_LEASE_SECONDS)) as ticket:
+            storage.make_folder(ticket)
+            lapses = [posixpath.basename(path).partition(".")[0] for path in storage.glob(f"{folder}/_locks/*")]
+            if sum(int(moment) > time.time() for moment in lapses) == 1:
+                yield
+                return
+        time.sleep(random.uniform(0.05, 0.5))
+
 
 class Outputs:
     """Labelled outputs in a folder, each written at most once however often its job is retried.

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netweir.functions.numbers import quotient
-from netweir.plans.stored import Lookup
-from netweir.session import heap_per_task, scoped_settings, unset_settings
-from netweir.sources.storage import DataFile, Storage, stage_once
+from netweir.plans.stored import cached
+from netweir.session import parallelism, scoped_settings
+from netweir.sources.datasets import small_table
+from netweir.sources.storage import Storage, exclusive, stage_once
 
 TABLE_FORMATS = ("files", "iceberg")
 DISTRIBUTIONS = ("none", "hash")
@@ -23,7 +28,6 @@ FILE_FORMATS = {"parquet": "parquet", "avro": "org.apache.spark.sql.avro.AvroFil
 
 # On flow records the fastest zstd level packs as well as the default, and times are too varied for a
 # dictionary. The other texts come in no order, so their least and greatest values would skip nothing.
-# Small pages keep each of a task's many open files cheap.
 _TIME_TEXTS = ("timestamp_start", "timestamp_end", "timestamp_arrival")
 _OTHER_TEXTS = ("event_type", "peer_ip_src", "ip_src", "ip_dst", "ip_proto", "writer_id")
 _WRITE_OPTIONS = {
@@ -38,14 +42,23 @@ _WRITE_OPTIONS = {
     "avro": {"compression": "snappy"},
 }
 
-# An open Parquet file takes 1 to 2 MiB, and Spark claims most of the heap for sorting and caching.
-_HEAP_PER_OPEN_FILE = 8 << 20
-_MOST_OPEN_FILES = 512
+# With these buffers an open Parquet file takes about half a MiB, plus the compressed rows of one row group.
+_CHEAP_OPEN_FILES = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size": str(32 << 10),
+    "parquet.page.row.count.limit": "4000",
+    "parquet.dictionary.page.size": str(32 << 10),
+}
+_NO_LIMIT = 2**31 - 1
 
 # How a null is spelled in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where the partitions of a table lie once its upkeep has begun to replace them.
+VERSIONS = "_versions"
+
 _APPENDS = "_appends"
+_LABEL_PROPERTY = "netweir-label"
 
 
 @dataclass(frozen=True)
@@ -57,6 +70,10 @@ class Table:
     distribution: `hash` gathers each partition's rows before a write, for few files. `none` writes
         them where they are, for low latency.
     rows_per_file: under `hash`, a partition is shared among as many tasks as it has this many rows.
+    open_files: under `none`, a stream's task keeps a file open for every partition that it meets and never
+        sorts. Set this to let it sort the rest of its rows once so many are open.
+    maintained: a stream registers its files' partitions in the catalog, where retention and compaction can
+        replace them, and doesn't list its files in a log of Spark's file sink.
     managed: the catalog owns the files, and deletes them when their partition is dropped.
     """
 
@@ -69,6 +86,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     distribution: str = "none"
     rows_per_file: int = 500_000
+    open_files: int | None = None
+    maintained: bool = False
     managed: bool = False
 
     def __post_init__(self):
@@ -94,9 +113,21 @@ class Table:
 
     @property
     def write_options(self) -> dict[str, str]:
-        if self.is_iceberg:
-            return {"fanout-enabled": str(self.distribution == "none").lower()}
-        return _WRITE_OPTIONS[self.file_format]
+        return {} if self.is_iceberg else _WRITE_OPTIONS[self.file_format]
+
+    @property
+    def fans_out(self) -> bool:
+        """Whether a stream writes to all partitions at once. Batch jobs sort within their tasks instead."""
+        return bool(self.partition_by) and self.distribution == "none"
+
+    @property
+    def stream_options(self) -> dict[str, str]:
+        fanout = {"fanout-enabled": "true"} if self.is_iceberg else _CHEAP_OPEN_FILES
+        return self.write_options | (fanout if self.fans_out else {})
+
+    @property
+    def stream_settings(self) -> dict[str, int]:
+        return fanout_settings(self.open_files) if self.fans_out and not self.is_iceberg else {}
 
     def create_statement(self, schema: StructType, location: str | None = None) -> str:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
@@ -118,25 +149,41 @@ class Table:
 
     def ensure(self, spark: SparkSession, schema: StructType) -> None:
         """Create the database and the table if they are absent. Existing ones stay as they are."""
-        create_database = f"CREATE DATABASE IF NOT EXISTS {quoted(self.catalog, self.database)}"
-        if self.is_iceberg or not self.warehouse:
-            spark.sql(create_database)
+        folder = self.ensure_database(spark)
+        if folder is None:
             spark.sql(self.create_statement(schema))
             return
-
-        storage = Storage(spark)
-        database_folder = storage.qualify(f"{self.warehouse}/{self.database}.db")
-        spark.sql(f"{create_database} LOCATION {literal(database_folder)}")
         if spark.catalog.tableExists(self.identifier):
             return
-        folder = f"{database_folder}/{self.name}"
+        storage = Storage(spark)
         # A catalog that lives in memory forgets its tables between runs, while their files remain.
         has_earlier_files = storage.exists(folder)
+        if has_earlier_files and storage.exists(f"{folder}/{VERSIONS}"):
+            raise ValueError(f"only the catalog in which {self.identifier} was maintained knows its present files")
         storage.make_folder(folder)
         spark.sql(self.create_statement(schema, None if self.managed else folder))
         if has_earlier_files and self.partition_by:
             spark.catalog.recoverPartitions(self.identifier)
 
+    def ensure_database(self, spark: SparkSession) -> str | None:
+        """Create the database if it is absent. Returns the folder for a new table, unless the catalog chooses it."""
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.catalog, self.database)}"
+        if self.is_iceberg or not self.warehouse:
+            spark.sql(statement)
+            return None
+        folder = Storage(spark).qualify(f"{self.warehouse}/{self.database}.db")
+        spark.sql(f"{statement} LOCATION {literal(folder)}")
+        return f"{folder}/{self.name}"
+
+    def widen(self, spark: SparkSession, schema: StructType) -> None:
+        """Add the fields that `schema` has after the table's own. No file changes, and old rows read as null there."""
+        stored = [column for column in spark.table(self.identifier).dtypes if column[0] not in self.partition_by]
+        wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+        if wanted[: len(stored)] != stored:
+            raise ValueError(f"a new schema can't drop, reorder or retype a column of {self.identifier}")
+        if added := ", ".join(f"{quoted(name)} {kind}" for name, kind in wanted[len(stored) :]):
+            spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added})")
+
     def as_stored(self, spark: SparkSession) -> Table:
         """This table, which must exist, with the file format and partitions that it really has.
 
@@ -148,11 +195,11 @@ class Table:
             return replace(self, partition_by=columns, file_format="avro" if is_avro else "parquet")
 
         folder = f"{self.warehouse}/{self.database}.db/{self.name}"
-        files = Storage(spark).data_files(folder)
-        if not files:
+        file = next(Storage(spark).data_files(folder), None)
+        if file is None:
             raise ValueError(f"{self.identifier} is not in the catalog, and {folder} holds no data files")
-        file_format = "avro" if files[0].name.endswith(".avro") else "parquet"
-        found = replace(self, partition_by=tuple(_partition_values(files[0])), file_format=file_format)
+        columns = tuple(partition_values(file.name.rpartition("/")[0]))
+        found = replace(self, partition_by=columns, file_format="avro" if file.name.endswith(".avro") else "parquet")
         found.ensure(spark, spark.read.format(found.provider).load(folder).schema)
         return found
 
@@ -173,8 +220,7 @@ class Table:
             rows.writeTo(self.identifier).append()
             return
         self._folder_for_appends(spark)
-        with scoped_settings(spark, fanout_settings(spark)):
-            self.distribute(rows).select(spark.table(self.identifier).columns).write.insertInto(self.identifier)
+        self.distribute(rows).select(spark.table(self.identifier).columns).write.insertInto(self.identifier)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of the rows whose key, which is never null, isn't in the table yet."""
@@ -183,37 +229,71 @@ class Table:
         self.append(rows.join(self.read(spark), list(key), "left_anti"))
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append rows to an existing table of files, unless rows with this label are in it already.
+        """Append a stream's batch to an existing table, unless rows with this label are in it already.
 
-        The files are written out of sight and then moved in, so a failed write shows nothing, and
-        a retry only finishes the moves.
+        Iceberg keeps the label in its snapshot. Plain files are written out of sight and then moved
+        in, so a failed write shows nothing, and a retry only finishes the moves.
         """
         spark = rows.sparkSession
+        if self.is_iceberg:
+            if spark.sql(self.snapshots_labelled(label)).isEmpty():
+                options = {f"snapshot-property.{_LABEL_PROPERTY}": label, **self.stream_options}
+                rows.writeTo(self.identifier).options(**options).append()
+            return
+
+        def write(path: str) -> None:
+            # Gathering counts the rows before it writes them, and a batch is costly to decode.
+            once = cached(rows) if self.partition_by and not self.fans_out else nullcontext()
+            with once, scoped_settings(spark, self.stream_settings):
+                self.write_files(self.distribute(rows), path, self.stream_options)
+
         folder = self._folder_for_appends(spark)
-        staged = stage_once(spark, f"{folder}/{_APPENDS}/{label}", lambda path: self.write_files(rows, path))
-        storage = Storage(spark)
-        if self.partition_by:
-            self.add_partitions(spark, storage.data_files(staged))
-        storage.move_data_files(staged, folder)
+        self._move_in(spark, stage_once(spark, f"{folder}/{_APPENDS}/{label}", write), folder)
 
-    def add_partitions(self, spark: SparkSession, files: Iterable[DataFile]) -> None:
-        """Tell the catalog about the partitions of some files, without listing the rest of the table."""
-        clauses = {_partition_clause(file) for file in files if file.partition}
-        if clauses:
-            spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(sorted(clauses))}")
+    def snapshots_labelled(self, label: str) -> str:
+        return f"SELECT 1 FROM {self.identifier}.snapshots WHERE summary['{_LABEL_PROPERTY}'] = {literal(label)}"
 
-    def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write rows to a new folder in this table's layout."""
-        spark = rows.sparkSession
-        writer = self.distribute(rows).write.format(self.provider).options(**self.write_options)
-        with scoped_settings(spark, fanout_settings(spark)):
-            writer.partitionBy(*self.partition_by).save(folder)
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The partitions in the catalog, named like their folders: `flow_day=2025-03-09`."""
+        return [name for (name,) in spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+
+    def partition_folder(self, spark: SparkSession, name: str) -> str:
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} {partition_clause(name)}").collect()
+        return next(value for key, value, _ in details if key == "Location")
+
+    def add_partitions(self, spark: SparkSession, names: Iterable[str], parent: str) -> None:
+        """Register those of some partitions that are new, as folders of `parent`, without listing the table."""
+        # Spark's in-memory catalog would move an existing partition, whatever IF NOT EXISTS says.
+        new = sorted(names - set(self.partitions(spark))) if (names := set(names)) else []
+        if clauses := [f"{partition_clause(name)} LOCATION {literal(f'{parent}/{name}')}" for name in new]:
+            spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def write_files(self, rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
+        """Write rows, from the tasks that they are in, to a new folder in this table's format and partitions."""
+        writer = rows.write.format(self.provider).options(**options or self.write_options)
+        writer.partitionBy(*self.partition_by).save(folder)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         if self.distribution == "none" or not self.partition_by:
             return rows
         return gather_partitions(rows, self.partition_by, self.rows_per_file)
 
+    def _move_in(self, spark: SparkSession, staged: str, folder: str) -> None:
+        storage = Storage(spark)
+        if not self.partition_by:
+            storage.move_data_files(staged, folder)
+            return
+        names = sorted({file.name.rpartition("/")[0] for file in storage.data_files(staged)})
+        with exclusive(spark, folder):
+            if not storage.exists(f"{folder}/{VERSIONS}"):
+                self.add_partitions(spark, names, folder)
+                storage.move_data_files(staged, folder)
+                return
+            # A partition's usual folder may now hold replaced or expired files.
+            self.add_partitions(spark, names, f"{folder}/{VERSIONS}/{uuid.uuid4().hex}")
+            for name in names:
+                storage.move_data_files(f"{staged}/{name}", self.partition_folder(spark, name))
+
     def _details(self, spark: SparkSession) -> dict[str, str]:
         return {name: value for name, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()}
 
@@ -232,22 +312,24 @@ def append_routed(rows: DataFrame, route: str, tables: Mapping[str, Table], labe
 
     The tables exist already, are unpartitioned and share one file format and file system.
     """
+    if any(table.is_iceberg for table in tables.values()):
+        with cached(rows):
+            for name, table in tables.items():
+                table.append_once(rows.where(F.col(route) == name).select(table.read(rows.sparkSession).columns), label)
+        return
     spark = rows.sparkSession
     folders = {name: table._folder_for_appends(spark) for name, table in tables.items()}
     first = next(iter(tables))
-    by_route = replace(tables[first], partition_by=(route,), distribution="none")
-    staged = stage_once(spark, f"{folders[first]}/{_APPENDS}/{label}", lambda path: by_route.write_files(rows, path))
+    write = partial(replace(tables[first], partition_by=(route,)).write_files, rows)
+    with scoped_settings(spark, fanout_settings()):
+        staged = stage_once(spark, f"{folders[first]}/{_APPENDS}/{label}", write)
     for name, folder in folders.items():
         Storage(spark).move_data_files(f"{staged}/{route}={name}", folder)
 
 
-def fanout_settings(spark: SparkSession) -> dict[str, object]:
-    """Lets a task keep a file open for each table partition that it meets, instead of sorting its rows.
-
-    If it meets more partitions than its heap has room for, Spark sorts the rows that are left.
-    """
-    open_files = min(heap_per_task(spark) // _HEAP_PER_OPEN_FILE, _MOST_OPEN_FILES)
-    return unset_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": open_files})
+def fanout_settings(open_files: int | None = None) -> dict[str, int]:
+    """Lets a task keep a file open for each partition that it meets. It sorts only beyond `open_files`, if given."""
+    return {"spark.sql.maxConcurrentOutputFileWriters": open_files or _NO_LIMIT}
 
 
 def is_stream_sink(spark: SparkSession, folder: str) -> bool:
@@ -256,27 +338,40 @@ def is_stream_sink(spark: SparkSession, folder: str) -> bool:
 
 
 def gather_partitions(rows: DataFrame, columns: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Shuffle each table partition to one task, or a large one to one task per `rows_per_task`."""
-    tagged = rows.withColumn("_partition", F.struct(*columns))
-    shares = tagged.groupBy("_partition").agg(quotient(F.count("*"), rows_per_task).alias("_shares"))
-    large = Lookup(shares.where("_shares > 1"))
-    # With the source task in the hash even the copies of one row are spread, and alike on a retry.
-    share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_shares"))
-    shared = large.join(tagged, "_partition", "left").withColumn("_share", share)
-    return shared.repartition(*columns, "_share").select(rows.columns)
-
-
-def _partition_values(file: DataFile) -> dict[str, str]:
-    folders = [folder.partition("=") for folder in file.partition.split("/") if folder]
-    return {unquote(name): unquote(value) for name, _, value in folders}
-
-
-def _partition_clause(file: DataFile) -> str:
-    values = [
-        f"{quoted(name)} = {'NULL' if value == NULL_PARTITION else literal(value)}"
-        for name, value in _partition_values(file).items()
-    ]
-    return f"PARTITION ({', '.join(values)})"
+    """Shuffle each table partition to one task, or a large one to a task of its own per `rows_per_task`.
+
+    Only the large partitions are named in the plan, and there are fewer of them than tasks.
+    """
+    partition = F.xxhash64(*columns, *map(F.isnull, columns))
+    counts = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    large = dict(counts.groupBy(F.when(F.col("_rows") > rows_per_task, partition)).sum("_rows").collect())
+    shared_tasks = max(parallelism(rows.sparkSession), math.ceil(large.pop(None, 0) / rows_per_task))
+    if not large:
+        return rows.repartition(shared_tasks, *columns)
+
+    shares = [math.ceil(count / rows_per_task) for count in large.values()]
+    *firsts, tasks = accumulate(shares, initial=shared_tasks)
+    places = small_table(rows.sparkSession, [*zip(large, firsts, shares)], "_partition LONG, _first INT, _shares INT")
+    task = F.coalesce(F.col("_first") + share_of(rows, F.col("_shares")), F.pmod(F.hash(*columns), F.lit(shared_tasks)))
+    placed = rows.join(F.broadcast(places), partition == F.col("_partition"), "left")
+    return placed.repartitionById(tasks, task).select(rows.columns)
+
+
+def share_of(rows: DataFrame, shares: Column) -> Column:
+    """One of so many shares. With the source task in the hash even copies are spread, and alike on a retry."""
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shares)
+
+
+def partition_values(name: str) -> dict[str, str | None]:
+    """The columns and values in the name of a partition's folder."""
+    folders = [folder.partition("=") for folder in name.split("/") if folder]
+    return {unquote(column): None if value == NULL_PARTITION else unquote(value) for column, _, value in folders}
+
+
+def partition_clause(name: str) -> str:
+    values = partition_values(name).items()
+    pairs = [f"{quoted(column)} = {'NULL' if value is None else literal(value)}" for column, value in values]
+    return f"PARTITION ({', '.join(pairs)})"
 
 
 def quoted(*parts: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,30 @@ MAX_BATCH_MESSAGES = 5_000_000
 Start = str | DataFrame
 
 
+class SendRefused(RuntimeError):
+    """The messages of some clients were refused. Those of all others have been delivered."""
+
+    def __init__(self, clients: Sequence[str]):
+        super().__init__(f"the messages of {', '.join(clients)} were refused")
+        self.clients = list(clients)
+
+
 class Publisher(Protocol):
     def send(self, messages: DataFrame, label: str | None = None) -> None:
         """Publish rows of `topic` and `msg_value`, and optionally `msg_key` and `msg_timestamp`.
 
-        `label` names the publication, so that a destination which is able to can ignore a repeat.
+        A row is sent `cycles` times and in the name of `client_id`, if it has those columns. `label`
+        names the publication, so that a destination which is able to can ignore a repeat.
         """
 
+    def repeating(self, messages: DataFrame) -> Callable[[], None]:
+        """A function that sends these messages at every call."""
+
 
 class TopicStore(Protocol):
+    # Whether the source itself keeps every trigger within `max_messages`.
+    limit_is_exact: ClassVar[bool]
+
     def stream(
         self,
         spark: SparkSession,
@@ -32,7 +48,7 @@ class TopicStore(Protocol):
         max_messages: int = MAX_BATCH_MESSAGES,
         checkpoint: str | None = None,
     ) -> DataFrame:
-        """One topic, or all, as a stream of envelopes in batches of at most `max_messages`.
+        """One topic, or all, as a stream of envelopes in batches of up to `max_messages`.
 
         `start` counts only the first time that a stream runs on its `checkpoint`.
         """

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -22,7 +24,7 @@ from netweir.plans.stored import Lookup
 from netweir.schema import MESSAGE_KEY, PARTITION_KEY, POSITION
 from netweir.sources.datasets import load
 from netweir.sources.message_log import MessageLog, topic_archive
-from netweir.sources.topics import EARLIEST
+from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES
 from netweir.streaming.ingest import Ingest
 from netweir.workspace import Workspace
 
@@ -33,7 +35,7 @@ _CONCURRENT_STREAMS = 8
 
 @dataclass(frozen=True)
 class FleetOutcome:
-    """The rows of all the tables with their `topic`, and the error of each topic that met a damaged message."""
+    """The summaries of all the tables, and the error of each topic that met a damaged message."""
 
     landed: DataFrame
     stopped: dict[str, StreamingQueryException]
@@ -46,32 +48,42 @@ def table_name_for(topic: str) -> str:
 
 
 def ingest_each_topic(
-    spark: SparkSession, topics: MessageLog, workspace: Workspace, keep: Sequence[str] = (), in_order: bool = False
+    spark: SparkSession,
+    topics: MessageLog,
+    workspace: Workspace,
+    summarise: Callable[[DataFrame], DataFrame],
+    keep: Sequence[str] = (),
+    max_messages: int = MAX_BATCH_MESSAGES,
+    in_order: bool = False,
 ) -> FleetOutcome:
-    """Catch up with every topic of a log. A damaged message stops its own topic; other errors are raised."""
-    backlog = topics.as_backlog(spark, in_order=in_order)
-    messages = topics.read(spark)
-    names = sorted(row.topic for row in messages.select("topic").distinct().collect())
-    landed, stopped = [], {}
-    for wave in batched(names, _CONCURRENT_STREAMS):
-        queries = {}
+    """Catch up with every topic of a log. A damaged message stops its own topic; other errors are raised.
+
+    Each stream lists and reads only its own topic's files. `summarise` gets a few tables at a time,
+    with their `topic`, so no plan grows with the number of topics.
+    """
+    summaries, stopped = workspace.table("summaries"), {}
+    summaries.ensure(spark, summarise(decode_messages(topics.read(spark), ["topic", *keep])).schema)
+
+    def catch_up(topic: str, own: MessageLog) -> DataFrame:
+        table, run = workspace.table(table_name_for(topic)), workspace.catch_up(table_name_for(topic))
+        backlog = own.as_backlog(spark, topic, max_messages, in_order)
+        # A stream takes its settings from the session as it starts, so only one may start at a time.
+        with starting:
+            query = Ingest(backlog, topic, table, run, EARLIEST, max_messages, keep).launch(spark)
         try:
-            for topic in wave:
-                table, run = workspace.table(table_name_for(topic)), workspace.catch_up(table_name_for(topic))
-                queries[topic] = table, Ingest(backlog, topic, table, run, EARLIEST, keep=keep).launch(spark)
-            for topic, (table, query) in queries.items():
-                try:
-                    query.awaitTermination()
-                except StreamingQueryException as error:
-                    if not is_damage_error(error):
-                        raise
-                    log.error("the ingest of %s stopped at a damaged message", topic)
-                    stopped[topic] = error
-                landed.append(table.read(spark).withColumn("topic", F.lit(topic)))
-        finally:
-            for _, query in queries.values():
-                query.stop()
-    return FleetOutcome(reduce(DataFrame.unionByName, landed or [decode_messages(messages, ["topic", *keep])]), stopped)
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            if not is_damage_error(error):
+                raise
+            log.error("the ingest of %s stopped at a damaged message", topic)
+            stopped[topic] = error
+        return table.read(spark).withColumn("topic", F.lit(topic))
+
+    starting = threading.Lock()
+    with ThreadPoolExecutor(_CONCURRENT_STREAMS) as threads:
+        for wave in batched(topics.split_by_topic(spark).items(), _CONCURRENT_STREAMS):
+            summaries.append(summarise(reduce(DataFrame.unionByName, threads.map(catch_up, *zip(*wave)))))
+    return FleetOutcome(summaries.read(spark), stopped)
 
 
 def damage_report(messages: DataFrame) -> DataFrame:
@@ -86,14 +98,15 @@ def damage_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_stop_on_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stop_on_damage(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Ingest each edge topic until it ends or meets a damaged message, and show how far each partition got."""
-    edge = topic_archive(data_dir, "edge_messages")
-    outcome = ingest_each_topic(spark, edge, Workspace(spark, "ingest_stop_on_damage"), POSITION, in_order=True)
-    landed = outcome.landed.groupBy(*PARTITION_KEY).count()
+    edge, workspace = topic_archive(data_dir, "edge_messages"), Workspace(spark, "ingest_stop_on_damage")
+    outcome = ingest_each_topic(
+        spark, edge, workspace, lambda rows: rows.groupBy(*PARTITION_KEY).count(), POSITION, max_messages, in_order=True
+    )
     return (
         damage_report(edge.read(spark))
-        .join(landed, list(PARTITION_KEY), "left")
+        .join(outcome.landed, list(PARTITION_KEY), "left")
         .select(
             *PARTITION_KEY,
             F.col("topic").isin(list(outcome.stopped)).alias("stopped"),
@@ -104,25 +117,20 @@ def ingest_stop_on_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_test_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_test_round_trip(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Publish every finite load request, ingest each topic, and set what was sent beside what landed, by hour."""
     workspace = Workspace(spark, "load_test_round_trip")
     topics = MessageLog(workspace.path("topics"))
     runs, blocks = load(spark, data_dir, "producer_runs"), load(spark, data_dir, "address_blocks")
     batches = publish_load(runs, blocks, topics.publisher(spark))
-    outcome = ingest_each_topic(spark, topics, workspace)
+    hour = floor_time(parse_time("timestamp_end"), HOUR).alias("end_hour")
+
+    def landed_by_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("topic", hour).agg(F.count("*").alias("rows_landed"), F.sum("bytes").alias("bytes_landed"))
+
+    outcome = ingest_each_topic(spark, topics, workspace, landed_by_hour, max_messages=max_messages)
     for error in outcome.stopped.values():
         raise error
-
-    sent = batches.selectExpr("topic", "timestamp_end", "bytes", "cycles AS times_sent", "0 AS times_landed")
-    landed = outcome.landed.selectExpr("topic", "timestamp_end", "bytes", "0 AS times_sent", "1 AS times_landed")
-    return (
-        sent.unionByName(landed)
-        .groupBy("topic", floor_time(parse_time("timestamp_end"), HOUR).alias("end_hour"))
-        .agg(
-            total("times_sent").alias("messages_sent"),
-            total("times_landed").alias("rows_landed"),
-            total(F.col("bytes") * F.col("times_sent")).alias("bytes_sent"),
-            total(F.col("bytes") * F.col("times_landed")).alias("bytes_landed"),
-        )
-    )
+    sent = batches.select("topic", hour, F.expr("cycles AS messages_sent"), F.expr("bytes * cycles AS bytes_sent"))
+    figures = [total(name).alias(name) for name in ("messages_sent", "rows_landed", "bytes_sent", "bytes_landed")]
+    return sent.unionByName(outcome.landed, allowMissingColumns=True).groupBy("topic", "end_hour").agg(*figures)

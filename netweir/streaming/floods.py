@@ -14,6 +14,7 @@ from netweir.operators.payload import decode_messages
 from netweir.plans.pruning import near, sharing_keys
 from netweir.plans.stored import cached
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -85,9 +86,10 @@ def start_flood_alerts(
     return for_each_batch(dated, update, run, [alerts.folder])
 
 
-def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flood_alerts(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The windows in which at least 20 sources of the flow topic hit one destination."""
     workspace = Workspace(spark, "stream_flood_alerts")
     alerts = alert_table(spark, workspace.path("alerts"))
-    start_flood_alerts(stream_flow_topic(spark, data_dir), alerts, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_flood_alerts(messages, alerts, workspace.catch_up()).awaitTermination()
     return alerts.read()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netweir.operators.payload import decode_messages
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -61,9 +62,10 @@ def heavy_sources(summary: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     return estimates.where(F.col("estimated_records") * (2 * one_in) >= F.col("total_records"))
 
 
-def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_hitters(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The sources with about a thousandth or more of the flow topic's records."""
     workspace = Workspace(spark, "stream_heavy_hitters")
     summary = summary_table(spark, workspace.path("summary"))
-    start_heavy_hitters(stream_flow_topic(spark, data_dir), summary, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_heavy_hitters(messages, summary, workspace.catch_up()).awaitTermination()
     return heavy_sources(summary.read())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from netweir.operators.payload import decode_messages
 from netweir.schema import FLOW_FIELDS, POSITION
 from netweir.session import scoped_settings, unset_settings
 from netweir.sources.datasets import FLOW_TOPIC, load
-from netweir.sources.message_log import topic_archive
+from netweir.sources.message_log import bounded_batches, topic_archive
 from netweir.sources.tables import Table
 from netweir.sources.topics import EARLIEST, LATEST, MAX_BATCH_MESSAGES, Start, TopicStore
-from netweir.streaming.runner import StreamRun, append_stream
+from netweir.streaming.runner import StreamRun, append_batches, append_stream
 from netweir.workspace import Workspace
 
 # Flow messages are small, so counting rows bounds an Arrow batch. Any lower limit makes Spark measure it at every row.
@@ -58,10 +59,15 @@ class Ingest:
         """Create the database and the table if they are absent, and start the stream."""
         start = self.start if self.take_over is None else self.take_over
         messages = self.source.stream(spark, self.topic, start, self.max_messages, self.run.checkpoint)
-        records = self.decode(messages, self.keep).withColumns({name: F.lit(tag) for name, tag in self.tags.items()})
-        rows = with_time_partitions(records, self.table.partition_by)
         with scoped_settings(spark, unset_settings(spark, _BATCH_BY_ROWS)):
-            return append_stream(rows, self.table, self.run, self.batch_column)
+            if self.source.limit_is_exact:
+                return append_stream(self._rows(messages), self.table, self.run, self.batch_column)
+            cut = partial(bounded_batches, max_messages=self.max_messages)
+            return append_batches(messages, self.table, self.run, self.batch_column, self._rows, cut)
+
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        records = self.decode(messages, self.keep).withColumns({name: F.lit(tag) for name, tag in self.tags.items()})
+        return with_time_partitions(records, self.table.partition_by)
 
     def run_to_end(self, spark: SparkSession) -> DataFrame:
         """Run until the stream has caught up or is stopped, and return the table."""
@@ -69,33 +75,37 @@ class Ingest:
         return self.table.read(spark)
 
 
-def ingest_archive(spark: SparkSession, data_dir: str, table: Table, run: StreamRun) -> DataFrame:
+def ingest_archive(
+    spark: SparkSession, data_dir: str, table: Table, run: StreamRun, max_messages: int = MAX_BATCH_MESSAGES
+) -> DataFrame:
     """Ingest all of the archived flow topic of a data folder and return the table."""
-    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC)
-    return Ingest(backlog, FLOW_TOPIC, table, run, EARLIEST).run_to_end(spark)
+    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC, max_messages)
+    return Ingest(backlog, FLOW_TOPIC, table, run, EARLIEST, max_messages).run_to_end(spark)
 
 
-def ingest_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_flow_topic(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Ingest the flow topic, from its earliest messages, into a new table of zstd-compressed Parquet."""
     workspace = Workspace(spark, "ingest_flow_topic")
-    return ingest_archive(spark, data_dir, workspace.table("flows"), workspace.catch_up())
+    return ingest_archive(spark, data_dir, workspace.table("flows"), workspace.catch_up(), max_messages)
 
 
-def ingest_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_into_existing_table(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Load the flows of earlier ingests into a table, and let the stream go on from there."""
     workspace = Workspace(spark, "ingest_into_existing_table")
     table = workspace.table("flows")
     table.append(load(spark, data_dir, "flow_records"))
-    return ingest_archive(spark, data_dir, table, workspace.catch_up())
+    return ingest_archive(spark, data_dir, table, workspace.catch_up(), max_messages)
 
 
-def ingest_from_saved_offsets(spark: SparkSession, data_dir: str, stream_name: str = "lake") -> DataFrame:
+def ingest_from_saved_offsets(
+    spark: SparkSession, data_dir: str, stream_name: str = "lake", max_messages: int = MAX_BATCH_MESSAGES
+) -> DataFrame:
     """Take over from a crashed consumer at the offsets that it last committed."""
     workspace = Workspace(spark, "ingest_from_saved_offsets")
     positions = saved_offsets(load(spark, data_dir, "stream_offsets").where(F.col("stream_name") == stream_name))
-    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC)
+    backlog = topic_archive(data_dir).as_backlog(spark, FLOW_TOPIC, max_messages)
     ingest = Ingest(backlog, FLOW_TOPIC, workspace.table("flows"), workspace.catch_up(), keep=POSITION)
-    return replace(ingest, take_over=positions).run_to_end(spark)
+    return replace(ingest, max_messages=max_messages, take_over=positions).run_to_end(spark)
 
 
 def ingest_rate_limited(spark: SparkSession, data_dir: str, least_batches: int = 5) -> DataFrame:
@@ -117,8 +127,8 @@ def ingest_rate_limited(spark: SparkSession, data_dir: str, least_batches: int =
     return ingest.run_to_end(spark).select(*POSITION, "batch_no", *FLOW_FIELDS)
 
 
-def fanout_partitioned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fanout_partitioned_ingest(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Ingest into hourly partitions. Each task writes to all it meets, so no batch waits for a sort."""
     workspace = Workspace(spark, "fanout_partitioned_ingest")
     table = workspace.table("flows", partition_by=("flow_day", "flow_hour"))
-    return ingest_archive(spark, data_dir, table, workspace.catch_up())
+    return ingest_archive(spark, data_dir, table, workspace.catch_up(), max_messages)

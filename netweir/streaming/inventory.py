@@ -13,6 +13,7 @@ from netweir.plans.pruning import sharing_keys
 from netweir.plans.stored import cached
 from netweir.sources.datasets import load
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -80,10 +81,11 @@ def start_inventory_upserts(messages: DataFrame, inventory: VersionedTable, run:
     return for_each_batch(records, upsert, run, [inventory.folder])
 
 
-def upsert_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_host_inventory(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The hosts of the flow table, brought up to date from the flow topic."""
     workspace = Workspace(spark, "upsert_host_inventory")
     inventory = inventory_table(spark, workspace.path("hosts"))
     seed_inventory(load(spark, data_dir, "flow_records"), inventory)
-    start_inventory_upserts(stream_flow_topic(spark, data_dir), inventory, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_inventory_upserts(messages, inventory, workspace.catch_up()).awaitTermination()
     return inventory.read()

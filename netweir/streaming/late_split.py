@@ -16,6 +16,7 @@ from netweir.plans.stored import cached
 from netweir.schema import POSITION
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.tables import Table, append_routed
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, batch_label, for_each_batch
 from netweir.workspace import Workspace
@@ -68,10 +69,11 @@ def start_late_split(
     return for_each_batch(records, split, run, [table.location(spark) for table in tables.values()])
 
 
-def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_split(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Split the flow topic by lateness, and list the route that each message took."""
     workspace = Workspace(spark, "stream_late_split")
     tables = {route: workspace.table(route) for route in ROUTES}
-    start_late_split(stream_flow_topic(spark, data_dir, in_order=True), tables, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages, in_order=True)
+    start_late_split(messages, tables, workspace.catch_up()).awaitTermination()
     routed = [table.read(spark).withColumn("route", F.lit(route)) for route, table in tables.items()]
     return reduce(DataFrame.unionByName, routed).select(*POSITION, "ended_at", "high_mark", "route")

@@ -10,6 +10,7 @@ from netweir.functions.numbers import floor_to, total
 from netweir.functions.times import MINUTE, from_micros, with_valid_time
 from netweir.operators.payload import decode_messages
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, upsert_stream
 from netweir.workspace import Workspace
@@ -40,9 +41,10 @@ def start_minute_totals(messages: DataFrame, totals: VersionedTable, run: Stream
     return upsert_stream(minutes, totals, run)
 
 
-def stream_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_traffic(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The flow topic's records, packets and bytes per minute and protocol."""
     workspace = Workspace(spark, "stream_minute_traffic")
     totals = totals_table(spark, workspace.path("totals"))
-    start_minute_totals(stream_flow_topic(spark, data_dir), totals, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_minute_totals(messages, totals, workspace.catch_up()).awaitTermination()
     return totals.read()

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from netweir.operators.payload import try_decode_messages, value_hex
 from netweir.plans.stored import cached
 from netweir.schema import FLOW_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY
-from netweir.sources.message_log import topic_archive
+from netweir.sources.message_log import stream_edge_topics
 from netweir.sources.tables import Table
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.streaming.runner import StreamRun, batch_label, for_each_batch
 from netweir.workspace import Workspace
 
@@ -19,7 +20,8 @@ def _sound(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("damage").isNull()).select(*MESSAGE_KEY, "status", *FLOW_FIELDS)
 
 
-def _damaged(decoded: DataFrame) -> DataFrame:
+def damaged_envelopes(decoded: DataFrame) -> DataFrame:
+    """The whole envelopes of the messages that didn't decode, with the `reason`."""
     return decoded.where(F.col("damage").isNotNull()).select(*MESSAGE_FIELDS, F.col("damage").alias("reason"))
 
 
@@ -33,21 +35,21 @@ def start_quarantining_ingest(messages: DataFrame, flows: Table, quarantine: Tab
         }
     )
     flows.ensure(spark, _sound(decoded).schema)
-    quarantine.ensure(spark, _damaged(decoded).schema)
+    quarantine.ensure(spark, damaged_envelopes(decoded).schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             flows.append_once(_sound(batch), batch_label(batch_id))
-            quarantine.append_once(_damaged(batch), batch_label(batch_id))
+            quarantine.append_once(damaged_envelopes(batch), batch_label(batch_id))
 
     return for_each_batch(decoded, land, run, [flows.location(spark), quarantine.location(spark)])
 
 
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_quarantine(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Ingest all edge topics, and list every message with where it went."""
     workspace = Workspace(spark, "ingest_with_quarantine")
     flows, quarantine = workspace.table("flows"), workspace.table("quarantine")
-    messages = topic_archive(data_dir, "edge_messages").as_backlog(spark).stream(spark)
+    messages = stream_edge_topics(spark, data_dir, max_messages)
     start_quarantining_ingest(messages, flows, quarantine, workspace.catch_up()).awaitTermination()
     set_aside = quarantine.read(spark).select(
         *MESSAGE_KEY, F.lit("quarantined").alias("status"), value_hex().alias("value_hex")

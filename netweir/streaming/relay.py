@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netweir.functions.numbers import quotient
 from netweir.operators.generate import ENDLESS, runs_of_kind
 from netweir.operators.payload import value_hex
-from netweir.operators.publish import encoded_batches
+from netweir.operators.publish import SENDER_COLUMNS, encoded_batches
 from netweir.schema import POSITION
 from netweir.sources.datasets import FLOW_TOPIC, load
 from netweir.sources.message_log import MessageLog, stream_flow_topic, topic_archive
-from netweir.sources.topics import Publisher, TopicStore
+from netweir.sources.topics import MAX_BATCH_MESSAGES, Publisher, TopicStore
 from netweir.streaming.runner import StreamRun, batch_label, for_each_batch
 from netweir.workspace import Workspace
 
@@ -43,10 +42,11 @@ class SoakTest:
         self.cycles_sent = 0
         self._last_cycle: int | None = None
         self._idle = threading.Event()
+        send = publisher.repeating(messages)
 
         def send_cycle(tick: DataFrame, batch_id: int) -> None:
             if self._last_cycle is None or self.cycles_sent < self._last_cycle:
-                publisher.send(messages)
+                send()
                 self.cycles_sent += 1
             else:
                 self._idle.set()
@@ -66,29 +66,25 @@ class SoakTest:
             raise error
 
 
-def sent_per_producer(batches: DataFrame, messages: DataFrame) -> DataFrame:
-    """Count what the topics hold of each producer's batch. Messages name no sender, so they are matched by value."""
-    value = ["topic", "msg_value"]
-    senders = batches.groupBy(*value).agg(F.count("*").alias("senders"))
-    held = messages.groupBy(*value).count()
-    copies = held.join(senders, value).withColumn("copies", quotient("count", F.col("senders")))
-    return (
-        batches.join(copies, value)
-        .groupBy("run_id", "client_id", "topic")
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.min("copies").alias("cycles_sent"),
-            F.sum("copies").alias("messages_sent"),
-        )
+def sent_per_producer(messages: DataFrame) -> DataFrame:
+    """Count what the topics hold in each producer's name, and how often they hold all of its batch."""
+    producer = ["run_id", "client_id", "topic"]
+    copies = messages.groupBy(*producer, "msg_value").count()
+    return copies.groupBy(*producer).agg(
+        F.count("*").alias("distinct_values"),
+        F.min("count").alias("cycles_sent"),
+        F.sum("count").alias("messages_sent"),
     )
 
 
-def repartition_topic(spark: SparkSession, data_dir: str, growth: int = 2) -> DataFrame:
+def repartition_topic(
+    spark: SparkSession, data_dir: str, growth: int = 2, max_messages: int = MAX_BATCH_MESSAGES
+) -> DataFrame:
     """Spread the flow topic evenly over `growth` times as many partitions, and list where each message went."""
     workspace = Workspace(spark, "repartition_topic")
     in_use = topic_archive(data_dir).read(spark, FLOW_TOPIC).select("msg_partition").distinct().count()
     target = MessageLog(workspace.path("topics"), partitions=max(growth * in_use, 1))
-    messages = stream_flow_topic(spark, data_dir, in_order=True)
+    messages = stream_flow_topic(spark, data_dir, max_messages, in_order=True)
     start_topic_copy(messages, target, FLOW_TOPIC, workspace.catch_up()).awaitTermination()
     return target.read(spark, FLOW_TOPIC, ORIGIN_COLUMNS).select(
         "source_partition", "source_offset", *POSITION, "msg_timestamp", value_hex().alias("value_hex")
@@ -101,6 +97,6 @@ def replay_endless_stream(spark: SparkSession, data_dir: str, least_cycles: int
     topics = MessageLog(workspace.path("topics"))
     runs = runs_of_kind(load(spark, data_dir, "producer_runs"), ENDLESS)
     batches = encoded_batches(runs, load(spark, data_dir, "address_blocks"))
-    soak = SoakTest(batches.select("topic", "msg_value"), topics.publisher(spark), workspace.path("checkpoint"))
-    soak.stop(after_cycles=least_cycles)
-    return sent_per_producer(batches, topics.read(spark))
+    messages = batches.select("topic", "msg_value", "run_id", "client_id")
+    SoakTest(messages, topics.publisher(spark), workspace.path("checkpoint")).stop(after_cycles=least_cycles)
+    return sent_per_producer(topics.read(spark, extra_columns=SENDER_COLUMNS))

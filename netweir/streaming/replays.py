@@ -13,6 +13,7 @@ from netweir.plans.pruning import near
 from netweir.plans.stored import cached
 from netweir.schema import FLOW_SCHEMA, POSITION
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import REMOVED, VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -80,9 +81,10 @@ def start_replay_filter(
     return for_each_batch(sightings, update, run, [originals.folder])
 
 
-def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_replays(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The flow topic without null values and without copies sent within ten minutes of the one before."""
     workspace = Workspace(spark, "stream_drop_replays")
     originals = originals_table(spark, workspace.path("flows"))
-    start_replay_filter(stream_flow_topic(spark, data_dir), originals, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_replay_filter(messages, originals, workspace.catch_up()).awaitTermination()
     return originals.read()

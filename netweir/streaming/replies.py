@@ -14,6 +14,7 @@ from netweir.plans.running import number_chunk
 from netweir.plans.stored import cached
 from netweir.schema import POSITION
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -112,9 +113,10 @@ def start_reply_matching(
     return for_each_batch(_as_turns(messages), update, run, [requests.folder])
 
 
-def stream_reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reply_match(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Each request of the flow topic with its replies within 30 seconds, unanswered ones included."""
     workspace = Workspace(spark, "stream_reply_match")
     requests = request_table(spark, workspace.path("requests"))
-    start_reply_matching(stream_flow_topic(spark, data_dir), requests, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_reply_matching(messages, requests, workspace.catch_up()).awaitTermination()
     return requests.read()

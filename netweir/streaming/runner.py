@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from netweir.session import scoped_settings, unset_settings
+from netweir.session import in_own_session, scoped_settings, unset_settings
 from netweir.sources.storage import Storage
-from netweir.sources.tables import Table, fanout_settings, is_stream_sink
+from netweir.sources.tables import Table, is_stream_sink
 from netweir.sources.versioned import VersionedTable
 
 _STREAM_ID = "_stream_id"
@@ -61,35 +61,63 @@ def append_stream(rows: DataFrame, table: Table, run: StreamRun, batch_column: s
     """Append a stream to a table, which is created if it is absent.
 
     Spark's own sink does this where it can. It would hide the rows that a table of files had before
-    the stream, and it neither gathers partitions nor tells the batch's number for `batch_column`.
-    In those cases each batch is appended under its own label.
+    the stream, and it neither gathers nor registers partitions, nor tells the batch's number for
+    `batch_column`. In those cases each batch is appended under its own label.
     """
     spark = rows.sparkSession
+    if batch_column or not table.is_iceberg and (table.maintained or table.distribution == "hash"):
+        return append_batches(rows, table, run, batch_column)
+    folders = _ensure_sink(table, rows)
+    if any(_holds_plain_files(spark, path) for path in folders):
+        return append_batches(rows, table, run)
+
+    if table.stream_settings:
+        # At every batch, the file sink looks these up in the session that started it.
+        rows = in_own_session(rows, table.stream_settings)
+    with _writer(rows, run, folders) as writer:
+        writer = writer.format(table.provider).options(**table.stream_options)
+        return writer.partitionBy(*table.partition_by).toTable(table.identifier)
+
+
+def append_batches(
+    source: DataFrame,
+    table: Table,
+    run: StreamRun,
+    batch_column: str | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    cut: Callable[[DataFrame], AbstractContextManager[Iterable[DataFrame]]] = lambda rows: nullcontext([rows]),
+) -> StreamingQuery:
+    """Append each batch of a stream under its own label, after `convert` has turned it into the table's rows.
 
-    def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn(batch_column, F.lit(batch_id).cast("long")) if batch_column else batch
+    `cut` may make several batches of what one trigger delivers, the same ones on a retry. They are
+    numbered and committed one after another.
+    """
+    storage, surplus_folder = Storage(source.sparkSession), f"{run.checkpoint}/surplus_batches"
 
-    schema = numbered(rows, 0).schema
-    table.ensure(spark, schema)
-    stored = spark.table(table.identifier).schema
-    if {field.name: field.dataType for field in stored} != {field.name: field.dataType for field in schema}:
-        raise ValueError(f"{table.identifier} has columns {stored.simpleString()}, not {schema.simpleString()}")
+    def rows_of(batch: DataFrame, number: int) -> DataFrame:
+        return convert(batch).withColumns({batch_column: F.lit(number).cast("long")} if batch_column else {})
 
-    folders = [] if table.is_iceberg else [table.location(spark)]
-    if batch_column or any(table.distribution == "hash" or _holds_plain_files(spark, path) for path in folders):
+    def append(delivered: DataFrame, trigger: int) -> None:
+        # A marker `<trigger>-<surplus>` says how many more batches than triggers there were up to that one.
+        markers = [map(int, path.rpartition("/")[2].split("-")) for path in storage.glob(f"{surplus_folder}/*-*")]
+        first = number = trigger + max((surplus for earlier, surplus in markers if earlier < trigger), default=0)
+        with cut(delivered) as batches:
+            for number, batch in enumerate(batches, first):
+                table.append_once(rows_of(batch, number), batch_label(number))
+        if number > first:
+            storage.make_folder(f"{surplus_folder}/{trigger}-{number - trigger}")
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            table.append_once(numbered(batch, batch_id), batch_label(batch_id))
+    _ensure_sink(table, rows_of(source, 0))
+    return for_each_batch(source, append, run, [table.location(source.sparkSession)])
 
-        return for_each_batch(rows, append, run, folders)
 
-    if folders and table.partition_by:
-        # The file sink looks this up at every batch in the session that started it, so it has to stay set.
-        for key, value in fanout_settings(spark).items():
-            spark.conf.set(key, value)
-    with _writer(rows, run, folders) as writer:
-        writer = writer.format(table.provider).options(**table.write_options)
-        return writer.partitionBy(*table.partition_by).toTable(table.identifier)
+def _ensure_sink(table: Table, rows: DataFrame) -> list[str]:
+    """Create the table, or check its columns. Returns its folder if it is one of plain files."""
+    spark = rows.sparkSession
+    table.ensure(spark, rows.schema)
+    if dict((stored := spark.table(table.identifier)).dtypes) != dict(rows.dtypes):
+        raise ValueError(f"{table.identifier} has columns {stored.dtypes}, not {rows.dtypes}")
+    return [] if table.is_iceberg else [table.location(spark)]
 
 
 def append_to_folder(rows: DataFrame, folder: str, options: Mapping[str, str], run: StreamRun) -> StreamingQuery:

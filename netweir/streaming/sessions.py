@@ -16,6 +16,7 @@ from netweir.operators.payload import decode_messages
 from netweir.plans.pruning import near
 from netweir.plans.stored import cached
 from netweir.sources.message_log import stream_flow_topic
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.sources.versioned import REMOVED, VersionedTable
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
@@ -125,17 +126,19 @@ def start_silence_watch(
     return for_each_batch(events, watch, run, [silences.folder])
 
 
-def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_host_sessions(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Each host's sessions in the flow topic; a pause of more than five minutes starts a new one."""
     workspace = Workspace(spark, "stream_host_sessions")
     sessions = session_table(spark, workspace.path("sessions"))
-    start_host_sessions(stream_flow_topic(spark, data_dir), sessions, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_host_sessions(messages, sessions, workspace.catch_up()).awaitTermination()
     return host_sessions(sessions)
 
 
-def stream_exporter_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_exporter_silence(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """When exporters of the flow topic fell silent for more than 15 minutes, and when they came back."""
     workspace = Workspace(spark, "stream_exporter_silence")
     silences = silence_table(spark, workspace.path("silences"))
-    start_silence_watch(stream_flow_topic(spark, data_dir), silences, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_silence_watch(messages, silences, workspace.catch_up()).awaitTermination()
     return silences.read()

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from netweir.maintenance.file_sets import FileSet
 from netweir.plans.stored import scratch_folder
 from netweir.session import scoped_settings
 from netweir.sources.datasets import FLOW_TOPIC, small_table
 from netweir.sources.message_log import MessageLog, in_offset_order, topic_archive
-from netweir.sources.storage import Storage
 from netweir.sources.topics import EARLIEST, MAX_BATCH_MESSAGES
 from netweir.streaming.ingest import Ingest
 from netweir.workspace import Workspace
@@ -35,13 +36,18 @@ _RESULTS = """
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting. The batch limit follows from cutting the topic into at least `least_batches`."""
+    """One setting. The batch limit is the usual one, or the topic's length, divided by `least_batches`."""
 
     partitions: int = 9
     least_batches: int = 1
     file_format: str = "parquet"
     write_mode: str = "unpartitioned"
 
+    def file_messages(self, total: int) -> int:
+        """The length of a file, of which a batch takes one per partition, for a topic of `total` messages."""
+        files = self.least_batches * self.partitions
+        return max(1, min(math.ceil(total / files), MAX_BATCH_MESSAGES // files))
+
 
 # A usual setting, and then one change to it at a time.
 DEFAULT_TRIALS = (
@@ -63,24 +69,16 @@ def measure_trials(
     """
     messages = source.read(spark, topic)
     total = messages.count()
-
-    def file_messages(trial: Trial) -> int:
-        even_share = math.ceil(total / (trial.least_batches * trial.partitions))
-        return max(1, min(even_share, MAX_BATCH_MESSAGES // trial.partitions))
-
     results = {}
-    for length in dict.fromkeys(map(file_messages, trials)):
-        folder = scratch_folder(spark)
-        try:
-            backlog = MessageLog(folder.path, file_messages=length, total_messages=total)
+    for length in dict.fromkeys(trial.file_messages(total) for trial in trials):
+        with scratch_folder(spark) as folder:
+            backlog = MessageLog(folder, file_messages=length)
             backlog.fill(in_offset_order(messages, total))
             if not results:
                 _run_trial(spark, backlog, topic, workspace, "rehearsal", trials[0])
             for number, trial in enumerate(trials):
-                if file_messages(trial) == length:
+                if trial.file_messages(total) == length:
                     results[number] = _run_trial(spark, backlog, topic, workspace, f"trial_{number}", trial)
-        finally:
-            folder.remove()
     measured = small_table(spark, [results[number] for number in sorted(results)], _RESULTS)
     return measured.selectExpr("*", "records / seconds AS records_per_second")
 
@@ -90,16 +88,17 @@ def _run_trial(
 ) -> tuple:
     table = workspace.table(name, file_format=trial.file_format, **WRITE_MODES[trial.write_mode])
     limit = backlog.file_messages * trial.partitions
+    source = backlog.as_backlog(spark, topic, limit)
     began = time.perf_counter()
     with scoped_settings(spark, _TASK_PER_FILE):
-        query = Ingest(backlog, topic, table, workspace.catch_up(name), EARLIEST, limit).launch(spark)
+        query = Ingest(source, topic, table, workspace.catch_up(name), EARLIEST, limit).launch(spark)
         query.awaitTermination()
     seconds = time.perf_counter() - began
 
     records = table.read(spark).count()
     batches = query.lastProgress.batchId + 1 if records else 0
-    files = Storage(spark).data_files(table.location(spark))
-    return *astuple(trial), limit, batches, records, len(files), sum(file.size for file in files), seconds
+    files, size = FileSet.committed(spark, table).files.agg(F.count("*"), F.sum("length")).first()
+    return *astuple(trial), limit, batches, records, files, size or 0, seconds
 
 
 def ingest_settings_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

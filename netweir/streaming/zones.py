@@ -11,6 +11,7 @@ from netweir.schema import FLOW_FIELDS, POSITION
 from netweir.sources.datasets import load
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.tables import Table
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.streaming.runner import StreamRun, append_stream
 from netweir.workspace import Workspace
 
@@ -23,10 +24,11 @@ def start_zone_tagging(messages: DataFrame, blocks: DataFrame, table: Table, run
     return append_stream(tagged.select(*POSITION, *FLOW_FIELDS, *TAGS), table, run)
 
 
-def stream_zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_enrich(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """Ingest the flow topic with zone tags, and list each message's addresses and tags."""
     workspace = Workspace(spark, "stream_zone_enrich")
     table = workspace.table("tagged_flows")
     blocks = load(spark, data_dir, "address_blocks")
-    start_zone_tagging(stream_flow_topic(spark, data_dir), blocks, table, workspace.catch_up()).awaitTermination()
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_zone_tagging(messages, blocks, table, workspace.catch_up()).awaitTermination()
     return table.read(spark).select(*POSITION, "ip_src", "ip_dst", *TAGS)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netweir.sources.storage import Storage, shared_folder
+from netweir.sources.storage import OwnFolder, Storage, shared_folder
 from netweir.sources.tables import Table
 from netweir.streaming.runner import StreamRun
 
@@ -21,8 +20,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str):
         self._storage = Storage(spark)
-        self.name = f"{job}_{uuid.uuid4().hex[:12]}"
-        self.root = f"{shared_folder(spark)}/{self.name}"
+        self._folder = OwnFolder(spark, shared_folder(spark), job)
+        self.root = self._folder.path
+        self.name = f"{job}_{self.root[-12:]}"
         log.info("%s writes to %s", job, self.root)
 
     def path(self, name: str) -> str:
@@ -32,6 +32,12 @@ class Workspace:
         """Whether a path lies in this run's folder, so that nobody else has written it."""
         return self._storage.qualify(path).startswith(f"{self.root}/")
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that this run has made within its own. Any other path is refused."""
+        if not self.holds(path):
+            raise ValueError(f"{path} wasn't written by this run")
+        self._folder.remove(self._storage.qualify(path).removeprefix(self.root))
+
     def table(self, name: str, **layout) -> Table:
         """A table of this run's database. `layout` takes the other fields of `Table`."""
         return Table(self.name, name, warehouse=self.root, **layout)

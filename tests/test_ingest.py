@@ -12,12 +12,13 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from netweir.operators.payload import decode_messages, is_damage_error
+from netweir.plans.stored import scratch_folder
 from netweir.schema import POSITION
 from netweir.sources.topics import EARLIEST, LATEST
 from netweir.streaming.fleet import ingest_stop_on_damage, table_name_for
 from netweir.streaming.ingest import Ingest, ingest_flow_topic, ingest_rate_limited
 from netweir.streaming.runner import CheckpointMismatch, StreamRun
-from netweir.streaming.tuning import DEFAULT_TRIALS, ingest_settings_benchmark
+from netweir.streaming.tuning import DEFAULT_TRIALS, Trial, ingest_settings_benchmark
 from tests.builders import (
     after,
     datum,
@@ -71,6 +72,14 @@ def test_restarts_and_a_crash_neither_lose_nor_repeat_rows(spark, arrivals, inge
     assert parquet_codecs(ingest.table.location(spark)) == {"ZSTD"}
 
 
+def test_the_file_sink_repeats_nothing_after_a_crash(spark, arrivals, ingest):
+    arrivals.deliver(numbered_messages([1, 2]))
+    ingest = replace(ingest, source=arrivals.log.as_backlog(spark))
+    ingest.run_to_end(spark)
+    forget_last_commit(ingest.run.checkpoint)
+    assert sizes(ingest.run_to_end(spark)) == [1, 2]
+
+
 def test_a_restart_after_a_crash_also_reads_what_arrived_meanwhile(spark, arrivals, ingest):
     arrivals.deliver(numbered_messages([1]))
     ingest.run_to_end(spark)
@@ -161,25 +170,48 @@ def test_damage_in_another_topic_has_no_effect(spark, tmp_path):
     assert sizes(ingest_flow_topic(spark, folder)) == [1]
 
 
-def test_fanout_opens_every_partition_while_the_rows_are_still_coming(spark, arrivals, workspace, ingest):
-    folder = local_path(workspace.root)
+@pytest.mark.parametrize("finished", [True, False], ids=["file sink", "labelled appends"])
+def test_fanout_opens_every_partition_while_the_rows_are_still_coming(spark, arrivals, workspace, ingest, finished):
+    folder, late_hours = local_path(workspace.root), range(1, 130)
 
     def wait_for_files(batches):
         yield from batches
-        deadline = time.monotonic() + 20
-        while len(list(folder.glob("*/flows/*/*/*.parquet"))) < 3:
+        deadline = time.monotonic() + 60
+        while len(list(folder.rglob("flow_hour=*/*.parquet"))) < len(late_hours) + 2:
             assert time.monotonic() < deadline, "the rows are held back for a sort or a shuffle"
-            time.sleep(0.05)
+            time.sleep(0.2)
 
     def watched(messages, keep):
         records = decode_messages(messages, keep)
         return records.mapInArrow(wait_for_files, records.schema)
 
-    sent = [flow(after(days=-3)), None, *[datum(flow(after(hours=1)))] * 15_000]
+    sent = [*(flow(after(hours=-hours)) for hours in late_hours), None, *[datum(flow(after(hours=1)))] * 15_000]
     arrivals.deliver([message(value, offset) for offset, value in enumerate(sent)])
-    hourly = replace(ingest.table, partition_by=("flow_day", "flow_hour"))
-    hours = bag(replace(ingest, table=hourly, decode=watched).run_to_end(spark).select("flow_day", "flow_hour"))
-    assert hours == {(date(2025, 3, 9), 13): 15_000, (date(2025, 3, 6), 12): 1, (None, None): 1}
+    hourly, settings = replace(ingest.table, partition_by=("flow_day", "flow_hour")), spark.conf.getAll
+    source = arrivals.log.as_backlog(spark) if finished else arrivals.log
+    table = replace(ingest, source=source, table=hourly, decode=watched).run_to_end(spark)
+    late = {(after(hours=-hours).date(), after(hours=-hours).hour): 1 for hours in late_hours}
+    assert bag(table.select("flow_day", "flow_hour")) == {(date(2025, 3, 9), 13): 15_000, (None, None): 1, **late}
+    assert spark.conf.getAll == settings
+
+
+def test_a_gathering_ingest_decodes_each_batch_once_and_leaves_no_scratch_files(spark, arrivals, ingest):
+    decoded, scratch = spark.sparkContext.accumulator(0), local_path(scratch_folder(spark).path).parent
+
+    def count(batches):
+        for batch in batches:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    def counted(messages, keep):
+        records = decode_messages(messages, keep)
+        return records.mapInArrow(count, records.schema)
+
+    arrivals.deliver(numbered_messages(range(30)))
+    before = set(scratch.glob("*"))
+    table = replace(ingest.table, partition_by=("flow_day",), distribution="hash", rows_per_file=10)
+    assert sizes(replace(ingest, table=table, decode=counted).run_to_end(spark)) == list(range(30))
+    assert (decoded.value, set(scratch.glob("*"))) == (30, before)
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, odd_dir):
@@ -193,22 +225,54 @@ def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, odd_dir)
 
 
 @pytest.mark.parametrize(
-    "lengths, is_copied", [([5, 5, 5, 5], False), ([20], True), ([10, *[1] * 10], True)], ids=["even", "long", "uneven"]
+    "lengths, in_order, copied",
+    [([5, 5, 5, 5], True, 0), ([20], False, 20), ([10, 1, 1, 1], False, 0), ([2, 14, 2, 2], False, 14)],
+    ids=["even and ordered", "long", "uneven", "one long among short"],
 )
-def test_a_backlog_is_copied_only_if_its_files_do_not_suit_the_limit(spark, arrivals, ingest, lengths, is_copied):
+def test_only_files_that_are_too_long_are_copied_for_a_backlog(spark, arrivals, ingest, lengths, in_order, copied):
     for partition, length in enumerate(lengths):
         arrivals.deliver(numbered_messages(range(length), partition))
-    backlog = arrivals.log.as_backlog(spark, "flows", max_messages=10)
+    backlog = arrivals.log.as_backlog(spark, "flows", 10, in_order)
     table = replace(ingest, source=backlog, max_messages=10, batch_column="batch_no").run_to_end(spark)
-    batches = bag(table.select("batch_no"))
-    assert (backlog.path != arrivals.log.path) == is_copied
-    assert list(batches.values()) == [10, 10]
+    copies = [source.path for source in backlog.sources if source.path != arrivals.log.path]
+    assert sum(spark.read.parquet(path).count() for path in copies) == copied
+    assert sizes(table) == sorted(size for length in lengths for size in range(length))
+    assert 9 <= max(bag(table.select("batch_no")).values()) <= 10
+
 
+def test_small_files_of_a_live_log_fill_a_batch(spark, arrivals, ingest):
+    for first in range(100, 220, 10):
+        arrivals.deliver(numbered_messages(range(first, first + 10)))
+    table = replace(ingest, max_messages=60, batch_column="batch_no").run_to_end(spark)
+    assert bag(table.select("batch_no")) == {(0,): 60, (1,): 60}
 
-def test_a_live_log_whose_files_exceed_the_limit_is_refused(spark, arrivals, ingest):
+
+def test_a_long_file_that_arrives_late_is_committed_in_bounded_batches_and_once(spark, arrivals, ingest):
+    ingest = replace(ingest, max_messages=20, keep=POSITION, batch_column="batch_no")
     arrivals.deliver(numbered_messages(range(5)))
-    with pytest.raises(ValueError, match="over the limit"):
-        replace(ingest, source=replace(arrivals.log, file_messages=2), max_messages=4).launch(spark)
+    stream = replace(ingest, run=StreamRun(ingest.run.checkpoint, interval_seconds=0.05)).launch(spark)
+    try:
+        stream.processAllAvailable()
+        arrivals.deliver(numbered_messages(reversed(range(5, 50))))
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    forget_last_commit(ingest.run.checkpoint)
+    arrivals.deliver(numbered_messages([50]))
+    table = ingest.run_to_end(spark)
+    assert bag(table.select("batch_no")) == {(0,): 5, (1,): 20, (2,): 20, (3,): 5, (4,): 1}
+    assert sizes(table) == list(range(51))
+    assert_never_falls(as_rows(table.select(*POSITION, "batch_no")))
+
+
+def test_over_several_batches_a_topic_lands_its_earliest_messages_before_it_stops(spark, tmp_path):
+    sound = [message(flow(), offset, topic=topic) for topic in ("bad", "good") for offset in (9, 4, 3, 2, 1, 0)]
+    folder = write_tables(tmp_path, edge_messages=[message(DAMAGED, 5, topic="bad"), *sound])
+    assert sorted(as_rows(ingest_stop_on_damage(spark, folder, max_messages=2))) == [
+        ("bad", 0, True, 5, 5, 4),
+        ("good", 0, False, None, 6, 6),
+    ]
 
 
 def test_each_topic_stops_at_its_own_damage(spark, odd_dir):
@@ -234,6 +298,12 @@ def test_similar_topics_get_different_tables():
     assert len({table_name_for(topic) for topic in ["a.b", "a_b", "A_B", "é", ""]}) == 5
 
 
+@pytest.mark.parametrize("total", [100, 15_000_000, 10**12])
+def test_the_benchmark_tries_different_batch_limits_at_any_size(total):
+    limits = [trial.file_messages(total) * trial.partitions for trial in (Trial(), Trial(least_batches=3))]
+    assert 5_000_000 >= limits[0] >= 2.9 * limits[1]
+
+
 def test_every_benchmark_trial_lands_the_whole_topic(spark, odd_dir):
     [(messages,)] = query(odd_dir, "SELECT count(*) FROM topic_messages WHERE topic = 'flows'")
     trials = ingest_settings_benchmark(spark, odd_dir).collect()

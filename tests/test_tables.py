@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netweir.maintenance.layout import write_distribution_modes
-from netweir.sources.storage import Outputs, Storage, shared_folder
-from netweir.sources.tables import Table, fanout_settings
+from netweir.sources.storage import Outputs, Storage, exclusive, shared_folder
+from netweir.sources.tables import Table
 from netweir.sources.versioned import REMOVED, VersionedTable
 from tests.builders import flow, frame, local_path, parquet_codecs, stored_files
 from tests.compare import as_rows, assert_matches_sql, bag
@@ -20,14 +23,41 @@ def test_a_workspace_lies_in_the_shared_folder(spark, workspace):
     assert workspace.root.startswith(shared_folder(spark))
     assert workspace.holds(workspace.path("table"))
     assert not workspace.holds(f"{workspace.root}/../elsewhere")
+    with pytest.raises(ValueError, match="wasn't written by this run"):
+        workspace.remove(f"{workspace.root}/../elsewhere")
 
 
-def test_open_files_follow_the_heap_of_an_executor_unless_the_session_says_otherwise(spark, monkeypatch):
-    setting, session = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
-    monkeypatch.setattr("netweir.session.is_local", lambda spark: False)
-    assert fanout_settings(session) == {setting: 16}
-    session.conf.set(setting, 0)
-    assert fanout_settings(session) == {}
+def test_only_a_stream_fans_out_and_it_sorts_only_if_asked_to():
+    daily, setting = Table("net", "flows", partition_by=("flow_day",)), "spark.sql.maxConcurrentOutputFileWriters"
+    assert daily.stream_settings == {setting: 2**31 - 1}
+    assert replace(daily, open_files=16).stream_settings == {setting: 16}
+    assert replace(daily, distribution="hash").stream_settings == {}
+
+
+def test_a_table_is_widened_only_at_its_end_and_without_touching_its_files(spark, workspace):
+    table = workspace.table("pairs")
+    table.append(spark.sql("SELECT 1 AS a, 2 AS b"))
+    before = stored_files(table.location(spark))
+    for _ in range(2):
+        table.widen(spark, StructType.fromDDL("a INT, b INT, c STRING"))
+    assert (as_rows(table.read(spark)), stored_files(table.location(spark))) == ([(1, 2, None)], before)
+    for refused in ("a INT, b INT", "b INT, a INT, c STRING", "a LONG, b INT, c STRING"):
+        with pytest.raises(ValueError, match="drop, reorder or retype"):
+            table.widen(spark, StructType.fromDDL(refused))
+
+
+def test_only_one_thread_at_a_time_is_in_an_exclusive_block(spark, workspace):
+    Storage(spark).make_folder(workspace.path("_locks/1.of-a-crashed-run"))
+    inside = []
+
+    def enter(number: int) -> list[int]:
+        with exclusive(spark, workspace.root):
+            inside.append(number)
+            time.sleep(0.05)
+            return [inside.pop(), *inside]
+
+    with ThreadPoolExecutor(4) as threads:
+        assert list(threads.map(enter, range(4))) == [[0], [1], [2], [3]]
 
 
 def test_creating_an_existing_table_changes_nothing(spark, workspace):
@@ -85,14 +115,17 @@ def test_an_iceberg_table_carries_its_layout_as_properties():
         "TBLPROPERTIES ('write.format.default' = 'parquet', 'write.parquet.compression-codec' = 'zstd', "
         "'write.distribution-mode' = 'none')"
     )
-    assert table.write_options == {"fanout-enabled": "true"}
+    assert (table.stream_options, table.write_options) == ({"fanout-enabled": "true"}, {})
+    assert table.snapshots_labelled("batch-7") == (
+        "SELECT 1 FROM `lake`.`net`.`flows`.snapshots WHERE summary['netweir-label'] = 'batch-7'"
+    )
 
 
 def test_gathering_gives_a_small_partition_one_file_and_splits_a_hot_one(spark, workspace, as_at_scale):
     table = workspace.table("rows", partition_by=("part",), distribution="hash", rows_per_file=1000)
     table.append(spark.range(0, 9000, 1, 4).selectExpr("id", "IF(id % 20 = 0, 'cold', 'hot') AS part"))
     files = dict(as_rows(table.read(spark).groupBy("part").agg(F.count_distinct("_metadata.file_name"))))
-    assert files["cold"] == 1 and 2 <= files["hot"] <= 8
+    assert files == {"cold": 1, "hot": 9}
     assert table.read(spark).distinct().count() == table.read(spark).count() == 9000
 
 

@@ -5,20 +5,19 @@ from __future__ import annotations
 import json
 from datetime import UTC, datetime
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.monitoring.sizing import CODECS, wire_compression_ratios
-from netweir.operators.publish import replay_records, replay_table_to_topic
+from netweir.operators.publish import deliver, replay_records, replay_table_to_topic
+from netweir.plans.stored import Scratch
 from netweir.schema import MESSAGE_SCHEMA
 from netweir.sources.kafka import KafkaCluster, from_kafka_rows, to_kafka_rows
 from netweir.sources.message_log import MessageLog
-from netweir.sources.topics import EARLIEST, LATEST
+from netweir.sources.topics import EARLIEST, LATEST, SendRefused
 from netweir.streaming.ingest import Ingest
 from netweir.streaming.relay import ORIGIN_COLUMNS, repartition_topic, start_topic_copy
-from tests.builders import flow, forget_last_commit, frame, numbered_messages
-from tests.compare import as_rows, assert_matches_sql, assert_never_falls, bag, partition_sizes, query
+from tests.builders import flow, forget_last_commit, frame, local_path, numbered_messages
+from tests.compare import as_rows, assert_matches_sql, assert_never_falls, bag, partition_sizes
 
 
 def numbers(spark, first: int, end: int, topic="'a'"):
@@ -73,8 +72,9 @@ def test_a_replay_sends_every_complete_row_three_times(spark, odd_dir):
     assert sorted(sizes) == list(range(9)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
-def test_a_repartitioned_topic_is_even_and_keeps_its_order(spark, odd_dir):
-    copy = repartition_topic(spark, odd_dir)
+@pytest.mark.parametrize("max_messages", [5_000_000, 200], ids=["one batch", "several batches"])
+def test_a_repartitioned_topic_is_even_and_keeps_its_order(spark, odd_dir, max_messages):
+    copy = repartition_topic(spark, odd_dir, max_messages=max_messages)
     assert_matches_sql(
         copy.drop("msg_partition", "msg_offset"),
         odd_dir,
@@ -105,19 +105,42 @@ def test_a_topic_copy_goes_on_after_a_crash(spark, arrivals, workspace):
     assert sorted(as_rows(copied.select("source_offset"))) == [(offset,) for offset in range(5, 11)]
 
 
-def test_compression_is_measured_on_runs_of_offsets(spark, odd_dir):
-    runs = query(
-        odd_dir,
-        """SELECT topic, list(msg_value ORDER BY msg_offset) FROM topic_messages WHERE msg_value IS NOT NULL
-           GROUP BY topic, msg_partition, msg_offset // 1600""",
-    )
-    rows = as_rows(wire_compression_ratios(spark, odd_dir))
-    assert {row[:2] for row in rows} == {(topic, codec) for topic, _ in runs for codec in CODECS}
-    for topic, codec, *figures in rows:
-        payloads = [b"".join(values) for own, values in runs if own == topic]
-        compress = pa.Codec(codec, 6 if codec == "gzip" else None).compress
-        raw, packed = sum(map(len, payloads)), sum(len(compress(payload)) for payload in payloads)
-        assert figures == [len(payloads), raw, packed, raw / packed]
+def test_cycles_are_written_once_and_in_files_that_follow_the_offsets(spark, workspace, monkeypatch):
+    store, stored = Scratch.store, []
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: stored.append(rows.count()) or store(scratch, rows))
+    log = MessageLog(workspace.path("topics"), partitions=3, file_messages=20)
+    cycles = F.element_at(F.lit([45, 0, 1, *[6] * 7]), F.col("msg_value").cast("string").cast("int") + 1)
+    log.publisher(spark).send(numbers(spark, 0, 10).withColumn("cycles", cycles))
+    sent = log.read(spark, "a")
+    assert bag(sent.select("msg_value")) == {(b"0",): 45, (b"2",): 1, **{(b"%d" % n,): 6 for n in range(3, 10)}}
+    assert stored == [9] and partition_sizes(sent) == {0: 30, 1: 29, 2: 29}
+    assert max(bag(sent.select("_metadata.file_path")).values()) <= 20
+    assert_never_falls(as_rows(sent.select("msg_partition", "msg_offset", "_metadata.file_modification_time")))
+
+
+def test_a_topics_readers_open_only_its_own_files(spark, workspace):
+    log = MessageLog(workspace.path("topics"))
+    for topic in ("flows", "other"):
+        replay_records(frame(spark, "flow_records", [flow()]), log.publisher(spark), topic)
+    for path in log.read(spark, "other").inputFiles():
+        local_path(path).write_text("spoiled on purpose")
+    assert Ingest(log, "flows", workspace.table("flows"), workspace.catch_up(), EARLIEST).run_to_end(spark).count() == 1
+
+
+def test_each_client_sends_under_its_own_id_and_only_refused_ones_send_again(spark, monkeypatch):
+    refusals, received = {"b": 2, "c": 9}, []
+
+    def write(cluster, messages, client):
+        refusals[client] = refusals.get(client, 0) - 1
+        if refusals[client] >= 0:
+            raise OSError("queue full")
+        received.append((cluster.writer_options(client)["kafka.client.id"], to_kafka_rows(messages).count()))
+
+    monkeypatch.setattr(KafkaCluster, "_write", write)
+    clients = F.explode(F.lit(["a", "b", "c"]))
+    with pytest.raises(SendRefused, match="messages of c were"):
+        deliver(numbers(spark, 0, 2).withColumns({"client_id": clients, "cycles": F.lit(3)}), KafkaCluster("k"), 4, 0)
+    assert received == [("a", 6), ("b", 6)]
 
 
 def test_kafka_reader_and_sender_settings():

@@ -17,7 +17,9 @@ from netweir.functions.times import TIME_PARTITIONS, with_time_partitions
 from netweir.jobs import JOBS, JOBS_BY_SUBJECT
 from netweir.maintenance.compaction import TARGET_FILE_BYTES, compact_table
 from netweir.maintenance.iceberg import compact_in_place
+from netweir.maintenance.landing import LandingTable
 from netweir.maintenance.retention import drop_expired_days
+from netweir.maintenance.upkeep import Upkeep
 from netweir.monitoring.capture import checkpoint_history, start_archive, table_files
 from netweir.monitoring.consumers import saved_offsets
 from netweir.operators.address_plan import AddressPool, read_blocks
@@ -61,7 +63,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
         publish_load(request, blocks, publisher, args.seed)
         print(f"sent {args.producers * args.count * args.cycles} messages to {args.topic}")
     else:
-        messages = encoded_batches(request, blocks, args.seed).select("topic", "msg_value")
+        messages = encoded_batches(request, blocks, args.seed).select("topic", "msg_value", "client_id")
         SoakTest(messages, publisher, Workspace(spark, "soak_test").path("checkpoint")).query.awaitTermination()
 
 
@@ -80,14 +82,31 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table's small files as large ones: in place for Iceberg, else into the table --into."""
-    source, target_bytes = _table(args).as_stored(spark), args.target_mib << 20
+    """Rewrite a table's small files as large ones, beside its running stream or else into the table --into."""
+    source = _table(args).as_stored(spark) if args.into else _catalogued(spark, args)
+    target_bytes = args.target_mib << 20
     if source.is_iceberg:
         compact_in_place(spark, source, target_bytes)
     elif args.into:
         compact_table(spark, source, replace(source, name=args.into, file_format="parquet"), target_bytes)
     else:
-        raise SystemExit("a table of plain files can't be compacted in place; name a new table with --into")
+        _keep_up(spark, Upkeep(source, target_bytes))
+
+
+def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the retention and compact what is left, while the table's stream goes on."""
+    table, target_bytes = _catalogued(spark, args), args.target_mib << 20
+    if table.is_iceberg:
+        drop_expired_days(spark, table, args.as_of, args.keep_days)
+        compact_in_place(spark, table, target_bytes)
+    else:
+        _keep_up(spark, Upkeep(table, target_bytes), args.keep_days, args.as_of)
+
+
+def finish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the finished days of a landing table as Parquet, and keep a view that reads each day once."""
+    landing = LandingTable(_table(args).as_stored(spark), args.view, args.target_mib << 20)
+    print(f"{landing.rewrite_days_before(spark, args.open_day)} days were rewritten for {landing.identifier}")
 
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,13 +181,16 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(replay, _table_options, _topic_options)
     own.add_argument("--cycles", type=_at_least(1), default=DEFAULT_CYCLES, help="how often the table is sent")
 
-    own = add(compact, _table_options)
+    own = add(compact, _table_options, _size_options)
     own.add_argument("--into", help="a new table of the same database")
-    own.add_argument("--target-mib", type=_at_least(1), default=TARGET_FILE_BYTES >> 20, help="the size of a file")
 
-    own = add(expire, _table_options)
-    own.add_argument("--keep-days", type=_at_least(0), required=True, help="the retention period")
-    own.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to count back from")
+    add(maintain, _table_options, _size_options, _retention_options)
+
+    own = add(finish, _table_options, _size_options)
+    own.add_argument("--view", required=True, help="the name for readers, in the same database")
+    own.add_argument("--open-day", type=date.fromisoformat, default=date.today(), help="the first unfinished day")
+
+    add(expire, _table_options, _retention_options)
 
     own = add(archive, _topic_options, _stream_options)
     own.add_argument("--output", required=True, help="the folder of the archive")
@@ -221,6 +243,17 @@ def _layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--distribution", choices=DISTRIBUTIONS, default=Table.distribution, help="hash shuffles to get fewer files"
     )
+    parser.add_argument("--open-files", type=_at_least(1), help="let a stream's task sort once so many files are open")
+    parser.add_argument("--maintained", action="store_true", help="a layout that compact and maintain accept")
+
+
+def _size_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--target-mib", type=_at_least(1), default=TARGET_FILE_BYTES >> 20, help="the size of a file")
+
+
+def _retention_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-days", type=_at_least(0), required=True, help="the retention period")
+    parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to count back from")
 
 
 def _draw_options(parser: argparse.ArgumentParser) -> None:
@@ -272,8 +305,19 @@ def _table(args: argparse.Namespace) -> Table:
     return Table(args.database, args.table, args.catalog, args.warehouse, args.table_format)
 
 
+def _catalogued(spark: SparkSession, args: argparse.Namespace) -> Table:
+    if not spark.catalog.tableExists((table := _table(args)).identifier):
+        raise SystemExit(f"upkeep in place needs the lasting catalog in which the ingest created {table.identifier}")
+    return table.as_stored(spark)
+
+
 def _new_table(args: argparse.Namespace) -> Table:
-    partition_by = tuple(args.partition_by)
-    return replace(
-        _table(args), file_format=args.file_format, partition_by=partition_by, distribution=args.distribution
-    )
+    layout = {name: getattr(args, name) for name in ("file_format", "distribution", "open_files", "maintained")}
+    return replace(_table(args), partition_by=tuple(args.partition_by), **layout)
+
+
+def _keep_up(spark: SparkSession, upkeep: Upkeep, keep_days: int | None = None, as_of: date | None = None) -> None:
+    for name, (rows, files, rows_after, files_after) in upkeep.run(spark, keep_days, as_of).items():
+        print(f"{name}: {rows} rows in {files} files, now {rows_after} in {files_after}")
+    for folder in upkeep.retired:
+        print(f"no longer used: {folder}")

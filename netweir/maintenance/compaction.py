@@ -1,124 +1,104 @@
-"""Rewriting many small files as few large ones. The source is only ever read."""
+"""Rewriting many small files as few large ones, a bounded group of partitions at a time. The source is only read."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import posixpath
+from collections.abc import Mapping
+from dataclasses import replace
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from netweir.maintenance.file_sets import FileSet, Size
 from netweir.session import scoped_settings
-from netweir.sources.datasets import small_table
-from netweir.sources.storage import DataFile, OwnFolder, Storage
-from netweir.sources.tables import Table
+from netweir.sources.storage import OwnFolder, Storage
+from netweir.sources.tables import Table, share_of
 
 TARGET_FILE_BYTES = 128 << 20
+PARTITIONS_AT_ONCE = 32
 
-_MOST_PASSES = 4
-_TRIAL_SHARE = 1 / 8
+_MOST_PASSES = 3
+_TRIAL_SHARE = 1 / 4
 
 
 class RowCountMismatch(RuntimeError):
     """Rewritten files don't hold as many rows as their source."""
 
 
-@dataclass(frozen=True)
-class FileSet:
-    """A fixed list of a table's files, which later commits to the table don't change."""
+class TargetMissed(RuntimeError):
+    """The rows can't be brought into files of about the target size."""
 
-    layout: Table
-    folder: str
-    files: Sequence[DataFile]
-    schema: StructType
 
-    @classmethod
-    def committed(cls, spark: SparkSession, table: Table) -> FileSet:
-        """The files that readers of a table see now. Those of a stream's unfinished batch are not among them."""
-        rows, folder = table.read(spark), table.location(spark)
-        visible = {path.rpartition("/")[2] for path in rows.inputFiles()}
-        files = [file for file in Storage(spark).data_files(folder) if file.name.rpartition("/")[2] in visible]
-        return cls(table, folder, files, rows.schema)
+def rewrite_partitions(source: FileSet, sizes: Mapping[str, Size], folder: str, target_bytes: int) -> None:
+    """Write the partitions of these `sizes` to a new folder, as zstd Parquet files of about `target_bytes`.
 
-    @property
-    def size(self) -> int:
-        return sum(file.size for file in self.files)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not self.files:
-            return small_table(spark, [], self.schema)
-        reader = spark.read.format(self.layout.provider).schema(self.schema).option("basePath", self.folder)
-        return reader.load([f"{self.folder}/{file.name}" for file in self.files])
-
-
-def rewrite_files(spark: SparkSession, source: FileSet, folder: str, target_bytes: int) -> list[DataFile]:
-    """Add the rows of `source` to `folder` as zstd Parquet files of about `target_bytes`, and return the files.
-
-    The files appear in `folder` only after each partition's row count has been found to agree.
+    A partition appears there whole, after its row count has been found to agree and its files to suit
+    the target. One that compressed very differently from the estimate is written again, and a lasting
+    miss is an error.
     """
-    if not source.files:
-        return []
-    attempts: list[OwnFolder] = []
-
-    def attempt(files: FileSet, input_bytes: int) -> FileSet:
-        attempts.append(OwnFolder(spark, folder, "_rewrite"))
-        return _write_packed(spark, files, attempts[-1].path, input_bytes)
-
-    try:
-        # Small files compress badly, so a trial on a few of them tells how much input fills a file.
+    spark, parent = source.rows.sparkSession, posixpath.dirname(folder)
+    for names in batched(sizes, PARTITIONS_AT_ONCE):
+        counts, expected = source.row_counts(names), {name: sizes[name].bytes for name in names}
         shrinkage = 1.0
-        if source.size > target_bytes:
-            trial = replace(source, files=source.files[:: math.ceil(source.size / (_TRIAL_SHARE * target_bytes))])
-            shrinkage = trial.size / max(attempt(trial, target_bytes).size, 1)
-        result = attempt(source, int(target_bytes * shrinkage))
-        while not _is_well_sized(result, target_bytes) and len(attempts) < _MOST_PASSES:
-            result = attempt(result, target_bytes)
-        _check_row_counts(spark, source, result)
-        Storage(spark).move_data_files(result.folder, folder)
-        return list(result.files)
-    finally:
-        for made in attempts:
-            made.remove()
-
-
-def _write_packed(spark: SparkSession, source: FileSet, folder: str, input_bytes: int) -> FileSet:
-    """Write one file per `input_bytes` of the source."""
-    rows = source.read(spark)
-    layout = replace(source.layout, file_format="parquet", distribution="hash")
-    if layout.partition_by:
-        rows_per_file = max(1, rows.count() * input_bytes // max(source.size, 1))
-        replace(layout, rows_per_file=rows_per_file).write_files(rows, folder)
-    else:
+        if max(expected.values()) > target_bytes and (rows := sum(counts.values())):
+            shrinkage = _trial(source.only(names), sum(expected.values()) / rows, parent, target_bytes)
+        for attempt in range(_MOST_PASSES):
+            with OwnFolder(spark, parent, "_attempt") as trying:
+                written = _write(source.only(expected), expected, target_bytes * shrinkage, f"{trying}/rows", attempt)
+                if wrong := written.row_counts(expected).items() - counts.items():
+                    raise RowCountMismatch(f"{source.layout.identifier} has {counts}, but its rewrite {dict(wrong)}")
+                found, shrinkage = written.sizes(), 1.0
+                expected = {name: size.bytes for name, size in found.items() if not size.suits(target_bytes)}
+                for name in found.keys() - expected.keys():
+                    Storage(spark).move(f"{trying}/rows/{name}", f"{folder}/{name}".rstrip("/"))
+            if not expected:
+                break
+        else:
+            raise TargetMissed(f"{source.layout.identifier} gives {found}, not files of {target_bytes} bytes")
+
+
+def _trial(source: FileSet, row_bytes: float, parent: str, target_bytes: int) -> float:
+    """How many bytes of the source make one of the result. Small files compress badly, so it is tried on some rows."""
+    rows = math.ceil(_TRIAL_SHARE * target_bytes / row_bytes)
+    with OwnFolder(source.rows.sparkSession, parent, "_trial") as folder:
+        written = _write_parquet(source, source.rows.coalesce(1).limit(rows), f"{folder}/rows")
+        return rows * row_bytes / sum(size.bytes for size in written.sizes().values())
+
+
+def _write(source: FileSet, sizes: Mapping[str, int], file_bytes: float, folder: str, attempt: int) -> FileSet:
+    """Write a file, in a task of its own, per `file_bytes` of each partition's size."""
+    if not source.layout.partition_by and not attempt:
         # Spark's scan packs files into tasks of a given size, so nothing has to be shuffled.
-        packing = {"maxPartitionBytes": max(input_bytes, 1), "openCostInBytes": 0, "minPartitionNum": 1}
-        with scoped_settings(spark, {f"spark.sql.files.{name}": value for name, value in packing.items()}):
-            layout.write_files(rows, folder)
-    return FileSet(layout, folder, Storage(spark).data_files(folder), source.schema)
-
-
-def _is_well_sized(result: FileSet, target_bytes: int) -> bool:
-    """No file is over twice the target, and but for one per partition they average half of it."""
-    partitions = {file.partition for file in result.files}
-    few_enough = (len(result.files) - len(partitions)) * target_bytes <= 2 * result.size
-    return few_enough and all(file.size <= 2 * target_bytes for file in result.files)
+        packing = {"maxPartitionBytes": math.ceil(file_bytes), "openCostInBytes": 0, "minPartitionNum": 1}
+        with scoped_settings(source.rows.sparkSession, {f"spark.sql.files.{key}": n for key, n in packing.items()}):
+            return _write_parquet(source, source.rows, folder)
+    shares = {name: max(1, round(size / file_bytes)) for name, size in sizes.items()}
+    *firsts, tasks = accumulate(shares.values(), initial=0)
+    task = source.per_partition(dict(zip(shares, firsts))) + share_of(source.rows, source.per_partition(shares))
+    return _write_parquet(source, source.rows.repartitionById(tasks, task), folder)
 
 
-def _check_row_counts(spark: SparkSession, source: FileSet, result: FileSet) -> None:
-    before, after = (
-        set(files.read(spark).groupBy(*source.layout.partition_by).count().collect()) for files in (source, result)
-    )
-    if before != after:
-        raise RowCountMismatch(f"{source.folder} has {before - after}, but the rewrite has {after - before}")
+def _write_parquet(source: FileSet, rows: DataFrame, folder: str) -> FileSet:
+    layout = replace(source.layout, file_format="parquet")
+    layout.write_files(rows, folder)
+    return FileSet.within(rows.sparkSession, layout, rows.schema, {"": folder})
 
 
 def compact_table(spark: SparkSession, source: Table, target: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Fill the new Parquet table `target` with the rows of `source`, in files of about `target_bytes`."""
     if target.file_format != "parquet" or target.partition_by != source.partition_by:
         raise ValueError("the target of a compaction is a Parquet table that is partitioned like its source")
-    files = FileSet.committed(spark, source)
-    target.ensure(spark, files.schema)
-    folder = target.location(spark)
-    if Storage(spark).data_files(folder):
+    storage, files = Storage(spark), FileSet.committed(spark, source)
+    folder = target.ensure_database(spark)
+    if folder is None or spark.catalog.tableExists(target.identifier):
+        target.ensure(spark, files.rows.schema)
+        folder = target.location(spark)
+    if any(storage.data_files(folder)):
         raise ValueError(f"{target.identifier} has rows already")
-    target.add_partitions(spark, rewrite_files(spark, files, folder, target_bytes))
+    if sizes := files.sizes():
+        with OwnFolder(spark, posixpath.dirname(folder), "_compaction") as staged:
+            rewrite_partitions(files, sizes, f"{staged}/rows", target_bytes)
+            (storage.move_data_files if storage.exists(folder) else storage.move)(f"{staged}/rows", folder)
+    target.ensure(spark, files.rows.schema)
+    target.add_partitions(spark, filter(None, sizes), folder)

@@ -1,93 +1,95 @@
-"""Rewriting what a stream has landed while the stream goes on.
+"""Landing a stream as Avro, which is quick to write, and serving its finished days as Parquet.
 
-The stream's table and checkpoint are never touched. Rewritten files go to a second folder, and a
-small manifest, written last, names the landed files that they stand for. Readers switch when the
-manifest appears, so they see each row once before, during and after a rewrite.
+The stream's table and checkpoint are never touched. A rewritten day is a partition of a second table,
+labelled with the number of landed files that it stands for. A view takes a day from there as long as
+that number is still true, and else from the landed files. So its readers see every row once and no day
+in both formats, even when late rows have landed.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from netweir.maintenance.compaction import TARGET_FILE_BYTES, FileSet, rewrite_files
-from netweir.sources.storage import DataFile, Storage
-from netweir.sources.tables import NULL_PARTITION, Table
+from netweir.maintenance.compaction import TARGET_FILE_BYTES, rewrite_partitions
+from netweir.maintenance.file_sets import FileSet
+from netweir.sources.storage import OwnFolder, Storage
+from netweir.sources.tables import Table, literal, partition_values, quoted
 from netweir.streaming.ingest import ingest_archive
 from netweir.workspace import Workspace
 
-_NO_DAY = f"flow_day={NULL_PARTITION}"
-
 
 @dataclass(frozen=True)
 class LandingTable:
-    """A table that a stream appends to, together with the `folder` that holds its rewritten files."""
+    """A table, partitioned by `flow_day`, that a stream appends to, and the name of the `view` for its readers."""
 
     landed: Table
-    folder: str
+    view: str
     target_bytes: int = TARGET_FILE_BYTES
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with whether they come from a `compacted` file and its `file_format`.
-
-        A partition is never read from both places. If late rows have landed in it since its
-        rewrite, it is read as landed until the next one.
-        """
-        manifests = self._manifests(spark)
-        landed = FileSet.committed(spark, self.landed)
-        pending = _not_replaced(landed, manifests)
-        rewritten = [DataFile(*file) for manifest in manifests for file in manifest["files"]]
-        if self.landed.partition_by:
-            open_partitions = {file.partition for file in pending}
-            pending = [file for file in landed.files if file.partition in open_partitions]
-            rewritten = [file for file in rewritten if file.partition not in open_partitions]
-
-        def labelled(files: FileSet, compacted: bool) -> DataFrame:
-            labels = {"compacted": F.lit(compacted), "file_format": F.lit(files.layout.file_format)}
-            return files.read(spark).withColumns(labels)
-
-        parquet = FileSet(replace(self.landed, file_format="parquet"), self.folder, rewritten, landed.schema)
-        return labelled(parquet, True).unionByName(labelled(replace(landed, files=pending), False))
-
-    def compact(self, spark: SparkSession, wanted: Callable[[DataFile], bool] | None = None) -> int:
-        """Rewrite the committed files that are `wanted` and not rewritten yet. Returns their number."""
-        manifests = self._manifests(spark)
-        landed = FileSet.committed(spark, self.landed)
-        chosen = list(filter(wanted, _not_replaced(landed, manifests)))
-        if chosen:
-            files = rewrite_files(spark, replace(landed, files=chosen), self.folder, self.target_bytes)
-            manifest = json.dumps({"replaced": [file.name for file in chosen], "files": files})
-            # Of two rewrites that run at once, only the first can take the next number.
-            Storage(spark).write_text(f"{self.folder}/_manifests/{len(manifests):08d}.json", manifest)
-        return len(chosen)
+    def __post_init__(self):
+        if self.landed.partition_by != ("flow_day",):
+            raise ValueError(f"{self.landed.identifier} is not partitioned by flow_day alone")
 
-    def rewrite_days_before(self, spark: SparkSession, open_day: date) -> int:
-        """Rewrite the finished days of a table that is partitioned by `flow_day`. Undated rows stay."""
-        if self.landed.partition_by[:1] != ("flow_day",):
-            raise ValueError(f"{self.landed.identifier} is not partitioned by flow_day")
-        first_open = f"flow_day={open_day}"
-        return self.compact(spark, lambda file: file.name < first_open and not file.name.startswith(_NO_DAY))
+    @property
+    def identifier(self) -> str:
+        return replace(self.landed, name=self.view).identifier
 
-    def _manifests(self, spark: SparkSession) -> list[dict]:
-        storage = Storage(spark)
-        return [json.loads(storage.read_text(path)) for path in storage.glob(f"{self.folder}/_manifests/*.json")]
+    @property
+    def finished(self) -> Table:
+        name = f"{self.view}_finished"
+        return replace(self.landed, name=name, file_format="parquet", partition_by=("flow_day", "landed_files"))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The view as it is now: all committed rows, and the `file_format` that each is read from."""
+        for table in (self.landed, self.finished):
+            spark.catalog.refreshTable(table.identifier)
+        return spark.table(self.identifier)
 
-def _not_replaced(landed: FileSet, manifests: list[dict]) -> list[DataFile]:
-    replaced = {name for manifest in manifests for name in manifest["replaced"]}
-    return [file for file in landed.files if file.name not in replaced]
+    def rewrite_days_before(self, spark: SparkSession, open_day: date) -> int:
+        """Rewrite the earlier days that have new files, and return their number. Undated rows stay as they landed."""
+        source = FileSet.committed(spark, self.landed)
+        sizes = source.sizes()
+        self.finished.ensure(spark, StructType(list(source.rows.schema)).add("landed_files", "long"))
+        done, folder = set(self.finished.partitions(spark)), self.finished.location(spark)
+        labels = {name: f"{name}/landed_files={size.files}" for name, size in sizes.items()}
+        days = {name: partition_values(name)["flow_day"] or str(open_day) for name in sizes}
+        due = {name: size for name, size in sizes.items() if days[name] < str(open_day) and labels[name] not in done}
+        storage = Storage(spark)
+        with OwnFolder(spark, folder, "_rewrite") as staged:
+            rewrite_partitions(source, due, f"{staged}/rows", self.target_bytes)
+            for name in due:
+                if not storage.exists(f"{folder}/{labels[name]}"):
+                    storage.move(f"{staged}/rows/{name}", f"{folder}/{labels[name]}")
+        self.finished.add_partitions(spark, map(labels.get, due), folder)
+        self._define_view(spark, [label for name, label in labels.items() if name in due or label in done])
+        return len(due)
+
+    def _define_view(self, spark: SparkSession, rewritten: list[str]) -> None:
+        columns = ", ".join(map(quoted, spark.table(self.landed.identifier).columns))
+        # This lists files without opening them. Spark prunes both tables' partitions by its result.
+        current = f"""(
+            SELECT concat_ws('', collect_list(concat(label, ' '))) FROM (
+                SELECT concat(element_at(split(path, '/'), -2), '/landed_files=', count(*)) AS label
+                FROM binaryFile.{quoted(self.landed.location(spark))}
+                GROUP BY element_at(split(path, '/'), -2)
+            ) WHERE label IN ({", ".join(map(literal, ["", *rewritten]))}))"""
+        verb = "ALTER VIEW" if spark.catalog.tableExists(self.identifier) else "CREATE VIEW"
+        spark.sql(f"""{verb} {self.identifier} AS
+            SELECT {columns}, 'parquet' AS file_format FROM {self.finished.identifier}
+            WHERE contains({current}, concat('flow_day=', flow_day, '/landed_files=', landed_files, ' '))
+            UNION ALL
+            SELECT {columns}, {literal(self.landed.file_format)} FROM {self.landed.identifier}
+            WHERE flow_day IS NULL OR NOT contains({current}, concat('flow_day=', flow_day, '/'))""")
 
 
 def avro_landing_to_parquet(spark: SparkSession, data_dir: str, open_day: date = date(2025, 3, 10)) -> DataFrame:
     """Land the flow topic quickly as Avro, then turn the days before `open_day` into Parquet for readers."""
     workspace = Workspace(spark, "avro_landing_to_parquet")
-    landed = workspace.table("landing", file_format="avro", partition_by=("flow_day",))
-    ingest_archive(spark, data_dir, landed, workspace.catch_up())
-    table = LandingTable(landed, workspace.path("rewritten"))
+    table = LandingTable(workspace.table("landing", file_format="avro", partition_by=("flow_day",)), view="flows")
+    ingest_archive(spark, data_dir, table.landed, workspace.catch_up())
     table.rewrite_days_before(spark, open_day)
-    return table.read(spark).drop("compacted")
+    return table.read(spark)

@@ -32,7 +32,7 @@ def drop_expired_days(
     if not table.is_iceberg:
         folder = table.location(spark)
         if is_stream_sink(spark, folder):
-            raise ValueError(f"{table.identifier} takes its files from a stream's log; compact it into a plain table")
+            raise ValueError(f"{table.identifier} takes its files from a stream's log; ingest it as a maintained table")
         is_managed = spark.catalog.getTable(table.identifier).tableType == "MANAGED"
         if is_managed and not (workspace and workspace.holds(folder)):
             raise ValueError(f"dropping days of {table.identifier} would delete files that this run didn't write")

@@ -10,7 +10,9 @@ from netweir.cli import main
 from netweir.jobs import JOBS
 from netweir.sources.message_log import MessageLog
 from netweir.sql import statement
-from tests.builders import stored_files
+from netweir.streaming.ingest import Ingest
+from netweir.streaming.runner import StreamRun
+from tests.builders import after, flow, message, stored_files
 from tests.compare import assert_same_table, bag, partition_sizes, run_sql
 
 
@@ -22,6 +24,7 @@ def test_publish_ingest_and_compact(spark, workspace):
     topic = f"--log {workspace.path('topics')} --topic flows"
     table = f"--warehouse {workspace.root} --database {workspace.name} --table flows"
     ingest = f"ingest {topic} {table} --checkpoint {workspace.path('checkpoint')} --until-caught-up"
+    ingest += " --max-messages 1000"
     netweir(ingest)
     netweir(f"publish {topic} --producers 2 --count 50 --cycles 3")
     netweir(ingest)
@@ -31,6 +34,27 @@ def test_publish_ingest_and_compact(spark, workspace):
     assert len(stored_files(compacted.location(spark))) == 1
 
 
+def test_an_ingested_table_is_compacted_and_expired_beside_its_running_stream(spark, arrivals, workspace, capsys):
+    table = workspace.table("flows", partition_by=("flow_day",), maintained=True)
+    named = f"--database {workspace.name} --table flows"
+    run = StreamRun(workspace.path("checkpoint"), interval_seconds=0.05)
+    stream = Ingest(arrivals.log, "flows", table, run, "earliest").launch(spark)
+    try:
+        for offset, command in enumerate(["", "compact", "maintain --as-of 2025-03-10 --keep-days 5"]):
+            arrivals.deliver([message(flow(), offset), message(flow(after(days=-8)), offset, partition=1)])
+            # The first call may be answered by a look at the folder that began before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            if command:
+                netweir(f"{command} {named}")
+    finally:
+        stream.stop()
+    assert "flow_day=2025-03-09: 3 rows in 2 files, now 3 in 1" in capsys.readouterr().out
+    assert list(bag(spark.table(table.identifier).select("_metadata.file_path")).values()) == [3]
+    netweir(f"expire {named} --as-of 2025-03-10 --keep-days 0")
+    assert spark.table(table.identifier).isEmpty()
+
+
 def test_saved_offsets_take_precedence_over_the_latest_position(spark, odd_dir, workspace):
     netweir(
         f"ingest --log {odd_dir}/topic_messages.parquet --topic flows --start latest --until-caught-up --keep-offsets "

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from netweir.maintenance.compaction import RowCountMismatch, compact_table
+from netweir.maintenance import compaction
+from netweir.maintenance.changes import ChangedTable, apply_verdicts
+from netweir.maintenance.compaction import RowCountMismatch, TargetMissed, compact_table
 from netweir.maintenance.iceberg import rewrite_statements
 from netweir.maintenance.landing import LandingTable
 from netweir.maintenance.retention import drop_expired_days, drop_statement
+from netweir.maintenance.upkeep import Upkeep
 from netweir.sources.tables import Table
 from netweir.sources.topics import EARLIEST
 from netweir.streaming.ingest import Ingest
-from tests.builders import after, flow, message, numbered_messages, parquet_codecs, stored_files
+from tests.builders import after, flow, local_path, message, numbered_messages, parquet_codecs, stored_files
 from tests.compare import as_rows, bag
 
 TODAY = date(2025, 3, 10)
@@ -47,7 +51,7 @@ def test_a_compaction_that_loses_rows_shows_nothing(spark, workspace, monkeypatc
     monkeypatch.setattr(Table, "write_files", lambda table, rows, folder: write_files(table, rows.limit(5), folder))
     with pytest.raises(RowCountMismatch):
         compact_table(spark, source, target)
-    assert (source.read(spark).count(), target.read(spark).count()) == (200, 0)
+    assert source.read(spark).count() == 200 and not spark.catalog.tableExists(target.identifier)
 
 
 def test_compaction_never_adds_to_a_table_with_rows(spark, workspace):
@@ -56,25 +60,95 @@ def test_compaction_never_adds_to_a_table_with_rows(spark, workspace):
         compact_table(spark, source, source)
 
 
-def test_only_committed_files_are_compacted_and_the_stream_goes_on(spark, arrivals, workspace):
-    table = LandingTable(workspace.table("flows"), workspace.path("compacted"))
-    ingest = Ingest(arrivals.log, "flows", table.landed, workspace.catch_up(), EARLIEST)
-    for offset in (1, 2):
-        arrivals.deliver(numbered_messages([offset]))
-        ingest.run_to_end(spark)
-    committed = stored_files(table.landed.location(spark))[0]
+def test_a_partition_of_thirty_target_sizes_is_right_after_one_rewrite(spark, workspace, as_at_scale, monkeypatch):
+    source = fragmented(spark, workspace.table("source", partition_by=("part",)), 33_000, 6)
+    target, target_bytes, write, passes = replace(source, name="target"), 32 << 10, compaction._write, []
+    monkeypatch.setattr(compaction, "_write", lambda *arguments: passes.append(1) or write(*arguments))
+    compact_table(spark, source, target, target_bytes)
+    sizes = [path.stat().st_size for path in stored_files(f"{target.location(spark)}/part=0")]
+    assert sum(sizes) > 30 * target_bytes and len(passes) == 1
+    assert max(sizes) <= 2 * target_bytes and len(sizes) <= 1 + 2 * sum(sizes) / target_bytes
+
+
+def test_a_target_size_that_cannot_be_met_is_an_error(spark, workspace):
+    source = workspace.table("source")
+    source.append(spark.sql("SELECT array_join(transform(sequence(1, 300), n -> sha2(STRING(n), 256)), '') AS text"))
+    with pytest.raises(TargetMissed):
+        compact_table(spark, source, workspace.table("target"), 4000)
+
+
+def test_only_committed_files_are_compacted(spark, arrivals, workspace):
+    arrivals.deliver(numbered_messages([1, 2]))
+    landed, target = workspace.table("flows"), workspace.table("compacted")
+    Ingest(arrivals.log.as_backlog(spark), "flows", landed, workspace.catch_up(), EARLIEST).run_to_end(spark)
+    [committed] = stored_files(landed.location(spark))
     committed.with_name("part-of-an-unfinished-batch.parquet").write_bytes(committed.read_bytes())
+    compact_table(spark, landed, target)
+    assert sorted(as_rows(target.read(spark).select("bytes"))) == [(1,), (2,)]
 
-    assert (table.compact(spark), table.compact(spark)) == (2, 0)
-    assert len(stored_files(table.folder)) == 1
-    arrivals.deliver(numbered_messages([3]))
-    ingest.run_to_end(spark)
-    assert sorted(as_rows(table.read(spark).select("bytes", "compacted"))) == [(1, True), (2, True), (3, False)]
+
+def test_upkeep_carries_over_what_lands_meanwhile_and_the_stream_goes_on(spark, arrivals, workspace, monkeypatch):
+    table = workspace.table("flows", partition_by=("flow_day",), maintained=True)
+    ingest, offsets = Ingest(arrivals.log, "flows", table, workspace.catch_up(), EARLIEST), count()
+
+    def land(*days: int | None) -> None:
+        arrivals.deliver([message(day and flow(after(days=day - 9)), next(offsets)) for day in days])
+        ingest.run_to_end(spark)
+
+    def days_seen() -> dict:
+        return dict(as_rows(spark.newSession().table(table.identifier).groupBy(F.day("flow_day")).count()))
+
+    def rewrite_while_rows_land(*arguments) -> None:
+        compaction.rewrite_partitions(*arguments)
+        land(9, 1)
+        assert days_seen() == {9: 3, None: 2, 5: 1, 1: 1}
+
+    land(9, None, 1, 4, 5)
+    land(9, None)
+    tidy, keeper = stored_files(f"{table.location(spark)}/flow_day=2025-03-05"), Upkeep(table, workspace=workspace)
+    with monkeypatch.context() as patch:
+        patch.setattr("netweir.maintenance.upkeep.rewrite_partitions", rewrite_while_rows_land)
+        reports = keeper.run(spark, keep_days=5, as_of=TODAY)
+    assert list(reports.values()) == [(1, 1, 0, 0), (1, 1, 0, 0), (1, 1, 1, 1), (2, 2, 3, 2), (2, 2, 2, 1)]
+    assert len(retired := list(map(local_path, keeper.retired))) == 4 and all(folder.exists() for folder in retired)
+
+    land(9, None)
+    keeper.grace_seconds = 0
+    assert {report.files_after for report in keeper.run(spark, keep_days=5, as_of=TODAY).values()} == {0, 1}
+    assert days_seen() == {9: 4, None: 3, 5: 1}
+    assert not any(folder.exists() for folder in retired) and tidy[0].exists()
+
+
+def test_upkeep_deletes_no_files_that_its_run_did_not_write(spark, workspace):
+    table = daily_table(spark, workspace, managed=False)
+    before, keeper = stored_files(table.location(spark)), Upkeep(table, grace_seconds=0)
+    keeper.run(spark, keep_days=5, as_of=TODAY)
+    assert (table.read(spark).count(), len(keeper.retired), stored_files(table.location(spark))) == (3, 2, before)
+
+
+def test_changes_touch_no_file_until_their_days_are_compacted(spark, workspace):
+    stored = workspace.table("flows", partition_by=("flow_day",))
+    rows = "('bad', 'x', 8), " * 2 + "('good', 'bad', 8), ('good', 'x', 9), ('good', NULL, 9), (NULL, 'good', 7)"
+    columns = "col1 AS ip_src, col2 AS ip_dst, false AS flagged, make_date(2025, 3, col3) AS flow_day"
+    stored.append(spark.sql(f"SELECT {columns} FROM VALUES {rows}").coalesce(1))
+    before = stored_files(stored.location(spark))
+    table = ChangedTable(spark, Upkeep(stored, grace_seconds=0, workspace=workspace))
+    judged = spark.sql("FROM VALUES ('bad', true), ('good', false) AS verdicts(host, malicious)")
+    assert apply_verdicts(table, judged) == {"updated": 3, "deleted": 2}
+    assert apply_verdicts(table, judged) == {"updated": 0, "deleted": 0}
+    expected = {("bad", "x", True): 2, ("good", "bad", True): 1, (None, "good", False): 1}
+    assert bag(table.read().drop("flow_day")) == expected and stored_files(stored.location(spark)) == before
+    with pytest.raises(ValueError, match="folded in first"):
+        Upkeep(stored).run(spark)
+    table.compact()
+    assert [report.rows_after for report in Upkeep(stored).run(spark).values()] == [1, 3, 0]
+    assert bag(stored.read(spark).drop("flow_day")) == expected and table.pending_partitions() == []
+    assert [path for path in before if path.exists()] == before[:1]
 
 
 def test_a_day_is_never_read_in_two_formats(spark, arrivals, workspace):
     landed = workspace.table("flows", file_format="avro", partition_by=("flow_day",))
-    table = LandingTable(landed, workspace.path("rewritten"))
+    table = LandingTable(landed, "served")
     ingest = Ingest(arrivals.log, "flows", landed, workspace.catch_up(), EARLIEST)
 
     def formats():

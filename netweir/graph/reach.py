@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.flows import is_login
 from netweir.functions.numbers import LOWEST_LONG
 from netweir.functions.times import from_micros, with_valid_time
 from netweir.models.labels import verdicts
-from netweir.plans.stored import Lookup, Scratch
+from netweir.plans.pruning import sharing_keys
+from netweir.plans.stored import Lookup, Scratch, Stored, read_together
 from netweir.sources.datasets import load
 
+_BUCKETS = 4096
+
 
 def remote_logins(flows: DataFrame) -> DataFrame:
     """The different logins: `ip_src`, `ip_dst` and `at`, in microseconds."""
@@ -21,31 +22,37 @@ def remote_logins(flows: DataFrame) -> DataFrame:
     return with_valid_time(logins, "timestamp_start", "at").select("ip_src", "ip_dst", "at").distinct()
 
 
-def trace_logins(logins: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each `host` that a chain of logins reaches from an origin, its fewest `hops` and its earliest `reached_at`.
+def _bucket(host: str) -> Column:
+    return F.pmod(F.xxhash64(host), F.lit(_BUCKETS)).alias("bucket")
+
 
-    Step k finds the earliest arrivals by at most k logins. A longer chain can arrive earlier and so
-    open up more logins, which is why a host is followed again whenever its arrival improves.
+def improved_hosts(logins: DataFrame, origins: DataFrame, scratch: Scratch) -> list[Lookup]:
+    """For 0, 1, 2, ... `hops`: just the hosts whose earliest `arrival` by so many logins is earlier than by fewer.
+
+    A longer chain can arrive earlier and so open up more logins, which is why a host can come again.
+    Only the logins between its new and its former arrival are then followed, so none is used twice.
+    Logins are stored in buckets by source, and a hop reads only the buckets of its hosts.
     """
-    outset = origins.distinct().selectExpr("host", "0 AS hops", f"{LOWEST_LONG}L AS arrival", "true AS improved")
-    reached = Lookup(outset)
+    by_source = logins.withColumnRenamed("ip_src", "host").select("*", _bucket("host"))
+    logins = scratch.store(by_source.hint("rebalance", "bucket").sortWithinPartitions("bucket"))
+    outset = origins.distinct().selectExpr("host", "0 AS hops", f"{LOWEST_LONG}L AS arrival", "BIGINT(NULL) AS former")
+    steps = [scratch.lookup(outset)]
+    while buckets := [bucket for (bucket,) in steps[-1].rows.select(_bucket("host")).distinct().collect()]:
+        onward = steps[-1].join_spread(logins.where(f"bucket IN ({', '.join(map(str, buckets))})"), "host")
+        opened = onward.where("at >= arrival AND (former IS NULL OR at < former)").selectExpr("ip_dst AS host", "at")
+        known = sharing_keys(read_together(steps).select("host", "arrival"), opened, ["host"])
+        best = known.unionByName(opened, allowMissingColumns=True).groupBy("host")
+        best = best.agg(F.lit(len(steps)).alias("hops"), F.min("at").alias("arrival"), F.min("arrival").alias("former"))
+        steps.append(scratch.lookup(best.where("arrival < former OR former IS NULL")))
+    return steps
+
+
+def trace_logins(logins: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each `host` that a chain of logins reaches from an origin, its fewest `hops` and its earliest `reached_at`."""
     with Scratch() as scratch:
-        logins = scratch.store(logins)
-        for step in count(1):
-            frontier = reached.rows.where("improved").selectExpr("host AS ip_src", "arrival")
-            if frontier.isEmpty():
-                break
-            onward = logins.join(reached.hinted(frontier), "ip_src").where("at >= arrival")
-            candidates = onward.selectExpr("ip_dst AS host", f"{step} AS hops", "at")
-            best = (
-                reached.rows.unionByName(candidates, allowMissingColumns=True)
-                .groupBy("host")
-                .agg(F.min("hops").alias("hops"), F.min("arrival").alias("known"), F.min("at").alias("found"))
-                .selectExpr("host", "hops", "least(known, found) AS arrival", "NOT arrival <=> known AS improved")
-            )
-            previous, reached = reached, Lookup(best)
-            previous.discard()
-    return reached.rows.select("host", "hops", F.when(F.col("hops") > 0, from_micros("arrival")).alias("reached_at"))
+        arrivals = read_together(improved_hosts(logins, origins, scratch)).groupBy("host")
+        reached = Stored(arrivals.agg(F.min("hops").alias("hops"), F.min("arrival").alias("arrival"))).rows
+    return reached.select("host", "hops", F.when(F.col("hops") > 0, from_micros("arrival")).alias("reached_at"))
 
 
 def login_reach(spark: SparkSession, data_dir: str) -> DataFrame:

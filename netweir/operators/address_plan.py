@@ -154,11 +154,11 @@ class BlockIndex:
         """Add `<prefix>_number`, `<prefix>_block_id` and `<prefix>_zone` for a column of address text."""
         number = f"{prefix}_number"
         numbered = rows.withColumn(number, address_number(address))
-        narrow = self._cells.hinted(self._filed_by(_NARROW_CELL, "_narrow"))
+        celled = numbered.withColumn("_narrow_cell", quotient(number, _NARROW_CELL))
         wide = F.broadcast(self._filed_by(_WIDE_CELL, "_wide"))
         winner = f"_narrow.winners[INT({number} % {_NARROW_CELL} div _narrow.step)]"
         return (
-            numbered.join(narrow, quotient(number, _NARROW_CELL) == F.col("_narrow_cell"), "left")
+            self._cells.join_spread(celled, "_narrow_cell", "left", self._filed_by(_NARROW_CELL, "_narrow"))
             .join(wide, quotient(number, _WIDE_CELL) == F.col("_wide_cell"), "left")
             .select(*numbered.columns, F.expr(f"coalesce(get(_narrow.blocks, {winner}), _wide.blocks[0]) AS _block"))
             .withColumns({f"{prefix}_block_id": F.col("_block.block_id"), f"{prefix}_zone": F.col("_block.zone")})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from netweir.functions.numbers import floor_to
 from netweir.functions.times import HOUR
 
-_MOST_HOURS = 10_000
+_MOST_SLOTS = 10_000
 _MOST_SPANS = 24
 _FILTER_WORD_BITS = 20
 
@@ -31,19 +31,10 @@ def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str
     return probed.where(F.col("_set").bitwiseAND(bits) == bits).select(rows.columns)
 
 
-def sharing_prefix(batch: DataFrame, text: str, length: int) -> Column:
-    """A condition that every row of the batch meets and that Parquet's statistics can test.
-
-    It says that a text column begins like one in the batch; with many beginnings it says nothing.
-    """
-    prefixes = [row[0] for row in batch.select(F.substring(text, 1, length)).distinct().take(_MOST_SPANS + 1)]
-    if len(prefixes) > _MOST_SPANS:
-        return F.lit(True)
-    tests = [
-        F.col(text).startswith(prefix) if prefix and len(prefix) == length else F.col(text).eqNullSafe(prefix)
-        for prefix in prefixes
-    ]
-    return reduce(operator.or_, tests, F.lit(False))
+def sharing_days(batch: DataFrame) -> Column:
+    """A condition that a row's `flow_day`, null included, is one of the batch's. It prunes a table's partitions."""
+    days = [day for (day,) in batch.select("flow_day").distinct().collect()]
+    return F.col("flow_day").isin([day for day in days if day]) | (F.col("flow_day").isNull() & F.lit(None in days))
 
 
 def near(
@@ -60,21 +51,20 @@ def near(
 def time_spans(rows: DataFrame, micros: Column | str, margin: int) -> list[tuple[int, int]]:
     """A few spans, ends included, that cover every time within `margin` of a time in `rows`.
 
-    Unlike the earliest and latest time, they stay tight when a wrong clock dates one row 1970.
+    Unlike the earliest and latest time, they stay tight when a wrong clock dates one row 1970. They
+    are made of whole hours, or of longer slots where the rows touch very many hours.
     """
-    hours = rows.select(floor_to(micros, HOUR).alias("hour")).distinct()
-    starts = sorted(row.hour for row in hours.take(_MOST_HOURS + 1))
-    if len(starts) > _MOST_HOURS:
-        first, last = hours.agg(F.min("hour"), F.max("hour")).first()
-        return [(first - margin, last + HOUR + margin)]
-    if not starts:
+    slot = HOUR
+    while len(found := rows.select(floor_to(micros, slot)).distinct().take(_MOST_SLOTS + 1)) > _MOST_SLOTS:
+        slot *= 8
+    if not (starts := sorted(start for (start,) in found)):
         return []
 
-    pauses = [(before, after) for before, after in zip(starts, starts[1:]) if after - before > HOUR]
+    pauses = [(before, after) for before, after in zip(starts, starts[1:]) if after - before > slot]
     widest = sorted(sorted(pauses, key=lambda pause: pause[0] - pause[1])[: _MOST_SPANS - 1])
     firsts = [starts[0], *(after for _, after in widest)]
     lasts = [*(before for before, _ in widest), starts[-1]]
-    return [(first - margin, last + HOUR + margin) for first, last in zip(firsts, lasts)]
+    return [(first - margin, last + slot + margin) for first, last in zip(firsts, lasts)]
 
 
 def touches(spans: list[tuple[int, int]], first: str, last: str | None = None) -> Column:

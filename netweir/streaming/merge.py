@@ -6,36 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from netweir.functions.times import flow_day
 from netweir.operators.payload import decode_messages
-from netweir.plans.pruning import sharing_keys, sharing_prefix
+from netweir.plans.pruning import sharing_days, sharing_keys
 from netweir.plans.stored import cached
 from netweir.schema import FLOW_FIELDS
 from netweir.sources.datasets import load
 from netweir.sources.message_log import stream_flow_topic
 from netweir.sources.tables import Table
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 from netweir.streaming.runner import StreamRun, for_each_batch
 from netweir.workspace import Workspace
 
-_DATE_LENGTH = len("yyyy-MM-dd")
-
 
 def missing_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each record of the batch that equals no stored row in all its fields.
+    """One copy of each record of the batch that equals no stored row in all its fields. Both have `flow_day`.
 
-    Stored files of other days are skipped, and stored rows that can't match never reach the shuffle.
+    Stored partitions of other days are skipped, and stored rows that can't match never reach the shuffle.
     """
-    same_days = stored.where(sharing_prefix(batch, "timestamp_end", _DATE_LENGTH)).select(*FLOW_FIELDS)
-    rivals = sharing_keys(same_days, batch, FLOW_FIELDS)
-    both = batch.withColumn("is_stored", F.lit(False)).unionByName(rivals.withColumn("is_stored", F.lit(True)))
-    return both.groupBy(*FLOW_FIELDS).agg(F.bool_or("is_stored").alias("known")).where("NOT known").drop("known")
+    record = [*FLOW_FIELDS, "flow_day"]
+    rivals = sharing_keys(stored.where(sharing_days(batch)).select(record), batch, FLOW_FIELDS)
+    both = batch.select(*record, F.lit(False).alias("is_stored")).union(rivals.select(*record, F.lit(True)))
+    return both.groupBy(record).agg(F.bool_or("is_stored").alias("known")).where("NOT known").drop("known")
 
 
 def start_merge(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Insert the records that `table` lacks, marked as `inserted`.
+    """Insert the records that `table`, which is partitioned by `flow_day`, lacks, marked as `inserted`.
 
     Matching is by content, so a repeated batch, or the whole topic on a new checkpoint, adds nothing.
     """
-    records = decode_messages(messages)
+    if table.partition_by != ("flow_day",):
+        raise ValueError(f"every batch would read all of {table.identifier}, as it isn't partitioned by flow_day")
+    records = decode_messages(messages).withColumn("flow_day", flow_day())
     table.ensure(messages.sparkSession, records.withColumn("inserted", F.lit(True)).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -45,10 +47,11 @@ def start_merge(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQ
     return for_each_batch(records, merge, run, sinks=[])
 
 
-def merge_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_flows(spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The flow table after the flow topic has been merged into it."""
     workspace = Workspace(spark, "merge_new_flows")
-    table = workspace.table("flows")
-    table.append(load(spark, data_dir, "flow_records").withColumn("inserted", F.lit(False)))
-    start_merge(stream_flow_topic(spark, data_dir), table, workspace.catch_up()).awaitTermination()
-    return table.read(spark)
+    table = workspace.table("flows", partition_by=("flow_day",))
+    table.append(load(spark, data_dir, "flow_records").withColumns({"inserted": F.lit(False), "flow_day": flow_day()}))
+    messages = stream_flow_topic(spark, data_dir, max_messages)
+    start_merge(messages, table, workspace.catch_up()).awaitTermination()
+    return table.read(spark).drop("flow_day")

@@ -54,7 +54,7 @@ def find_beacons(flows: DataFrame, least_contacts: int = BEACON_CONTACTS) -> Dat
     is_regular = F.abs(F.col("gap") - F.col("median_gap_us")) * 10 <= F.col("median_gap_us")
     return (
         Lookup(pairs.where(F.col("contacts") >= least_contacts))
-        .join(lengths, _SERVICE_PAIR)
+        .join_spread(lengths, _SERVICE_PAIR)
         .groupBy(*pairs.columns)
         .agg(total(F.when(is_regular, F.col("occurrences"))).alias("regular_gaps"))
         .where("regular_gaps * 5 >= (contacts - 1) * 4")

@@ -9,7 +9,8 @@ import pytest
 
 from netweir.graph.components import connected_components
 from netweir.graph.rank import page_rank
-from netweir.graph.reach import trace_logins
+from netweir.graph.reach import improved_hosts, trace_logins
+from netweir.plans.stored import Scratch
 from tests.compare import as_rows
 
 
@@ -18,7 +19,7 @@ def links(spark, pairs):
 
 
 def test_components_of_a_long_path_a_star_and_a_loop(spark, as_at_scale):
-    path = Random(1).sample(range(1000, 2**32), 600)
+    path = Random(1).sample(range(1000, 2**62), 600)
     star = [(999, leaf) for leaf in range(300)]
     found = connected_components(links(spark, [*pairwise(path), *star, (500, 500)]))
     groups = [path, [999, *range(300)], [500]]
@@ -47,3 +48,11 @@ def test_a_longer_chain_that_arrives_earlier_opens_further_logins(spark):
     )
     found = {host: (hops, at and at.microsecond) for host, hops, at in as_rows(reached)}
     assert found == {"o": (0, None), "a": (1, 1), "b": (2, 1), "c": (1, 3), "d": (4, 9)}
+
+
+def test_a_hop_writes_only_the_hosts_that_it_improves(spark):
+    logins = [("o", "a", 1), ("o", "b", 5), ("o", "c", 1), ("a", "b", 2), ("a", "c", 3), ("b", "d", 9), ("b", "e", 3)]
+    logins = spark.createDataFrame(logins, "ip_src STRING, ip_dst STRING, at BIGINT")
+    with Scratch() as scratch:
+        steps = improved_hosts(logins, spark.sql("SELECT 'o' AS host"), scratch)
+        assert ["".join(sorted(row[0] for row in as_rows(step.rows))) for step in steps] == ["o", "abc", "bd", "e", ""]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, capsys):
         assert "Broadcast" not in plan_of(Lookup(spark.range(1000)).join(spark.range(10**9), "id"), capsys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_spread_join_equals_a_plain_one_but_shares_out_the_hot_keys(spark, as_at_scale, how):
+    facts = spark.range(20_000).selectExpr("id", "IF(id % 10 < 7, 7, IF(id % 10 = 9, INT(id), NULL)) AS key")
+    lookup = Lookup(spark.range(400).selectExpr("id DIV 2 AS key", "id AS value"))
+    spread = lookup.join_spread(facts, "key", how)
+    assert bag(spread) == bag(lookup.join(facts, "key", how)) and largest_task_share(spread) < 0.75
+
+
 def test_scratch_rows_go_when_their_block_ends(spark):
     with Scratch() as scratch:
         [file] = map(local_path, scratch.store(spark.range(0, 3, 1, 1)).inputFiles())
@@ -92,6 +101,12 @@ def test_time_spans_stay_few_and_skip_the_years_between_wrong_clocks(spark):
     assert not any(low <= 10_000 * DAY <= high for low, high in spans)
 
 
+def test_time_spans_keep_their_gaps_however_many_hours_there_are(spark):
+    hours = spark.range(12_000).union(spark.range(400_000, 412_000))
+    spans = time_spans(hours, F.col("id") * HOUR, margin=0)
+    assert spans == [(0, 12_000 * HOUR), (400_000 * HOUR, 412_000 * HOUR)]
+
+
 def test_the_code_that_draws_records_is_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
     pool = AddressPool(load(spark, small_dir, "address_blocks"))
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

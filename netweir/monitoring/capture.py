@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netweir.functions.times import MILLISECOND, from_micros, in_utc
+from netweir.maintenance.file_sets import FileSet, plain_path
 from netweir.schema import PARTITION_KEY
 from netweir.sources.message_log import MessageLog
+from netweir.sources.storage import Storage
 from netweir.sources.tables import Table
 from netweir.streaming.runner import StreamRun, append_to_folder
 
@@ -21,8 +23,9 @@ def start_archive(messages: DataFrame, archive: MessageLog, run: StreamRun) -> S
 def checkpoint_history(spark: SparkSession, checkpoint: str, stream_name: str) -> DataFrame:
     """The rows of `stream_offsets` for a stream that reads from Kafka.
 
-    A checkpoint records only where each batch ends. The start is the end of the batch before, so
-    the oldest batch that is still recorded for a partition gives no row.
+    A checkpoint records only where each batch ends. The start is the end of the batch before, or
+    for the first batch the position that the source noted. A partition that was added later starts at 0.
+    Only where Spark has purged the batch before is the start unknown; that batch gets an empty range.
     """
 
     def entries(log: str) -> DataFrame:
@@ -35,17 +38,23 @@ def checkpoint_history(spark: SparkSession, checkpoint: str, stream_name: str) -
 
     # An entry has a line each for its version, the batch's settings and the source's offsets.
     planned_ms = F.get_json_object(F.get("lines", 1), "$.batchTimestampMs").cast("long")
-    topics = F.explode(F.from_json(F.get("lines", 2), "MAP<STRING, MAP<STRING, BIGINT>>")).alias("topic", "partitions")
+    planned_at = from_micros(planned_ms * MILLISECOND).alias("planned_at")
+    batches = entries("offsets").select("batch_id", planned_at, F.get("lines", 2).alias("offsets"))
+    if Storage(spark).exists(f"{checkpoint}/sources/0/0"):
+        batches = batches.union(entries("sources/0/0").select(F.lit(-1), F.lit(None), F.get("lines", 1)))
+    topics = F.explode(F.from_json("offsets", "MAP<STRING, MAP<STRING, BIGINT>>")).alias("topic", "partitions")
     ends = (
-        entries("offsets")
-        .select("batch_id", from_micros(planned_ms * MILLISECOND).alias("planned_at"), topics)
+        batches.select("batch_id", "planned_at", topics)
         .select("*", F.explode("partitions").alias("number", "end_offset"))
         .withColumn("msg_partition", F.col("number").cast("int"))
     )
     starts = ends.selectExpr("batch_id + 1 AS batch_id", *PARTITION_KEY, "end_offset AS start_offset")
     commits = entries("commits").selectExpr("batch_id", "written_at AS committed_at")
     return (
-        ends.join(starts, ["batch_id", *PARTITION_KEY])
+        ends.where("batch_id >= 0")
+        .join(starts, ["batch_id", *PARTITION_KEY], "left")
+        .join(batches.selectExpr("batch_id + 1 AS batch_id", "0L AS if_added"), "batch_id", "left")
+        .withColumn("start_offset", F.coalesce("start_offset", "if_added", "end_offset"))
         .join(commits, "batch_id", "left")
         .withColumn("stream_name", F.lit(stream_name))
         .select("stream_name", "batch_id", *PARTITION_KEY, "start_offset", "end_offset", "planned_at", "committed_at")
@@ -53,16 +62,18 @@ def checkpoint_history(spark: SparkSession, checkpoint: str, stream_name: str) -
 
 
 def table_files(spark: SparkSession, table: Table) -> DataFrame:
-    """The rows of `data_files` for a table of plain files. A file without rows is not listed."""
-    day = F.col("flow_day") if "flow_day" in table.partition_by else F.lit(None).cast("date")
+    """The rows of `data_files` for a table of plain files, those without rows included."""
+    counts = table.read(spark).groupBy("_metadata.file_path").count().withColumn("path", plain_path(F.col("file_path")))
     return (
-        table.read(spark)
-        .groupBy("_metadata.file_path", day.alias("flow_day"))
-        .agg(
-            F.max("_metadata.file_size").alias("size_bytes"),
-            F.count("*").alias("record_count"),
-            in_utc(F.max("_metadata.file_modification_time")).alias("written_at"),
+        FileSet.committed(spark, table)
+        .files.join(counts, "path", "left")
+        .select(
+            F.col("path").alias("file_path"),
+            F.lit(f"{table.database}.{table.name}").alias("table_name"),
+            F.regexp_extract("partition", "flow_day=([^/]*)", 1).try_cast("date").alias("flow_day"),
+            F.lit(table.file_format).alias("file_format"),
+            F.col("length").alias("size_bytes"),
+            F.zeroifnull("count").alias("record_count"),
+            in_utc("modificationTime").alias("written_at"),
         )
-        .withColumns({"table_name": F.lit(f"{table.database}.{table.name}"), "file_format": F.lit(table.file_format)})
-        .select("file_path", "table_name", "flow_day", "file_format", "size_bytes", "record_count", "written_at")
     )

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.functions.avro import varint_size, zigzag
-from netweir.functions.numbers import floor_to, quotient, total
-from netweir.functions.times import SECOND, to_micros, with_time_partitions
+from netweir.functions.numbers import floor_to, quotient, quotient_up, total
+from netweir.functions.times import DAY, SECOND, to_micros, with_time_partitions
 from netweir.monitoring.consumers import committed
 from netweir.operators.payload import decode_messages
-from netweir.plans.running import max_before, number_chunk, with_running
-from netweir.schema import FLOW_FIELDS, FLOW_SCHEMA, PARTITION_KEY, wire_layout
+from netweir.plans.running import max_before, number_chunk, sum_before, with_range_chunks, with_running
+from netweir.plans.stored import Lookup, Stored, scratch_folder
+from netweir.schema import FLOW_FIELDS, FLOW_SCHEMA, MESSAGE_KEY, PARTITION_KEY, POSITION, wire_layout
 from netweir.sources.datasets import load
+from netweir.sources.kafka import SENDER_SETTINGS, TASK_MESSAGES
+from netweir.sources.log_publisher import topic_folders
+from netweir.sources.topics import MAX_BATCH_MESSAGES
 
-# The codecs that a Kafka sender offers, and about as many flow messages as fill its batch of 256 KiB.
-CODECS = ("snappy", "lz4", "zstd", "gzip")
-SENDER_BATCH_MESSAGES = 1600
+# The codecs that a Kafka sender offers, with their names in Spark's Parquet writer.
+CODECS = {"snappy": "snappy", "lz4": "lz4_raw", "zstd": "zstd", "gzip": "gzip"}
+SENDER_BATCH_BYTES = int(SENDER_SETTINGS["kafka.batch.size"])
 
 TRIGGER_SECONDS = (10, 60, 300, 900, 3600)
 
@@ -50,50 +52,69 @@ def bytes_per_field(messages: DataFrame) -> DataFrame:
     )
 
 
-def compression_per_codec(
-    messages: DataFrame, codecs: Sequence[str] = CODECS, batch_messages: int = SENDER_BATCH_MESSAGES
-) -> DataFrame:
-    """Per topic and codec: the size of the values if each run of `batch_messages` offsets is compressed on its own."""
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = pc.binary_join(batch["values"], pa.scalar(b""))
-            known = {"topic": batch["topic"], "raw": pc.binary_length(payloads).cast(pa.int64())}
-            for name in codecs:
-                # Arrow's own level for gzip is the slowest, which no sender would use.
-                codec = pa.Codec(name, 6 if name == "gzip" else None)
-                packed = [codec.compress(payload.as_buffer()).size for payload in payloads]
-                yield pa.record_batch(known | {"codec": [name] * len(packed), "packed": packed})
-
-    in_order = F.sort_array(F.collect_list(F.struct("msg_offset", "msg_value")))
-    return (
-        messages.where(F.col("msg_value").isNotNull())
-        .groupBy(*PARTITION_KEY, quotient("msg_offset", batch_messages))
-        .agg(in_order["msg_value"].alias("values"))
-        .select("topic", "values")
-        .mapInArrow(compress, "topic STRING, raw BIGINT, codec STRING, packed BIGINT")
-        .groupBy("topic", "codec")
-        .agg(F.count("*").alias("batches"), F.sum("raw").alias("value_bytes"), F.sum("packed").alias("wire_bytes"))
-        .withColumn("ratio", F.try_divide("value_bytes", "wire_bytes"))
-    )
+def compression_per_codec(messages: DataFrame, batch_bytes: int = SENDER_BATCH_BYTES) -> DataFrame:
+    """Per topic and codec: the size of the values if every `batch_bytes` of them are compressed on their own.
 
-
-def files_per_interval(messages: DataFrame, intervals: Sequence[int] = TRIGGER_SECONDS) -> DataFrame:
+    Spark's Parquet writer does that, without a shuffle: a page of plain values, each behind its length,
+    is compressed like a sender's batch. The sizes come from listing what it wrote.
+    """
+    pages = {
+        "parquet.page.size": batch_bytes,
+        "parquet.enable.dictionary": False,
+        "parquet.column.statistics.enabled": False,
+        "parquet.size.statistics.enabled": False,
+    }
+    sent = messages.where(F.col("msg_value").isNotNull()).withColumn("folder", topic_folders())
+    in_turn = sent.sortWithinPartitions("folder", *POSITION).select("folder", "msg_value")
+    raw = sent.groupBy("topic", "folder").agg(F.sum(F.length("msg_value")).alias("value_bytes"))
+    with scratch_folder(messages.sparkSession) as folder:
+        for codec, name in CODECS.items():
+            in_turn.write.options(**pages, compression=name).partitionBy("folder").parquet(f"{folder}/codec={codec}")
+        files = messages.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        named = [F.regexp_extract("path", f"/{name}=([^/]+)/", 1).alias(name) for name in ("codec", "folder")]
+        packed = files.groupBy(*named).agg(F.sum("length").alias("wire_bytes"))
+        batches, ratio = quotient_up("value_bytes", batch_bytes), F.col("value_bytes") / F.col("wire_bytes")
+        figures = ["topic", "codec", batches.alias("batches"), "value_bytes", "wire_bytes", ratio.alias("ratio")]
+        return Stored(raw.join(packed, "folder").select(figures)).rows
+
+
+def files_per_interval(
+    messages: DataFrame,
+    intervals: Sequence[int] = TRIGGER_SECONDS,
+    max_messages: int = MAX_BATCH_MESSAGES,
+    task_messages: int = TASK_MESSAGES,
+) -> DataFrame:
     """Per topic and trigger interval: the batches, and the files that they leave under each table layout.
 
-    A batch has a task per topic partition, and a task writes a file to each table partition that it meets.
+    Each trigger takes the oldest `max_messages` that wait. A batch has a task per `task_messages` of a
+    topic partition, and a task writes a file to each table partition that it meets.
     """
-    records = decode_messages(messages, [*PARTITION_KEY, "msg_timestamp"], ["timestamp_end"])
-    file_key = [*PARTITION_KEY, "flow_day", "flow_hour"]
-    slot = floor_to(to_micros("msg_timestamp"), math.gcd(*intervals) * SECOND).alias("slot")
-    slots = with_time_partitions(records, file_key).groupBy(*file_key, slot).agg(F.count("*").alias("messages"))
-    batch = F.col("slot") - F.pmod("slot", F.col("interval_seconds").cast("long") * SECOND)
-    figures = slots.withColumn("interval_seconds", F.explode(F.lit(list(intervals)))).withColumn("batch", batch)
+    records = decode_messages(messages, [*MESSAGE_KEY, "msg_timestamp"], ["timestamp_end"])
+    order, one = ["msg_timestamp", *POSITION], sum_before(F.lit(1))
+    dated = Stored(with_time_partitions(records, ["flow_day", "flow_hour"]).drop("timestamp_end")).rows
+    queued = with_running(with_range_chunks(dated, ["topic", *order]), ["topic"], order, "chunk", place=one)
+    slot = floor_to(to_micros("msg_timestamp"), math.gcd(*intervals) * SECOND)
+    placed = Stored(with_running(queued, PARTITION_KEY, order, "chunk", own_place=one).withColumn("slot", slot)).rows
+
+    # `unused` is the room that earlier triggers left empty. With the messages ahead, it tells a message's trigger.
+    slots = placed.groupBy("topic", "slot").agg(F.min("place").alias("ahead"))
+    slots = slots.withColumn("interval_seconds", F.explode(F.lit(list(intervals))))
+    trigger = quotient(floor_to("slot", period := F.col("interval_seconds").cast("long") * SECOND), period)
+    room, stream = trigger * max_messages - F.col("ahead"), ["topic", "interval_seconds"]
+    slots = with_running(slots, stream, ["slot"], floor_to("slot", DAY), unused=max_before(room))
+    slots = Lookup(slots.select(*stream, "slot", F.greatest("unused", room).alias("unused")))
+    batch = floor_to(F.col("unused") + F.col("place"), max_messages)
+    batched = slots.join_spread(placed, ["topic", "slot"]).withColumn("batch", batch)
+
+    levels = [*stream, "batch", "msg_partition"]
+    firsts = Lookup(batched.groupBy(levels).agg(F.min("own_place").alias("first")))
+    task = F.struct("msg_partition", quotient(F.col("own_place") - F.col("first"), task_messages))
+    figures = firsts.join_spread(batched, levels).withColumn("task", task)
 
     # Each level counts the groups of the one before, and carries the other figures up.
-    levels = ["topic", "interval_seconds", "batch", "msg_partition", "flow_day", "flow_hour"]
+    levels = [*stream, "batch", "task", "flow_day", "flow_hour"]
     carried = [F.sum("messages").alias("messages")]
-    figures = figures.groupBy(*levels).agg(*carried)
+    figures = figures.groupBy(*levels).agg(F.count("*").alias("messages"))
     for name in ("hourly_files", "daily_files", "unpartitioned_files", "batches"):
         levels.pop()
         figures = figures.groupBy(*levels).agg(F.count("*").alias(name), *carried)

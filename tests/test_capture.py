@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from netweir.cli import main
-from netweir.monitoring.capture import start_archive
+from netweir.monitoring.capture import start_archive, table_files
 from netweir.sources.datasets import dataset_path, load
 from netweir.sources.message_log import topic_archive
+from netweir.sources.storage import Storage
 from netweir.streaming.ingest import ingest_flow_topic
 from tests.builders import flow, forget_last_commit, message, stored_files, values
 from tests.compare import as_rows, bag
@@ -57,11 +58,15 @@ def test_a_checkpoint_gives_each_batch_its_ranges(spark, workspace):
     stream.processAllAvailable()
     stream.stop()
     forget_last_commit(checkpoint)
+    # Kafka's connector notes its first position like this.
+    Storage(spark).write_text(f"{checkpoint}/sources/0/0", '\0v1\n{"flows":{"0":0,"1":4}}')
 
     output = dataset_path(workspace.root, "stream_offsets")
     main(f"history --checkpoint {checkpoint} --stream lake --output {output}".split())
     history = load(spark, workspace.root, "stream_offsets")
     assert sorted(as_rows(history.selectExpr(*history.columns[:6], "committed_at >= planned_at"))) == [
+        ("lake", 0, "flows", 0, 0, 1, True),
+        ("lake", 0, "flows", 1, 4, 10, True),
         ("lake", 1, "flows", 0, 1, 2, True),
         ("lake", 1, "flows", 1, 10, 20, True),
         ("lake", 2, "flows", 0, 2, 3, None),
@@ -80,3 +85,10 @@ def test_a_table_lists_its_files(spark, workspace):
         (date(2025, 3, 9), "parquet", dated, 2),
         (None, "parquet", undated, 3),
     ]
+
+
+def test_a_file_without_rows_is_listed_too(spark, workspace):
+    table = workspace.table("numbers")
+    for count in (0, 3):
+        table.append(spark.range(0, count, 1, 1))
+    assert bag(table_files(spark, table).select("record_count")) == {(0,): 1, (3,): 1}

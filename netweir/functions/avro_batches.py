@@ -71,6 +71,13 @@ class _Cursors:
         except pa.ArrowInvalid:
             return self._without_bad_utf8(texts)
 
+    def fields(self, layout: Sequence[tuple[str, str]]) -> dict[str, pa.Array]:
+        names = [name for name, _ in layout]
+        fields = [self.strings() if kind == "string" else pa.array(self.longs()) for _, kind in layout]
+        if names and (unread := self.damage != _SOUND).any():
+            fields = pa.StructArray.from_arrays(fields, names, mask=pa.array(unread)).flatten()
+        return dict(zip(names, fields))
+
     def _without_bad_utf8(self, texts: pa.Array) -> pa.Array:
         suspects = pc.indices_nonzero(pc.invert(pc.string_is_ascii(texts.view(pa.large_string()))))
         invalid = [raw.decode(errors="ignore").encode() != raw for raw in texts.take(suspects).to_pylist()]
@@ -78,21 +85,19 @@ class _Cursors:
         return pc.if_else(self.damage == _SOUND, texts, None).cast(pa.string())
 
 
-def read_datums(values: pa.Array, layout: Sequence[tuple[str, str]]) -> dict[str, pa.Array]:
+def read_datums(
+    values: pa.Array, layout: Sequence[tuple[str, str]], optional: Sequence[tuple[str, str]] = ()
+) -> dict[str, pa.Array]:
     """Decode a batch of values into a column per field of `layout`, and `damage`.
 
     The fields of a null or damaged value are null. `damage` is one of `DAMAGE_REASONS`, and null
-    for a value that is sound or null. Bytes after the last field are ignored.
+    for a value that is sound or null. The `optional` fields follow, and are all null unless all can be
+    read. Bytes after the last field are ignored.
     """
     cursors = _Cursors(values)
-    names = [name for name, _ in layout]
-    fields = [cursors.strings() if kind == "string" else pa.array(cursors.longs()) for _, kind in layout]
-
-    unread = cursors.damage != _SOUND
-    if unread.any():
-        fields = pa.StructArray.from_arrays(fields, names, mask=pa.array(unread)).flatten()
-    cursors.damage[values.is_null().to_numpy(zero_copy_only=False)] = _SOUND
-    return dict(zip(names, fields), damage=pa.array(DAMAGE_REASONS, pa.string()).take(cursors.damage))
+    required = cursors.fields(layout)
+    damage = np.where(values.is_null().to_numpy(zero_copy_only=False), _SOUND, cursors.damage)
+    return {**required, **cursors.fields(optional), "damage": pa.array(DAMAGE_REASONS, pa.string()).take(damage)}
 
 
 def refuse_damage(damage: pa.Array, origin: Sequence[pa.Array]) -> None:

@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from netweir.graph import components, rank, reach
-from netweir.maintenance import file_listing, landing, layout, retention
+from netweir.maintenance import changes, file_listing, landing, layout, retention, snapshots
 from netweir.models import clusters, flow_shapes, load_forecast, threat_scores
 from netweir.monitoring import consumers, sizing, topics
-from netweir.operators import address_plan, drafts, generate, payload, publish, quality, repair, sampling
+from netweir.operators import address_plan, drafts, generate, payload, pseudonyms, publish, quality, repair, sampling
 from netweir.streaming import (
+    evolution,
     fleet,
     floods,
     heavy_hitters,
@@ -21,6 +22,7 @@ from netweir.streaming import (
     merge,
     minute_traffic,
     quarantine,
+    refinement,
     relay,
     replays,
     replies,
@@ -41,6 +43,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         ingest.fanout_partitioned_ingest,
         fleet.ingest_stop_on_damage,
         quarantine.ingest_with_quarantine,
+        evolution.evolve_flow_schema,
         merge.merge_new_flows,
         relay.repartition_topic,
     ),
@@ -63,6 +66,10 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         file_listing.compaction_plan,
         file_listing.small_file_report,
         retention.expire_old_days,
+        changes.merge_on_read_changes,
+        snapshots.snapshot_expiry_plan,
+        snapshots.manifest_rewrite_plan,
+        snapshots.orphan_file_audit,
         sampling.sample_flows_by_size,
     ),
     "Quality and repair": (
@@ -72,6 +79,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         quality.reconcile_topic_with_table,
         repair.backfill_skipped_offsets,
         repair.redrive_framed_messages,
+        pseudonyms.pseudonymize_flow_export,
     ),
     "Monitoring": (
         topics.topic_throughput,
@@ -98,6 +106,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         replies.stream_reply_match,
         heavy_hitters.stream_heavy_hitters,
         inventory.upsert_host_inventory,
+        refinement.refine_landed_stream,
     ),
     "Traffic": (
         volumes.protocol_totals,

@@ -21,6 +21,9 @@ from netweir.workspace import Workspace
 # The batch reader is sent along with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(avro_batches)
 
+# Set this to true on a cluster that has Spark's Avro module, and all jobs that refuse damage decode in the JVM.
+AVRO_MODULE_SETTING = "spark.netweir.avroModule"
+
 NULL_FIELD = "a message can't carry a null in field"
 
 
@@ -64,7 +67,10 @@ def decode_messages(
     A null value gives null fields. Every field is checked, wanted or not, and a damaged value is an
     error that says where it lies.
     """
-    return _decode(messages, keep, fields, schema, "msg_value", strict=True)
+    if messages.sparkSession.conf.get(AVRO_MODULE_SETTING, "false").lower() == "true":
+        records = decode_with_avro_module(messages, keep, schema)
+        return records if fields is None else records.select(*keep, *fields)
+    return _decode(messages, keep, fields, schema, "msg_value", StructType(), strict=True)
 
 
 def try_decode_messages(
@@ -73,24 +79,34 @@ def try_decode_messages(
     fields: Sequence[str] | None = None,
     schema: StructType = FLOW_SCHEMA,
     value: str = "msg_value",
+    optional: StructType | None = None,
 ) -> DataFrame:
-    """Like `decode_messages`, but a damaged value gives null fields and a reason in the column `damage`."""
-    return _decode(messages, keep, fields, schema, value, strict=False)
+    """Like `decode_messages`, but a damaged value gives null fields and a reason in the column `damage`.
+
+    `optional` are fields that only newer senders put after the others. They are null unless all can be read.
+    """
+    return _decode(messages, keep, fields, schema, value, optional or StructType(), strict=False)
 
 
 def _decode(
-    messages: DataFrame, keep: Sequence[str], fields: Sequence[str] | None, schema: StructType, value: str, strict: bool
+    messages: DataFrame,
+    keep: Sequence[str],
+    fields: Sequence[str] | None,
+    schema: StructType,
+    value: str,
+    optional: StructType,
+    strict: bool,
 ) -> DataFrame:
-    layout = wire_layout(schema)
+    layouts = wire_layout(schema), wire_layout(optional)
     origin = [name for name in MESSAGE_KEY if strict and name in messages.columns]
     decoded = schema if fields is None else [schema[name] for name in fields]
     verdict = [] if strict else [StructField("damage", StringType())]
-    result = StructType([*(messages.schema[name] for name in keep), *decoded, *verdict]).toNullable()
+    result = StructType([*(messages.schema[name] for name in keep), *decoded, *optional, *verdict]).toNullable()
     names = result.fieldNames()
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = avro_batches.read_datums(batch[value], layout) | {name: batch[name] for name in keep}
+            columns = avro_batches.read_datums(batch[value], *layouts) | {name: batch[name] for name in keep}
             if strict:
                 avro_batches.refuse_damage(columns["damage"], [batch[name] for name in origin])
             yield pa.record_batch([columns[name] for name in names], names)
@@ -100,7 +116,7 @@ def _decode(
 
 def is_damage_error(error: Exception) -> bool:
     """Whether a job failed because `decode_messages` met a damaged value."""
-    return f"{avro_batches.DamagedMessage.__name__}: " in str(error)
+    return any(sign in str(error) for sign in (f"{avro_batches.DamagedMessage.__name__}: ", "MALFORMED_AVRO_MESSAGE"))
 
 
 def decode_with_avro_module(

@@ -34,12 +34,12 @@ def _typed(records: str) -> str:
         FROM {records}"""
 
 
-def _decoded(messages: str) -> str:
+def _decoded(messages: str, layout: list[tuple[str, str]] = _LAYOUT) -> str:
     """Bites one field after another off the value's hex digits. A damaged value never gets to the last."""
-    text_places = ", ".join(str(place) for place, (_, kind) in enumerate(_LAYOUT) if kind == "string")
+    text_places = ", ".join(str(place) for place, (_, kind) in enumerate(layout) if kind == "string")
     fields = ", ".join(
         f"fields[{place}]::{'VARCHAR' if kind == 'string' else 'BIGINT'} AS {name}"
-        for place, (name, kind) in enumerate(_LAYOUT, 1)
+        for place, (name, kind) in enumerate(layout, 1)
     )
     return f"""
         WITH RECURSIVE reading(topic, msg_partition, msg_offset, rest, fields) AS (
@@ -62,14 +62,14 @@ def _decoded(messages: str) -> str:
                         FOR i IN range(length(varint) // 2)
                     ]) AS zigzag
                     FROM (SELECT *, regexp_extract(rest, '^([89A-F].){{0,9}}[0-7].') AS varint FROM reading)
-                    WHERE len(fields) < {len(_LAYOUT)}
+                    WHERE len(fields) < {len(layout)}
                 )
             )
             WHERE zigzag < 1::HUGEINT << 64 AND field IS NOT NULL
         )
         SELECT m.*, m.msg_value IS NOT NULL AND fields IS NULL AS damaged, {fields}
         FROM {messages} m
-        LEFT JOIN (FROM reading WHERE len(fields) = {len(_LAYOUT)}) USING (topic, msg_partition, msg_offset)"""
+        LEFT JOIN (FROM reading WHERE len(fields) = {len(layout)}) USING (topic, msg_partition, msg_offset)"""
 
 
 def _varint(number: str) -> str:
@@ -100,6 +100,7 @@ VIEWS = {
         FROM decoded_topics
         WHERE msg_value IS NOT NULL""",
     "decoded_edge": _decoded("edge_messages"),
+    "extended_edge": _decoded("edge_messages", [*_LAYOUT, ("interface_name", "string"), ("vlan_id", "long")]),
     "framed_edge": """
         SELECT topic, msg_partition, msg_offset, unhex(substr(hex(msg_value), 11)) AS msg_value,
             try_cast('0x' || substr(hex(msg_value), 3, 8) AS BIGINT) AS schema_id
@@ -120,4 +121,16 @@ VIEWS = {
         FROM host_labels
         WHERE malicious IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY host ORDER BY labelled_at DESC, label_id DESC) = 1""",
+    "ordered_snapshots": """
+        SELECT *,
+            row_number() OVER (PARTITION BY table_name ORDER BY committed_at, snapshot_id) AS place,
+            place = count(*) OVER (PARTITION BY table_name) AS is_current
+        FROM table_snapshots""",
+    "used_files": """
+        SELECT user_.*, file_path, author.snapshot_id AS added_by
+        FROM snapshot_files entry
+        JOIN ordered_snapshots author USING (snapshot_id)
+        JOIN ordered_snapshots user_ ON user_.table_name = author.table_name AND user_.place >= author.place
+        QUALIFY row_number() OVER (PARTITION BY user_.snapshot_id, file_path ORDER BY author.place DESC) = 1
+            AND entry.added""",
 }

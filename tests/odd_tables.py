@@ -74,8 +74,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "flow_drafts": _drafts(random, gappy + [NULL_RECORD]),
         "address_blocks": [(place * 30_000 - 50_000, *block) for place, block in enumerate(_BLOCKS)],
         "producer_runs": _runs(),
-        "data_files": _files(random),
+        "data_files": (files := _files(random)),
         "host_labels": _labels(random),
+        **_commits(random, files),
     }
 
 
@@ -213,6 +214,16 @@ def _files(random: Random) -> list[tuple]:
     ]
 
 
+def _commits(random: Random, files: list[tuple]) -> dict[str, list[tuple]]:
+    times = [datetime(2025, 3, day) for day in (3, 4, 4, 5, 8)]
+    tables = {"flows": times, "Flows": times[:4], "stopped": times[:2]}
+    ids = random.sample(range(100), 30)
+    snapshots = [(number, name, random.choice(tables[name]), None) for number, name in zip(ids, [*tables] * 9)]
+    paths = [*(file[0] for file in files[:50]), *(f"lost/{number}" for number in range(9))]
+    entries = {(random.choice(ids), random.choice(paths)): random.random() < 0.4 for _ in range(330)}
+    return {"table_snapshots": snapshots, "snapshot_files": [(*key, added) for key, added in entries.items()]}
+
+
 def _labels(random: Random) -> list[tuple]:
     judged = [(random.choice(HOSTS), random.choice([True, False, False, None]), NOON) for _ in range(20)]
     settled = [("10.0.0.9", True, after(days=2)), ("10.0.0.9", None, after(days=3)), ("no such host", True, NOON)]

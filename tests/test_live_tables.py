@@ -7,11 +7,14 @@ from collections.abc import Callable
 from functools import reduce
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netweir.functions.times import flow_day
 from netweir.schema import MESSAGE_FIELDS, MESSAGE_KEY, POSITION
 from netweir.sources.datasets import load
+from netweir.sources.topics import EARLIEST
 from netweir.sql import statement
 from netweir.streaming import (
     floods,
@@ -21,11 +24,13 @@ from netweir.streaming import (
     merge,
     minute_traffic,
     quarantine,
+    refinement,
     replays,
     replies,
     sessions,
 )
-from tests.builders import after, flow, forget_last_commit, message
+from netweir.streaming.ingest import Ingest
+from tests.builders import after, flow, forget_last_commit, frame, message, stored_files
 from tests.compare import as_rows, assert_matches_sql, assert_same_table, query, run_sql
 from tests.odd_tables import odd_tables
 
@@ -96,11 +101,50 @@ def test_inventory(spark, odd_dir, workspace, feed, assert_result_of):
 def test_merging_inserts_once_even_if_the_whole_topic_comes_again(
     spark, odd_dir, arrivals, workspace, feed, assert_result_of
 ):
-    table = workspace.table("flows")
-    table.append(load(spark, odd_dir, "flow_records").withColumn("inserted", F.lit(False)))
+    table = workspace.table("flows", partition_by=("flow_day",))
+    table.append(load(spark, odd_dir, "flow_records").withColumns({"inserted": F.lit(False), "flow_day": flow_day()}))
     feed(merge.start_merge, table)
     merge.start_merge(arrivals.log.stream(spark, "flows"), table, workspace.catch_up("again")).awaitTermination()
-    assert_result_of(merge.merge_new_flows, table.read(spark))
+    assert_result_of(merge.merge_new_flows, table.read(spark).drop("flow_day"))
+
+
+def test_a_merge_reads_only_its_own_day_and_the_null_day(spark, workspace, feed):
+    table = workspace.table("flows", partition_by=("flow_day",))
+    stored = frame(spark, "flow_records", [flow(), flow(after(days=-1)), flow(timestamp_end="0 o'clock")])
+    table.append(stored.withColumns({"inserted": F.lit(False), "flow_day": flow_day()}))
+    for path in stored_files(f"{table.location(spark)}/flow_day=2025-03-08"):
+        path.write_text("spoiled on purpose")
+    sent = [flow(), flow(bytes=1), *(flow(timestamp_end=f"{number} o'clock") for number in range(100))]
+    feed(merge.start_merge, table, batches=[[message(record, offset) for offset, record in enumerate(sent)]])
+    assert table.read(spark).where("inserted AND NOT flow_day <=> DATE '2025-03-08'").count() == 100
+
+
+def test_refinement_follows_the_raw_table_through_restarts_and_a_crash(
+    spark, arrivals, workspace, assert_result_of, monkeypatch
+):
+    raw, rejected = workspace.table("raw"), workspace.table("rejected")
+    clean = workspace.table("clean", partition_by=("flow_day",))
+    summary = refinement.summary_table(spark, workspace.path("summary"))
+
+    def refine() -> None:
+        refinement.start_refinement(raw, clean, rejected, summary, workspace.catch_up("refine")).awaitTermination()
+
+    first, second, third = thirds(odd_tables()["topic_messages"])
+    for batch in (first, second + third):
+        arrivals.deliver(batch)
+        Ingest(arrivals.log, "flows", raw, workspace.catch_up(), EARLIEST).run_to_end(spark)
+        if batch is not first:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(summary, "apply", None)
+                refine()
+        refine()
+    assert_result_of(refinement.refine_landed_stream, summary.read())
+    totals = summary.read().agg(F.sum("clean_rows"), F.sum("rejected_rows")).first()
+    assert (clean.read(spark).count(), rejected.read(spark).count()) == totals
+
+
+def test_an_unordered_archive_is_split_by_lateness_over_several_batches(spark, odd_dir, assert_result_of):
+    assert_result_of(late_split.stream_late_split, late_split.stream_late_split(spark, odd_dir, max_messages=200))
 
 
 def test_high_marks_survive_restarts(spark, workspace, feed, assert_result_of):

@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netweir.functions.avro_batches import read_datums
 from netweir.operators.payload import (
+    AVRO_MODULE_SETTING,
     NULL_FIELD,
     decode_messages,
     encode_or_reject,
@@ -18,6 +20,7 @@ from netweir.operators.payload import (
     try_decode_messages,
 )
 from netweir.schema import FLOW_FIELDS, FLOW_SCHEMA, avro_schema, wire_layout
+from netweir.session import scoped_settings
 from tests.builders import NULL_RECORD, avro_long, datum, flow, frame, message, values
 from tests.compare import as_rows
 
@@ -143,3 +146,10 @@ def test_mangled_values_decode_as_they_would_alone(edits):
 def test_a_slice_of_a_batch_decodes():
     batch = pa.array([datum(flow(bytes=size)) for size in range(5)]).slice(2, 2)
     assert read_datums(batch, LAYOUT)["bytes"].to_pylist() == [2, 3]
+
+
+def test_one_setting_sends_all_strict_decoding_to_the_avro_module(spark, monkeypatch):
+    monkeypatch.setattr("netweir.operators.payload.from_avro", lambda *arguments: F.struct(F.lit(7).alias("bytes")))
+    messages = frame(spark, "topic_messages", [message(flow(), 3)])
+    with scoped_settings(spark, {AVRO_MODULE_SETTING: True}):
+        assert as_rows(decode_messages(messages, ["msg_offset"], ["bytes"])) == [(3, 7)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweir.llm.corpus import elect, keep_rows, read_table, row_key, whole_text
-from netweir.plans.stored import Scratch, Stored
+from netweir.plans.stored import LargeLookup, Lookup, Scratch, Stored
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 FIRST_DIGIT_BYTES = 128
@@ -28,7 +28,7 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), WHITE_SPACE, text)
 
 
-def _split_by_digit(undecided: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _split_by_digit(undecided: DataFrame, width: int, lookup: type[Lookup], scratch: Scratch) -> DataFrame:
     """One pass. `part` becomes null for a row that is alone, and `rest` for every row that is decided."""
     split = undecided.select(
         "row",
@@ -38,7 +38,7 @@ def _split_by_digit(undecided: DataFrame, width: int, scratch: Scratch) -> DataF
         F.substr("rest", F.lit(width + 1)).alias("rest"),
     )
     shared = split.groupBy(*_BUCKET).count().where("count > 1")
-    buckets = scratch.lookup(shared.select(*_BUCKET, F.monotonically_increasing_id().alias("bucket")))
+    buckets = scratch.adopt(lookup(shared.select(*_BUCKET, F.monotonically_increasing_id().alias("bucket"))))
     goes_on = F.col("bucket").isNotNull() & ~F.col("ended")
     placed = buckets.join_spread(split, _BUCKET, "left")
     return scratch.store(placed.select("row", F.col("bucket").alias("part"), F.when(goes_on, placed.rest).alias("rest")))
@@ -49,7 +49,8 @@ def _partition(rows: DataFrame, width: int) -> DataFrame:
     undecided, decided = rows.withColumn("part", F.lit(0).cast("long")), []
     with Scratch() as scratch:
         while not decided or not undecided.isEmpty():
-            placed = _split_by_digit(undecided, width, scratch)
+            # After the first pass, the digits are a good part of all the text that is left.
+            placed = _split_by_digit(undecided, width, LargeLookup if decided else Lookup, scratch)
             group = F.when(F.col("part").isNotNull(), F.struct(F.lit(len(decided)).alias("depth"), "part"))
             decided.append(placed.where("rest IS NULL").select("row.*", group.alias("group")))
             undecided, width = placed.where("rest IS NOT NULL"), min(width * _DIGIT_GROWTH, _LONGEST_DIGIT)

@@ -101,12 +101,15 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from netweir.llm.shipping import ship_package
+
 SLICE_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 
@@ -43,10 +45,19 @@ def computed(compute: Callable[..., Mapping[str, ArrayLike]], fields: str, *sour
         parts = [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results]
         return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
 
+    ship_package(SparkSession.active())
     result = F.arrow_udf(compute_batch, schema)(*sources)
     return {name: result[name] for name in schema.fieldNames()}
 
 
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` with a function that needs this package on the executors."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(convert, schema)
+
+
 @lru_cache(maxsize=2)
 def per_worker[T](build: Callable[..., T], *arguments: bytes | str) -> T:
     """An object that a Python worker builds once and keeps, with its caches, from task to task."""

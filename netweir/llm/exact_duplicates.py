@@ -39,9 +39,9 @@ def _split_by_digit(undecided: DataFrame, width: int, lookup: type[Lookup], scra
     )
     shared = split.groupBy(*_BUCKET).count().where("count > 1")
     buckets = scratch.adopt(lookup(shared.select(*_BUCKET, F.monotonically_increasing_id().alias("bucket"))))
-    goes_on = F.col("bucket").isNotNull() & ~F.col("ended")
+    rest = F.when(F.col("bucket").isNotNull() & ~F.col("ended"), F.col("rest"))
     placed = buckets.join_spread(split, _BUCKET, "left")
-    return scratch.store(placed.select("row", F.col("bucket").alias("part"), F.when(goes_on, placed.rest).alias("rest")))
+    return scratch.store(placed.select("row", F.col("bucket").alias("part"), rest.alias("rest")))
 
 
 def _partition(rows: DataFrame, width: int) -> DataFrame:

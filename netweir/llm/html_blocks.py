@@ -72,7 +72,7 @@ class Element:
 @lru_cache(maxsize=4096)
 def _classify(tag: str, names: str, in_article: bool) -> tuple[str, bool]:
     spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
-    words = {word for name in spaced if not name.startswith(_DESCRIBING_PREFIXES) for word in re.findall("[a-z]+", name)}
+    words = set(re.findall("[a-z]+", " ".join(name for name in spaced if not name.startswith(_DESCRIBING_PREFIXES))))
     page_header = "header" in (tag, *words) and not in_article and not words & _ARTICLE_WORDS
     return ".".join([tag, *sorted(words)]), page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
 

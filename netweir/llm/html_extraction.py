@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from netweir.llm.batches import batches_of, computed, rows_of, slices
+from netweir.llm.batches import batches_of, computed, map_batches, rows_of, slices
 from netweir.llm.corpus import read_table, whole_text
 from netweir.llm.html_blocks import Block, read_blocks
 from netweir.llm.urls import url_host
@@ -64,10 +64,10 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each `host` with its `wrapper`, which `Term.from_bytes` reads. Pages without a host share none."""
     hosted = pages.select(url_host(whole_text("url")).alias("host"), whole_text("html").alias("html"))
-    parts = hosted.where("host != ''").mapInArrow(_merge_equal_shapes, from_arrow_schema(_PARTIAL))
+    parts = map_batches(hosted.where("host != ''"), _merge_equal_shapes, from_arrow_schema(_PARTIAL))
     for _ in ("by salt", "by host"):
         ordered = parts.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
-        parts = ordered.mapInArrow(_merge_parts, parts.schema)
+        parts = map_batches(ordered, _merge_parts, parts.schema)
     return parts.select("host", "wrapper")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from netweir.graph.components import component_leaders
-from netweir.llm.batches import SLICE_BYTES, computed, rows_of, slices
+from netweir.llm.batches import SLICE_BYTES, computed, map_batches, rows_of, slices
 from netweir.llm.corpus import elect, keep_rows, read_table, row_key, whole_text
 from netweir.llm.shingles import Commonness, Similarity, fold_bitmaps, overlap_bound
 from netweir.plans.stored import LargeLookup, Lookup, Scratch, Stored
@@ -46,7 +46,7 @@ def _find_common(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
             shingles, counts = np.unique(np.frombuffer(b"".join(different), np.int64), return_counts=True)
             yield pa.record_batch({"shingle": shingles[counts > 2], "texts": counts[counts > 2]})
 
-    seen = texts.select("text").mapInArrow(repeated, "shingle BIGINT, texts BIGINT").groupBy("shingle")
+    seen = map_batches(texts.select("text"), repeated, "shingle BIGINT, texts BIGINT").groupBy("shingle")
     levels = scratch.store(seen.agg(F.floor(4 * F.log2(F.sum("texts"))).alias("level")))
     floor, room = 0, _MOST_COMMON_SHINGLES
     for level, count in sorted(levels.groupBy("level").count().collect(), reverse=True):
@@ -139,7 +139,7 @@ class _TiledJoin:
     def _links(self, members: DataFrame, quick: bool) -> DataFrame:
         with Scratch() as scratch:
             cells = self._cells(self._open_tiles(members, quick, scratch), quick, scratch)
-            proposed = cells.mapInArrow(partial(_compare_cells, self._similarity, quick), "src BIGINT, dst BIGINT")
+            proposed = map_batches(cells, partial(_compare_cells, self._similarity, quick), "src BIGINT, dst BIGINT")
             return self._scratch.store(self._verified(scratch.store(proposed.distinct()), scratch))
 
     @staticmethod
@@ -186,13 +186,20 @@ class _TiledJoin:
             own_cells = F.array_distinct(F.array(own_column, F.pmod(draw, columns)))
             is_probe = is_target = F.lit(True)
         else:
+            # Every set is a target down one column. Those outside the ruling label also probe across one row.
             row_start = F.pmod(draw, rows) * columns
             down = F.sequence(own_column, rows * columns - 1, columns)
-            own_cells = F.when(ruling, down).otherwise(F.array_union(down, F.sequence(row_start, row_start + columns - 1)))
+            across = F.sequence(row_start, row_start + columns - 1)
+            own_cells = F.when(ruling, down).otherwise(F.array_union(down, across))
             is_probe, is_target = ~ruling & (cell - cell % columns == row_start), cell % columns == own_column
         spread = signed.withColumn("cell", F.explode(own_cells)).select(
             F.xxhash64("ruler", "part", "cell").alias("cell"),
-            *["node", "label", "n_shingles", is_probe.alias("probe"), is_target.alias("target"), ruling.alias("ruling")],
+            "node",
+            "label",
+            "n_shingles",
+            is_probe.alias("is_probe"),
+            is_target.alias("is_target"),
+            ruling.alias("is_ruling"),
             "bitmap",
         )
         return spread.repartition("cell").sortWithinPartitions("cell", "node")

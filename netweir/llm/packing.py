@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from netweir.llm.batches import WordCache, joined, per_worker, slices, split_words
+from netweir.llm.batches import WordCache, joined, map_batches, per_worker, slices, split_words
 from netweir.llm.corpus import read_table, tokenizer_file, whole_text
 from netweir.session import parallelism
 
@@ -194,7 +194,7 @@ def pack_documents(
     tasks = max(parallelism(docs.sparkSession), math.ceil(pools / _POOLS_PER_TASK))
     drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("draw", F.lit(pools)))
     pooled = drawn.repartition(tasks, "pool").sortWithinPartitions("pool", "draw", "doc_id")
-    return pooled.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return map_batches(pooled, pack, from_arrow_schema(_PIECES))
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:

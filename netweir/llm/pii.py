@@ -13,6 +13,7 @@ import math
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,11 +44,11 @@ def _candidates(text: Column, describe: Callable[[int, Column, Column, Column],
     """
 
     def proposed(number: int, text: Column) -> Column:
-        proposer = PROPOSERS[number]
+        proposer, context = PROPOSERS[number], F.lit(CONTEXT_CHARS)
 
         def described(matches: Column, gaps: Column, ends: Column) -> Column:
             def one(match: Column, place: Column) -> Column:
-                before, after = F.right(gaps[place], F.lit(CONTEXT_CHARS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARS))
+                before, after = F.right(gaps[place], context), F.left(gaps[place + 1], context)
                 traits = F.array(*[match.rlike(pattern).cast("int") for pattern in TRAITS.values()])
                 evidence = F.concat(proposer.votes(match, before, after), traits)
                 return describe(number, ends[place + 1] - F.length(match), ends[place + 1], evidence)
@@ -59,7 +60,7 @@ def _candidates(text: Column, describe: Callable[[int, Column, Column, Column],
             return let(running(steps, operator.add), lambda ends: described(matches, gaps, ends))
 
         def if_any(matches: Column) -> Column:
-            return F.when(F.size(matches) > 0, let(F.split(text, proposer.pattern), lambda gaps: located(matches, gaps)))
+            return F.when(F.size(matches) > 0, let(F.split(text, proposer.pattern), partial(located, matches)))
 
         return let(F.regexp_extract_all(text, F.lit(proposer.pattern), 0), if_any)
 
@@ -174,7 +175,9 @@ def masked(text: Column, spans: Column) -> Column:
 
     def rebuilt(spans: Column, characters: Column, covered: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            return F.when(end > start, F.array_join(F.transform(F.sequence(start, end - 1), lambda at: characters[at]), ""))
+            # `substr` would count code points from the start of the text for every span.
+            picked = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
+            return F.when(end > start, F.array_join(picked, ""))
 
         def up_to(span: Column, place: Column) -> Column:
             tag = F.when(span.start >= covered[place], F.concat(F.lit("<"), F.upper(span.kind), F.lit(">")))

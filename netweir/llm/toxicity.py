@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweir.llm.batches import Words, computed, slices
+from netweir.llm.batches import Words, computed, map_batches, slices
 from netweir.llm.boosting import Boosting, Forest, Isotonic
 from netweir.llm.corpus import known_labels, labelled_sample, read_table, training_rows, whole_text
 from netweir.plans.stored import Scratch
@@ -95,7 +95,8 @@ class Lexicon:
     @classmethod
     def pruned(cls, lifts: dict[str, float]) -> Lexicon:
         """Without the stems that owe their lift to one longer term, as `wor` would to `worthless`."""
-        idle = {term[:end] for term, lift in lifts.items() for end in _STEM_LENGTHS if term[end:] and lifts.get(term[:end], 1) <= lift}
+        stems = ((term[:end], lift) for term, lift in lifts.items() for end in _STEM_LENGTHS if end < len(term))
+        idle = {stem for stem, longer_lift in stems if lifts.get(stem, 1) <= longer_lift}
         kept = {term: lift for term, lift in lifts.items() if term not in idle and lift >= _LIFTS[0]}
         return cls(pa.array(list(kept), pa.string()), np.array(list(kept.values())))
 
@@ -154,7 +155,7 @@ def _learn_lexicons(labelled: DataFrame, toxic_share: float, size: int) -> list[
     """For each fold the lexicon of the other folds, and last that of all."""
     names = [f"cell{cell}" for cell in range(2 * _FOLDS)]
     cells = labelled.select("text", (2 * _fold() + F.col("label")).alias("cell"))
-    counted = cells.mapInArrow(_count_terms, ", ".join(["term STRING", *(f"{name} BIGINT" for name in names)]))
+    counted = map_batches(cells, _count_terms, ", ".join(["term STRING", *(f"{name} BIGINT" for name in names)]))
 
     def lift(left_out: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]

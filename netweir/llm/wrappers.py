@@ -68,7 +68,8 @@ class Term:
 
     def to_bytes(self) -> bytes:
         def plain(term: Term) -> list:
-            return [term.label, [*map(plain, term.parts)], term.optional, term.repeated, term.seen, term.chars, term.digest]
+            figures = term.optional, term.repeated, term.seen, term.chars, term.digest
+            return [term.label, list(map(plain, term.parts)), *figures]
 
         return zlib.compress(json.dumps(plain(self)).encode(), 1)
 
@@ -202,7 +203,9 @@ def bounded(wrapper: Term) -> Term:
 def apply(wrapper: Term, page: Term) -> None:
     """Match a page's expression against a wrapper, and give its terms what all the host's pages showed there."""
     page.repeated |= wrapper.repeated
-    page.seen, page.chars, page.digest = wrapper.seen, wrapper.chars, page.digest if page.digest == wrapper.digest else None
+    page.seen, page.chars = wrapper.seen, wrapper.chars
+    if page.digest != wrapper.digest:
+        page.digest = None
     if _labels(wrapper.parts) != _labels(page.parts):
         page.parts = _fold(page.parts, _bodies(wrapper.parts))
     for known, own in _align(wrapper.parts, page.parts) if page.parts else ():

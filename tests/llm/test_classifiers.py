@@ -122,7 +122,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "é#", "\n", "\r", " ", "\xa0", "\x1c"])).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "é#", *"\n\r \xa0\x1c"])).map("".join), max_size=5))
 def test_counts_are_those_of_a_plain_reading(texts):
     counts = text_counts(pa.array(texts, pa.string()))
     assert list(zip(*[counts[name].tolist() for name in COUNTS])) == list(map(plain_counts, texts))
@@ -144,7 +144,7 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, large_dir):
     docs, labels = read_table(spark, large_dir, "documents"), read_table(spark, large_dir, "labels")
     model = QualityModel.fit(docs, labels.where("doc_id % 2 = 0"))
     unseen = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
-    outcomes = Counter((good, kept) for good, kept, failed in as_rows(unseen["quality", "kept", "base_failed"]) if not failed)
+    outcomes = Counter(as_rows(unseen.where("NOT base_failed").select("quality", "kept")))
     assert outcomes[1, True] > 100 * outcomes[1, False] and outcomes[0, False] > 20 * outcomes[0, True]
 
 

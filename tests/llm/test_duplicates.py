@@ -119,7 +119,8 @@ def test_the_full_pass_alone_finds_every_link(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates._TiledJoin, "_links", only_full)
     rows, similarity = list(enumerate(families())), Similarity(3, 90)
-    assert bag(find_near_duplicates(documents(spark, rows), similarity, 16).drop("row_key")) == plain_near(rows, similarity)
+    found = find_near_duplicates(documents(spark, rows), similarity, cell_side=16)
+    assert bag(found.drop("row_key")) == plain_near(rows, similarity)
 
 
 def test_a_large_family_is_verified_with_pairs_in_proportion_to_its_size(spark, monkeypatch):

@@ -79,8 +79,8 @@ class TemplateTree:
 
     A branch needs `least_urls` to keep a name, and a z score of `significance` against its siblings.
     Segments from `depth` on count as one. A template's share is smoothed with `smoothing` imagined
-    URLs at its host's share, and it is rejected from `threshold` on. A host's share is smoothed likewise
-    towards `base_rate`, at which its unlabelled URLs count too.
+    URLs at the share of the rest of its host, and it is rejected from `threshold` on. That rest is
+    smoothed likewise towards `base_rate`, at which its unlabelled URLs count too.
     """
 
     least_urls: int = 5
@@ -108,10 +108,10 @@ class TemplateTree:
             return Lookup(templates.join_spread(routes.select("host", "route", "template"), ["host", "template"]))
 
     def _smoothed(self, templates: DataFrame, scratch: Scratch) -> DataFrame:
-        unknown = F.sum("urls") - F.sum("labelled") + self.smoothing
-        host_share = (F.sum("bad") + unknown * self.base_rate) / (F.sum("urls") + self.smoothing)
-        hosts = scratch.lookup(templates.groupBy("host").agg(host_share.alias("host_share")))
-        share = (F.col("bad") + self.smoothing * F.col("host_share")) / (F.col("labelled") + self.smoothing)
+        hosts = scratch.lookup(templates.groupBy("host").agg(*_tallies("all_")))
+        urls, labelled, bad = (F.col(f"all_{name}") - F.col(name) for name in _TALLIES)
+        elsewhere = (bad + (urls - labelled + self.smoothing) * self.base_rate) / (urls + self.smoothing)
+        share = (F.col("bad") + self.smoothing * elsewhere) / (F.col("labelled") + self.smoothing)
         return hosts.join_spread(templates, "host").select("host", "template", share.alias("bad_share"))
 
     def _grow(self, routes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweir.functions.numbers import quotient
 from netweir.llm.arrays import let, running
 from netweir.llm.boosting import sigmoid
 from netweir.llm.corpus import read_table, whole_text
@@ -34,6 +35,7 @@ _EM_STEPS = 50
 _NEWTON_STEPS = 25
 _RIDGE = 10.0
 _HIDDEN_VOTE_WEIGHT = 0.05
+_BLOCK_CHARS = 1024
 
 
 def _candidates(text: Column, describe: Callable[[int, Column, Column, Column], Column]) -> Column:
@@ -173,11 +175,12 @@ def _covered(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with a tag such as `<EMAIL>` for each span, or null if it has none. Overlapping spans share a tag."""
 
-    def rebuilt(spans: Column, characters: Column, covered: Column) -> Column:
+    def rebuilt(spans: Column, blocks: Column, covered: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            # `substr` would count code points from the start of the text for every span.
-            picked = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
-            return F.when(end > start, F.array_join(picked, ""))
+            # On the whole text, `substr` would count code points from its beginning for every span.
+            touched = F.sequence(quotient(start, _BLOCK_CHARS), quotient(end - 1, _BLOCK_CHARS))
+            joined = F.array_join(F.transform(touched, lambda place: blocks[place]), "")
+            return F.when(end > start, F.substr(joined, start % _BLOCK_CHARS + 1, end - start))
 
         def up_to(span: Column, place: Column) -> Column:
             tag = F.when(span.start >= covered[place], F.concat(F.lit("<"), F.upper(span.kind), F.lit(">")))
@@ -186,7 +189,8 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, up_to), F.substr(text, F.element_at(covered, -1) + 1))
 
     def if_any(spans: Column) -> Column:
-        changed = let(F.split(text, ""), lambda parts: let(_covered(spans), lambda ends: rebuilt(spans, parts, ends)))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        changed = let(blocks, lambda blocks: let(_covered(spans), partial(rebuilt, spans, blocks)))
         return F.when(F.size(spans) > 0, changed)
 
     return let(spans, if_any)

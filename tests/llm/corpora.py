@@ -57,7 +57,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents with these ids and texts, nulls in the other columns, and many more columns besides."""
     full = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in rows]
-    return with_clashes(small_table(spark, full, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"))
+    columns = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
+    return with_clashes(small_table(spark, full, columns).coalesce(3))
 
 
 def odd_rows(*more: str) -> list[tuple[int | None, str | None]]:

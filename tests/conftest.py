@@ -22,8 +22,9 @@ def spark(tmp_path_factory) -> SparkSession:
         # Each task gets a second attempt, as it would on a cluster.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # The jobs are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The jobs are too short to repay the JVM's optimising compiler, and Hadoop starts a process for each file.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

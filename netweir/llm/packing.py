@@ -191,10 +191,10 @@ def pack_documents(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ID_BYTES)).first()[0] or 1
     pools = math.ceil(total_bytes / pool_bytes)
-    tasks = max(parallelism(docs.sparkSession), math.ceil(pools / _POOLS_PER_TASK))
+    tasks = max(min(pools, parallelism(docs.sparkSession)), math.ceil(pools / _POOLS_PER_TASK))
     drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("draw", F.lit(pools)))
-    pooled = drawn.repartition(tasks, "pool").sortWithinPartitions("pool", "draw", "doc_id")
-    return map_batches(pooled, pack, from_arrow_schema(_PIECES))
+    pooled = drawn.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+    return map_batches(pooled.sortWithinPartitions("pool", "draw", "doc_id"), pack, from_arrow_schema(_PIECES))
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import re
-import string
-from collections import Counter, defaultdict
-from itertools import combinations
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,37 +16,7 @@ from netweir.llm.shingles import Commonness, Similarity, fold_bitmaps, overlap_b
 from netweir.sql import statement
 from tests.compare import as_rows, assert_same_table, bag
 from tests.llm.corpora import documents, edited, odd_rows, prose, run_on_documents, stored
-
-
-def id_order(doc_id: int | None) -> tuple:
-    return doc_id is None, doc_id or 0
-
-
-def plain_exact(rows: list[tuple]) -> Counter:
-    groups = defaultdict(list)
-    for doc_id, text in sorted(rows, key=lambda row: (-len(row[1] or ""), id_order(row[0]))):
-        groups[re.sub("[ \t-\r]", "", text or "")].append(doc_id)
-    return Counter((doc_id, ids[0], len(ids), not place) for ids in groups.values() for place, doc_id in enumerate(ids))
-
-
-def shingle_set(text: str | None, width: int) -> set[tuple]:
-    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    words = re.findall("[^ \t-\r]+", lowered)
-    return {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1)) if words}
-
-
-def plain_near(rows: list[tuple], similarity: Similarity) -> Counter:
-    rows = sorted(rows, key=lambda row: id_order(row[0]))
-    sets, labels = [shingle_set(text, similarity.words) for _, text in rows], np.arange(len(rows))
-    for one, other in combinations(range(len(rows)), 2):
-        if labels[one] != labels[other] and (shared := len(sets[one] & sets[other])):
-            if 100 * shared >= similarity.percent * (len(sets[one]) + len(sets[other]) - shared):
-                labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
-    sizes = Counter(labels.tolist())
-    return Counter(
-        (rows[place][0], len(sets[place]), rows[label][0], sizes[label], place == label)
-        for place, label in enumerate(labels.tolist())
-    )
+from tests.llm.plain import plain_exact, plain_near
 
 
 def copies_and_lookalikes() -> list[tuple]:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +16,7 @@ from netweir.llm.corpus import tokenizer_file
 from netweir.llm.packing import Piece, TextEncoder, balance_steps, fill_windows, pack_documents, packed_sequences
 from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, records, stored
-
-WORDS = tokenizer_file("word_bpe_49k.json")
-TOKENIZER = Tokenizer.from_file(str(WORDS))
-
-
-def token_ids(text: str | None) -> np.ndarray:
-    return np.array([*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-
-
-def sequence_sizes(pieces: list[dict]) -> list[tuple[int, int]]:
-    """The tokens and the context size of each sequence, whose pieces must follow each other from 0."""
-    by_sequence = defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
-        by_sequence[piece["sequence_id"]].append(piece)
-    sizes = []
-    for own in by_sequence.values():
-        *starts, total = accumulate((piece["length"] for piece in own), initial=0)
-        assert starts == [piece["offset"] for piece in own] and total <= own[0]["context_size"]
-        sizes.append((total, own[0]["context_size"]))
-    return sizes
-
-
-def assert_holds_every_token(pieces: list[dict], rows: list[tuple]) -> None:
-    expected, found = Counter(), Counter()
-    for doc_id, text in rows:
-        ids = token_ids(text).tolist()
-        expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
-    for piece in pieces:
-        ids = np.frombuffer(piece["token_ids"], "<u4").tolist()
-        assert len(ids) == piece["length"] > 0
-        found.update((piece["doc_id"], piece["doc_tokens"], *token) for token in enumerate(ids, piece["start"]))
-    assert found == expected
+from tests.llm.plain import WORDS, assert_holds_every_token, sequence_sizes, token_ids
 
 
 @given(st.lists(st.integers(1, 70), max_size=40))

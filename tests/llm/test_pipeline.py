@@ -10,8 +10,7 @@ from netweir.llm.shingles import Similarity
 from netweir.plans.stored import Stored
 from tests.compare import as_rows, bag
 from tests.llm.corpora import documents, odd_rows, prose, records
-from tests.llm.test_duplicates import plain_exact, plain_near
-from tests.llm.test_packing import assert_holds_every_token, sequence_sizes
+from tests.llm.plain import assert_holds_every_token, plain_exact, plain_near, sequence_sizes
 
 
 def test_planted_cases_go_at_their_stage_and_odd_rows_survive(spark, medium_dir):

@@ -55,6 +55,16 @@ def test_an_ingested_table_is_compacted_and_expired_beside_its_running_stream(sp
     assert spark.table(table.identifier).isEmpty()
 
 
+def test_finished_days_are_read_as_parquet_under_a_catalog_name(spark, workspace):
+    table = f"--warehouse {workspace.root} --database {workspace.name} --table landing"
+    layout = "--file-format avro --partition-by flow_day"
+    netweir(f"generate {table} {layout} --count 30 --started-at 2025-03-08T23:59:59.990")
+    netweir(f"finish {table} --view flows --open-day 2025-03-09")
+    for path in stored_files(f"{workspace.table('landing').location(spark)}/flow_day=2025-03-08"):
+        path.write_text("spoiled on purpose")
+    assert bag(spark.table(f"{workspace.name}.flows").select("file_format")) == {("parquet",): 9, ("avro",): 21}
+
+
 def test_saved_offsets_take_precedence_over_the_latest_position(spark, odd_dir, workspace):
     netweir(
         f"ingest --log {odd_dir}/topic_messages.parquet --topic flows --start latest --until-caught-up --keep-offsets "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property, lru_cache
 from itertools import batched
 
@@ -42,7 +43,8 @@ def computed(compute: Callable[..., Mapping[str, ArrayLike]], fields: str, *sour
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
         results = (compute(*[values[part] for values in columns]) for part in slices(columns[0]))
-        parts = [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results]
+        with _tidying():
+            parts = [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results]
         return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
 
     ship_package(SparkSession.active())
@@ -54,8 +56,13 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` with a function that needs this package on the executors."""
+
+    def convert_tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _tidying():
+            yield from convert(batches)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(convert_tidily, schema)
 
 
 @lru_cache(maxsize=2)
@@ -64,6 +71,17 @@ def per_worker[T](build: Callable[..., T], *arguments: bytes | str) -> T:
     return build(*arguments)
 
 
+@contextmanager
+def _tidying() -> Iterator[None]:
+    """A worker outlives its tasks. So it gives freed memory back, and drops what only other operators needed."""
+    asked = per_worker.cache_info()
+    yield
+    if per_worker.cache_info() == asked:
+        per_worker.cache_clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*[column.to_pylist() for column in batch.columns])

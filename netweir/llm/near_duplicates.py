@@ -28,12 +28,14 @@ from netweir.llm.batches import SLICE_BYTES, computed, map_batches, rows_of, sli
 from netweir.llm.corpus import elect, keep_rows, read_table, row_key, whole_text
 from netweir.llm.shingles import Commonness, Similarity, fold_bitmaps, overlap_bound
 from netweir.plans.stored import LargeLookup, Lookup, Scratch, Stored
+from netweir.session import scoped_settings
 
 CELL_SIDE = 256
 _MOST_COMMON_SHINGLES = 500_000
 _SMALL_TILE = 48
 _LEAST_FAMILY = 4
 _WORDS_COMPARED_AT_ONCE = 1 << 20
+_BOUNDED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
 _SIGNATURE = "n_shingles BIGINT, set_key BINARY, bitmap BINARY, prefix_length INT, tiles ARRAY<BIGINT>"
 
 
@@ -41,7 +43,7 @@ def _find_common(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """A bounded table of the most frequent shingles. It keeps tiles small, and has no say in the result."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch["text"][part] for batch in batches for part in slices(batch["text"], 4 * SLICE_BYTES)):
+        for column in (batch["text"] for batch in batches):
             different = {shingles.tobytes() for part in slices(column) for shingles in similarity.sets(column[part])}
             shingles, counts = np.unique(np.frombuffer(b"".join(different), np.int64), return_counts=True)
             yield pa.record_batch({"shingle": shingles[counts > 2], "texts": counts[counts > 2]})
@@ -233,7 +235,7 @@ def find_near_duplicates(
     like any copies, and only one of them is kept. Other columns are ignored.
     """
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-    with Scratch() as scratch:
+    with Scratch() as scratch, scoped_settings(docs.sparkSession, _BOUNDED_BATCHES):
         signed = scratch.store(_sign(texts, similarity, _find_common(texts, similarity, scratch)))
         equal_sets = signed.where("n_shingles > 0").groupBy("set_key")
         copies = equal_sets.agg(F.min("serial").alias("first"), F.count("*").alias("copies")).where("copies > 1")

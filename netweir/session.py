@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -53,7 +54,11 @@ def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame
     """The same rows, or stream, in a copy of their session that has further settings for good."""
     spark, view = rows.sparkSession, f"netweir_{uuid.uuid4().hex}"
     session = spark.newSession()
-    for key, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave settings of the whole application in a session, and those can't be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, str(value))
     rows.createGlobalTempView(view)
     try:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from functools import cached_property, lru_cache
 from itertools import batched
 
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from netweir.llm.shipping import ship_package
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
+SLICE_BYTES = 3 << 20
+CACHED_WORDS = 500_000
 
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
@@ -43,8 +43,7 @@ def computed(compute: Callable[..., Mapping[str, ArrayLike]], fields: str, *sour
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
         results = (compute(*[values[part] for values in columns]) for part in slices(columns[0]))
-        with _tidying():
-            parts = [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results]
+        parts = [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in _tidily(results)]
         return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
 
     ship_package(SparkSession.active())
@@ -56,13 +55,8 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` with a function that needs this package on the executors."""
-
-    def convert_tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _tidying():
-            yield from convert(batches)
-
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(convert_tidily, schema)
+    return rows.mapInArrow(lambda batches: _tidily(convert(batches)), schema)
 
 
 @lru_cache(maxsize=2)
@@ -71,15 +65,16 @@ def per_worker[T](build: Callable[..., T], *arguments: bytes | str) -> T:
     return build(*arguments)
 
 
-@contextmanager
-def _tidying() -> Iterator[None]:
-    """A worker outlives its tasks. So it gives freed memory back, and drops what only other operators needed."""
+def _tidily[T](results: Iterable[T]) -> Iterator[T]:
+    """A worker outlives its tasks. So after each result it frees memory, and drops what other operators built."""
     asked = per_worker.cache_info()
-    yield
-    if per_worker.cache_info() == asked:
-        per_worker.cache_clear()
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    for result in results:
+        if per_worker.cache_info() == asked and asked.currsize:
+            per_worker.cache_clear()
+            gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield result
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -144,7 +139,7 @@ class WordCache:
 
     def __init__(self, compute: Callable[[Sequence[str]], pa.Array], capacity: int = CACHED_WORDS):
         self._compute, self._capacity = compute, capacity
-        self._words, self._values, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0)
+        self._words, self._values, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0, np.float32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         encoded = words.cast(pa.string()).dictionary_encode()

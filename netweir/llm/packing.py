@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain
@@ -55,6 +56,8 @@ class TextEncoder:
     """Turns texts into little-endian 32-bit ids with a serialised tokenizer of the tokenizers library."""
 
     def __init__(self, definition: str):
+        # A task has one core, so a pool of threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -173,7 +176,7 @@ def pack_documents(
         encoder, sequence_id = per_worker(TextEncoder, definition), 0
         for run in _pool_runs(batches, 4 * pool_bytes):
             texts = run["text"]
-            ids = [packed + end for part in slices(texts, 2 * POOL_BYTES) for packed in encoder.encode(texts[part])]
+            ids = [packed + end for part in slices(texts) for packed in encoder.encode(texts[part])]
             lengths = [len(packed) // _ID_BYTES for packed in ids]
             doc_ids, rows = run["doc_id"].to_pylist(), []
             sequence_id = max(sequence_id, run["pool"][0].as_py() << 32)

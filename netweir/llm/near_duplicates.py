@@ -1,4 +1,4 @@
-"""An exact Jaccard join on word shingles that returns groups, not pairs.
+"""An exact Jaccard join on word shingles, which returns either groups or all links.
 
 1. Documents with the same set of shingles are represented by one of them.
 2. Each set goes to the size-banded tiles of its rarest shingles. Tiles with a single set end there.
@@ -8,6 +8,8 @@
    dense family of near copies with links in proportion to its size, even if it is a third of the corpus.
 5. A full pass then looks at all that is left: the pairs that share a tile and aren't connected yet. A
    crowded tile is cut into a grid of cells, so no task gets more than a cell and no pair is skipped.
+
+Groups need only enough links to connect them. For all links, the quick pass is left out.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +80,15 @@ def _sign(texts: DataFrame, similarity: Similarity, commonness: Commonness) -> D
     return signed.withColumn("serial", F.monotonically_increasing_id())
 
 
+def _named_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each text's signature, with the serial of the first text that has the same shingles as its `node`."""
+    signed = scratch.store(_sign(texts, similarity, _find_common(texts, similarity, scratch)))
+    equal_sets = signed.where("n_shingles > 0").groupBy("set_key")
+    copies = equal_sets.agg(F.min("serial").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    named = scratch.lookup(copies).join_spread(signed, "set_key", "left")
+    return named.withColumn("node", F.coalesce("first", "serial"))
+
+
 def _propose(similarity: Similarity, quick: bool, cell: list[tuple]) -> Iterator[tuple[int, int]]:
     """The pairs of a cell's probes and targets that aren't connected yet and that the bitmaps don't rule out."""
     _, *figures, bitmaps = zip(*cell)
@@ -125,6 +137,10 @@ class _TiledJoin:
         missed = self._links(labelled, quick=False)
         return leaders if missed.isEmpty() else self._scratch.adopt(component_leaders(links.union(missed)))
 
+    def all_links(self) -> DataFrame:
+        """Each pair of similar sets once: their serials `src` and `dst`, and their `jaccard`."""
+        return self._links(self._shared_tiles().withColumn("label", F.col("node")), quick=False)
+
     def _shared_tiles(self) -> DataFrame:
         """The members of tiles that have several. `reach` is the largest set that one can first meet there."""
         percent = self._similarity.percent
@@ -142,7 +158,9 @@ class _TiledJoin:
         with Scratch() as scratch:
             cells = self._cells(self._open_tiles(members, quick, scratch), quick, scratch)
             proposed = map_batches(cells, partial(_compare_cells, self._similarity, quick), "src BIGINT, dst BIGINT")
-            return self._scratch.store(self._verified(scratch.store(proposed.distinct()), scratch))
+            verified = self._verified(scratch.store(proposed.distinct()), scratch)
+            # Filtering before the write would have Spark intersect the linked pairs twice.
+            return self._scratch.store(verified).where("jaccard IS NOT NULL")
 
     @staticmethod
     def _open_tiles(members: DataFrame, quick: bool, scratch: Scratch) -> DataFrame:
@@ -207,21 +225,21 @@ class _TiledJoin:
         return spread.repartition("cell").sortWithinPartitions("cell", "node")
 
     def _verified(self, pairs: DataFrame, scratch: Scratch) -> DataFrame:
-        """The pairs that really are similar. Their texts travel, being half the size of their shingles."""
+        """The pairs with their `jaccard`, null if too low. Their texts travel, being half the size of their sets."""
         if pairs.isEmpty():
-            return pairs
+            return pairs.withColumn("jaccard", F.lit(None).cast("double"))
         similarity = self._similarity
 
-        def check(left: pa.Array, right: pa.Array) -> dict[str, list[bool]]:
-            return {"linked": list(map(similarity.holds, similarity.sets(left), similarity.sets(right)))}
+        def check(left: pa.Array, right: pa.Array) -> dict[str, list[float | None]]:
+            return {"jaccard": list(map(similarity.jaccard, similarity.sets(left), similarity.sets(right)))}
 
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("serial")).distinct()
         wanted = scratch.lookup(self._sets.select("serial", "row_key").join(ends, "serial"))
         texts = scratch.adopt(LargeLookup(wanted.join(self._texts, "row_key").select("serial", "text").distinct()))
         half = texts.join_spread(pairs.withColumn("serial", F.col("src")), "serial").withColumnRenamed("text", "other")
         both = texts.join_spread(half.withColumn("serial", F.col("dst")), "serial")
-        linked = computed(check, "linked BOOLEAN", F.col("text"), F.col("other"))["linked"]
-        return both.withColumn("linked", linked).where("linked").select("src", "dst")
+        checked = both.withColumns(computed(check, "jaccard DOUBLE", F.col("text"), F.col("other")))
+        return checked.select("src", "dst", "jaccard")
 
 
 def find_near_duplicates(
@@ -236,11 +254,7 @@ def find_near_duplicates(
     """
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
     with Scratch() as scratch, scoped_settings(docs.sparkSession, _BOUNDED_BATCHES):
-        signed = scratch.store(_sign(texts, similarity, _find_common(texts, similarity, scratch)))
-        equal_sets = signed.where("n_shingles > 0").groupBy("set_key")
-        copies = equal_sets.agg(F.min("serial").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-        named = scratch.lookup(copies).join_spread(signed, "set_key", "left")
-        named = named.withColumn("node", F.coalesce("first", "serial"))
+        named = _named_sets(texts, similarity, scratch)
         leaders = _TiledJoin(texts, named.where("node = serial"), similarity, cell_side, scratch).components()
         led = leaders.join_spread(named.select("row_key", "serial", "n_shingles", "node"), "node", "left")
         grouped = Stored(led.withColumn("group", F.coalesce("leader", "node")).drop("leader", "node")).rows
@@ -249,6 +263,48 @@ def find_near_duplicates(
     )
 
 
+class Links(NamedTuple):
+    """The result of the join. Documents with the same shingles form a class, which is named by its smallest id.
+
+    `members` has one row per document: `doc_id`, `n_shingles`, `class_id`, and `n_links`, the number of other
+    documents that it is similar to. `pairs` has one row per two similar classes: `left_id`, the larger
+    `right_id`, and their `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def find_links(docs: DataFrame, similarity: Similarity = Similarity(), cell_side: int = CELL_SIDE) -> Links:
+    """Every link between the documents, for auditing groups or weighting a text by its number of near copies.
+
+    Copies are counted, not paired. But a family of different, similar texts has quadratically many links,
+    so `find_near_duplicates` is much cheaper where the groups are enough.
+
+    A similarity exactly at the threshold links, and texts of any length are compared whole. A null or blank
+    text is a class of its own without links. Repeated rows count like any copies, and a null id comes after
+    all others. No documents give two empty tables. Other columns are ignored.
+    """
+    texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
+    with Scratch() as scratch, scoped_settings(docs.sparkSession, _BOUNDED_BATCHES):
+        named = _named_sets(texts, similarity, scratch)
+        links = _TiledJoin(texts, named.where("node = serial"), similarity, cell_side, scratch).all_links()
+        members = scratch.store(elect(named.select("row_key", "serial", "n_shingles", F.col("node").alias("group"))))
+        classes = scratch.lookup(members.where("kept").select("group", "doc_id", "group_size"))
+        for end in ("src", "dst"):
+            links = classes.join_spread(links.withColumn("group", F.col(end)), "group")
+            links = links.withColumnsRenamed({"doc_id": f"{end}_id", "group_size": f"{end}_size"})
+        links = Stored(links.drop("group")).rows
+
+        both_ways = links.selectExpr("stack(2, src, dst_size, dst, src_size)").toDF("group", "partners")
+        degrees = scratch.lookup(both_ways.groupBy("group").agg(F.sum("partners").alias("partners")))
+        counted = degrees.join_spread(members, "group", "left").selectExpr(
+            "doc_id", "n_shingles", "keep_id AS class_id", "group_size - 1 + coalesce(partners, 0) AS n_links"
+        )
+        right_id = "IF(src_id IS NULL OR dst_id < src_id, src_id, dst_id) AS right_id"
+        return Links(Stored(counted).rows, links.selectExpr("least(src_id, dst_id) AS left_id", right_id, "jaccard"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `find_near_duplicates` keeps, with all their columns as they were."""
     return keep_rows(docs, find_near_duplicates(docs, similarity))

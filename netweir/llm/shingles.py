@@ -62,10 +62,10 @@ class Similarity:
     def is_enough(self, overlap: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
-    def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """The exact test, by intersecting two sorted sets that aren't empty."""
-        overlap = np.count_nonzero(right[np.searchsorted(right[:-1], left)] == left)
-        return bool(self.is_enough(overlap, left.size + right.size))
+    def jaccard(self, left: np.ndarray, right: np.ndarray) -> float | None:
+        """The exact share, by intersecting two sorted sets that aren't empty, or None if they aren't similar."""
+        overlap, both_sizes = np.count_nonzero(right[np.searchsorted(right[:-1], left)] == left), left.size + right.size
+        return overlap / (both_sizes - overlap) if self.is_enough(overlap, both_sizes) else None
 
     def tiles(self, shingles: np.ndarray, commonness: Commonness) -> np.ndarray:
         """A set's tiles, one row per size band in which it can have a partner no larger than itself.

@@ -48,6 +48,22 @@ def plain_near(rows: list[tuple], similarity: Similarity) -> Counter:
     )
 
 
+def plain_links(rows: list[tuple], similarity: Similarity) -> tuple[Counter, Counter]:
+    """The members and the pairs of classes."""
+    ids, texts = zip(*sorted(rows, key=lambda row: id_order(row[0])))
+    sets = [shingle_set(text, similarity.words) for text in texts]
+    firsts = [sets.index(shingles) if shingles else place for place, shingles in enumerate(sets)]
+    links, pairs = Counter(), Counter()
+    for one, other in combinations(range(len(rows)), 2):
+        shared = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - shared
+        if shared and 100 * shared >= similarity.percent * union:
+            links.update([one, other])
+            if (firsts[one], firsts[other]) == (one, other):
+                pairs[ids[one], ids[other], shared / union] += 1
+    return Counter((ids[at], len(sets[at]), ids[first], links[at]) for at, first in enumerate(firsts)), pairs
+
+
 def token_ids(text: str | None) -> np.ndarray:
     return np.array([*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 

@@ -11,12 +11,12 @@ from hypothesis import strategies as st
 
 from netweir.llm import near_duplicates
 from netweir.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, find_exact_duplicates
-from netweir.llm.near_duplicates import find_near_duplicates, near_duplicate_groups
+from netweir.llm.near_duplicates import find_links, find_near_duplicates, near_duplicate_groups
 from netweir.llm.shingles import Commonness, Similarity, fold_bitmaps, overlap_bound
 from netweir.sql import statement
 from tests.compare import as_rows, assert_same_table, bag
 from tests.llm.corpora import documents, edited, odd_rows, prose, run_on_documents, stored
-from tests.llm.plain import plain_exact, plain_near
+from tests.llm.plain import plain_exact, plain_links, plain_near
 
 
 def copies_and_lookalikes() -> list[tuple]:
@@ -52,8 +52,8 @@ def test_signatures_never_rule_out_a_similar_pair(shared, only_left, only_right,
     sets = [np.sort(values[: only_left + shared]), np.sort(values[only_left:])]
     sizes, both = np.array([each.size for each in sets]), np.arange(2)
     assert overlap_bound(fold_bitmaps([similarity.bitmap(each) for each in sets]), sizes, both, both)[0, 1] >= shared
-    assert similarity.holds(*sets) == (100 * shared >= percent * values.size)
-    if similarity.holds(*sets):
+    assert similarity.jaccard(*sets) == (shared / values.size if 100 * shared >= percent * values.size else None)
+    if similarity.jaccard(*sets):
         common = Commonness(np.sort(values[::2]), draw.integers(1, 9, values[::2].size, np.uint8))
         assert np.intersect1d(*[similarity.tiles(each, common) for each in sets]).size
 
@@ -78,6 +78,26 @@ def test_near_duplicates_lose_no_link(request, spark, similarity, cell_side):
     assert bag(found.drop("row_key")) == plain_near(rows, similarity)
 
 
+@pytest.mark.parametrize("similarity, cell_side", [(Similarity(3, 90), 8), (Similarity(5, 80), 512)])
+def test_pairs_and_link_counts_are_those_of_comparing_every_pair(request, spark, similarity, cell_side):
+    if cell_side == 8:
+        request.getfixturevalue("as_at_scale")
+    rows = [*odd_rows(edited(prose(0, 30_000), 1, 100), *families()), (None, prose(2, 120) + " more")]
+    members, pairs = find_links(documents(spark, rows), similarity, cell_side)
+    assert (bag(members), Counter(map(tuple, pairs.collect()))) == plain_links(rows, similarity)
+
+
+def test_copies_are_counted_as_links_but_never_paired(spark):
+    base = prose(7, 100)
+    members, pairs = find_links(documents(spark, [(0, base + " more"), *((number, base) for number in range(1, 2001))]))
+    assert bag(members.select("class_id", "n_links")) == Counter({(0, 2000): 1, (1, 2000): 2000})
+    assert as_rows(pairs.drop("jaccard")) == [(0, 1)]
+
+
+def test_no_documents_have_no_links(spark):
+    assert list(map(as_rows, find_links(documents(spark, [])))) == [[], []]
+
+
 def test_the_full_pass_alone_finds_every_link(spark, monkeypatch):
     links = near_duplicates._TiledJoin._links
 

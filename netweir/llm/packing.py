@@ -200,6 +200,27 @@ def pack_documents(
     return map_batches(pooled.sortWithinPartitions("pool", "draw", "doc_id"), pack, from_arrow_schema(_PIECES))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row per sequence of `pack_documents`, as a training job reads it.
+
+    Beside `sequence_id`, `step_id` and `context_size` it has that many `token_ids`, filled up with `pad_id`.
+    The `doc_ids` and `lengths` of its pieces, in order, tell where attention must stop and padding starts.
+    A null id stays null in that list. No pieces give no sequences, and other columns are ignored.
+    """
+    # A sequence has no more pieces than tokens, which bounds the list.
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
+    size, padding = (F.col("context_size") * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    keys = ("sequence_id", "step_id", "context_size")
+    sequences = pieces.groupBy(*keys).agg(ordered.alias("pieces"))
+    return sequences.select(
+        *keys,
+        F.rpad(ids, size, padding).alias("token_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """`pack_documents` with the word-level 49k vocabulary and id 1 after each document, plus `ids_crc32`."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)

@@ -13,7 +13,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from netweir.llm.corpus import tokenizer_file
-from netweir.llm.packing import Piece, TextEncoder, balance_steps, fill_windows, pack_documents, packed_sequences
+from netweir.llm.packing import (
+    Piece,
+    TextEncoder,
+    assemble_sequences,
+    balance_steps,
+    fill_windows,
+    pack_documents,
+    packed_sequences,
+)
+from netweir.plans.stored import Stored
 from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, records, stored
 from tests.llm.plain import WORDS, assert_holds_every_token, sequence_sizes, token_ids
@@ -79,3 +88,17 @@ def test_the_job_cuts_every_document_into_pieces_with_their_checksums(spark, sma
         done[piece["doc_id"]] += piece["length"]
     assert done == {doc_id: own.size for doc_id, own in ids.items()}
     assert sum(tokens < size for tokens, size in sequence_sizes(pieces)) <= 1
+
+
+def test_assembled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    pieces = Stored(pack_documents(documents(spark, odd_rows()), WORDS, end_id=1)).rows
+    ordered = records(pieces.orderBy("offset"))
+    sequences = records(assemble_sequences(pieces.withColumn("pieces", pieces.start), pad_id=70_000))
+    assert sorted(sequence["sequence_id"] for sequence in sequences) == sorted({row["sequence_id"] for row in ordered})
+    assert sum(sum(sequence["lengths"]) < sequence["context_size"] for sequence in sequences) == 1
+    for sequence in sequences:
+        own = [piece for piece in ordered if piece["sequence_id"] == sequence["sequence_id"]]
+        padding = (70_000).to_bytes(4, "little") * (sequence["context_size"] - sum(sequence["lengths"]))
+        assert sequence["token_ids"] == b"".join(piece["token_ids"] for piece in own) + padding
+        assert list(zip(sequence["doc_ids"], sequence["lengths"])) == [(row["doc_id"], row["length"]) for row in own]
+    assert assemble_sequences(pieces.limit(0)).isEmpty()

@@ -4,6 +4,9 @@ Tasks first merge the pages of a host that have the same shape. These are merged
 parts per host, and those into the wrapper, so a host may hold any share of the crawl. The order of
 merging follows from the shapes alone, and so does not depend on how the pages were stored.
 
+A host whose wrapper is too large to travel with every page gets one wrapper per layout instead. Spark
+counts its terms by their path over all its pages, and each layout takes the totals of its own terms.
+
 The wrapper tells which text is template and where the host's own long, changing text stands. Each page
 is then matched against it, and gives the text of the slots in that region.
 """
@@ -16,20 +19,36 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from netweir.llm.batches import batches_of, computed, map_batches, rows_of, slices
 from netweir.llm.corpus import read_table, whole_text
 from netweir.llm.html_blocks import Block, read_blocks
 from netweir.llm.urls import url_host
-from netweir.llm.wrappers import LINKS, PROSE, PROSE_TAGS, TEXT, Term, apply, bounded, merge, page_expression
-from netweir.plans.stored import Lookup
+from netweir.llm.wrappers import (
+    LINKS,
+    PROSE,
+    PROSE_TAGS,
+    TEXT,
+    Tally,
+    Term,
+    apply,
+    layout_of,
+    layout_wrapper,
+    merge,
+    page_expression,
+    tallies,
+)
+from netweir.plans.stored import Lookup, Scratch, Stored
 
 _SALTS = 4096
+# A host with more terms is split by layout.
+_SPLIT_TERMS = 2000
 _PARTIAL = pa.schema([("host", pa.string()), ("salt", pa.int64()), ("shape", pa.int64()), ("wrapper", pa.binary())])
+_TALLY_TYPES = pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string())
+_TALLIED = pa.schema([("host", pa.string()), ("shape", pa.int64()), *zip(Tally._fields, _TALLY_TYPES)])
 # A box is the main region if it has this share of its parent's weight. Lists of boxes, such as
 # comments and teasers, weigh less, and a box with the headline weighs more.
 _MAIN_SHARE = 0.6
@@ -44,33 +63,117 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         merged: dict[tuple[str, int], Term] = {}
         for host, html in rows_of([pages]):
             page = page_expression(read_blocks(html))
-            shape = xxh3_64_intdigest(repr([(term.label, len(term.parts)) for term in page.walk()]).encode()) >> 1
+            shape = layout_of(page)
             merged[host, shape] = merge(merged[host, shape], page) if (host, shape) in merged else page
         rows = ((host, shape % _SALTS, shape, term.to_bytes()) for (host, shape), term in merged.items())
         yield from batches_of(rows, _PARTIAL)
 
 
 def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per host and salt of sorted rows. The salt becomes the shape, for the next level."""
-
-    def merged(rows: Iterator[tuple]) -> bytes:
-        shapes = (reduce(merge, (Term.from_bytes(row[3]) for row in same)) for _, same in groupby(rows, itemgetter(2)))
-        return reduce(lambda known, new: bounded(merge(known, new)), map(bounded, shapes)).to_bytes()
+    """One wrapper per host and salt of sorted rows, null for a host to split. The salt is the next level's shape."""
+
+    def merged(rows: Iterator[tuple]) -> bytes | None:
+        wrapper = None
+        for (_, is_split), same in groupby(rows, lambda row: (row[2], row[3] is None)):
+            if is_split:
+                return None
+            new = reduce(merge, (Term.from_bytes(row[3]) for row in same))
+            wrapper = merge(wrapper, new) if wrapper else new
+            if sum(1 for _ in wrapper.walk()) > _SPLIT_TERMS:
+                return None
+        return wrapper.to_bytes()
 
     parts = groupby(rows_of(batches), itemgetter(0, 1))
     return batches_of(((host, 0, salt, merged(rows)) for (host, salt), rows in parts), _PARTIAL)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` with its `wrapper`, which `Term.from_bytes` reads. Pages without a host share none."""
+def _shapes(pages: DataFrame) -> DataFrame:
     hosted = pages.select(url_host(whole_text("url")).alias("host"), whole_text("html").alias("html"))
-    parts = map_batches(hosted.where("host != ''"), _merge_equal_shapes, from_arrow_schema(_PARTIAL))
+    return map_batches(hosted.where("host != ''"), _merge_equal_shapes, from_arrow_schema(_PARTIAL))
+
+
+def _tallied(shapes: DataFrame) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layouts = ((host, shape, Term.from_bytes(packed)) for host, shape, packed in rows_of(batches))
+        rows = ((host, shape, *own) for host, shape, layout in layouts for _, own in tallies(layout))
+        return batches_of(rows, _TALLIED)
+
+    return map_batches(shapes.select("host", "shape", "wrapper"), tally, from_arrow_schema(_TALLIED))
+
+
+def _split_shapes(shapes: DataFrame, hosts: Lookup, scratch: Scratch) -> DataFrame | None:
+    """The shapes of the hosts that have no single wrapper, if there are such hosts."""
+    split = hosts.rows.where("wrapper IS NULL").select("host")
+    return None if split.isEmpty() else scratch.store(scratch.lookup(split).join_spread(shapes, "host", "left_semi"))
+
+
+def _host_wrappers(parts: DataFrame) -> DataFrame:
     for _ in ("by salt", "by host"):
         ordered = parts.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
         parts = map_batches(ordered, _merge_parts, parts.schema)
     return parts.select("host", "wrapper")
 
 
+def _term_totals(shapes: DataFrame) -> DataFrame:
+    unchanging = (F.count("digest") == F.count("*")) & (F.min("digest") == F.max("digest"))
+    lists = F.array_sort(F.array_distinct(F.flatten(F.collect_set("lists"))))
+    figures = F.sum("seen"), F.sum("chars"), F.when(unchanging, F.min("digest")), lists
+    return _tallied(shapes).groupBy("host", "path").agg(*figures).toDF("host", *Tally._fields)
+
+
+def _layout_wrappers(shapes: DataFrame, totals: DataFrame, scratch: Scratch) -> DataFrame:
+    def build(layouts: pa.Array, found: pa.Array) -> dict[str, list[bytes]]:
+        by_path = ({total["path"]: Tally(**total) for total in own.as_py()} for own in found)
+        wrappers = map(layout_wrapper, map(Term.from_bytes, layouts.to_pylist()), by_path)
+        return {"wrapper": [wrapper.to_bytes() for wrapper in wrappers]}
+
+    layouts = scratch.store(shapes.groupBy("host", "shape").agg(F.min("wrapper").alias("wrapper")))
+    terms = scratch.lookup(totals).join_spread(_tallied(layouts).select("host", "shape", "path"), ["host", "path"])
+    found = terms.groupBy("host", "shape").agg(F.collect_list(F.struct(*Tally._fields)).alias("totals"))
+    wrapper = computed(build, "wrapper BINARY", F.col("wrapper"), F.col("totals"))["wrapper"]
+    return layouts.join(found, ["host", "shape"]).select("host", "shape", wrapper.alias("layout_wrapper"))
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """Each `host` with its `wrapper`, which `Term.from_bytes` reads. Pages without a host share none.
+
+    A host that is split by layout has a null wrapper, and a further row with the `Tally` of each `path`.
+    """
+    with Scratch() as scratch:
+        shapes = scratch.store(_shapes(pages))
+        hosts = scratch.lookup(_host_wrappers(shapes))
+        split = _split_shapes(shapes, hosts, scratch)
+        totals = _term_totals(shapes.limit(0) if split is None else split)
+        return Stored(hosts.rows.unionByName(totals, allowMissingColumns=True)).rows
+
+
+def _with_wrappers(hosted: DataFrame, html: Column, shapes: DataFrame, wrappers: DataFrame | None) -> DataFrame:
+    """Add to each page the `wrapper` of its host, or that of its layout if the host is split."""
+
+    def shape_of(markup: pa.Array) -> dict[str, list[int | None]]:
+        pages = (None if page is None else page_expression(read_blocks(page)) for page in markup.to_pylist())
+        return {"shape": [page and layout_of(page) for page in pages]}
+
+    with Scratch() as scratch:
+        if wrappers is None:
+            shapes = scratch.store(shapes)
+            hosts = Lookup(_host_wrappers(shapes))
+        else:
+            hosts = Lookup(wrappers.where("path IS NULL").select("host", "wrapper"))
+        wrapped = hosts.join_spread(hosted, "host", "left", hosts.rows.withColumn("split", F.isnull("wrapper")))
+        if (split := _split_shapes(shapes, hosts, scratch)) is None:
+            return wrapped
+        totals = _term_totals(split)
+        if wrappers is not None:
+            # The pages at hand speak only for the terms that the given wrappers have never seen.
+            given = wrappers.where("path IS NOT NULL").drop("wrapper")
+            totals = given.unionByName(totals.join(given, ["host", "path"], "left_anti"))
+        layouts = Lookup(_layout_wrappers(split, totals, scratch))
+    shaped = wrapped.withColumns(computed(shape_of, "shape BIGINT", F.when(F.col("split"), html)))
+    both = layouts.join_spread(shaped, ["host", "shape"], "left")
+    return both.withColumn("wrapper", F.coalesce("wrapper", "layout_wrapper"))
+
+
 def _weight(term: Term) -> float:
     """The changing text, other than links and the headline, that a page has in a term on average."""
     if term.label == TEXT:
@@ -143,7 +246,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     own = {f"own{place}": name for place, name in enumerate(pages.columns)}
     aliases = {name.lower(): alias for alias, name in own.items()}
     hosted = pages.toDF(*own).withColumn("host", url_host(whole_text(aliases["url"])))
-    wrapped = Lookup(infer_wrappers(pages) if wrappers is None else wrappers).join_spread(hosted, "host", "left")
+    wrapped = _with_wrappers(hosted, whole_text(aliases["html"]), _shapes(pages), wrappers)
     text = computed(extract, "text STRING", whole_text(aliases["html"]), F.col("wrapper"))["text"]
     kept = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in ("text", "n_chars")]
     return wrapped.select(*kept, text.alias("text"), F.length(text).cast("long").alias("n_chars"))

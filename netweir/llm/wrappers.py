@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, groupby
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -24,7 +26,6 @@ from netweir.llm.html_blocks import HEADINGS, Block, Element
 TEXT, LINKS, PROSE, FURNITURE = "#text", "#links", "#prose", "!"
 # Running text mixes these in any order, so a run of them is one repeated group of optional members.
 PROSE_TAGS = (HEADINGS - {"h1"}) | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", TEXT, LINKS}
-MOST_TERMS = 2000
 _PAGE_BOXES = ("article", "div", "form", "main", "section", "table")
 _LONGEST_BODY = 4
 # So many turns in a row are a list even if no other page shows another number.
@@ -193,13 +194,64 @@ def merge(known: Term, new: Term) -> Term:
     return known
 
 
-def bounded(wrapper: Term) -> Term:
-    """A wrapper of at most `MOST_TERMS`, without its rarest ones. Pages that have those are their own evidence."""
-    seen = sorted((term.seen for term in wrapper.walk()), reverse=True)
-    if len(seen) > MOST_TERMS:
-        for term in wrapper.walk():
-            term.parts = [part for part in term.parts if part.seen > seen[MOST_TERMS]]
-    return wrapper
+def layout_of(page: Term) -> int:
+    """A number that the pages of one shape share."""
+    return xxh3_64_intdigest(repr([(term.label, len(term.parts)) for term in page.walk()]).encode()) >> 1
+
+
+class Tally(NamedTuple):
+    """What pages showed at a term's `path`. `lists` are the bodies, as JSON, of the lists that start with its label."""
+
+    path: int
+    seen: int
+    chars: int
+    digest: str | None
+    lists: list[str]
+
+
+def tallies(layout: Term) -> Iterator[tuple[Term, Tally]]:
+    """Each term with its figures under a path, which names the same place in all layouts of a host.
+
+    Siblings of one label are numbered. Every term comes twice, numbered from the front and from the
+    back, so that an optional sibling on one side doesn't hide that it is the same term.
+    """
+    waiting = [(layout, step % 3, step, []) for step in (-1, 1)]
+    while waiting:
+        term, path, step, lists = waiting.pop()
+        yield term, Tally(path, term.seen, term.chars, None if term.digest is None else str(term.digest), lists)
+        numbers, bodies = Counter(), defaultdict(list)
+        for body in _bodies(term.parts):
+            bodies[body[0]].append(json.dumps(body))
+        for part in _members(term.parts)[::step]:
+            numbers[part.label] += 1
+            inner = xxh3_64_intdigest(f"{path} {numbers[part.label]} {part.label}".encode()) >> 1
+            waiting.append((part, inner, step, bodies.pop(part.label, [])))
+
+
+def _members(terms: Iterable[Term]) -> list[Term]:
+    return [member for term in terms for member in (_members(term.parts) if term.label[0] == "(" else [term])]
+
+
+def layout_wrapper(layout: Term, totals: Mapping[int, Tally]) -> Term:
+    """Make a layout's expression, in place, the wrapper of its pages, from the whole host's `totals` by path."""
+    found = defaultdict(list)
+    for term, own in tallies(layout):
+        found[id(term)].append(totals[own.path])
+
+    def purity(total: Tally) -> tuple[bool, int]:
+        # Of a term's two paths, the rarer one has fewer other siblings mixed in.
+        return total.digest is not None and total.seen >= _TEMPLATE_PAGES, -total.seen
+
+    def generalised(term: Term) -> Term:
+        if best := max(found[id(term)], key=purity, default=None):
+            term.seen, term.chars, term.digest = best.seen, best.chars, best.digest and int(best.digest)
+        parts = list(map(generalised, term.parts))
+        lists = {body for part in _members(parts) for total in found[id(part)] for body in total.lists}
+        is_group = term.label.startswith(("(", PROSE))
+        term.parts = parts if is_group else _fold(parts, {tuple(json.loads(body)) for body in lists})
+        return term
+
+    return generalised(layout)
 
 
 def apply(wrapper: Term, page: Term) -> None:

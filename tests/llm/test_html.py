@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from netweir.llm.html_blocks import read_blocks
 from netweir.llm.html_extraction import extract_main_text, infer_wrappers, main_text, page_main_texts
-from netweir.llm.wrappers import MOST_TERMS, Term, apply, bounded, merge, page_expression
+from netweir.llm.wrappers import Term, apply, merge, page_expression
 from netweir.sources.datasets import small_table
 from tests.compare import as_rows, bag
 from tests.llm.corpora import prose, stored, with_clashes
@@ -116,13 +116,46 @@ def test_matching_against_any_wrapper_loses_no_block(pages):
     assert wrapper.to_bytes() == before
 
 
-def test_a_host_without_a_template_gets_a_bounded_wrapper_and_whole_texts():
+def hosted_pages(spark, rows: list[tuple[str, str, str]]):
+    return small_table(spark, [(n, f"http://{host}/", markup) for n, (host, markup, _) in enumerate(rows)], PAGES)
+
+
+def wrong_texts(spark, rows: list[tuple[str, str, str]], wrappers=None) -> int:
+    """How many pages, each a host, markup and text, don't give their text."""
+    found = sorted(as_rows(extract_main_text(hosted_pages(spark, rows), wrappers).select("page_id", "text")))
+    return sum(text != row[2] for (_, text), row in zip(found, rows, strict=True))
+
+
+def letters(number: int) -> str:
+    return "q" + "".join(chr(ord("g") + int(digit)) for digit in str(number))
+
+
+def test_a_host_without_a_template_gives_whole_texts(spark):
     def odd(seed: int) -> str:
         return f"<article><h1>t{seed}</h1><div class='{prose(seed, 4)}'><p>text {seed}</div></article>"
 
-    wrapper = bounded(wrapper_of(*map(odd, range(600))))
-    assert len(list(wrapper.walk())) <= MOST_TERMS
-    assert main_text(odd(7), wrapper) == "t7 text 7"
+    assert wrong_texts(spark, [("odd.net", odd(seed), f"t{seed} text {seed}") for seed in range(600)]) == 0
+
+
+def test_large_hosts_keep_all_their_templates_and_lists(spark, as_at_scale):
+    plain = [page("meaningless names", seed) for seed in range(6)]
+    vast = "".join(f"<div class={letters(n)}>fixed line {n}</div>" for n in range(800))
+    rows = [("many.net", f"<div class={letters(n)}>{markup}", text) for n in range(150) for markup, text in plain]
+    for n, layout in enumerate(LAYOUTS):
+        rows += [(f"site{n}.net", *page(layout, seed)) for seed in range(30)]
+        rows.append((f"site{n}.net", f"<article><h1>index</h1></article>{vast}", "index"))
+    rows += [("vast.net", markup + vast, text) for markup, text in plain] + [("small.net", *pair) for pair in plain]
+    assert wrong_texts(spark, rows) == 0
+
+
+def test_a_large_host_knows_its_template_in_layouts_that_occur_once_or_are_new(spark):
+    def single(seed: int) -> tuple[str, str, str]:
+        offer = f"<div>offer {seed}</div>" * (seed % 2)
+        story = f"<div class=kf><h1>title {seed}</h1><div class={letters(seed)}><p>text {seed}</div></div>"
+        return "one.net", f"{offer}{story}<div>{NOTICE}</div>", f"title {seed} text {seed}"
+
+    wrappers = infer_wrappers(hosted_pages(spark, [single(seed) for seed in range(600)]))
+    assert wrong_texts(spark, [single(seed) for seed in range(550, 650)], wrappers) == 0
 
 
 def test_hosts_are_wrapped_separately_and_odd_rows_pass_through(spark, as_at_scale):

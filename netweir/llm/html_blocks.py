@@ -35,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_PAGE_BOXES = ("article", "div", "form", "main", "section", "table")
+_LEAD_TAGS = frozenset("article h1 main".split())
 _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -46,7 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_DEEPEST = 64
+# Neutral boxes dissolve if they lie further than this from both the root and their innermost element.
+_OUTER_LEVELS, _INNER_LEVELS = 64, 32
 
 
 class Block(NamedTuple):
@@ -66,8 +69,14 @@ class Element:
     furniture: bool = False
     leads: bool = False
     chars: int = 0
+    height: int = 0
     children: list[Element | Block] = field(default_factory=list)
 
+    def is_furniture_of(self, root: Element) -> bool:
+        # A box such as `content-sidebar-wrap` only sounds like furniture.
+        holds_page = self.leads and 2 * self.chars > root.chars and self.tag in _PAGE_BOXES
+        return self.furniture and not (holds_page and "comment" not in self.name)
+
 
 @lru_cache(maxsize=4096)
 def _classify(tag: str, names: str, in_article: bool) -> tuple[str, bool]:
@@ -117,14 +126,11 @@ class _Page:
                 self._push(tag, self._stack[-1][1])
             return
         self._end_block()
-        if element.tag in ("main", "article", "h1") and element.tag not in self._seen and not element.furniture:
+        if element.tag in _LEAD_TAGS and element.tag not in self._seen and not element.furniture:
             self._seen.add(element.tag)
             element.leads = True
-        if len(self._stack) < _DEEPEST:
-            self._stack[-1][1].children.append(element)
-            self._push(tag, element)
-        else:
-            self._push(tag, self._stack[-1][1])
+        self._stack[-1][1].children.append(element)
+        self._push(tag, element)
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -150,6 +156,7 @@ class _Page:
             self._end_block()
             parent.chars += element.chars
             parent.leads |= element.leads
+            parent.height = max(parent.height, element.height + 1)
         self._stack.pop()
         self._open[tag] -= 1
         return tag
@@ -163,10 +170,29 @@ class _Page:
         self._parts, self._link_chars = [], 0
 
 
+def _flatten(root: Element) -> Element:
+    """Dissolve the neutral boxes in the middle of very deep nestings, so that the page can be walked by recursion."""
+    waiting = [(root, 0, _LEAD_TAGS)] if root.height > _OUTER_LEVELS + _INNER_LEVELS else []
+    while waiting:
+        parent, depth, unopened = waiting.pop()
+        children, parent.children = parent.children[::-1], []
+        while children:
+            child = children.pop()
+            if isinstance(child, Block) or child.height < _INNER_LEVELS or child.is_furniture_of(root):
+                parent.children.append(child)
+            elif depth < _OUTER_LEVELS or child.tag in unopened:
+                parent.children.append(child)
+                waiting.append((child, depth + 1, unopened if depth < _OUTER_LEVELS else unopened - {child.tag}))
+            else:
+                children += reversed(child.children)
+    return root
+
+
 def read_blocks(html: str) -> Element:
     """The elements and text blocks of any markup. Open tags end with their parent, and stray end tags are ignored.
 
-    Scripts, styles, comments and the title are left out. Text beyond 64 levels joins the deepest element.
+    Scripts, styles, comments and the title are left out. Furniture, hidden elements, the article, `main` and
+    the headline count at any depth.
     """
     page, place = _Page(), 0
     for token in _MARKUP.finditer(html := html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")):
@@ -179,4 +205,4 @@ def read_blocks(html: str) -> Element:
         elif tag:
             page.start(tag.lower(), attributes)
     page.text(html[place:])
-    return page.close()
+    return _flatten(page.close())

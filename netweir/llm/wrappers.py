@@ -26,7 +26,6 @@ from netweir.llm.html_blocks import HEADINGS, Block, Element
 TEXT, LINKS, PROSE, FURNITURE = "#text", "#links", "#prose", "!"
 # Running text mixes these in any order, so a run of them is one repeated group of optional members.
 PROSE_TAGS = (HEADINGS - {"h1"}) | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", TEXT, LINKS}
-_PAGE_BOXES = ("article", "div", "form", "main", "section", "table")
 _LONGEST_BODY = 4
 # So many turns in a row are a list even if no other page shows another number.
 _EVIDENT_TURNS = 4
@@ -89,9 +88,7 @@ def page_expression(root: Element) -> Term:
     def term_of(node: Element | Block) -> Term:
         if isinstance(node, Block):
             return Term(LINKS if node.links else TEXT, blocks=[node])
-        # A box such as `content-sidebar-wrap` only sounds like furniture.
-        holds_page = node.leads and 2 * node.chars > root.chars and node.tag in _PAGE_BOXES
-        if node.furniture and not (holds_page and "comment" not in node.name):
+        if node.is_furniture_of(root):
             return Term(FURNITURE + node.name)
         shown = [child for child in node.children if isinstance(child, Block) or child.chars or child.leads]
         parts = []

@@ -102,6 +102,28 @@ def test_odd_markup_gives_the_same_text_alone_and_among_its_copies(markup):
     assert main_text(markup) == main_text(markup, wrapper_of(*[markup] * 4)) == SINGLE_PAGES[markup]
 
 
+BURIED = {
+    "<nav>menu</nav><p>text</p><div class=ad>buy</div><span hidden>unseen</span><footer>legal": "text",
+    "<div>a longer stray line</div><article><h1>title</h1><p>text{deep}</article>": "title text",
+    "<div>a longer stray line</div><main><p>text{deep}</main>": "text",
+    "<p>text</p><div class=comments>{deep}remark": "text",
+    "<div class=content-sidebar-wrap><h1>title</h1><p>the text</p><div class=sidebar>{deep}more": "title the text",
+}
+
+
+@pytest.mark.parametrize("depth", [0, 70, 3000])
+@pytest.mark.parametrize("markup", BURIED, ids=range(len(BURIED)))
+def test_furniture_and_articles_count_at_any_depth(markup, depth):
+    deep = "<div>" * depth
+    assert main_text(deep + markup.format(deep=deep)) == BURIED[markup]
+
+
+@pytest.mark.parametrize("opening", ["<article>", "<main><article>", "<div class=sidebar>", "<ul><li>"])
+def test_any_element_may_nest_without_end(opening):
+    markup = opening * 5000 + "<h1>title</h1>"
+    assert main_text(markup, Term.from_bytes(wrapper_of(markup, markup).to_bytes())) == "title"
+
+
 SOUP = st.lists(st.sampled_from("<div>|<div class=a>|<div class=b>|</div>|</div>|<p>|<li>|<h1>|x |y ".split("|")))
 
 

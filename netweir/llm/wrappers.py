@@ -10,7 +10,9 @@ The result is again an expression, so partial wrappers from many tasks merge in
 
 from __future__ import annotations
 
+import heapq
 import json
+import sys
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
@@ -26,7 +28,6 @@ from netweir.llm.html_blocks import HEADINGS, Block, Element
 TEXT, LINKS, PROSE, FURNITURE = "#text", "#links", "#prose", "!"
 # Running text mixes these in any order, so a run of them is one repeated group of optional members.
 PROSE_TAGS = (HEADINGS - {"h1"}) | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", TEXT, LINKS}
-_LONGEST_BODY = 4
 # So many turns in a row are a list even if no other page shows another number.
 _EVIDENT_TURNS = 4
 _TEMPLATE_PAGES = 3
@@ -124,11 +125,28 @@ def _bodies(terms: Iterable[Term]) -> set[tuple[str, ...]]:
     return {_labels(term.parts if term.label[0] == "(" else [term]) for term in terms if term.repeated}
 
 
+def _recurrences(spelling: str, start: int) -> Iterator[int]:
+    """The widths, narrowest first, at which a turn from `start` may come again, as over half of it does."""
+    least = 1
+    while start + 2 * least <= len(spelling):
+        head, at = spelling[start : start + least], start + least - 1
+        while (at := spelling.find(head, at + 1, start + 3 * least - 1)) >= 0:
+            yield at - start
+        least *= 2
+
+
 def _fold(terms: list[Term], known: Collection[tuple[str, ...]] = ()) -> list[Term]:
     """Turn runs of equal turns into repeated terms, if they are long, `known` as lists, or vary in length."""
     labels, folded, start = _labels(terms), [], 0
+    last = {label: place for place, label in enumerate(labels)}
+    if len(last) == len(labels) and not known:
+        return terms
+    spelling, known_widths = "".join(chr(last[label] % sys.maxunicode) for label in labels), defaultdict(set)
+    for body in known:
+        known_widths[body[0]].add(len(body))
     while start < len(terms):
-        for width in range(1, min(_LONGEST_BODY, len(terms) - start) + 1):
+        widths = sorted(width for width in known_widths[labels[start]] if start + width <= len(terms))
+        for width in heapq.merge(widths, _recurrences(spelling, start)) if last[labels[start]] > start else widths:
             body, stop = labels[start : start + width], start + width
             while labels[stop : stop + width] == body:
                 stop += width

@@ -152,6 +152,20 @@ def letters(number: int) -> str:
     return "q" + "".join(chr(ord("g") + int(digit)) for digit in str(number))
 
 
+@pytest.mark.parametrize("width", [4, 5, 8, 40])
+@pytest.mark.parametrize("kinds", [3, 40])
+def test_flat_lists_of_any_width_stay_out_of_the_text(width, kinds):
+    def commented(seed: int, remarks: int) -> tuple[str, str]:
+        names = [letters(place % kinds) for place in range(width)] * remarks
+        boxes = "".join(f"<div class={name}>{prose(1000 * seed + n, 10)}</div>" for n, name in enumerate(names))
+        story = prose(seed, 10 * width)
+        return f"<div class=kf><h1>t{seed}</h1><p>{story}</div><div class=mw>{boxes}</div>", f"t{seed} {story}"
+
+    pages = [commented(seed, remarks) for seed, remarks in enumerate([5, 1, 2, 4, 7], 1)]
+    wrapper = wrapper_of(*[markup for markup, _ in pages])
+    assert [main_text(markup, wrapper) for markup, _ in pages] == [text for _, text in pages]
+
+
 def test_a_host_without_a_template_gives_whole_texts(spark):
     def odd(seed: int) -> str:
         return f"<article><h1>t{seed}</h1><div class='{prose(seed, 4)}'><p>text {seed}</div></article>"

@@ -30,7 +30,9 @@ from netweir.llm.pii_labelers import CONTEXT_CHARS, LABELERS, PROPOSERS, TRAITS
 _PRIOR_LOG_ODDS = math.log(1 / 4)
 _PRIOR_RELIABILITY = 0.75
 _PRIOR_VOTES = 20
-_RELIABILITY_RANGE = (0.72, 0.98)
+# At one half a vote counts for nothing.
+_RELIABILITY_RANGE = (0.5, 0.98)
+_UNCONTRADICTED_RELIABILITY = 0.72
 _EM_STEPS = 50
 _NEWTON_STEPS = 25
 _RIDGE = 10.0
@@ -82,14 +84,29 @@ def _log_odds(chances: np.ndarray) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, from the `counts` of the rows of `votes`."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    for _ in range(_EM_STEPS):
-        personal = sigmoid(_PRIOR_LOG_ODDS + votes @ _log_odds(reliabilities))
-        right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        shares = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        reliabilities = shares.clip(*_RELIABILITY_RANGE)
-    return reliabilities
+    """How often each labeler is right when it votes, from the `counts` of the rows of `votes`.
+
+    The low prior alone would talk down two labelers that always agree, until their finds stay unmasked.
+    So a first run learns the share of personal data too, which judges labelers by each other's votes.
+    A labeler falls below `_UNCONTRADICTED_RELIABILITY` only as far as it does in that run.
+    """
+    voted = counts * votes.any(axis=1)
+    lowest, highest = _RELIABILITY_RANGE
+
+    def estimate(floors: np.ndarray | float, learns_share: bool) -> np.ndarray:
+        reliabilities, prior = np.full(votes.shape[1], _PRIOR_RELIABILITY), _PRIOR_LOG_ODDS
+        for _ in range(_EM_STEPS):
+            personal = sigmoid(prior + votes @ _log_odds(reliabilities))
+            right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
+            shares = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)
+            reliabilities = shares.clip(floors, highest)
+            if learns_share:
+                found = voted @ personal + _PRIOR_VOTES * sigmoid(np.array(_PRIOR_LOG_ODDS))
+                prior = _log_odds(found / (voted.sum() + _PRIOR_VOTES))
+        return reliabilities
+
+    by_agreement = estimate(lowest, learns_share=True)
+    return estimate(by_agreement.clip(max=_UNCONTRADICTED_RELIABILITY), learns_share=False)
 
 
 def _fit_classifier(evidence: np.ndarray, counts: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:

@@ -78,9 +78,10 @@ class TemplateTree:
     """How templates are learned and judged.
 
     A branch needs `least_urls` to keep a name, and a z score of `significance` against its siblings.
-    Segments from `depth` on count as one. A template's share is smoothed with `smoothing` imagined
-    URLs at the share of the rest of its host, and it is rejected from `threshold` on. That rest is
-    smoothed likewise towards `base_rate`, at which its unlabelled URLs count too.
+    The first `depth` levels take a step each, and deeper ones a step per fork, with the same result.
+    A template's share is smoothed with `smoothing` imagined URLs at the share of the rest of its host,
+    and it is rejected from `threshold` on. That rest is smoothed likewise towards `base_rate`, at which
+    its unlabelled URLs count too.
     """
 
     least_urls: int = 5
@@ -93,7 +94,7 @@ class TemplateTree:
     def route(self, path: Column) -> Column:
         """A path's segments with wildcards for their numbers and ids."""
         plain = F.regexp_replace(path, r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![a-z])", "{id}")
-        return F.array_remove(F.split(F.regexp_replace(plain, "[0-9]+", "{n}"), "/+", self.depth + 1), "")
+        return F.array_remove(F.split(F.regexp_replace(plain, "[0-9]+", "{n}"), "/+"), "")
 
     def learn(self, urls: DataFrame) -> Lookup:
         """The `template` and `bad_share` of each `host` and `route` of URLs that are `bad`, good or unlabelled."""
@@ -102,8 +103,11 @@ class TemplateTree:
         )
         with Scratch() as scratch:
             routes = scratch.store(counted.withColumn("template", F.lit("")))
-            for level in range(routes.agg(F.max(F.size("route"))).first()[0] or 0):
+            deepest = routes.agg(F.max(F.size("route"))).first()[0] or 0
+            for level in range(min(deepest, self.depth)):
                 routes = scratch.store(self._grow(routes.withColumn("segment", F.get("route", level)), scratch))
+            if deepest > self.depth:
+                routes = self._grow_tails(routes, scratch)
             templates = scratch.lookup(self._smoothed(routes.groupBy("host", "template").agg(*_tallies()), scratch))
             return Lookup(templates.join_spread(routes.select("host", "route", "template"), ["host", "template"]))
 
@@ -116,7 +120,36 @@ class TemplateTree:
 
     def _grow(self, routes: DataFrame, scratch: Scratch) -> DataFrame:
         """Extend each route's template by the name of the branch that its `segment` belongs to."""
-        node, branch = ["host", "template"], ["host", "template", "segment"]
+        named = self._with_steps(routes, ["host", "template"], scratch)
+        return named.withColumn("template", F.concat_ws("/", "template", "step")).drop("segment", "step")
+
+    def _grow_tails(self, routes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Complete the templates of the routes that are longer than `depth`."""
+        routes = routes.withColumns({"key": F.sha2(F.array_join("route", "/"), 256), "done": F.lit(self.depth)})
+        is_complete = F.col("done") >= F.size("route")
+        complete = routes.where(is_complete)
+        while not (growing := routes.where(~is_complete)).isEmpty():
+            routes = scratch.store(self._grow_to_fork(growing, scratch))
+            complete = complete.unionByName(routes.where(is_complete))
+        return complete.drop("key", "done")
+
+    def _grow_to_fork(self, routes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Name all levels below a node at once. That holds up to the first where its routes get different names."""
+        node, route = ["host", "node"], ["host", "key"]
+        rest = F.slice("route", F.col("done") + 1, F.size("route"))
+        hashed = routes.withColumn("node", F.sha2("template", 256))
+        segments = hashed.select(*node, "key", *_TALLIES, F.posexplode(rest).alias("level", "segment"))
+        steps = scratch.store(self._with_steps(segments, [*node, "level"], scratch))
+        levels = steps.groupBy(*node, "level").agg((F.min("step") != F.max("step")).alias("forks"))
+        forks = scratch.lookup(levels.where("forks").groupBy(*node).agg(F.min("level").alias("fork")))
+        settled = forks.join_spread(steps, node, "left").where("fork IS NULL OR level <= fork")
+        names = F.sort_array(F.collect_list(F.struct("level", "step")))["step"]
+        grown = {"template": F.concat_ws("/", "template", "names"), "done": F.col("done") + F.size("names")}
+        return routes.join(settled.groupBy(*route).agg(names.alias("names")), route).withColumns(grown).drop("names")
+
+    def _with_steps(self, routes: DataFrame, node: list[str], scratch: Scratch) -> DataFrame:
+        """Add as `step` the name of the branch of its `node` that each `segment` belongs to."""
+        branch = [*node, "segment"]
         branches = routes.where("segment IS NOT NULL").groupBy(*branch).agg(*_tallies())
         band = F.coalesce(F.round(F.try_divide("bad", "labelled") * (_BANDS - 1)).cast("int"), F.lit(0))
         branches = scratch.store(branches.withColumn("band", F.when(F.col("urls") >= self.least_urls, band)))
@@ -130,8 +163,7 @@ class TemplateTree:
         standing_out = compared.where((F.col("urls") == F.col("all_urls")) | (F.abs(_z_score()) >= self.significance))
         named = scratch.lookup(standing_out.select(*branch, F.get("names", "band").alias("name")))
         step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-        grown = named.join_spread(routes, branch, "left").withColumn("template", F.concat_ws("/", "template", step))
-        return grown.drop("segment", "name")
+        return named.join_spread(routes, branch, "left").withColumn("step", step).drop("name")
 
 
 def _z_score() -> Column:

@@ -66,6 +66,24 @@ def test_templates_pool_similar_branches_and_condemn_unlabelled_urls(spark, as_a
     }
 
 
+def test_a_bad_branch_is_found_at_any_depth(spark):
+    slugs = [first + second for first in "ghijklmnop" for second in "qrstuvwxyz"]
+    stems = {"six.net": "/a/b/c/d/e", "deep.net": "/a" * 300}
+    branches = [("casino", 20, True), ("news/x/ads", 10, True), ("news/x/world", 100, False)]
+    rows = [
+        (None, f"http://{host}{stem}/{branch}/{slug}", spam)
+        for host, stem in stems.items()
+        for branch, count, spam in branches
+        for slug in slugs[:count]
+    ]
+    judged = judge_urls(small_table(spark, rows, PAGES), F.col("spam"))
+    assert bag(judged.select("template", "verdict")) == {
+        (f"{stem}/{branch}/*", "block" if spam else "allow"): count
+        for stem in stems.values()
+        for branch, count, spam in branches
+    }
+
+
 def test_no_pages_have_no_verdicts(spark):
     assert as_rows(judge_urls(small_table(spark, [], PAGES), F.col("spam"))) == []
 

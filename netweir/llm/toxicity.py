@@ -92,14 +92,6 @@ class Lexicon:
     terms: pa.Array
     lifts: np.ndarray
 
-    @classmethod
-    def pruned(cls, lifts: dict[str, float]) -> Lexicon:
-        """Without the stems that owe their lift to one longer term, as `wor` would to `worthless`."""
-        stems = ((term[:end], lift) for term, lift in lifts.items() for end in _STEM_LENGTHS if end < len(term))
-        idle = {stem for stem, longer_lift in stems if lifts.get(stem, 1) <= longer_lift}
-        kept = {term: lift for term, lift in lifts.items() if term not in idle and lift >= _LIFTS[0]}
-        return cls(pa.array(list(kept), pa.string()), np.array(list(kept.values())))
-
     def features(self, texts: pa.Array) -> np.ndarray:
         """One row of `FEATURES` per text."""
         words = Words(texts)
@@ -151,7 +143,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.dictionary, **{f"cell{cell}": sums for cell, sums in enumerate(by_cell)}})
 
 
-def _learn_lexicons(labelled: DataFrame, toxic_share: float, size: int) -> list[Lexicon]:
+def _without_idle_stems(terms: DataFrame) -> DataFrame:
+    """Per lexicon, null the low `lifts` and those that a stem owes to one longer term, as `wor` to `worthless`."""
+    term, places = F.col("term"), range(_FOLDS + 1)
+    stems = F.array_compact(F.array(*[F.when(F.length(term) > end, term.substr(1, end)) for end in _STEM_LENGTHS]))
+    related = terms.select(F.posexplode(F.array_prepend(stems, term)).alias("cut", "term"), "lifts")
+
+    def earned(place: int) -> Column:
+        own, longer = (F.max(F.when(which, F.col("lifts")[place])) for which in (F.col("cut") == 0, F.col("cut") > 0))
+        return F.when((own >= _LIFTS[0]) & (longer.isNull() | (own > longer)), own)
+
+    pruned = related.groupBy("term").agg(F.array(*map(earned, places)).alias("lifts"))
+    return pruned.where(F.array_max("lifts").isNotNull())
+
+
+def _learn_lexicons(labelled: DataFrame, toxic_share: float) -> list[Lexicon]:
     """For each fold the lexicon of the other folds, and last that of all."""
     names = [f"cell{cell}" for cell in range(2 * _FOLDS)]
     cells = labelled.select("text", (2 * _fold() + F.col("label")).alias("cell"))
@@ -163,10 +169,10 @@ def _learn_lexicons(labelled: DataFrame, toxic_share: float, size: int) -> list[
         return (toxic - toxic_share * (toxic + clean)) / ((toxic + clean + _SMOOTHING) * (1 - toxic_share))
 
     lifts = counted.groupBy("term").agg(F.array(*map(lift, range(_FOLDS + 1))).alias("lifts"))
-    highest = F.array_max("lifts")
-    best = lifts.where(highest >= _LIFTS[0]).orderBy(highest.desc(), "term").limit(size).toArrow()
-    columns = pc.list_flatten(best["lifts"]).to_numpy().reshape(-1, _FOLDS + 1).T
-    return [Lexicon.pruned(dict(zip(best["term"].to_pylist(), column))) for column in columns]
+    kept = _without_idle_stems(lifts.where(F.array_max("lifts") >= _LIFTS[0])).toArrow().sort_by("term")
+    terms = kept["term"].combine_chunks()
+    columns = pc.list_flatten(kept["lifts"]).fill_null(0).to_numpy().reshape(-1, _FOLDS + 1).T
+    return [Lexicon(terms.filter(column > 0), column[column > 0]) for column in columns]
 
 
 def _fold() -> Column:
@@ -180,19 +186,17 @@ class ToxicityModel:
     calibration: Isotonic
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample_size: int = 40_000, lexicon_size: int = 50_000
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 40_000) -> ToxicityModel:
         """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
-        The lexicon is the best `lexicon_size` terms of all of them. The trees are fitted on at most
+        The lexicon has every term that earns its lift in all of them. The trees are fitted on at most
         `sample_size`. Null and contradictory labels are skipped. Without a toxic example every score is 0.
         """
         with Scratch() as scratch:
             known = scratch.lookup(known_labels(labels, "toxic"))
             toxic_share = known.rows.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
             labelled = known.join(docs.select("doc_id", whole_text().alias("text")), "doc_id")
-            *fold_lexicons, lexicon = _learn_lexicons(labelled, toxic_share, lexicon_size)
+            *fold_lexicons, lexicon = _learn_lexicons(labelled, toxic_share)
 
             def unseen_features(texts: pa.Array, folds: pa.Array) -> dict[str, list]:
                 features = np.zeros((len(texts), len(FEATURES)))

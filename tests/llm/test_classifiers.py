@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,17 @@ def test_new_insults_are_learned_and_odd_rows_are_scored(spark):
     assert as_rows(kept) == [(row["doc_id"], "theirs") for row in scored if not row["predicted"]]
 
 
+def test_the_lexicon_keeps_every_telling_word_and_no_idle_stem(spark):
+    # Made-up insults that share no stem, so each of their stems owes its lift to one word.
+    words = ["".join(start) + "xy" for start in product(*[map(chr, range(n, n + 38)) for n in (20000, 21000, 22000)])]
+    toxic = [" ".join(some * 3) for some in batched(words, 20)]
+    docs = documents(spark, enumerate(toxic + ["kind words"] * 3 * len(toxic)))
+    labels = small_table(spark, [(n, None, int(n < len(toxic))) for n in range(4 * len(toxic))], LABELS)
+    learned = ToxicityModel.fit(docs, labels, sample_size=200).lexicon.terms.to_pylist()
+    assert len(learned) == len(words)
+    assert set(learned) == {f"{word} " for word in words}
+
+
 def test_without_labels_nothing_is_rejected_but_by_the_base_rules(spark):
     docs, none, labels = documents(spark, odd_rows()), documents(spark, []), small_table(spark, [], LABELS)
     toxic, good = ToxicityModel.fit(none, labels), QualityModel.fit(none, labels)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netweir.maintenance.file_sets import FileSet, Size
 from netweir.session import scoped_settings
 from netweir.sources.storage import OwnFolder, Storage
-from netweir.sources.tables import Table, share_of
+from netweir.sources.tables import Table, fanout_settings, share_of
 
 TARGET_FILE_BYTES = 128 << 20
 PARTITIONS_AT_ONCE = 32
@@ -81,7 +81,9 @@ def _write(source: FileSet, sizes: Mapping[str, int], file_bytes: float, folder:
 
 def _write_parquet(source: FileSet, rows: DataFrame, folder: str) -> FileSet:
     layout = replace(source.layout, file_format="parquet")
-    layout.write_files(rows, folder)
+    # Left to itself Spark would hold a whole file's rows, uncompressed, to sort them by the partition they share.
+    with scoped_settings(rows.sparkSession, fanout_settings()):
+        layout.write_files(rows, folder)
     return FileSet.within(rows.sparkSession, layout, rows.schema, {"": folder})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import date
 from itertools import count
@@ -70,6 +71,33 @@ def test_a_partition_of_thirty_target_sizes_is_right_after_one_rewrite(spark, wo
     assert max(sizes) <= 2 * target_bytes and len(sizes) <= 1 + 2 * sum(sizes) / target_bytes
 
 
+def forbid_holding_rows_back(monkeypatch) -> None:
+    """Make a write fail unless it has opened a file before its rows come to an end."""
+    write_files = Table.write_files
+
+    def watched(table, rows, folder):
+        target = local_path(folder)
+
+        def wait_for_file(batches):
+            yield from batches
+            deadline = time.monotonic() + 20
+            while not any(target.rglob("*.parquet")):
+                assert time.monotonic() < deadline, "the rows are held back for a sort"
+                time.sleep(0.2)
+
+        write_files(table, rows.mapInArrow(wait_for_file, rows.schema), folder)
+
+    monkeypatch.setattr(Table, "write_files", watched)
+
+
+def test_compaction_writes_rows_while_they_are_still_coming(spark, workspace, monkeypatch):
+    table = fragmented(spark, workspace.table("flows", partition_by=("part",)), 30_000)
+    rows, settings = bag(table.read(spark)), spark.conf.getAll
+    forbid_holding_rows_back(monkeypatch)
+    assert [report.files_after for report in Upkeep(table).run(spark).values()] == [1, 1]
+    assert bag(table.read(spark)) == rows and spark.conf.getAll == settings
+
+
 def test_a_target_size_that_cannot_be_met_is_an_error(spark, workspace):
     source = workspace.table("source")
     source.append(spark.sql("SELECT array_join(transform(sequence(1, 300), n -> sha2(STRING(n), 256)), '') AS text"))

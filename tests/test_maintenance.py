@@ -194,6 +194,14 @@ def test_a_day_is_never_read_in_two_formats(spark, arrivals, workspace):
     assert formats() == {(9, "parquet"): 2, (10, "avro"): 1, (None, "avro"): 1}
 
 
+def test_a_landed_day_becomes_parquet_while_its_rows_are_still_coming(spark, workspace, monkeypatch):
+    table = LandingTable(workspace.table("flows", file_format="avro", partition_by=("flow_day",)), "served")
+    table.landed.append(spark.range(30_000).selectExpr("sha2(STRING(id), 256) AS text", "DATE'2025-03-09' AS flow_day"))
+    forbid_holding_rows_back(monkeypatch)
+    assert table.rewrite_days_before(spark, TODAY) == 1
+    assert bag(table.read(spark)) == bag(table.landed.read(spark).withColumn("file_format", F.lit("parquet")))
+
+
 def daily_table(spark, workspace, managed: bool) -> Table:
     table = workspace.table("days", partition_by=("flow_day",), managed=managed)
     days = "'1970-01-01', '2025-03-04', '2025-03-04', '2025-03-05', '2030-01-01', NULL"

@@ -17,6 +17,7 @@ from netweir.sources.datasets import small_table
 from netweir.sources.tables import Table, is_stream_sink, partition_values
 
 _LISTING = "path STRING, length BIGINT, modificationTime TIMESTAMP"
+_METADATA = "_metadata STRUCT<file_path STRING, row_index BIGINT>"
 
 
 class Size(NamedTuple):
@@ -49,16 +50,21 @@ class FileSet:
     files: DataFrame
 
     @classmethod
-    def committed(cls, spark: SparkSession, table: Table) -> FileSet:
+    def committed(cls, spark: SparkSession, table: Table, metadata: bool = False) -> FileSet:
         """The files that readers of a table see now. Those of a stream's unfinished batch are not among them."""
         folders = {"": table.location(spark)}
         if table.partition_by and not is_stream_sink(spark, folders[""]):
             folders = {name: table.partition_folder(spark, name) for name in table.partitions(spark)}
-        return cls.within(spark, table, spark.table(table.identifier).schema, folders)
+        return cls.within(spark, table, spark.table(table.identifier).schema, folders, metadata)
 
     @classmethod
-    def within(cls, spark: SparkSession, layout: Table, schema: StructType, folders: Mapping[str, str]) -> FileSet:
-        """The files in the folders of some partitions, by name. The empty name stands for a whole table's folder."""
+    def within(
+        cls, spark: SparkSession, layout: Table, schema: StructType, folders: Mapping[str, str], metadata: bool = False
+    ) -> FileSet:
+        """The files in the folders of some partitions, by name. The empty name stands for a whole table's folder.
+
+        With `metadata` the rows keep Spark's column `_metadata`, which tells where each of them lies.
+        """
         by_parent = defaultdict(list)
         for name, folder in folders.items():
             by_parent[folder.removesuffix(name)].append(folder)
@@ -70,7 +76,8 @@ class FileSet:
         # The files are listed first, so the rows of each are there even if more have landed meanwhile.
         listed = read(spark.read.format("binaryFile"), StructType.fromDDL(_LISTING))
         files = listed.withColumn("path", plain_path(F.col("path")))
-        rows = read(spark.read.format(layout.provider).schema(schema), schema)
+        wanted = StructType([*schema, *StructType.fromDDL(_METADATA)]) if metadata else schema
+        rows = read(spark.read.format(layout.provider).schema(schema), wanted)
         return cls(layout, rows, files.withColumn("partition", partition_of(F.col("path"), layout)))
 
     def holds(self, name: str) -> Column:

@@ -17,6 +17,8 @@ from netweir.maintenance.iceberg import rewrite_statements
 from netweir.maintenance.landing import LandingTable
 from netweir.maintenance.retention import drop_expired_days, drop_statement
 from netweir.maintenance.upkeep import Upkeep
+from netweir.plans.stored import BROADCAST_LIMIT_SETTING
+from netweir.session import scoped_settings
 from netweir.sources.tables import Table
 from netweir.sources.topics import EARLIEST
 from netweir.streaming.ingest import Ingest
@@ -174,6 +176,36 @@ def test_changes_touch_no_file_until_their_days_are_compacted(spark, workspace):
     assert [path for path in before if path.exists()] == before[:1]
 
 
+def numbered_table(spark, workspace, rows: int) -> Table:
+    table = workspace.table("numbers", partition_by=("part",))
+    table.append(spark.range(0, rows, 1, 1).selectExpr("id", "0 AS version", "nullif(INT(id % 2), 0) AS part"))
+    return table
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 10, 0])
+def test_many_changes_are_merged_through_a_small_lookup(spark, workspace, broadcast_bytes):
+    table = ChangedTable(spark, Upkeep(numbered_table(spark, workspace, 40_000)))
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        table.update(lambda rows: rows.where("id % 3 = 0 AND id < 36000").withColumn("version", F.lit(1)))
+        table.delete(lambda rows: rows.where("id % 5 = 0 AND id < 36000"))
+        merged = table.read()
+    kept = [n for n in range(40_000) if n % 5 or n >= 36_000]
+    assert bag(merged) == {(n, int(n % 3 == 0 and n < 36_000), n % 2 or None): 1 for n in kept}
+    assert ("Exchange hashpartitioning" in merged._jdf.queryExecution().toString()) == (broadcast_bytes == 0)
+
+
+def test_an_updated_row_is_read_once_during_and_after_a_broken_off_compaction(spark, workspace, monkeypatch):
+    table = ChangedTable(spark, Upkeep(numbered_table(spark, workspace, 3)))
+    table.update(lambda rows: rows.union(rows).where("id < 2").withColumn("version", F.lit(7)))
+    table.update(lambda rows: rows.where("id = 1").withColumn("version", F.col("version") - 1))
+    begun_before = table.read()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("netweir.sources.storage.Outputs.write_once", lambda *arguments: 1 / 0)
+        table.compact()
+    assert bag(begun_before) == bag(table.read()) == {(0, 7, None): 1, (1, 6, 1): 1, (2, 0, None): 1}
+    assert table.pending_partitions() == []
+
+
 def test_a_day_is_never_read_in_two_formats(spark, arrivals, workspace):
     landed = workspace.table("flows", file_format="avro", partition_by=("flow_day",))
     table = LandingTable(landed, "served")

@@ -75,7 +75,8 @@ class ChangedTable:
                 # What a stream lands from now on is carried over by the upkeep, and must not be rewritten as well.
                 merged = self._merged(scratch).withColumn("_file", plain_path(F.col("_file")))
                 listed = scratch.lookup(files.files.selectExpr("path AS _file")).join(merged, "_file", "left_semi")
-                self._upkeep.replace(replace(files, rows=listed.drop(*_PLACE)), files.sizes())
+                totals = listed.groupBy(*self._table.partition_by).count()
+                self._upkeep.replace(replace(files, rows=listed.drop(*_PLACE), totals=totals), files.sizes())
         folded = pending_changes(self._spark, self._root)
         self._changes.write_once(f"{self._next_number()}{FOLDED}", Storage(self._spark).make_folder)
         for label in folded:

@@ -30,16 +30,19 @@ class TargetMissed(RuntimeError):
     """The rows can't be brought into files of about the target size."""
 
 
-def rewrite_partitions(source: FileSet, sizes: Mapping[str, Size], folder: str, target_bytes: int) -> None:
+def rewrite_partitions(
+    source: FileSet, sizes: Mapping[str, Size], folder: str, target_bytes: int, counted: Mapping[str, int] | None = None
+) -> None:
     """Write the partitions of these `sizes` to a new folder, as zstd Parquet files of about `target_bytes`.
 
     A partition appears there whole, after its row count has been found to agree and its files to suit
     the target. One that compressed very differently from the estimate is written again, and a lasting
-    miss is an error.
+    miss is an error. A caller that has `counted` the partitions' rows spares another count of the source.
     """
     spark, parent = source.rows.sparkSession, posixpath.dirname(folder)
     for names in batched(sizes, PARTITIONS_AT_ONCE):
-        counts, expected = source.row_counts(names), {name: sizes[name].bytes for name in names}
+        counts = source.row_counts(names) if counted is None else {name: counted[name] for name in names}
+        expected = {name: sizes[name].bytes for name in names}
         shrinkage = 1.0
         if max(expected.values()) > target_bytes and (rows := sum(counts.values())):
             shrinkage = _trial(source.only(names), sum(expected.values()) / rows, parent, target_bytes)

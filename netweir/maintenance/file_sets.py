@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netweir.session import scoped_settings
 from netweir.sources.datasets import small_table
 from netweir.sources.tables import Table, is_stream_sink, partition_values
 
 _LISTING = "path STRING, length BIGINT, modificationTime TIMESTAMP"
 _METADATA = "_metadata STRUCT<file_path STRING, row_index BIGINT>"
 
+# Only Spark's newer Parquet source can answer a count from the files' footers, and only the older has `_metadata`.
+_OLDER_SOURCES = "spark.sql.sources.useV1SourceList"
+_COUNT_FROM_FOOTERS = {"spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class Size(NamedTuple):
     files: int
@@ -43,11 +48,15 @@ def partition_of(path: Column, layout: Table) -> Column:
 
 @dataclass(frozen=True)
 class FileSet:
-    """The `rows` of some files, and those `files` with their `partition`. Later commits change neither."""
+    """The `rows` of some files, and those `files` with their `partition`. Later commits change neither.
+
+    `totals` has the partition columns and the `count` of the rows in each partition.
+    """
 
     layout: Table
     rows: DataFrame
     files: DataFrame
+    totals: DataFrame
 
     @classmethod
     def committed(cls, spark: SparkSession, table: Table, metadata: bool = False) -> FileSet:
@@ -69,16 +78,20 @@ class FileSet:
         for name, folder in folders.items():
             by_parent[folder.removesuffix(name)].append(folder)
 
-        def read(reader: DataFrameReader, columns: StructType) -> DataFrame:
+        def read(reader: DataFrameReader, columns: StructType) -> list[DataFrame]:
             parts = [reader.load(own, basePath=parent).select(columns.names) for parent, own in by_parent.items()]
-            return reduce(DataFrame.union, parts or [small_table(spark, [], columns)])
+            return parts or [small_table(spark, [], columns)]
 
         # The files are listed first, so the rows of each are there even if more have landed meanwhile.
-        listed = read(spark.read.format("binaryFile"), StructType.fromDDL(_LISTING))
+        listed = reduce(DataFrame.union, read(spark.read.format("binaryFile"), StructType.fromDDL(_LISTING)))
         files = listed.withColumn("path", plain_path(F.col("path")))
         wanted = StructType([*schema, *StructType.fromDDL(_METADATA)]) if metadata else schema
-        rows = read(spark.read.format(layout.provider).schema(schema), wanted)
-        return cls(layout, rows, files.withColumn("partition", partition_of(F.col("path"), layout)))
+        with scoped_settings(spark, {} if metadata else {_OLDER_SOURCES: ""}):
+            scans = read(spark.read.format(layout.provider).schema(schema), wanted)
+        rows = reduce(DataFrame.union, scans)
+        # A count above the union would not reach the footers.
+        totals = reduce(DataFrame.union, [scan.groupBy(*layout.partition_by).count() for scan in scans])
+        return cls(layout, rows, files.withColumn("partition", partition_of(F.col("path"), layout)), totals)
 
     def holds(self, name: str) -> Column:
         """Whether a row lies in the partition of this name."""
@@ -86,17 +99,24 @@ class FileSet:
         tests = [F.col(column).eqNullSafe(F.lit(value).cast(kinds[column])) for column, value in values.items()]
         return reduce(operator.and_, tests, F.lit(True))
 
-    def per_partition(self, values: Mapping[str, int]) -> Column:
-        """For each row, the number that is given for its partition."""
+    def per_partition(self, values: Mapping[str, int | str]) -> Column:
+        """For each row, the value that is given for its partition."""
         return F.coalesce(*[F.when(self.holds(name), value) for name, value in values.items()])
 
     def only(self, names: Collection[str]) -> FileSet:
-        rows = self.rows.where(reduce(operator.or_, map(self.holds, names)))
-        return replace(self, rows=rows, files=self.files.where(F.col("partition").isin(*names)))
+        held, files = reduce(operator.or_, map(self.holds, names)), self.files.where(F.col("partition").isin(*names))
+        return replace(self, rows=self.rows.where(held), files=files, totals=self.totals.where(held))
 
     def sizes(self) -> dict[str, Size]:
         totals = self.files.groupBy("partition").agg(F.count("*"), F.sum("length"), F.max("length"))
         return {name: Size(*figures) for name, *figures in sorted(totals.collect())}
 
     def row_counts(self, names: Collection[str]) -> dict[str, int]:
-        return dict(zip(names, self.only(names).rows.select(*[F.count_if(self.holds(name)) for name in names]).first()))
+        """The number of rows in some partitions. Of Parquet files without `metadata` only the footers are read."""
+        if not names:
+            return {}
+        named = self.only(names).totals.select(self.per_partition({name: name for name in names}), "count")
+        with scoped_settings(self.rows.sparkSession, _COUNT_FROM_FOOTERS):
+            found = dict(named.collect())
+        # The footers of an empty table add up to null.
+        return {name: found.get(name) or 0 for name in names}

@@ -81,33 +81,43 @@ class Upkeep:
             with exclusive(spark, root):
                 files = self.snapshot(spark, names)
             sizes = files.sizes()
-            before = _rows_and_files(files, sizes)
+            counts = files.row_counts(sizes)
+            before = _rows_and_files(counts, sizes)
             expired = [name for name in names if (partition_values(name).get("flow_day") or first_kept) < first_kept]
             self._expire(spark, expired)
             after = {name: figures for name, figures in before.items() if name not in expired}
             if untidy := {name: sizes[name] for name in after if force or not sizes[name].suits(self.target_bytes)}:
-                self.replace(files, untidy)
-                files = self.snapshot(spark, untidy)
-                after |= _rows_and_files(files, files.sizes())
+                # The rewrite has been held to the same counts, so only files that landed meanwhile can add rows.
+                files, grown = self.replace(files, untidy, counts)
+                after |= _rows_and_files(counts | files.row_counts(grown), files.sizes())
             reports |= {name: PartitionReport(*before.get(name, (0, 0)), *after.get(name, (0, 0))) for name in names}
         self.clean_up()
         return reports
 
-    def replace(self, source: FileSet, sizes: Mapping[str, Size]) -> None:
-        """Put the rows of `source` in the place of its files, in the partitions of these `sizes`."""
+    def replace(
+        self, source: FileSet, sizes: Mapping[str, Size], counted: Mapping[str, int] | None = None
+    ) -> tuple[FileSet, set[str]]:
+        """Put the rows of `source` in the place of its files, in the partitions of these `sizes`.
+
+        `counted` has their numbers of rows, if those are known. Returns the partitions' new files, and the
+        names of those that grew during the rewrite.
+        """
         spark = source.rows.sparkSession
         root, storage = self._root(spark), Storage(spark)
         version = f"{root}/{VERSIONS}/{uuid.uuid4().hex}"
-        rewrite_partitions(source, sizes, version, self.target_bytes)
+        rewrite_partitions(source, sizes, version, self.target_bytes, counted)
+        folders, grown = {name: f"{version}/{name}" for name in sizes}, set()
         with exclusive(spark, root):
             late = self.snapshot(spark, sizes).files.join(source.files, "path", "left_anti")
             for name, path in late.select("partition", "path").collect():
-                storage.copy(path, f"{version}/{name}/{posixpath.basename(path)}")
-            for name in sizes:
-                old, new = self.table.partition_folder(spark, name), f"{version}/{name}"
+                storage.copy(path, f"{folders[name]}/{posixpath.basename(path)}")
+                grown.add(name)
+            for name, new in folders.items():
+                old = self.table.partition_folder(spark, name)
                 storage.make_folder(new)
                 spark.sql(f"ALTER TABLE {self.table.identifier} {partition_clause(name)} SET LOCATION {literal(new)}")
                 self.retired[old] = time.time()
+            return FileSet.within(spark, self.table, source.rows.schema, folders), grown
 
     def clean_up(self) -> None:
         """Remove the retired folders of this run's own table whose grace period is over."""
@@ -142,5 +152,5 @@ class Upkeep:
         return folder
 
 
-def _rows_and_files(files: FileSet, sizes: Mapping[str, Size]) -> dict[str, tuple[int, int]]:
-    return {name: (rows, sizes[name].files) for name, rows in files.row_counts(sizes).items()} if sizes else {}
+def _rows_and_files(counts: Mapping[str, int], sizes: Mapping[str, Size]) -> dict[str, tuple[int, int]]:
+    return {name: (counts[name], size.files) for name, size in sizes.items()}

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import replace
 from datetime import date
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from netweir.maintenance import compaction
 from netweir.maintenance.changes import ChangedTable, apply_verdicts
 from netweir.maintenance.compaction import RowCountMismatch, TargetMissed, compact_table
+from netweir.maintenance.file_sets import FileSet
 from netweir.maintenance.iceberg import rewrite_statements
 from netweir.maintenance.landing import LandingTable
 from netweir.maintenance.retention import drop_expired_days, drop_statement
@@ -149,6 +152,54 @@ def test_upkeep_carries_over_what_lands_meanwhile_and_the_stream_goes_on(spark,
     assert not any(folder.exists() for folder in retired) and tidy[0].exists()
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the jobs of an action take from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_upkeep_reads_the_rows_only_to_rewrite_them(spark, workspace):
+    keeper, reports = Upkeep(fragmented(spark, workspace.table("flows", partition_by=("part",)), 9_000)), {}
+    assert 9_000 <= rows_read(spark, lambda: reports.update(keeper.run(spark))) < 9_100
+    assert reports == {"part=0": (8_000, 4, 8_000, 1), "part=1": (1_000, 4, 1_000, 1)}
+    assert rows_read(spark, lambda: keeper.run(spark)) < 100
+
+
+def test_upkeep_counts_repeats_null_partitions_and_files_without_rows(spark, workspace):
+    table = workspace.table("flows", partition_by=("site", "flow_day"))
+    rows = "(1, 'a b+c', DATE'2025-03-09'), " * 2 + "(NULL, NULL, NULL), (2, '007', NULL)"
+    for _ in range(2):
+        table.append(spark.sql(f"FROM VALUES {rows} AS flows(bytes, site, flow_day)").coalesce(1))
+    first = stored_files(table.location(spark))[0]
+    pq.write_table(pq.read_schema(first).empty_table(), first.with_name("empty.parquet"))
+    before = bag(table.read(spark))
+    assert list(Upkeep(table).run(spark).values()) == [(2, 3, 2, 1), (2, 2, 2, 1), (4, 2, 4, 1)]
+    assert bag(table.read(spark)) == before
+    absent = "site=none/flow_day=2025-03-09"
+    assert FileSet.committed(spark, table).row_counts([absent]) == {absent: 0}
+
+
+def test_an_empty_table_without_partitions_has_zero_rows(spark, workspace):
+    table = fragmented(spark, workspace.table("flows"), rows=0)
+    assert FileSet.committed(spark, table).row_counts([""]) == {"": 0}
+
+
+def test_an_upkeep_that_loses_rows_leaves_the_table_as_it_was(spark, workspace, monkeypatch):
+    table, write_files = fragmented(spark, workspace.table("flows", partition_by=("part",))), Table.write_files
+    monkeypatch.setattr(Table, "write_files", lambda table, rows, folder: write_files(table, rows.limit(199), folder))
+    with pytest.raises(RowCountMismatch):
+        Upkeep(table).run(spark)
+    assert table.read(spark).count() == 200
+
+
 def test_upkeep_deletes_no_files_that_its_run_did_not_write(spark, workspace):
     table = daily_table(spark, workspace, managed=False)
     before, keeper = stored_files(table.location(spark)), Upkeep(table, grace_seconds=0)

merge_on_read_changes: stop rescanning the table to prepare a merge

Symptom: An update, a delete, a read and a compaction scanned the stored table eight times.
Evidence: At 10 times sf0.1 each of three merges read 1.3 million rows just to learn the names of 55 files. The compaction resolved the same 446,214 changes as the read before it, and ran its whole merge twice, first only to count it.
Fix: A merge now works from the file listing and the resolved changes. Those no longer depend on the files, so a read's serve until the next change. The compaction finds its days from them, lists these under the table's lock, and expects the footers' rows less the deleted ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 726 s, shuffle 1.82 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.03 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6342 -> 4517 s, shuffle 31.61 -> 29.81 GB, spill 7.95 -> 7.98 GB, read 25.77 -> 25.19 GB, longest task 92 -> 25 s, peak JVM execution memory of a task 1210 -> 1143 MB; with hot keys, at 1 GB of input CPU 829 -> 979 s, shuffle 1.75 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.98 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from netweir.session import scoped_settings
 from netweir.sources.datasets import small_table
-from netweir.sources.tables import Table, is_stream_sink, partition_values
+from netweir.sources.tables import NULL_PARTITION, Table, is_stream_sink, partition_values
 
 _LISTING = "path STRING, length BIGINT, modificationTime TIMESTAMP"
 _METADATA = "_metadata STRUCT<file_path STRING, row_index BIGINT>"
@@ -46,6 +46,16 @@ def partition_of(path: Column, layout: Table) -> Column:
     return F.array_join(F.slice(F.split(path, "/"), -depth - 1, depth), "/")
 
 
+def partition_columns(path: Column, layout: Table, schema: StructType) -> list[Column]:
+    """The values that all rows of a file have in the partition columns."""
+    folders = F.split(partition_of(path, layout), "/")
+    values = {name: F.substring_index(folders[place], "=", -1) for place, name in enumerate(layout.partition_by)}
+    return [
+        F.when(value != NULL_PARTITION, plain_path(value)).cast(schema[name].dataType).alias(name)
+        for name, value in values.items()
+    ]
+
+
 @dataclass(frozen=True)
 class FileSet:
     """The `rows` of some files, and those `files` with their `partition`. Later commits change neither.
@@ -72,22 +82,22 @@ class FileSet:
     ) -> FileSet:
         """The files in the folders of some partitions, by name. The empty name stands for a whole table's folder.
 
-        With `metadata` the rows keep Spark's column `_metadata`, which tells where each of them lies.
+        With `metadata` the rows and files keep Spark's column `_metadata`, which tells where each of them lies.
         """
         by_parent = defaultdict(list)
         for name, folder in folders.items():
             by_parent[folder.removesuffix(name)].append(folder)
 
-        def read(reader: DataFrameReader, columns: StructType) -> list[DataFrame]:
+        def read(reader: DataFrameReader, fields: StructType) -> list[DataFrame]:
+            columns = StructType([*fields, *StructType.fromDDL(_METADATA)]) if metadata else fields
             parts = [reader.load(own, basePath=parent).select(columns.names) for parent, own in by_parent.items()]
             return parts or [small_table(spark, [], columns)]
 
         # The files are listed first, so the rows of each are there even if more have landed meanwhile.
         listed = reduce(DataFrame.union, read(spark.read.format("binaryFile"), StructType.fromDDL(_LISTING)))
         files = listed.withColumn("path", plain_path(F.col("path")))
-        wanted = StructType([*schema, *StructType.fromDDL(_METADATA)]) if metadata else schema
         with scoped_settings(spark, {} if metadata else {_OLDER_SOURCES: ""}):
-            scans = read(spark.read.format(layout.provider).schema(schema), wanted)
+            scans = read(spark.read.format(layout.provider).schema(schema), schema)
         rows = reduce(DataFrame.union, scans)
         # A count above the union would not reach the footers.
         totals = reduce(DataFrame.union, [scan.groupBy(*layout.partition_by).count() for scan in scans])

@@ -136,10 +136,10 @@ class Upkeep:
         self.retired |= dict.fromkeys(folders, time.time())
         log.info("%s expired in %s", ", ".join(names), self.table.identifier)
 
-    def snapshot(self, spark: SparkSession, names: Iterable[str]) -> FileSet:
+    def snapshot(self, spark: SparkSession, names: Iterable[str], metadata: bool = False) -> FileSet:
         """The files that some partitions have now."""
         folders = {name: self.table.partition_folder(spark, name) for name in names}
-        return FileSet.within(spark, self.table, spark.table(self.table.identifier).schema, folders)
+        return FileSet.within(spark, self.table, spark.table(self.table.identifier).schema, folders, metadata)
 
     def _root(self, spark: SparkSession) -> str:
         table = self.table

@@ -257,6 +257,39 @@ def test_an_updated_row_is_read_once_during_and_after_a_broken_off_compaction(sp
     assert table.pending_partitions() == []
 
 
+def test_a_read_and_a_compaction_each_scan_the_table_once_and_share_their_merge(spark, workspace):
+    stored = numbered_table(spark, workspace, 9_000)
+    table = ChangedTable(spark, Upkeep(stored))
+    assert table.update(lambda rows: rows.where("id < 20").withColumn("version", F.lit(1))) == 20
+    assert table.delete(lambda rows: rows.where("id % 9 = 0")) == 1_000
+    assert 9_000 <= rows_read(spark, lambda: table.read().collect()) < 9_200 + 2 * 1_020
+    assert 9_000 <= rows_read(spark, table.compact) < 9_200
+    assert bag(stored.read(spark)) == {(n, int(n < 20), n % 2 or None): 1 for n in range(9_000) if n % 9}
+
+
+def test_a_later_read_sees_new_files_and_the_changes_of_another_writer(spark, workspace, as_at_scale):
+    stored = numbered_table(spark, workspace, 3)
+    table, other = ChangedTable(spark, Upkeep(stored)), ChangedTable(spark, Upkeep(stored))
+    table.update(lambda rows: rows.where("id = 0").withColumn("version", F.lit(1)))
+    first = table.read()
+    numbered_table(spark, workspace, 2)
+    assert bag(table.read()) == {(0, 1, None): 1, (0, 0, None): 1, (1, 0, 1): 2, (2, 0, None): 1}
+    assert other.delete(lambda rows: rows.where("id = 1 OR version = 1")) == 3
+    table.compact()
+    assert bag(table.read()) == {(0, 0, None): 1, (2, 0, None): 1}
+    assert bag(first) == {(0, 1, None): 1, (1, 0, 1): 1, (2, 0, None): 1}
+
+
+@pytest.mark.parametrize("partition_by", [(), ("site", "flow_day")])
+def test_updated_rows_keep_their_repeats_and_odd_partition_values(spark, workspace, partition_by):
+    stored = workspace.table("flows", partition_by=partition_by)
+    rows = "(1, 'a b+%20/c=d', DATE'2025-03-10'), " * 2 + "(NULL, NULL, NULL), (2, '007', NULL)"
+    stored.append(spark.sql(f"FROM VALUES {rows} AS flows(bytes, site, flow_day)").coalesce(1))
+    table = ChangedTable(spark, Upkeep(stored))
+    assert table.update(lambda rows: rows.withColumn("bytes", F.col("bytes") + 1)) == 4
+    assert bag(table.read()) == {(2, "a b+%20/c=d", TODAY): 2, (None, None, None): 1, (3, "007", None): 1}
+
+
 def test_a_day_is_never_read_in_two_formats(spark, arrivals, workspace):
     landed = workspace.table("flows", file_format="avro", partition_by=("flow_day",))
     table = LandingTable(landed, "served")
